@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 from waytally.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,3 +34,26 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_large(monkeypatch) -> None:
+    """Lower every size limit, so that small tables take the paths meant for huge ones."""
+    monkeypatch.setattr("waytally.operators.joins.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("waytally.operators.joins.ROWS_PER_SALT", 40)
+    monkeypatch.setattr("waytally.operators.sequence.PIECE_ROWS", 6)
+    monkeypatch.setattr("waytally.operators.sequence.MAX_CUTS", 150)
+    monkeypatch.setattr("waytally.operators.components.LINKS_PER_TASK", 100)
+    monkeypatch.setattr("waytally.operators.overlaps.MAX_UNSCREENED_PAIRS", 0)
+    monkeypatch.setattr("waytally.plans.encounters.VEHICLES_PER_SALT", 2)
+    monkeypatch.setattr("waytally.streaming.replay.MIN_SLICES", 4)

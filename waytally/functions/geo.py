@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 
-# A decimal number in ASCII digits with optional padding, sign, point and exponent. A bare cast would also take
-# 'NaN', 'inf', '1.5f' and hexadecimal numbers.
-DECIMAL_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+# The characters of a padded decimal number. A bare cast would also take '1.5f', tabs and hexadecimal numbers.
+DECIMAL_CHARACTERS = r"\A[ 0123456789.eE+-]*+\z"
 
 
 def read_coordinate(text: Column) -> Column:
-    """The finite number that `text` spells, or null. Nothing is clamped or wrapped."""
-    number = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+    """The finite decimal that `text` spells, with any padding, sign and exponent, or null. Nothing is clamped or wrapped."""
+    number = text.try_cast("double")
+    return F.when((F.abs(number) < math.inf) & text.rlike(DECIMAL_CHARACTERS), number)
 
 
 def on_the_map(lat: Column, lng: Column) -> Column:
@@ -63,6 +62,12 @@ def distance_to(lat: Column | float, lng: Column | float) -> Column:
     return haversine_km(F.col("lat"), F.col("lng"), F.lit(lat), F.lit(lng))
 
 
+def fold_over_pole(lat: Column, lng: Column) -> tuple[Column, Column]:
+    """Name a place whose latitude runs past a pole from the other side, where the haversine keeps all its digits."""
+    beyond = F.abs(wrap_longitude(lat)) > 90
+    return F.when(beyond, 180 - lat).otherwise(lat), F.when(beyond, lng - 180).otherwise(lng)
+
+
 def wrap_longitude(degrees: Column) -> Column:
     """Bring a longitude, or a difference of two, into the range from -180 to 180."""
     return F.pmod(degrees + 180, F.lit(360.0)) - 180

@@ -9,15 +9,14 @@ from waytally.functions.clock import clock_status, period_start
 from waytally.functions.geo import distance_to, has_fix
 from waytally.functions.readings import fuel_is_valid, speed_is_valid
 from waytally.operators.messages import identified, with_coordinates
-from waytally.operators.rows import evaluate_once
+from waytally.operators.rows import evaluate_once, latest_time
 from waytally.operators.sequence import with_previous
 from waytally.rules import DAY, HOUR
 
 
 def last_day_start(messages: DataFrame) -> Column:
     """Midnight before the last arrival, as a constant: the border between training and prediction."""
-    (micros,) = messages.select(F.unix_micros(period_start(F.max("arrived_at"), DAY))).first()
-    return F.timestamp_micros(F.lit(micros).cast("long"))
+    return period_start(latest_time(messages, "arrived_at"), DAY)
 
 
 def vehicle_steps(messages: DataFrame, *columns: str) -> DataFrame:

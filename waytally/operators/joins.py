@@ -14,6 +14,9 @@ ROWS_PER_SALT = 1_000_000
 SAMPLES_PER_SALT = 20
 MAX_SALTED_KEYS = 100_000
 
+# A stream can't be sampled beforehand, so all of its keys get this many salts.
+STREAM_SALTS = 16
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, spread_by: str, how: str = "inner"
@@ -37,9 +40,22 @@ def salted_join(
     Rows are dealt by a hash of the column `spread_by`, so a task that is run again deals them the same way, and
     `other` is repeated for hot keys only. The hottest `MAX_SALTED_KEYS` are salted; the rest join as they are.
     """
-    rows_per_salt = rows_per_salt or ROWS_PER_SALT
+    keys = list(keys)
+    if rows.isStreaming:
+        salts = F.lit(STREAM_SALTS)
+    else:
+        hot_keys = F.broadcast(_hot_keys(rows, keys, spread_by, rows_per_salt or ROWS_PER_SALT))
+        rows, other = rows.join(hot_keys, keys, "left"), other.join(hot_keys, keys, "left")
+        salts = F.coalesce("salts", F.lit(1))
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts)).drop("salts")
+    repeated = other.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
+    return dealt.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], spread_by: str, rows_per_salt: int) -> DataFrame:
+    """The number of `salts` for each key that needs more than one, judged from a sample that is drawn by hash."""
     one_in = max(1, rows_per_salt // SAMPLES_PER_SALT)
-    hot_keys = F.broadcast(
+    return (
         rows.where(F.pmod(F.xxhash64(spread_by, *keys), F.lit(one_in)) == 0)
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") * one_in / rows_per_salt).alias("salts"))
@@ -47,7 +63,3 @@ def salted_join(
         .orderBy(F.desc("salts"), *keys)
         .limit(MAX_SALTED_KEYS)
     )
-    salts = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(hot_keys, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = other.join(hot_keys, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")

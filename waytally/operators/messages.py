@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytally.functions.clock import clock_status, period_end, plus_seconds
-from waytally.functions.geo import KM_PER_DEGREE, distance_to, has_fix, read_coordinate
+from waytally.functions.geo import KM_PER_DEGREE, fold_over_pole, has_fix, haversine_km, read_coordinate
 from waytally.functions.grid import MARGIN_DEGREES
 from waytally.functions.readings import is_watched
 from waytally.operators.rows import evaluate_once
@@ -49,7 +49,8 @@ def located(messages: DataFrame) -> DataFrame:
 
 def with_distance(positions: DataFrame, point: WatchedPoint = WATCHED_POINT) -> DataFrame:
     """Add `distance`, in km from `lat` and `lng` to the watched point."""
-    return evaluate_once(positions, distance=distance_to(point.latitude, point.longitude))
+    lat, lng = fold_over_pole(F.col("lat"), F.col("lng"))
+    return evaluate_once(positions, distance=haversine_km(lat, lng, F.lit(point.latitude), F.lit(point.longitude)))
 
 
 def is_sighting(point: WatchedPoint = WATCHED_POINT) -> Column:

@@ -43,6 +43,12 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= count)
 
 
+def latest_time(rows: DataFrame, time: str) -> Column:
+    """The greatest `time` as a constant, null if there are no rows. Runs a job, which also fills any cache."""
+    (micros,) = rows.select(F.unix_micros(F.max(time))).first()
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of `rows`, for use in expressions on any other table."""
     return rows.select(aggregate).scalar()

@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waytally.functions.clock import follows_within, plus_seconds
 from waytally.operators.admission import admit
 from waytally.operators.counts import OPENING_TOTALS, running_totals, window_counts
-from waytally.operators.rows import latest_per_key, overall
+from waytally.operators.rows import latest_per_key, latest_time, overall
 from waytally.rules import BATCH_SECONDS, IDLE_SECONDS, TRAFFIC_KEY, WINDOW_SECONDS
 from waytally.session import cached, together
 from waytally.sinks.layouts import TOTAL_TRAFFIC, TOTAL_TRAFFIC_UPDATES, WINDOW_TRAFFIC, Layout, Sink
@@ -55,7 +55,7 @@ class TotalCounter:
     def __call__(self, admissions: DataFrame, batch: MicroBatch) -> None:
         totals = running_totals(admissions, "arrived_at", self._live.load(batch), self._batch_seconds, self._idle_seconds)
         with cached(totals):
-            live = F.col("newest") & follows_within("timestamp", _latest_timestamp(totals), self._idle_seconds)
+            live = F.col("newest") & follows_within("timestamp", latest_time(totals, "timestamp"), self._idle_seconds)
             together(
                 totals.sparkSession,
                 partial(self._live.save, totals.where(live), batch),
@@ -82,7 +82,7 @@ class WindowCounter:
             {"window_start": plus_seconds("timestamp", -self._length), "window_end": F.col("timestamp")}
         )
         with cached(counts):
-            still_open = F.col("window_end") > plus_seconds(_latest_timestamp(counts), -self._length)
+            still_open = F.col("window_end") > plus_seconds(latest_time(counts, "timestamp"), -self._length)
             together(
                 counts.sparkSession,
                 partial(self._open.save, counts.where(still_open), batch),
@@ -90,12 +90,6 @@ class WindowCounter:
             )
 
 
-def _latest_timestamp(rows: DataFrame) -> Column:
-    """The greatest `timestamp` as a constant. Finding it also fills the cache for the writes that follow."""
-    (micros,) = rows.select(F.unix_micros(F.max("timestamp"))).first()
-    return F.timestamp_micros(F.lit(micros).cast("long"))
-
-
 def start_counts(
     messages: DataFrame, settings: StreamSettings, counters: Sequence[BatchHandler], idle_seconds: int = IDLE_SECONDS
 ) -> StreamingQuery:
@@ -132,7 +126,7 @@ def total_traffic_checkpoint_restart(spark: SparkSession, data_dir: str, work_di
     def restart(messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
         return start_counts(messages, settings, [TotalCounter(spark, settings, [replay.table(TOTAL_TRAFFIC_UPDATES)])])
 
-    replay.run(restart)
+    replay.run_with_restarts(restart)
     return replay.table(TOTAL_TRAFFIC_UPDATES).read()
 
 

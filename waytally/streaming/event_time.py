@@ -22,8 +22,9 @@ from waytally.session import cached
 from waytally.sinks.layouts import CLOCK_QUARANTINE, WINDOW_TRAFFIC, Layout, Sink
 from waytally.sources.tables import read_messages
 from waytally.streaming.carry import CarriedRows
+from waytally.streaming.redelivery import start_without_repeats
 from waytally.streaming.replay import Replay
-from waytally.streaming.runtime import MicroBatch, StreamSettings, once_per_message, start_query, write_to
+from waytally.streaming.runtime import MicroBatch, StreamSettings, start_query, write_to
 
 _PROVISIONAL = Layout(
     "provisional_admissions",
@@ -73,10 +74,10 @@ def start_event_time_windows(
 
     on_time = timed(messages, tolerance.behind, tolerance.ahead)
     verdicts = admission_verdicts(on_time, "event_time", disorder_seconds=tolerance.behind + tolerance.ahead)
-    rejected = once_per_message(mistimed(messages, tolerance.behind, tolerance.ahead))
+    rejected = mistimed(messages, tolerance.behind, tolerance.ahead)
     return [
         start_query(verdicts, "event_time_windows", settings, recount),
-        start_query(rejected, "clock_faults", settings, write_to(quarantine)),
+        start_without_repeats(rejected, "clock_faults", settings, [write_to(quarantine)]),
     ]
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waytally.session import cached
 from waytally.sinks.layouts import FRAME_QUARANTINE, Layout, Sink
 from waytally.sources.frames import decode_frames
 from waytally.sources.registry import SchemaRegistry, StoredRegistry
 from waytally.sources.tables import SCHEMAS, SENSOR_COLUMNS, read_table
+from waytally.streaming.redelivery import start_without_repeats
 from waytally.streaming.replay import Replay
-from waytally.streaming.runtime import MicroBatch, StreamSettings, once_per_message, start_query
+from waytally.streaming.runtime import StreamSettings, write_to
 
 DECODED_MESSAGES = Layout("sensor_messages", SCHEMAS["sensor_messages"])
 
@@ -21,13 +21,9 @@ def start_frame_ingest(
     frames: DataFrame, settings: StreamSettings, table: Sink, quarantine: Sink, registry: SchemaRegistry
 ) -> StreamingQuery:
     """Append each frame once: decoded to `table`, or with its bytes and the reason to `quarantine`."""
-
-    def store(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(decode_frames(rows, registry)) as decoded:
-            table.write(decoded.where(F.col("status") == "ok"), batch.token)
-            quarantine.write(decoded.where(F.col("status") != "ok"), batch.token)
-
-    return start_query(once_per_message(frames), "frame_ingest", settings, store)
+    is_decoded = F.col("status") == "ok"
+    writes = [write_to(table, is_decoded), write_to(quarantine, ~is_decoded)]
+    return start_without_repeats(decode_frames(frames, registry), "frame_ingest", settings, writes)
 
 
 def sensor_frames_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

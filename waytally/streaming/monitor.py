@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from waytally.functions.geo import is_readable, position_status
 from waytally.operators.messages import is_sighting, with_coordinates, with_distance, with_lifetime
 from waytally.rules import BATCH_SECONDS, IDLE_SECONDS, LIFETIME_SECONDS, WATCHED_POINT, WINDOW_SECONDS, WatchedPoint
-from waytally.session import cached, together
 from waytally.sinks.cassandra import POI_TRAFFIC_BY_VEHICLE, CassandraStore, CassandraTable
 from waytally.sinks.layouts import (
     COORDINATE_QUARANTINE,
@@ -33,8 +32,9 @@ from waytally.sources.frames import decode_frames
 from waytally.sources.registry import SchemaRegistry, StoredRegistry
 from waytally.sources.tables import read_table
 from waytally.streaming.counts import TotalCounter, WindowCounter, start_counts
+from waytally.streaming.redelivery import start_without_repeats
 from waytally.streaming.replay import Job, Replay
-from waytally.streaming.runtime import MicroBatch, StreamSettings, once_per_message, start_query
+from waytally.streaming.runtime import StreamSettings, write_to
 from waytally.streaming.watched_point import end_of_stream
 
 
@@ -94,35 +94,31 @@ def start_monitor(
     spark = frames.sparkSession
     decoded = decode_frames(frames.drop("message_key"), registry)
     is_decoded = F.col("status") == "ok"
-
-    def store_sightings_and_faults(rows: DataFrame, batch: MicroBatch) -> None:
-        sighted = with_lifetime(rows.where(is_readable()), rules.batch_seconds, rules.lifetime_seconds)
-        unreadable = rows.where(is_decoded & ~is_readable()).withColumn("status", position_status())
-        with cached(rows):
-            rows.count()
-            together(
-                rows.sparkSession,
-                partial(output.sightings.write, sighted, batch.token),
-                partial(output.bad_coordinates.write, unreadable, batch.token),
-                partial(output.bad_frames.write, rows.where(~is_decoded), batch.token),
-            )
-
     counters = [
         TotalCounter(spark, settings, output.totals, rules.batch_seconds, rules.total_idle_seconds),
         WindowCounter(spark, settings, output.windows, rules.window_seconds, rules.slide_seconds),
     ]
+
     # A frame that could not be decoded has no coordinates, so the second test lets it through as well.
     notable = with_distance(with_coordinates(decoded), rules.point).where(is_sighting(rules.point) | ~is_readable())
+    notable = with_lifetime(notable, rules.batch_seconds, rules.lifetime_seconds).withColumns(
+        {"is_decoded": is_decoded, "status": F.when(is_decoded, position_status()).otherwise(F.col("status"))}
+    )
+    writes = [
+        write_to(output.sightings, is_readable()),
+        write_to(output.bad_coordinates, F.col("is_decoded") & ~is_readable()),
+        write_to(output.bad_frames, ~F.col("is_decoded")),
+    ]
     return [
         start_counts(decoded.where(is_decoded), settings, counters, rules.vehicle_idle_seconds),
-        start_query(once_per_message(notable), "sightings", settings, store_sightings_and_faults),
+        start_without_repeats(notable, "sightings", settings, writes),
     ]
 
 
 def traffic_monitor_app(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole monitor over the stored frames, with restarts on the way, and list every write by `target`."""
     replay, monitor = _monitor_over_stored_frames(spark, data_dir, work_dir)
-    replay.run(monitor)
+    replay.run_with_restarts(monitor)
     writes = _by_target(
         total_traffic=replay.table(TOTAL_TRAFFIC_UPDATES).read(),
         window_traffic=replay.table(WINDOW_TRAFFIC).read(),
@@ -138,7 +134,7 @@ def traffic_monitor_live(spark: SparkSession, data_dir: str, work_dir: str | Non
     broker and the registry, and Parquet in place of the database. Expired sightings are gone.
     """
     replay, monitor = _monitor_over_stored_frames(spark, data_dir, work_dir)
-    replay.run_unbroken(monitor)
+    replay.run(monitor)
     return _by_target(
         total_traffic=replay.table(TOTAL_TRAFFIC).read(),
         window_traffic=replay.table(WINDOW_TRAFFIC).read(),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,22 +12,23 @@ from waytally.functions.clock import period_end
 from waytally.functions.readings import is_watched
 from waytally.operators.circles import CircleIndex, usable_circles
 from waytally.operators.messages import identified, located
-from waytally.operators.rows import overall
+from waytally.operators.rows import latest_time
 from waytally.rules import TRAFFIC_KEY, WINDOW_SECONDS
-from waytally.session import cached
+from waytally.session import cached, together
 from waytally.sinks.layouts import Layout, Sink
 from waytally.sources.tables import read_messages, read_table
 from waytally.streaming.carry import CarriedRows
+from waytally.streaming.redelivery import start_without_repeats
 from waytally.streaming.replay import Replay
-from waytally.streaming.runtime import MicroBatch, StreamSettings, once_per_message, start_query
+from waytally.streaming.runtime import MicroBatch, StreamSettings, start_query, write_to
 
 POI_ALERTS = Layout(
     "poi_alerts", "poi_id long, message_id long, vehicleid string, arrived_at timestamp, distance double"
 )
 _WINDOW_KEY = ("poi_id", "vehicletype", "window_end")
-_WINDOW = "poi_id long, vehicletype string, window_end timestamp, messages long"
-POI_WINDOWS = Layout("poi_window_traffic", f"{_WINDOW}, vehicles long", key=_WINDOW_KEY)
-_VISITORS = Layout("visitors_in_open_window", f"{_WINDOW}, vehicleid string")
+_WINDOW = "poi_id long, vehicletype string, window_end timestamp"
+POI_WINDOWS = Layout("poi_window_traffic", f"{_WINDOW}, messages long, vehicles long", key=_WINDOW_KEY)
+_OPEN_HITS = Layout("hits_in_open_window", f"{_WINDOW}, vehicleid string, message_id long")
 
 
 def watchlist(pois: DataFrame) -> CircleIndex:
@@ -36,11 +39,8 @@ def watchlist(pois: DataFrame) -> CircleIndex:
 
 def start_watchlist(messages: DataFrame, settings: StreamSettings, table: Sink, pois: CircleIndex) -> StreamingQuery:
     """Append an alert to `table` for each message and each point of a `watchlist` that covers and watches it."""
-
-    def store(positions: DataFrame, batch: MicroBatch) -> None:
-        table.write(pois.match(positions).where(is_watched(F.col("watched_route"), F.col("watched_type"))), batch.token)
-
-    return start_query(once_per_message(located(messages)), "watchlist", settings, store)
+    alerts = pois.match(located(messages)).where(is_watched(F.col("watched_route"), F.col("watched_type")))
+    return start_without_repeats(alerts.select(*POI_ALERTS.columns), "watchlist", settings, [write_to(table)])
 
 
 def poi_watchlist_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -57,25 +57,26 @@ def start_poi_windows(
 ) -> StreamingQuery:
     """Upsert the messages and the exact number of vehicles per point of interest, vehicle type and window.
 
-    The vehicles seen in the newest window are carried to the next micro-batch, so that none is counted twice.
+    The hits of the newest window are carried to the next micro-batch and counted again with it, so that neither a
+    vehicle nor a redelivered message counts twice.
     """
-    carried = CarriedRows(messages.sparkSession, settings, _VISITORS)
+    carried = CarriedRows(messages.sparkSession, settings, _OPEN_HITS)
 
     def store(positions: DataFrame, batch: MicroBatch) -> None:
-        visitors = (
-            pois.match(positions)
-            .withColumns({"window_end": period_end("arrived_at", window_seconds), "messages": F.lit(1)})
-            .select(*_VISITORS.columns)
-            .unionByName(carried.load(batch))
-            .groupBy(*_WINDOW_KEY, "vehicleid")
-            .agg(F.sum("messages").alias("messages"))
-        )
-        with cached(visitors):
-            counts = visitors.groupBy(*_WINDOW_KEY).agg(F.sum("messages").alias("messages"), F.count("*").alias("vehicles"))
-            table.write(counts, batch.token)
-            carried.save(visitors.where(F.col("window_end") == overall(visitors, F.max("window_end"))), batch)
-
-    return start_query(once_per_message(located(identified(messages))), "poi_windows", settings, store)
+        new = pois.match(positions).withColumn("window_end", period_end("arrived_at", window_seconds))
+        with cached(new.select(*_OPEN_HITS.columns).union(carried.load(batch))) as hits:
+            counts = (
+                hits.groupBy(*_WINDOW_KEY, "vehicleid")
+                .agg(F.count_distinct("message_id").alias("messages"))
+                .groupBy(*_WINDOW_KEY)
+                .agg(F.sum("messages").alias("messages"), F.count("*").alias("vehicles"))
+            )
+            still_open = hits.where(F.col("window_end") == latest_time(hits, "window_end"))
+            together(
+                hits.sparkSession, partial(table.write, counts, batch.token), partial(carried.save, still_open, batch)
+            )
+
+    return start_query(located(identified(messages)), "poi_windows", settings, store)
 
 
 def poi_window_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -10,11 +10,11 @@ from waytally.operators.admission import admit
 from waytally.operators.messages import countable
 from waytally.operators.offsets import is_unread, with_committed_offset
 from waytally.rules import TRAFFIC_KEY
-from waytally.session import cached
 from waytally.sinks.layouts import Layout, Sink
 from waytally.sources.tables import read_messages, read_table
+from waytally.streaming.redelivery import start_without_repeats
 from waytally.streaming.replay import Replay, slices_for
-from waytally.streaming.runtime import MicroBatch, StreamSettings, once_per_message, start_query
+from waytally.streaming.runtime import MicroBatch, StreamSettings
 
 TRAFFIC_SEEN = Layout(
     "traffic_seen", "routeid string, vehicletype string, messages long, admitted long, first_arrival timestamp"
@@ -29,22 +29,21 @@ def start_tally(messages: DataFrame, settings: StreamSettings, table: Sink, offs
 
     The offsets are written last, so they never claim a record whose output could still be lost.
     """
-    records = once_per_message(messages).withColumn("is_admission", F.lit(False))
+    records = messages.withColumn("is_admission", F.lit(False))
     admissions = admit(messages).withColumn("is_admission", F.lit(True))
 
     def store(rows: DataFrame, batch: MicroBatch) -> None:
         is_record = ~F.col("is_admission")
-        with cached(rows):
-            seen = countable(rows).groupBy(*TRAFFIC_KEY).agg(
-                F.count_if(is_record).alias("messages"),
-                F.count_if("is_admission").alias("admitted"),
-                F.min("arrived_at").alias("first_arrival"),
-            )
-            table.write(seen, batch.token)
-            reached = rows.where(is_record).withColumn("next_offset", F.col("topic_offset") + 1)
-            offsets.write(reached, batch.token)
+        seen = countable(rows).groupBy(*TRAFFIC_KEY).agg(
+            F.count_if(is_record).alias("messages"),
+            F.count_if("is_admission").alias("admitted"),
+            F.min("arrived_at").alias("first_arrival"),
+        )
+        table.write(seen, batch.token)
+        reached = rows.where(is_record).groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset"))
+        offsets.write(reached, batch.token)
 
-    return start_query(records.unionByName(admissions, allowMissingColumns=True), "tally", settings, store)
+    return start_without_repeats(records.unionByName(admissions, allowMissingColumns=True), "tally", settings, [store])
 
 
 def restart_from_committed_offsets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -57,14 +57,6 @@ class Replay:
         return ParquetTable(self._spark, self.tables_dir, layout)
 
     def run(self, start: Job) -> None:
-        """For each slice, start the job from its checkpoint, let it catch up and stop it."""
-        for name in self._slices_to_deliver():
-            self._deliver(name)
-            with running(start(self._stream(), self.settings)) as queries:
-                for query in queries:
-                    query.awaitTermination()
-
-    def run_unbroken(self, start: Job) -> None:
         """Start the job once, as if without end, and deliver the slices as fast as it takes them."""
         names = self._slices_to_deliver()
         with running(start(self._stream(), replace(self.settings, trigger_seconds=0))) as queries:
@@ -73,6 +65,14 @@ class Replay:
                 for query in queries:
                     query.processAllAvailable()
 
+    def run_with_restarts(self, start: Job) -> None:
+        """For each slice, start the job from its checkpoint, let it catch up and stop it."""
+        for name in self._slices_to_deliver():
+            self._deliver(name)
+            with running(start(self._stream(), self.settings)) as queries:
+                for query in queries:
+                    query.awaitTermination()
+
     def _slices_to_deliver(self) -> list[str]:
         """The waiting slices, after the last delivered one, which an earlier run may have left unfinished."""
         if "waiting" not in self._work:

@@ -8,19 +8,21 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from waytally.session import overridden
 from waytally.sinks.folder import Folder
 from waytally.sinks.layouts import Sink
 
-# State lives off the heap and is saved as a change log. Sessions are merged in each task before the shuffle.
+# State lives off the heap and is saved as a change log. Its rows are not counted, which would double the cost of
+# every update. Sessions are merged in each task before the shuffle.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -84,17 +86,9 @@ def start_query(
         return writer.foreachBatch(handle_batch).start()
 
 
-def write_to(table: Sink) -> BatchHandler:
-    """A handler that stores each micro-batch as it is."""
-    return lambda rows, batch: table.write(rows, batch.token)
-
-
-def once_per_message(stream: DataFrame, *within: str) -> DataFrame:
-    """Drop repeated deliveries, which agree in `message_id` and the columns `within`, across micro-batches.
-
-    A repeat carries the arrival time of the original, so an id can be forgotten soon after that time.
-    """
-    return stream.withWatermark("arrived_at", "1 minute").dropDuplicates(["message_id", "arrived_at", *within])
+def write_to(table: Sink, where: Column | None = None) -> BatchHandler:
+    """A handler that stores each micro-batch, or those of its rows that meet a condition."""
+    return lambda rows, batch: table.write(rows if where is None else rows.where(where), batch.token)
 
 
 @contextmanager

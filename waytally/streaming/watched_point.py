@@ -18,11 +18,11 @@ from waytally.operators.messages import (
 )
 from waytally.operators.rows import overall
 from waytally.rules import BATCH_SECONDS, WATCHED_POINT, WatchedPoint
-from waytally.session import cached
 from waytally.sinks.layouts import COORDINATE_QUARANTINE, POI_TRAFFIC, POI_VEHICLES, Sink
 from waytally.sources.tables import read_messages
+from waytally.streaming.redelivery import start_without_repeats
 from waytally.streaming.replay import Replay
-from waytally.streaming.runtime import MicroBatch, StreamSettings, once_per_message, start_query, write_to
+from waytally.streaming.runtime import StreamSettings, start_query, write_to
 
 
 def start_sightings(
@@ -37,18 +37,16 @@ def start_sightings(
     Messages with unreadable coordinates go to `quarantine`. Without one, they fail the query before anything of
     their micro-batch is written.
     """
-
-    def store(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(rows):
-            unreadable = rows.where(~is_readable()).withColumn("status", position_status())
-            if quarantine is not None:
-                quarantine.write(unreadable, batch.token)
-            elif bad := unreadable.first():
-                raise ValueError(f"message {bad.message_id} has unreadable coordinates {bad.latitude, bad.longitude}")
-            table.write(with_lifetime(rows.where(is_readable())), batch.token)
-
-    relevant = with_distance(with_coordinates(messages), point).where(is_sighting(point) | ~is_readable())
-    return start_query(once_per_message(relevant), "sightings", settings, store)
+    positions = with_coordinates(messages).withColumn("status", position_status())
+    writes = [write_to(table, is_readable())]
+    if quarantine is None:
+        complaint = F.format_string("message %d has unreadable coordinates: %s, %s", "message_id", "latitude", "longitude")
+        unreadable = F.assert_true(is_readable(), complaint).isNotNull()
+    else:
+        unreadable = ~is_readable()
+        writes.append(write_to(quarantine, unreadable))
+    notable = with_distance(positions, point).where(unreadable | is_sighting(point))
+    return start_without_repeats(with_lifetime(notable), "sightings", settings, writes)
 
 
 def poi_traffic_stream(
