@@ -26,6 +26,11 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system and not through a storage service."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder if it is not there yet."""
         self._files.mkdirs(self._root)

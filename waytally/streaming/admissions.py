@@ -8,11 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waytally.functions.clock import plus_seconds
 from waytally.operators.admission import admit, first_after_silence
-from waytally.operators.messages import identified
+from waytally.operators.messages import countable, identified
 from waytally.rules import IDLE_SECONDS, TRAFFIC_KEY
-from waytally.session import cached
 from waytally.sinks.layouts import Layout, Sink
-from waytally.sinks.parquet import ParquetTable
 from waytally.sources.tables import SCHEMAS, SENSOR_COLUMNS, read_messages, read_table
 from waytally.streaming.replay import Replay
 from waytally.streaming.runtime import MicroBatch, StreamSettings, start_query, write_to
@@ -21,7 +19,6 @@ ADMITTED_VEHICLES = Layout(
     "admitted_vehicles",
     "message_id long, vehicleid string, routeid string, vehicletype string, arrived_at timestamp, readmitted boolean",
 )
-KNOWN_VEHICLES = Layout("known_vehicles", "vehicleid string, arrived_at timestamp", key=("vehicleid",))
 DISTINCT_READINGS = Layout("distinct_readings", SCHEMAS["sensor_messages"])
 VEHICLE_TIMEOUTS = Layout(
     "vehicle_timeouts", "last_message_id long, vehicleid string, routeid string, expired_at timestamp"
@@ -29,26 +26,21 @@ VEHICLE_TIMEOUTS = Layout(
 
 
 def start_admissions(
-    messages: DataFrame, settings: StreamSettings, table: Sink, known: ParquetTable, idle_seconds: int = IDLE_SECONDS
+    messages: DataFrame, settings: StreamSettings, table: Sink, idle_seconds: int = IDLE_SECONDS
 ) -> StreamingQuery:
     """Append each admission to `table` in the micro-batch in which its message arrives.
 
-    The stream's state forgets idle vehicles, so `readmitted` is looked up in `known`, which gains a row at each
-    vehicle's first admission.
+    Admission forgets idle vehicles, so for `readmitted` a second aggregate keeps one time per vehicle for good: that
+    of its first message. It is emitted with every micro-batch in which the vehicle is heard.
     """
+    first_heard = countable(messages).groupBy("vehicleid").agg(F.min("arrived_at").alias("arrived_at"))
+    news = admit(messages, idle_seconds=idle_seconds).unionByName(first_heard, allowMissingColumns=True)
 
-    def store(admitted: DataFrame, batch: MicroBatch) -> None:
-        first_admission = F.min("arrived_at").over(Window.partitionBy("vehicleid"))
-        flagged = (
-            admitted.unionByName(known.read(), allowMissingColumns=True)
-            .withColumn("readmitted", F.col("arrived_at") > first_admission)
-            .where(F.isnotnull("message_id"))
-        )
-        with cached(flagged):
-            table.write(flagged, batch.token)
-            known.write(flagged.where(~F.col("readmitted")), batch.token)
+    def store(rows: DataFrame, batch: MicroBatch) -> None:
+        readmitted = F.col("arrived_at") > F.min("arrived_at").over(Window.partitionBy("vehicleid"))
+        table.write(rows.withColumn("readmitted", readmitted).where(F.isnotnull("message_id")), batch.token)
 
-    return start_query(admit(messages, idle_seconds=idle_seconds), "admissions", settings, store)
+    return start_query(news, "admissions", settings, store)
 
 
 def admitted_vehicles_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -57,8 +49,8 @@ def admitted_vehicles_stream(spark: SparkSession, data_dir: str, work_dir: str |
     A vehicle is admitted by its first message and by any that arrives over an hour after its previous one.
     """
     replay = Replay(read_messages(spark, data_dir, *TRAFFIC_KEY), work_dir)
-    table, known = replay.table(ADMITTED_VEHICLES), replay.table(KNOWN_VEHICLES)
-    replay.run(lambda messages, settings: start_admissions(messages, settings, table, known))
+    table = replay.table(ADMITTED_VEHICLES)
+    replay.run(lambda messages, settings: start_admissions(messages, settings, table))
     return table.read()
 
 

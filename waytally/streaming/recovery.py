@@ -13,7 +13,7 @@ from waytally.rules import TRAFFIC_KEY
 from waytally.sinks.layouts import Layout, Sink
 from waytally.sources.tables import read_messages, read_table
 from waytally.streaming.redelivery import start_without_repeats
-from waytally.streaming.replay import Replay, slices_for
+from waytally.streaming.replay import Replay
 from waytally.streaming.runtime import MicroBatch, StreamSettings
 
 TRAFFIC_SEEN = Layout(
@@ -55,7 +55,7 @@ def restart_from_committed_offsets(spark: SparkSession, data_dir: str, work_dir:
     topic = read_messages(spark, data_dir, *TRAFFIC_KEY, "topic_partition", "topic_offset")
     unread = with_committed_offset(topic, read_table(spark, data_dir, "consumer_commits")).where(is_unread())
 
-    replay = Replay(unread.select(*topic.columns), work_dir, slices_for(topic))
+    replay = Replay(unread.select(*topic.columns), work_dir)
     table, offsets = replay.table(TRAFFIC_SEEN), replay.table(NEXT_OFFSETS)
     replay.run(lambda messages, settings: start_tally(messages, settings, table, offsets))
     return table.read().groupBy(*TRAFFIC_KEY).agg(

@@ -1,7 +1,7 @@
 """Play a stored topic to a streaming job in arrival order.
 
-The table is range-partitioned by arrival into slices of equal size. Slice by slice they are moved into a folder
-that the job streams, so no micro-batch is larger than a slice, and each is read by many tasks.
+The table is cut at quantiles of its arrival times into slices of about equal size. Slice by slice they are moved
+into a folder that the job streams, so no micro-batch is larger than a slice, and each is read by many tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waytally.functions.clock import floor_div
 from waytally.session import work_folder
 from waytally.sinks.folder import Folder
 from waytally.sinks.layouts import Layout
@@ -23,33 +22,42 @@ from waytally.sources.files import stream_folder
 from waytally.streaming.runtime import StreamSettings, running
 
 MIN_SLICES = 2
-BYTES_PER_FILE = 128 * 2**20
+
+# A slice gives each core at most the larger number of records. Fewer than the smaller are not worth a task.
+MIN_TASK_RECORDS = 25_000
+MAX_TASK_RECORDS = 4_000_000
+
+# A task writes a file for every slice that it meets. Beyond this many slices, a shuffle keeps the files large.
+MAX_UNSHUFFLED_SLICES = 8
 
 Job = Callable[[DataFrame, StreamSettings], StreamingQuery | Sequence[StreamingQuery]]
 
 
-def slices_for(table: DataFrame) -> int:
-    """How many slices give every core one file of the usual size. `table` must be a plain selection from files."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(MIN_SLICES, math.ceil(size / BYTES_PER_FILE / table.sparkSession.sparkContext.defaultParallelism))
+def cut_into_slices(records: DataFrame, slices: int) -> DataFrame:
+    """Add `slice`, a number that never falls as `arrived_at` rises."""
+    arrival, shares = F.unix_micros("arrived_at"), [number / slices for number in range(1, slices)]
+    (cuts,) = records.select(F.percentile_approx(arrival, shares, 20 * slices)).first()
+    return records.withColumn("slice", F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < arrival)))
 
 
 class Replay:
     """A replay of `records`, which have an `arrived_at` and a `message_id`, with its checkpoints and tables.
 
-    All lies in `work_dir`. A replay in the folder of an earlier one takes up where that one stopped. Records that
-    don't come straight from files have no known size, and need the number of `slices` given.
+    All lies in `work_dir`. A replay in the folder of an earlier one takes up where that one stopped.
     """
 
-    def __init__(self, records: DataFrame, work_dir: str | None = None, slices: int | None = None) -> None:
+    def __init__(self, records: DataFrame, work_dir: str | None = None) -> None:
         self._spark = records.sparkSession
         self._records = records
         self._work = Folder(self._spark, work_folder(self._spark, work_dir))
         self._waiting = Folder(self._spark, self._work / "waiting")
         self._delivered = Folder(self._spark, self._work / "delivered")
-        self._files_per_slice = self._spark.sparkContext.defaultParallelism
-        self._slices = slices or slices_for(records)
-        self.settings = StreamSettings(self._work / "checkpoints", partitions=self._files_per_slice)
+
+        size, cores = records.count(), self._spark.sparkContext.defaultParallelism
+        self._slices = max(MIN_SLICES, math.ceil(size / cores / MAX_TASK_RECORDS))
+        self._tasks = max(2, min(cores, size // self._slices // MIN_TASK_RECORDS))
+        self._file_records = max(MIN_TASK_RECORDS, math.ceil(1.1 * size / self._slices / self._tasks))
+        self.settings = StreamSettings(self._work / "checkpoints", partitions=self._tasks)
         self.tables_dir = self._work / "tables"
 
     def table(self, layout: Layout) -> ParquetTable:
@@ -76,14 +84,12 @@ class Replay:
     def _slices_to_deliver(self) -> list[str]:
         """The waiting slices, after the last delivered one, which an earlier run may have left unfinished."""
         if "waiting" not in self._work:
-            # The row number lets a cut fall even between copies of one message.
-            numbered = self._records.withColumn("row", F.monotonically_increasing_id())
-            ranged = numbered.repartitionByRange(self._slices * self._files_per_slice, "arrived_at", "message_id", "row")
-            number = floor_div(F.spark_partition_id(), self._files_per_slice)
-            sliced = ranged.drop("row").withColumn("slice", F.lpad(number.cast("string"), 9, "0"))
-            self._work.publish("waiting", sliced.write.partitionBy("slice"))
+            sliced = cut_into_slices(self._records, self._slices)
+            if self._slices > MAX_UNSHUFFLED_SLICES:
+                sliced = sliced.hint("rebalance", "slice")
+            self._work.publish("waiting", sliced.write.partitionBy("slice").option("maxRecordsPerFile", self._file_records))
         self._delivered.create()
-        return self._delivered.names()[-1:] + self._waiting.names()
+        return sorted(self._delivered.names(), key=_slice_number)[-1:] + sorted(self._waiting.names(), key=_slice_number)
 
     def _deliver(self, name: str) -> None:
         if name in self._waiting:
@@ -91,3 +97,7 @@ class Replay:
 
     def _stream(self) -> DataFrame:
         return stream_folder(self._spark, self._delivered.path, self._records.schema)
+
+
+def _slice_number(name: str) -> int:
+    return int(name.removeprefix("slice="))

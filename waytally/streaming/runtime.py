@@ -26,6 +26,20 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted disk a plain rename is atomic, and Spark's default starts several shell commands for each one.
+MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# Spark turns adaptive execution off for a stream, whose state can't be repartitioned. What a handler does with a
+# micro-batch is plain batch work, and sized adaptively it writes a few large files instead of one per partition.
+HANDLER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -71,7 +85,8 @@ def start_query(
         return json.loads(checkpoint.read_text("metadata"))["id"]
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        handle(rows, MicroBatch(number, f"{query_id()}-{number}"))
+        with overridden(rows.sparkSession, HANDLER_SETTINGS):
+            handle(rows, MicroBatch(number, f"{query_id()}-{number}"))
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)
     if settings.trigger_seconds is None:
@@ -82,6 +97,8 @@ def start_query(
     tuning = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append")}
     if settings.partitions is not None:
         tuning["spark.sql.shuffle.partitions"] = str(settings.partitions)
+    if checkpoint.is_mounted:
+        tuning |= MOUNTED_DISK_SETTINGS
     with overridden(spark, tuning):
         return writer.foreachBatch(handle_batch).start()
 
