@@ -19,16 +19,23 @@ from waytally.sinks.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few dozen plans every few seconds. These settings let it keep their compiled code from
+    # batch to batch, and spare it several calls into the JVM for each column expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _applications_with_library: set[str] = set()
 
 
 def build_session(app_name: str = "waytally", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for these jobs; the master and all sizes are left to `spark-submit` or `settings`."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -63,10 +63,14 @@ class CassandraTable:
         return options
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
-        """Upsert the newest row of each key; the connector would send several in no particular order."""
+        """Upsert the rows."""
+        self.as_stored(rows).write.format(CONNECTOR).options(**self.writer_options()).mode("append").save()
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of the newest row per key; the connector would send several in no particular order."""
         stored = self.layout.shape(rows).drop(*BOOKKEEPING_COLUMNS)
         if len(self.layout.key) == 1:
             # Cassandra refuses an empty partition key, which would stop the stream at the same record for good.
             (key,) = self.layout.key
             stored = stored.withColumn(key, F.when(F.col(key) == "", "(empty)").otherwise(F.col(key)))
-        stored.write.format(CONNECTOR).options(**self.writer_options()).mode("append").save()
+        return stored

@@ -17,7 +17,8 @@ class Layout:
     """The name and the flat schema of a table, and what becomes of two rows with the same key.
 
     Without a `key`, writes append. With one they upsert: the row with the greatest `version` columns stands, and
-    among equals the one written last. Rows of a table with an `expires_at` column live until that time.
+    among equals the one written last. Rows of a table with an `expires_at` column live until that time. A
+    `followed` table is one that other jobs stream: it is only appended to, and its files are never merged.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Layout:
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    followed: bool = False
 
     @property
     def columns(self) -> list[str]:

@@ -18,7 +18,7 @@ from waytally.sinks.folder import Folder
 from waytally.sinks.layouts import Layout
 from waytally.sources.files import stream_folder
 
-# This many upserts are folded into one folder, this many of those into one again, and so on. Readers merge few
+# This many writes are folded into one folder, this many of those into one again, and so on. Readers merge few
 # folders, and a row is rewritten only a few times in the table's life.
 FOLD_EVERY = 32
 
@@ -48,18 +48,19 @@ class ParquetTable:
         self._spark = spark
         self._folder = Folder(spark, f"{root}/{layout.name}")
         self._fold_every = fold_every
+        self._newest: Commit | None = None
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
-        """Append or upsert rows, unless a write with this token has been made already."""
-        commits = self._commits()
-        if any(commit.token == token for commit in commits):
+        """Append or upsert rows, unless the latest write had the same token: a stream repeats only its last batch."""
+        latest = [self._newest] if self._newest else _visible(self._commits())[:1]
+        if any(commit.token == token for commit in latest):
             # A stream saves its state only while the batch is computed, so a repeated batch is computed too.
             rows.write.format("noop").mode("append").save()
             return
-        number = _next_number(commits)
+        number = _next_number(latest)
         commit = Commit(number, number, token or uuid.uuid4().hex)
         self._publish(commit, self.layout.shape(rows))
-        if self.layout.key and number % self._fold_every == 0:
+        if number % self._fold_every == 0 and not self.layout.followed:
             self._fold(commit)
 
     def replace(self, rows: DataFrame) -> None:
@@ -68,6 +69,8 @@ class ParquetTable:
 
     def compact(self, now: Column | None = None) -> None:
         """Rewrite the table as one folder, without overwritten rows and those expired at `now`."""
+        if self.layout.followed:
+            raise ValueError(f"compacting {self.layout.name} would hand its followers all rows again")
         if commits := _visible(self._commits()):
             self._publish(Commit(1, _next_number(commits), commits[0].token), self.read(now))
 
@@ -83,9 +86,9 @@ class ParquetTable:
         return self._merge(_visible(self._commits()))
 
     def stream(self) -> DataFrame:
-        """Follow a table that is only appended to. Compacting it would hand the followers its rows again."""
-        if self.layout.key or self.layout.partition_by:
-            raise ValueError(f"{self.layout.name} is not a plain append-only table")
+        """Follow the table: each micro-batch holds the writes made since the one before."""
+        if not self.layout.followed:
+            raise ValueError(f"{self.layout.name} is not laid out to be followed")
         self._folder.create()
         return stream_folder(self._spark, self._folder.path, self.layout.schema)
 
@@ -98,6 +101,7 @@ class ParquetTable:
 
     def _publish(self, commit: Commit, rows: DataFrame) -> None:
         self._folder.publish(commit.name, rows.write.partitionBy(*self.layout.partition_by))
+        self._newest = commit
 
     def _merge(self, commits: list[Commit]) -> DataFrame:
         if not commits:

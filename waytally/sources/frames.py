@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytally.session import ship_library
@@ -22,28 +22,32 @@ EMPTY, BAD_HEADER = -1, -2
 HEADER_FAULTS = {EMPTY: "empty", BAD_HEADER: "bad_header"}
 
 
+def header_schema_id() -> Column:
+    """The schema id in the header of a frame's `payload`; `EMPTY` or `BAD_HEADER` if it has none."""
+    payload = F.col("payload")
+    return (
+        F.when(payload.isNull() | (F.length(payload) == 0), EMPTY)
+        .when((F.length(payload) < HEADER_BYTES) | (F.substring(payload, 1, 1) != F.lit(b"\x00")), BAD_HEADER)
+        .otherwise(F.conv(F.hex(F.substring(payload, 2, 4)), 16, 10).cast("long"))
+    )
+
+
 def decode_frames(frames: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """Add `status` and the eight sensor columns to a table or a stream of frames. No frame raises an error.
 
     The status is the first that applies of 'empty', 'bad_header', 'unknown_schema', 'incompatible', 'corrupt' and
     'ok'. Sensor columns are filled for 'ok' only; `payload` is kept for all other frames, for the quarantine.
     """
-    payload = F.col("payload")
-    schema_id = (
-        F.when(payload.isNull() | (F.length(payload) == 0), EMPTY)
-        .when((F.length(payload) < HEADER_BYTES) | (F.substring(payload, 1, 1) != F.lit(b"\x00")), BAD_HEADER)
-        .otherwise(F.conv(F.hex(F.substring(payload, 2, 4)), 16, 10).cast("long"))
-    )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["schema_id"].to_numpy()
+            ids = batch["header_id"].to_numpy()
             for one_id in np.unique(ids).tolist():
-                yield from _decode_alike(batch.filter(ids == one_id).drop_columns(["schema_id"]), one_id, registry)
+                yield from _decode_alike(batch.filter(ids == one_id).drop_columns(["header_id"]), one_id, registry)
 
     ship_library(frames.sparkSession)
     schema = f"{frames.schema.toNullable().toDDL()}, status string, {SENSOR_SCHEMA}"
-    return frames.withColumn("schema_id", schema_id).mapInArrow(decode, schema)
+    return frames.withColumn("header_id", header_schema_id()).mapInArrow(decode, schema)
 
 
 def _decode_alike(frames: pa.RecordBatch, schema_id: int, registry: SchemaRegistry) -> Iterator[pa.RecordBatch]:

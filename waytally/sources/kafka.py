@@ -13,13 +13,17 @@ MAX_PARTITIONS = 2**18
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Where the topic lives and how to read it. The read position is kept in each query's checkpoint."""
+    """Where the topic lives and how to read it. The read position is kept in each query's checkpoint.
+
+    A topic partition that has more than `max_records_per_task` waiting is shared between several tasks.
+    """
 
     bootstrap_servers: str
     topic: str
     starting_offsets: str = "earliest"
     group_prefix: str = "waytally"
     max_records_per_batch: int | None = None
+    max_records_per_task: int = 250_000
     client_options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str]:
@@ -29,6 +33,7 @@ class KafkaTopic:
             "subscribe": self.topic,
             "startingOffsets": self.starting_offsets,
             "groupIdPrefix": self.group_prefix,
+            "maxRecordsPerPartition": str(self.max_records_per_task),
             **{f"kafka.{name}": str(value) for name, value in self.client_options.items()},
         }
         if self.max_records_per_batch is not None:

@@ -43,7 +43,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     judged = evaluate_once(parsed.withColumns(json_types), status=status)
-    values = [F.when(F.col("status") == "ok", _member(field, field.kind)).alias(field.column) for field in SENSOR_FIELDS]
+    is_valid = F.col("status") == "ok"
+    values = [F.when(is_valid, _member(field, field.kind)).alias(field.column) for field in SENSOR_FIELDS]
     return judged.select(*lines.columns, "status", *values)
 
 

@@ -11,7 +11,7 @@ from functools import lru_cache
 from http import HTTPStatus
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # A stored registry travels with every task. A larger one is served over HTTP, where tasks fetch what they meet.
 MAX_STORED_SCHEMAS = 10_000
@@ -61,6 +61,13 @@ class HttpRegistry:
             raise
 
 
+def open_registry(spark: SparkSession, location: str) -> SchemaRegistry:
+    """The registry at a web address, or the one exported to a Parquet table at any other location."""
+    if location.startswith(("http://", "https://")):
+        return HttpRegistry(location)
+    return StoredRegistry.from_table(spark.read.parquet(location))
+
+
 @lru_cache(maxsize=1024)
 def _fetch_schema(url: str, timeout_seconds: float) -> str:
     """A registered schema never changes, so each worker process fetches it once."""

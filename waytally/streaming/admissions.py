@@ -18,8 +18,9 @@ from waytally.streaming.runtime import MicroBatch, StreamSettings, start_query,
 ADMITTED_VEHICLES = Layout(
     "admitted_vehicles",
     "message_id long, vehicleid string, routeid string, vehicletype string, arrived_at timestamp, readmitted boolean",
+    followed=True,
 )
-DISTINCT_READINGS = Layout("distinct_readings", SCHEMAS["sensor_messages"])
+DISTINCT_READINGS = Layout("distinct_readings", SCHEMAS["sensor_messages"], followed=True)
 VEHICLE_TIMEOUTS = Layout(
     "vehicle_timeouts", "last_message_id long, vehicleid string, routeid string, expired_at timestamp"
 )

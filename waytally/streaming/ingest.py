@@ -14,7 +14,7 @@ from waytally.streaming.redelivery import start_without_repeats
 from waytally.streaming.replay import Replay
 from waytally.streaming.runtime import StreamSettings, write_to
 
-DECODED_MESSAGES = Layout("sensor_messages", SCHEMAS["sensor_messages"])
+DECODED_MESSAGES = Layout("sensor_messages", SCHEMAS["sensor_messages"], followed=True)
 
 
 def start_frame_ingest(

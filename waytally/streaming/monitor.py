@@ -37,6 +37,15 @@ from waytally.streaming.replay import Job, Replay
 from waytally.streaming.runtime import StreamSettings, write_to
 from waytally.streaming.watched_point import end_of_stream
 
+MONITOR_TABLES = (
+    TOTAL_TRAFFIC,
+    TOTAL_TRAFFIC_UPDATES,
+    WINDOW_TRAFFIC,
+    POI_TRAFFIC,
+    FRAME_QUARANTINE,
+    COORDINATE_QUARANTINE,
+)
+
 
 @dataclass(frozen=True)
 class MonitorRules:
@@ -50,6 +59,11 @@ class MonitorRules:
     lifetime_seconds: int = LIFETIME_SECONDS
     point: WatchedPoint = WATCHED_POINT
 
+    def __post_init__(self) -> None:
+        for name, value in vars(self).items():
+            if name.endswith("_seconds") and value is not None and not (isinstance(value, int) and value > 0):
+                raise ValueError(f"{name} must be a positive whole number, not {value!r}")
+
 
 @dataclass(frozen=True)
 class MonitorOutput:

@@ -2,7 +2,8 @@
 
 A repeat carries the arrival time of its original, and the stream is in arrival order. So a repeat can reach a later
 micro-batch only if it belongs to the very last instant of an earlier one, and only those ids are remembered. That
-costs a fraction of a state-store entry per message, and a flood of copies is combined before the shuffle.
+costs a fraction of a state-store entry per message, and a flood of copies is combined before the shuffle. For a
+source that goes back further when it delivers again, `StreamSettings.redelivery_seconds` lengthens that memory.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waytally.functions.clock import follows_within
 from waytally.operators.rows import latest_time
 from waytally.session import cached, together
 from waytally.sinks.layouts import Layout
@@ -25,17 +26,17 @@ def start_without_repeats(
     stream: DataFrame, name: str, settings: StreamSettings, handlers: Sequence[BatchHandler]
 ) -> StreamingQuery:
     """Start a query that hands the rows of each `message_id` once to all `handlers`, which run side by side."""
-    layout = Layout(f"{name}_last_instant", "message_id long, arrived_at timestamp")
-    last_instant = CarriedRows(stream.sparkSession, settings, layout)
+    layout = Layout(f"{name}_recent_ids", "message_id long, arrived_at timestamp")
+    recent = CarriedRows(stream.sparkSession, settings, layout)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        handled = last_instant.load(batch)
+        handled = recent.load(batch)
         with cached(rows.join(handled, "message_id", "left_anti").distinct()) as fresh:
             known = fresh.select(*layout.columns).union(handled)
-            newest = known.where(F.col("arrived_at") == latest_time(known, "arrived_at"))
+            may_return = follows_within("arrived_at", latest_time(known, "arrived_at"), settings.redelivery_seconds)
             together(
                 rows.sparkSession,
-                partial(last_instant.save, newest, batch),
+                partial(recent.save, known.where(may_return), batch),
                 *(partial(handler, fresh, batch) for handler in handlers),
             )
 

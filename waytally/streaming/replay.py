@@ -30,6 +30,9 @@ MAX_TASK_RECORDS = 4_000_000
 # A task writes a file for every slice that it meets. Beyond this many slices, a shuffle keeps the files large.
 MAX_UNSHUFFLED_SLICES = 8
 
+# A slice is read once and whole, so dictionaries and column statistics would only double the cost of writing it.
+SLICE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+
 Job = Callable[[DataFrame, StreamSettings], StreamingQuery | Sequence[StreamingQuery]]
 
 
@@ -87,9 +90,10 @@ class Replay:
             sliced = cut_into_slices(self._records, self._slices)
             if self._slices > MAX_UNSHUFFLED_SLICES:
                 sliced = sliced.hint("rebalance", "slice")
-            self._work.publish("waiting", sliced.write.partitionBy("slice").option("maxRecordsPerFile", self._file_records))
+            writer = sliced.write.partitionBy("slice").options(maxRecordsPerFile=self._file_records, **SLICE_OPTIONS)
+            self._work.publish("waiting", writer)
         self._delivered.create()
-        return sorted(self._delivered.names(), key=_slice_number)[-1:] + sorted(self._waiting.names(), key=_slice_number)
+        return _slices_in(self._delivered)[-1:] + _slices_in(self._waiting)
 
     def _deliver(self, name: str) -> None:
         if name in self._waiting:
@@ -99,5 +103,5 @@ class Replay:
         return stream_folder(self._spark, self._delivered.path, self._records.schema)
 
 
-def _slice_number(name: str) -> int:
-    return int(name.removeprefix("slice="))
+def _slices_in(folder: Folder) -> list[str]:
+    return sorted(folder.names(), key=lambda name: int(name.removeprefix("slice=")))

@@ -48,11 +48,13 @@ class StreamSettings:
     `checkpoint_dir` holds its read position and state; starting it there again resumes it. It runs without end,
     every `trigger_seconds`, or if that is None until it has caught up with its source. `partitions` is the number
     of state partitions, by default the session's shuffle partitions, and is fixed by the first start.
+    `redelivery_seconds` is how far the stream may have moved on when a source delivers a record once more.
     """
 
     checkpoint_dir: str
     trigger_seconds: float | None = None
     partitions: int | None = None
+    redelivery_seconds: int = 0
 
     def folder(self, name: str) -> str:
         """The place of one query's checkpoint, or of one set of carried rows."""
@@ -100,7 +102,7 @@ def start_query(
     if checkpoint.is_mounted:
         tuning |= MOUNTED_DISK_SETTINGS
     with overridden(spark, tuning):
-        return writer.foreachBatch(handle_batch).start()
+        return writer.queryName(checkpoint.path).foreachBatch(handle_batch).start()
 
 
 def write_to(table: Sink, where: Column | None = None) -> BatchHandler:
