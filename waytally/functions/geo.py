@@ -15,7 +15,7 @@ DECIMAL_CHARACTERS = r"\A[ 0123456789.eE+-]*+\z"
 
 
 def read_coordinate(text: Column) -> Column:
-    """The finite decimal that `text` spells, with any padding, sign and exponent, or null. Nothing is clamped or wrapped."""
+    """The finite decimal that `text` spells, with any padding, sign and exponent, or null. Its range is left open."""
     number = text.try_cast("double")
     return F.when((F.abs(number) < math.inf) & text.rlike(DECIMAL_CHARACTERS), number)
 

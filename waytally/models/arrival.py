@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waytally.functions.clock import clock_status, follows_within, period_number, plus_seconds
+from waytally.functions.readings import speed_is_valid
 from waytally.models.features import last_day_start
+from waytally.models.forest import train_forest
 from waytally.operators.joins import salted_join
 from waytally.operators.messages import identified, located, with_distance
 from waytally.operators.sequence import with_previous
@@ -41,7 +43,8 @@ def poi_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if 0 < entries < size:
         vector = {"features": array_to_vector(F.col("features")), "label": F.col("entered").cast("double")}
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, minInstancesPerNode=10, seed=0)
-        predicted = forest.fit(training.withColumns(vector)).transform(predicted.withColumns(vector))
+        model = train_forest(forest, training.withColumns(vector), "message_id", size)
+        predicted = model.transform(predicted.withColumns(vector))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((entries + 1) / (size + 2))
@@ -55,7 +58,8 @@ def _candidates(messages: DataFrame) -> DataFrame:
     nearby = cut_lineage(
         with_distance(located(identified(messages)))
         .where(margin <= CONTEXT_KM)
-        .select("vehicleid", "arrived_at", "message_id", "speed", margin.alias("margin"), measured_ms.alias("measured_ms"))
+        .withColumns({"margin": margin, "measured_ms": measured_ms})
+        .select("vehicleid", "arrived_at", "message_id", "speed", "margin", "measured_ms")
         .withColumn("period", period_number("arrived_at", HORIZON_SECONDS))
     )
     paired = with_previous(nearby, ["vehicleid"], ["arrived_at", "message_id"], ["margin", "measured_ms"])
@@ -94,8 +98,9 @@ def _features() -> Column:
     margin = F.col("margin")
     hours = (F.col("measured_ms") - F.col("previous.measured_ms")) / (HOUR * 1000)
     measured_approach = F.try_divide(F.col("previous.margin") - margin, hours)
-    is_tracked = ((F.abs(hours) <= HORIZON_SECONDS / HOUR) & (F.abs(measured_approach) <= TOP_SPEED_KMH)).eqNullSafe(True)
+    is_recent = F.abs(hours) <= HORIZON_SECONDS / HOUR
+    is_tracked = (is_recent & (F.abs(measured_approach) <= TOP_SPEED_KMH)).eqNullSafe(True)
     approach = F.when(is_tracked, measured_approach).otherwise(0.0)
-    speed = F.when(F.col("speed").between(0, TOP_SPEED_KMH), F.col("speed")).otherwise(F.abs(approach))
+    speed = F.when(speed_is_valid(), F.col("speed")).otherwise(F.abs(approach))
     left_at_horizon = [margin - pace * HORIZON_SECONDS / HOUR for pace in (approach, speed)]
     return F.array(margin, approach, speed, is_tracked.cast("double"), *left_at_horizon)

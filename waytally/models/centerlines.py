@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waytally.functions.clock import utc_date
 from waytally.functions.geo import KM_PER_DEGREE, distance_to, wrap_longitude
 from waytally.operators.joins import lookup_join
 from waytally.operators.messages import identified, located
@@ -24,6 +25,9 @@ MEDIAN_ACCURACY = 200
 # A station needs this many different vehicles to become a point of the line.
 LEAST_VEHICLES = 3
 
+# Further than this many km from the line, a position is off its route.
+OFF_ROUTE_KM = 2.0
+
 
 class RouteLines:
     """The centre lines learned from positions with a `routeid`, `vehicleid`, `lat` and `lng`."""
@@ -40,6 +44,18 @@ class RouteLines:
         self._frames = cut_lineage(_main_directions(lookup_join(votes, centres, ["routeid"], self._route_count, "lat")))
         self.points = _line_points(self._in_frame(votes))
 
+    def with_offset(self, positions: DataFrame) -> DataFrame:
+        """Add `offset_km`, the distance from the line where it passes a position's station, or from its nearer end.
+
+        Positions of routes that have no line are left out.
+        """
+        stretches = cut_lineage(_stretches(self.points))
+        ends = stretches.groupBy("routeid").agg(F.min("station").alias("first"), F.max("station").alias("last"))
+        bounded = lookup_join(self._in_frame(positions), ends, ["routeid"], self._route_count, "lat")
+        abreast = bounded.withColumn("station", F.least(F.greatest("station", "first"), "last"))
+        paired = lookup_join(abreast, stretches, ["routeid", "station"], stretches.count(), "lat")
+        return paired.select(*positions.columns, _distance_from_stretch().alias("offset_km"))
+
     def _in_frame(self, positions: DataFrame) -> DataFrame:
         """Add each position's km `along` and `across` its route's main direction, and its `station`."""
         framed = lookup_join(positions, self._frames, ["routeid"], self._route_count, "lat")
@@ -99,6 +115,21 @@ def _line_points(votes: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(points: DataFrame) -> DataFrame:
+    """For every station between the ends of a line, the points from which (`start`) and to which (`end`) it runs."""
+    line, point = Window.partitionBy("routeid").orderBy("station"), F.struct("station", "along", "across")
+    linked = points.select("routeid", point.alias("start"), F.coalesce(F.lead(point).over(line), point).alias("end"))
+    stations = F.sequence("start.station", F.greatest("start.station", F.col("end.station") - 1))
+    return linked.withColumn("station", F.explode(stations))
+
+
+def _distance_from_stretch() -> Column:
+    x, y = (F.col(axis) - F.col(f"start.{axis}") for axis in ("along", "across"))
+    dx, dy = (F.col(f"end.{axis}") - F.col(f"start.{axis}") for axis in ("along", "across"))
+    share = F.least(F.greatest(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0.0)), F.lit(1.0))
+    return F.hypot(x - share * dx, y - share * dy)
+
+
 def _route_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_messages(spark, data_dir, "routeid", "latitude", "longitude")
     return located(identified(messages).where(F.isnotnull("routeid")))
@@ -120,3 +151,26 @@ def route_centerlines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("step_km").over(line).alias("along_km"),
         "vehicles",
     )
+
+
+def off_route_vehicles(
+    spark: SparkSession, data_dir: str, tolerance_km: float = OFF_ROUTE_KM, least_messages: int = 3
+) -> DataFrame:
+    """List the vehicles that, on one day, reported at least three times from over 2 km off their route's learned line.
+
+    They are on a detour or report the wrong route, under which the traffic tables then count them.
+    """
+    positions = _route_positions(spark, data_dir)
+    is_off = F.col("offset_km") > tolerance_km
+    return (
+        RouteLines(positions)
+        .with_offset(positions.distinct())
+        .groupBy("routeid", "vehicleid", utc_date("arrived_at").alias("traffic_date"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(is_off).alias("off_route_messages"),
+            F.min(F.when(is_off, F.col("arrived_at"))).alias("first_off_route"),
+            F.max("offset_km").alias("farthest_km"),
+        )
+        .where(F.col("off_route_messages") >= least_messages)
+    )

@@ -63,8 +63,9 @@ def faulty_sensor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     fleet = vehicles.select(*(F.avg(name).alias(name) for name in checks)).first()
-    surprises = {f"{name}_surprise": _surprise(F.col(name), F.col(f"{name}_trials"), fleet[name] or 0) for name in checks}
-    worst = F.greatest(*(F.struct(F.col(f"{name}_surprise").alias("size"), F.lit(name).alias("name")) for name in checks))
+    surprises = {f"{name}_surprise": _surprise(name, fleet[name] or 0) for name in checks}
+    faults = [F.struct(F.col(f"{name}_surprise").alias("size"), F.lit(name).alias("name")) for name in checks]
+    worst = F.greatest(*faults)
     scored = vehicles.withColumns(surprises).withColumns(
         {
             "score": F.round(F.log1p(sum(map(F.col, surprises))), 3),
@@ -75,7 +76,8 @@ def faulty_sensor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("rank", "vehicleid", "score", "main_fault", "messages", *checks)
 
 
-def _surprise(rate: Column, trials: Column, fleet_rate: float) -> Column:
+def _surprise(check: str, fleet_rate: float) -> Column:
+    rate, trials = F.col(check), F.col(f"{check}_trials")
     normal = min(max(fleet_rate, LEAST_RATE), 1 - LEAST_RATE)
     passing = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - normal))).otherwise(0.0)
     return F.when(rate > normal, trials * F.abs(rate * F.log(rate / normal) + passing)).otherwise(0.0)

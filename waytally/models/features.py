@@ -26,18 +26,21 @@ def vehicle_steps(messages: DataFrame, *columns: str) -> DataFrame:
     `step_hours` and `fuel_change` that would need one. A message without a usable clock is placed by its arrival.
     """
     device_ms = F.when(clock_status() == "ok", F.col("ts_ms"))
-    readings = with_coordinates(identified(messages)).select(
-        *("vehicleid", "message_id", "arrived_at", *columns),
-        device_ms.alias("device_ms"),
-        F.coalesce(device_ms, F.unix_millis("arrived_at")).alias("placed_ms"),
-        F.when(has_fix(), F.col("lat")).alias("lat"),
-        F.when(has_fix(), F.col("lng")).alias("lng"),
-        F.when(speed_is_valid(), F.col("speed")).alias("speed"),
-        F.when(fuel_is_valid(), F.col("fuellevel")).alias("fuellevel"),
-    )
-    before = F.col("previous")
+
+    def readings(rows: DataFrame) -> DataFrame:
+        return with_coordinates(identified(rows)).select(
+            *("vehicleid", "message_id", "arrived_at", *columns),
+            device_ms.alias("device_ms"),
+            F.coalesce(device_ms, F.unix_millis("arrived_at")).alias("placed_ms"),
+            F.when(has_fix(), F.col("lat")).alias("lat"),
+            F.when(has_fix(), F.col("lng")).alias("lng"),
+            F.when(speed_is_valid(), F.col("speed")).alias("speed"),
+            F.when(fuel_is_valid(), F.col("fuellevel")).alias("fuellevel"),
+        )
+
+    before, remembered = F.col("previous"), ["device_ms", "lat", "lng", "fuellevel"]
     return evaluate_once(
-        with_previous(readings, ["vehicleid"], ["placed_ms", "message_id"], ["device_ms", "lat", "lng", "fuellevel"]),
+        with_previous(messages, ["vehicleid"], ["placed_ms", "message_id"], remembered, prepare=readings),
         step_km=distance_to(before["lat"], before["lng"]),
         step_hours=(F.col("device_ms") - before["device_ms"]) / (HOUR * 1000),
         fuel_change=F.col("fuellevel") - before["fuellevel"],

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waytally.models.features import last_day_start, vehicle_steps
+from waytally.models.forest import train_forest
 from waytally.rules import REFUEL_RISE, TOP_SPEED_KMH
 from waytally.session import cut_lineage
 from waytally.sources.tables import read_table
@@ -35,7 +36,8 @@ def vehicle_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(commonest) > 1:
         training = labelled.withColumn("label", F.array_position(types, F.col("reported_type")) - 1)
         forest = RandomForestClassifier(numTrees=20, maxDepth=8, minInstancesPerNode=3, seed=0)
-        predicted = forest.fit(training.where(F.col("label") >= 0)).transform(predicted)
+        size = sum(row["count"] for row in commonest)
+        predicted = train_forest(forest, training.where(F.col("label") >= 0), "vehicleid", size).transform(predicted)
     else:
         predicted = predicted.withColumn("prediction", F.lit(0))
     return predicted.select(

@@ -35,7 +35,7 @@ def salted_join(
     how: str = "inner",
     rows_per_salt: int | None = None,
 ) -> DataFrame:
-    """An inner or left join that deals the `rows` of each hot key out to as many tasks as their number calls for.
+    """An inner, left or anti join that deals each hot key's `rows` out to as many tasks as their number calls for.
 
     Rows are dealt by a hash of the column `spread_by`, so a task that is run again deals them the same way, and
     `other` is repeated for hot keys only. The hottest `MAX_SALTED_KEYS` are salted; the rest join as they are.

@@ -8,58 +8,72 @@ how the work is divided, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waytally.session import cached
-
 PIECE_ROWS = 20_000
 
 # The cuts are broadcast. Beyond this many, pieces grow longer instead of more numerous.
 MAX_CUTS = 200_000
 
+Preparation = Callable[[DataFrame], DataFrame]
+
 
-def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], fields: Sequence[str] = ()) -> DataFrame:
+def with_previous(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    fields: Sequence[str] = (),
+    prepare: Preparation = lambda rows: rows,
+) -> DataFrame:
     """Add `previous`: the `order` columns and `fields` of the key's preceding row, or null for its first.
 
     Rows that are equal in `key` and `order`, which must hold no nulls, are copies, and only one is kept. Also adds
     `piece`, which numbers the stretches of a key's history in order.
+
+    `prepare` holds the filters and columns, row by row, that come first. Given here instead of applied beforehand,
+    they are not computed for all rows once more just to draw the sample.
     """
+    pieces = _split_histories(prepare(rows), _draw_cuts(rows, list(key), prepare), key, order)
     history = Window.partitionBy(*key, "piece").orderBy(*order)
-    paired = _split_histories(rows, key, order).withColumn("previous", F.lag(F.struct(*order, *fields)).over(history))
+    paired = pieces.withColumn("previous", F.lag(F.struct(*order, *fields)).over(history))
     is_copy = F.struct(*(f"previous.{name}" for name in order)).eqNullSafe(F.struct(*order))
-    return paired.where(~F.col("lead_in") & ~is_copy).drop("lead_in")
+    return paired.where((F.col("lead_in") == 0) & ~is_copy).drop("lead_in")
 
 
-def _split_histories(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row's `piece`, and repeat each cut as the `lead_in` of the piece that follows it."""
-    sample = _sample_cuts(rows, list(key))
-    if not len(sample):
-        return rows.withColumns({"lead_in": F.lit(False), "piece": F.lit(0)})
-
-    cuts = rows.sparkSession.createDataFrame(sample, rows.schema)
-    position, piece = F.struct(*order), F.col("piece")
-    # A row that was delivered over and over is almost surely a cut, so its copies end here, unshuffled.
-    uncut = rows.join(F.broadcast(cuts), [*key, *order], "left_anti").withColumn("lead_in", F.lit(False))
-    doubled = cuts.distinct().withColumn("lead_in", F.explode(F.lit([False, True])))
-    by_key = cuts.groupBy(*key).agg(F.sort_array(F.collect_set(position)).alias("cuts"))
-    pieces = uncut.unionByName(doubled).join(F.broadcast(by_key), list(key), "left").withColumn("piece", F.lit(0))
+def _draw_cuts(rows: DataFrame, key: list[str], prepare: Preparation) -> pa.Table | None:
+    """Draw at most `MAX_CUTS` rows, and keep those of keys busy enough to be drawn more than once."""
+    size = rows.count()
+    if size <= PIECE_ROWS:
+        return None
+    drawn = prepare(rows.sample(min(1 / PIECE_ROWS, 0.9 * MAX_CUTS / size), seed=0)).limit(MAX_CUTS).toArrow()
+    busy_keys = drawn.group_by(key).aggregate([([], "count_all")]).filter(pc.field("count_all") > 1)
+    return drawn.join(busy_keys, key, join_type="left semi")
 
-    # Count the cuts before each row by binary search, one bit of the answer at a time.
-    for bit in reversed(range(len(sample).bit_length())):
-        passed = F.get("cuts", piece + (2**bit - 1)) < position
-        pieces = pieces.withColumn("piece", F.when(passed, piece + 2**bit).otherwise(piece))
-    return pieces.withColumn("piece", piece + F.col("lead_in").cast("int")).drop("cuts")
 
+def _split_histories(rows: DataFrame, drawn: pa.Table | None, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each row's `piece`, and repeat each cut, with a `lead_in` of 1, in the piece that follows it."""
+    if not drawn:
+        return rows.withColumns({"lead_in": F.lit(0), "piece": F.lit(0)})
 
-def _sample_cuts(rows: DataFrame, key: list[str]) -> pa.Table:
-    """Draw at most `MAX_CUTS` rows, and keep those of keys busy enough to be drawn more than once."""
-    with cached(rows.sample(1 / PIECE_ROWS, seed=0)) as drawn:
-        size = drawn.count()
-        sample = (drawn if size <= MAX_CUTS else drawn.sample(0.9 * MAX_CUTS / size, seed=1).limit(MAX_CUTS)).toArrow()
-    busy_keys = sample.group_by(key).aggregate([([], "count_all")]).filter(pc.field("count_all") > 1)
-    return sample.join(busy_keys, key, join_type="left semi")
+    cuts = rows.sparkSession.createDataFrame(drawn, rows.schema)
+    position, passed = F.struct(*order), F.col("passed")
+    by_key = cuts.groupBy(*key).agg(F.sort_array(F.collect_set(position)).alias("cuts"))
+    placed = (
+        rows.unionByName(cuts.withColumn("is_drawn", F.lit(True)), allowMissingColumns=True)
+        .join(F.broadcast(by_key), list(key), "left")
+        .withColumn("passed", F.lit(0))
+    )
+    # Count the cuts before each row by binary search, one bit of the answer at a time.
+    for bit in reversed(range(len(drawn).bit_length())):
+        lies_beyond = F.get("cuts", passed + (2**bit - 1)) < position
+        placed = placed.withColumn("passed", F.when(lies_beyond, passed + 2**bit).otherwise(passed))
+
+    # A row that was delivered over and over is almost surely a cut, so its other copies end here, unshuffled.
+    is_cut = F.get("cuts", passed).eqNullSafe(position)
+    pieces = F.when(~is_cut, F.array(passed)).when(F.col("is_drawn"), F.array(passed, passed + 1))
+    return placed.select(*rows.columns, F.posexplode(pieces).alias("lead_in", "piece"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waytally.functions.clock import MICROS, floor_div, follows_within, period_end, period_number
@@ -29,9 +31,9 @@ def first_message_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     heard_before = F.lag("last").over(Window.partitionBy("vehicleid").orderBy("batch_end"))
-    seen = follows_within(heard_before, "first.arrived_at", IDLE_SECONDS)
+    seen = follows_within(heard_before, "first.arrived_at", IDLE_SECONDS).alias("seen")
     return batches.select(
-        "vehicleid", "batch_end", "first.message_id", "first.routeid", "first.vehicletype", "messages", seen.alias("seen")
+        "vehicleid", "batch_end", "first.message_id", "first.routeid", "first.vehicletype", "messages", seen
     )
 
 
@@ -78,6 +80,33 @@ def route_switch_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def idle_timeout_profile(
+    spark: SparkSession, data_dir: str, idle_minutes: Sequence[int] = (5, 10, 15, 30, 45, 60, 90, 120, 240, 480)
+) -> DataFrame:
+    """Show the admissions that each idle timeout would give, and how many are of a known vehicle, to choose one.
+
+    Only a vehicle's first message in a period as long as the shortest timeout can be admitted under any of them, so
+    one pass over these serves all timeouts.
+    """
+    heard_before = F.lag("last").over(Window.partitionBy("vehicleid").orderBy("period"))
+    periods = (
+        countable(read_messages(spark, data_dir, *TRAFFIC_KEY))
+        .groupBy("vehicleid", period_number("arrived_at", min(idle_minutes) * MINUTE).alias("period"))
+        .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+        .withColumn("before", heard_before)
+    )
+
+    def outcome(minutes: int) -> Column:
+        admitted = ~follows_within("before", "first", minutes * MINUTE)
+        return F.struct(
+            F.lit(minutes).alias("idle_minutes"),
+            F.count_if(admitted).alias("admissions"),
+            F.count_if(admitted & F.isnotnull("before")).alias("readmissions"),
+        )
+
+    return periods.agg(F.array(*map(outcome, idle_minutes)).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def active_vehicles_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, at every whole minute, the distinct vehicles heard from within the past hour.
 

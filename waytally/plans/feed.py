@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waytally.functions.clock import period_start
+from waytally.functions.clock import period_end, period_start
 from waytally.functions.geo import position_status
 from waytally.operators.messages import with_coordinates
 from waytally.operators.offsets import MONITOR_GROUP, is_unread, with_committed_offset
 from waytally.operators.quantiles import exact_percentiles
-from waytally.rules import CLOCK_TOLERANCE_SECONDS, HOUR, LATE_SECONDS
+from waytally.rules import BATCH_SECONDS, CLOCK_TOLERANCE_SECONDS, HOUR, LATE_SECONDS
 from waytally.session import cut_lineage, work_folder
 from waytally.sinks.layouts import COORDINATE_QUARANTINE
 from waytally.sinks.parquet import ParquetTable
@@ -74,6 +74,28 @@ def topic_offset_audit(spark: SparkSession, data_dir: str, group_name: str = MON
     )
 
 
+def topic_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each hour's fullest 5-second batch, which the monitor must be sized for. Repeats count, since each is load.
+
+    `peak_partition_deliveries` is the most that one topic partition, and so one reading task, put into any batch.
+    """
+    hour, batch = period_start("arrived_at", HOUR), period_end("arrived_at", BATCH_SECONDS)
+    return (
+        read_table(spark, data_dir, "sensor_messages")
+        .groupBy(hour.alias("hour_start"), batch.alias("batch_end"), "topic_partition")
+        .count()
+        .groupBy("hour_start", "batch_end")
+        .agg(F.sum("count").alias("in_batch"), F.max("count").alias("in_partition"))
+        .groupBy("hour_start")
+        .agg(
+            F.sum("in_batch").alias("deliveries"),
+            F.min_by("batch_end", F.struct(-F.col("in_batch"), "batch_end")).alias("peak_batch_end"),
+            F.max("in_batch").alias("peak_batch_deliveries"),
+            F.max("in_partition").alias("peak_partition_deliveries"),
+        )
+    )
+
+
 def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track redeliveries, bad clocks and delivery delay per hour, to choose how long to wait for late messages.
 

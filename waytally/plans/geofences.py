@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from waytally.operators.joins import lookup_join
 from waytally.operators.messages import identified, located
 from waytally.operators.overlaps import touching_links
 from waytally.operators.rows import latest_per_key, overall, top_per_group
-from waytally.session import cut_lineage
+from waytally.operators.tracks import visits
+from waytally.session import cached, cut_lineage
 from waytally.sources.tables import read_messages, read_table
 
 # The search for near geofences widens in these steps, as shares of the greatest distance allowed.
@@ -59,6 +61,15 @@ def geofence_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each stay of a vehicle in a geofence, such as a depot or a loading bay, with its start and its length.
+
+    A stay ends with the vehicle's first report from outside, or with a silence of over an hour.
+    """
+    geofences = CircleIndex(_geofences(spark, data_dir))
+    return visits(read_table(spark, data_dir, "sensor_messages"), geofences, "geofence_id")
+
+
 def nearest_geofences(spark: SparkSession, data_dir: str, count: int = 3, within_km: float = 30.0) -> DataFrame:
     """Find the three geofences whose centres lie nearest to each vehicle's last position, at most 30 km away.
 
@@ -74,12 +85,13 @@ def nearest_geofences(spark: SparkSession, data_dir: str, count: int = 3, within
 
     def nearest(vehicles: DataFrame, km: float) -> DataFrame:
         near = CircleIndex(centres.withColumn("radius", F.lit(km))).match(vehicles, spread_by="vehicleid")
-        near = near.select("vehicleid", "geofence_id", "distance", (F.col("distance") <= F.col("own_radius")).alias("inside"))
+        inside = F.col("distance") <= F.col("own_radius")
+        near = near.select("vehicleid", "geofence_id", "distance", inside.alias("inside"))
         return top_per_group(near, ["vehicleid"], ["distance", "geofence_id"], count)
 
-    answers = []
+    answers, per_vehicle = [], Window.partitionBy("vehicleid")
     for share in SEARCH_STEPS:
-        found = nearest(searching, share * within_km).withColumn("found", F.count("*").over(Window.partitionBy("vehicleid")))
+        found = nearest(searching, share * within_km).withColumn("found", F.count("*").over(per_vehicle))
         answers.append(cut_lineage(found.where(F.col("found") == count).drop("found")))
         searching = searching.join(answers[-1], "vehicleid", "left_anti")
     answers.append(nearest(searching, within_km))
@@ -98,19 +110,29 @@ def geofence_coverage_selection(spark: SparkSession, data_dir: str, picks: int =
     The spatial join runs once. Each pick is then one aggregation over its distinct pairs of geofence and vehicle.
     """
     hits = CircleIndex(_geofences(spark, data_dir)).match(identified(_positions(spark, data_dir)))
-    uncovered = coverage = cut_lineage(hits.select("geofence_id", "vehicleid").distinct())
-    chosen: dict[int, int] = {}
-    while len(chosen) < picks:
+    with cached(hits.select("geofence_id", "vehicleid").distinct()) as coverage:
+        gains = _greedy_cover(coverage, picks)
+    report = {
+        "pick_no": pa.array(range(1, len(gains) + 1), pa.int32()),
+        "geofence_id": pa.array(gains.keys(), pa.int64()),
+        "new_vehicles": pa.array(gains.values(), pa.int64()),
+        "covered_vehicles": pa.array(accumulate(gains.values()), pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(report))
+
+
+def _greedy_cover(coverage: DataFrame, picks: int) -> dict[int, int]:
+    """The chosen geofences in order, each with the number of vehicles that it adds."""
+    gains: dict[int, int] = {}
+    uncovered = coverage
+    while len(gains) < picks:
         best = uncovered.groupBy("geofence_id").count().orderBy(F.desc("count"), "geofence_id").first()
         if best is None:
             break
-        chosen[best["geofence_id"]] = best["count"]
-        covered = coverage.where(F.col("geofence_id").isin(*chosen)).select("vehicleid")
+        gains[best["geofence_id"]] = best["count"]
+        # As one array the picks are data to the plan, which is then compiled once for all of them.
+        covered = coverage.where(F.array_contains(F.lit(list(gains)).cast("array<long>"), F.col("geofence_id")))
         # No geofence covers more vehicles than the first pick.
-        at_most = len(chosen) * max(chosen.values())
-        uncovered = lookup_join(coverage, covered, ["vehicleid"], at_most, "geofence_id", "left_anti")
-
-    report = pd.DataFrame(list(chosen.items()), columns=["geofence_id", "new_vehicles"])
-    report.insert(0, "pick_no", report.index + 1)
-    report["covered_vehicles"] = report["new_vehicles"].cumsum()
-    return spark.createDataFrame(report, "pick_no int, geofence_id long, new_vehicles long, covered_vehicles long")
+        at_most = len(gains) * max(gains.values())
+        uncovered = lookup_join(coverage, covered.select("vehicleid"), ["vehicleid"], at_most, "geofence_id", "anti")
+    return gains

@@ -1,4 +1,4 @@
-"""Load the JSON files that gateways upload."""
+"""The feeds before they are decoded: the JSON files that gateways upload, and the schemas in use on the topic."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waytally.functions.clock import utc_date
 from waytally.session import cut_lineage, together, work_folder
 from waytally.sinks.layouts import Layout
 from waytally.sinks.parquet import ParquetTable
+from waytally.sources.frames import decode_frames, header_schema_id
 from waytally.sources.lines import parse_lines
+from waytally.sources.registry import StoredRegistry
 from waytally.sources.tables import SENSOR_COLUMNS, SENSOR_SCHEMA, read_table
 
 GATEWAY_MESSAGES = Layout("gateway_messages", f"line_id long, file_name string, {SENSOR_SCHEMA}")
@@ -20,7 +23,7 @@ LINE_QUARANTINE = Layout("line_quarantine", "line_id long, file_name string, lin
 def load_lines(lines: DataFrame, table: ParquetTable, quarantine: ParquetTable) -> None:
     """Append the lines that neither table holds yet: valid ones to `table`, all others to `quarantine`."""
     loaded = table.read().select("line_id").union(quarantine.read().select("line_id"))
-    parsed = cut_lineage(parse_lines(lines.dropDuplicates(["line_id"]).join(loaded, "line_id", "left_anti")))
+    parsed = cut_lineage(parse_lines(lines.distinct().join(loaded, "line_id", "left_anti")))
     is_valid = F.col("status") == "ok"
     together(
         lines.sparkSession,
@@ -39,3 +42,30 @@ def sensor_lines_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
     load_lines(read_table(spark, data_dir, "sensor_lines"), table, quarantine)
     valid = table.read().select("line_id", F.lit("ok").alias("status"), *SENSOR_COLUMNS)
     return valid.unionByName(quarantine.read().select("line_id", "status"), allowMissingColumns=True)
+
+
+def schema_adoption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's frames, rejected frames and vehicles per schema, to follow a firmware rollout.
+
+    Shows when an old schema can be retired, and which id has to be registered or mended. `schema_id` is null for
+    frames without a header; `subject_name` and `schema_version` are null for an id that the registry doesn't know.
+    """
+    schemas = read_table(spark, data_dir, "sensor_schemas")
+    frames = read_table(spark, data_dir, "sensor_frames").select(
+        utc_date("arrived_at").alias("traffic_date"),
+        F.when(header_schema_id() >= 0, header_schema_id()).alias("schema_id"),
+        *("message_id", "payload"),
+    )
+    return (
+        decode_frames(frames, StoredRegistry.from_table(schemas))
+        .select("traffic_date", "schema_id", "message_id", "status", "vehicleid")
+        .distinct()
+        .groupBy("traffic_date", "schema_id")
+        .agg(
+            F.count("*").alias("frames"),
+            F.count_if(F.col("status") != "ok").alias("rejected"),
+            F.count_distinct("vehicleid").alias("vehicles"),
+        )
+        .join(schemas, "schema_id", "left")
+        .select("traffic_date", "schema_id", "subject_name", "schema_version", "frames", "rejected", "vehicles")
+    )

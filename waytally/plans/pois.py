@@ -2,32 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waytally.functions.clock import period_start
-from waytally.functions.geo import haversine_km
+from waytally.functions.clock import period_start, seconds_between, utc_date
 from waytally.operators.circles import CircleIndex, usable_circles
-from waytally.operators.messages import identified, located, timed
+from waytally.operators.messages import identified, located
 from waytally.operators.rows import top_per_group
 from waytally.operators.sequence import with_previous
+from waytally.operators.tracks import DEVICE_ORDER, track_points, visits
 from waytally.rules import HOUR, IDLE_SECONDS
 from waytally.session import cut_lineage
 from waytally.sources.tables import read_messages, read_table
 
-DEVICE_ORDER = ("ts_ms", "message_id")
-
 
 def poi_index(spark: SparkSession, data_dir: str) -> CircleIndex:
     """The points of interest, ready to be matched with positions."""
     return CircleIndex(usable_circles(read_table(spark, data_dir, "pois"), "poi_id"))
 
 
-def _timed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = read_messages(spark, data_dir, "ts_ms", "latitude", "longitude")
-    return located(timed(identified(messages))).select("vehicleid", *DEVICE_ORDER, "lat", "lng")
-
-
 def poi_traffic_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every message to all points of interest whose radius covers it."""
     positions = located(read_messages(spark, data_dir, "vehicletype", "latitude", "longitude"))
@@ -53,45 +46,27 @@ def poi_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A visit ends with the vehicle's first report from outside, or with a silence of over an hour.
     """
-    paired = with_previous(_timed_positions(spark, data_dir), ["vehicleid"], DEVICE_ORDER, ["lat", "lng"])
-    before = F.col("previous")
-    was_inside = haversine_km(before["lat"], before["lng"], F.col("centre_lat"), F.col("centre_lng")) <= F.col("radius")
-    stays = before.isNotNull() & (F.col("ts_ms") - before["ts_ms"] <= IDLE_SECONDS * 1000) & was_inside
-
-    # Visits are numbered within each piece of a vehicle's history. Number 0 began in an earlier piece.
-    piece = Window.partitionBy("vehicleid", "piece", "poi_id")
-    parts = (
-        poi_index(spark, data_dir)
-        .match(paired)
-        .withColumn("visit", F.count_if(~stays).over(piece.orderBy(*DEVICE_ORDER)))
-        .groupBy("vehicleid", "piece", "poi_id", "visit")
-        .agg(
-            F.min(F.struct(*DEVICE_ORDER)).alias("first"),
-            F.max("ts_ms").alias("last_ms"),
-            F.count("*").alias("messages"),
-            F.min("distance").alias("min_distance"),
-        )
-    )
-    # Only the parts at the two ends of a piece can belong together; every other one is a window of its own.
-    visit = F.col("visit")
-    parts = parts.withColumn("complete", F.when((visit > 0) & (visit < F.max("visit").over(piece)), F.col("first")))
-    across_pieces = Window.partitionBy("vehicleid", "poi_id", "complete").orderBy("piece", "visit")
+    return visits(read_table(spark, data_dir, "sensor_messages"), poi_index(spark, data_dir), "poi_id")
+
+
+def poi_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how evenly vehicles reach each point of interest, from the times between successive entries.
+
+    Per day of the later entry: the number of `headways`, their mean and the longest, and `mean_wait_seconds`, the
+    wait of someone who turns up at random. That is half the mean if vehicles come evenly, and more if they bunch.
+    A pause of over an hour is a break in service and not a headway.
+    """
+    entries = cut_lineage(poi_visits(spark, data_dir).select("poi_id", "entered_at", "first_message_id"))
+    headway = seconds_between("previous.entered_at", "entered_at")
     return (
-        parts.withColumn("entry", F.last(F.when(visit > 0, F.col("first")), ignorenulls=True).over(across_pieces))
-        .groupBy("vehicleid", "poi_id", "complete", "entry")
+        with_previous(entries, ["poi_id"], ["entered_at", "first_message_id"])
+        .where(headway <= IDLE_SECONDS)
+        .groupBy("poi_id", utc_date("entered_at").alias("traffic_date"))
         .agg(
-            F.max("last_ms").alias("last_ms"),
-            F.sum("messages").alias("messages"),
-            F.min("min_distance").alias("min_distance"),
-        )
-        .select(
-            "poi_id",
-            F.col("entry.message_id").alias("first_message_id"),
-            "vehicleid",
-            F.timestamp_millis("entry.ts_ms").alias("entered_at"),
-            (F.col("last_ms") - F.col("entry.ts_ms")).alias("dwell_ms"),
-            "messages",
-            "min_distance",
+            F.count("*").alias("headways"),
+            F.avg(headway).alias("mean_seconds"),
+            F.max(headway).alias("longest_seconds"),
+            F.try_divide(F.sum(headway * headway), 2 * F.sum(headway)).alias("mean_wait_seconds"),
         )
     )
 
@@ -103,7 +78,7 @@ def poi_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stops = cut_lineage(
         poi_index(spark, data_dir)
-        .match(_timed_positions(spark, data_dir))
+        .match(track_points(read_table(spark, data_dir, "sensor_messages")))
         .groupBy("vehicleid", *DEVICE_ORDER)
         .agg(F.min_by("poi_id", F.struct("radius", "poi_id")).alias("poi_id"))
     )

@@ -12,6 +12,7 @@ from waytally.operators.messages import identified, timed
 from waytally.operators.quantiles import exact_percentiles
 from waytally.operators.rows import top_per_group
 from waytally.rules import HOUR, MINUTE, TRAFFIC_KEY
+from waytally.session import cut_lineage
 from waytally.sources.tables import read_messages
 
 FREE_FLOW_PERCENT = 85
@@ -101,13 +102,18 @@ def route_congestion_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("message_id", "routeid", period_start("event_time", HOUR).alias("hour_start"), "vehicleid", "speed")
         .distinct()
     )
-    tallies = readings.groupBy("routeid", "speed").count()
+    by_speed, by_vehicle = ("routeid", "speed"), ("routeid", "hour_start", "vehicleid")
+    summaries = cut_lineage(
+        readings.groupingSets([by_speed, by_vehicle], *by_vehicle, "speed").agg(
+            F.count("*").alias("count"), F.avg("speed").alias("own_speed")
+        )
+    )
+    tallies = summaries.where(F.isnotnull("speed")).select(*by_speed, "count")
     free_flow = exact_percentiles(tallies, "routeid", "speed", {"free_speed": FREE_FLOW_PERCENT}, SPEED_BIN_KMH)
     return (
-        readings.groupBy("routeid", "hour_start", "vehicleid")
-        .agg(F.avg("speed").alias("speed"))
+        identified(summaries)
         .groupBy("routeid", "hour_start")
-        .agg(F.count("*").alias("vehicles"), F.avg("speed").alias("mean_speed"))
+        .agg(F.count("*").alias("vehicles"), F.avg("own_speed").alias("mean_speed"))
         .join(free_flow, "routeid")
         .withColumn("speed_ratio", F.col("mean_speed") / F.col("free_speed"))
     )

@@ -1,10 +1 @@
-WITH inside AS (
-    SELECT t.*, poi_id, distance,
-        coalesce(step_no > lag(step_no) OVER stay + 1 OR gap_ms > 3600000, true) AS enters
-    FROM tracks t JOIN poi_matches USING (message_id)
-    WINDOW stay AS (PARTITION BY t.vehicleid, poi_id ORDER BY step_no)
-)
-SELECT poi_id, arg_min(message_id, step_no) AS first_message_id, vehicleid, min(event_time) AS entered_at,
-    max(ts_ms) - min(ts_ms) AS dwell_ms, count(*) AS messages, min(distance) AS min_distance
-FROM (SELECT *, count_if(enters) OVER (PARTITION BY vehicleid, poi_id ORDER BY step_no) AS visit_no FROM inside)
-GROUP BY poi_id, vehicleid, visit_no
+SELECT circle_id AS poi_id, * EXCLUDE (kind, circle_id) FROM visits WHERE kind = 'poi'

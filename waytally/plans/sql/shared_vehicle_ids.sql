@@ -1,0 +1,12 @@
+WITH cells AS (
+    SELECT DISTINCT vehicleid, date_trunc('minute', event_time) AS minute_start,
+        floor(lat)::INTEGER + 90 AS y, (floor(lng)::INTEGER + 180) % 360 AS x
+    FROM tracks WHERE abs(lat) < 87
+),
+proofs AS (
+    SELECT vehicleid, minute_start, count(*) AS units
+    FROM cells GROUP BY vehicleid, minute_start, y % 2, x % 2 HAVING units > 1
+)
+SELECT vehicleid, max(units) AS least_units, count(DISTINCT minute_start) AS "minutes",
+    min(minute_start) AS first_minute
+FROM proofs GROUP BY vehicleid HAVING "minutes" >= 5

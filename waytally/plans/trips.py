@@ -5,27 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waytally.functions.clock import utc_date
+from waytally.functions.clock import period_start, utc_date
 from waytally.functions.geo import distance_to
 from waytally.functions.readings import fuel_is_valid
-from waytally.operators.messages import identified, located, timed
+from waytally.operators.messages import identified, timed
 from waytally.operators.rows import evaluate_once
 from waytally.operators.sequence import with_previous
-from waytally.rules import HOUR, IDLE_SECONDS, POSITION_NOISE_KM, REFUEL_RISE, TOP_SPEED_KMH
+from waytally.operators.tracks import DEVICE_ORDER, track_points, tracks
+from waytally.rules import HOUR, IDLE_SECONDS, MINUTE, POSITION_NOISE_KM, REFUEL_RISE, TOP_SPEED_KMH
 from waytally.sources.tables import read_messages
 
+# Nearer to a pole than this latitude, a vehicle can cover a whole degree of longitude in a minute.
+POLAR_LATITUDE = 87
+
 
 def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each positioned message but a vehicle's first, with the `distance` and the `gap_ms` from the `previous` one."""
-    positions = located(timed(identified(read_messages(spark, data_dir, "ts_ms", "latitude", "longitude"))))
-    paired = with_previous(
-        positions.drop("arrived_at", "event_time"), ["vehicleid"], ["ts_ms", "message_id"], ["lat", "lng"]
-    )
-    return evaluate_once(
-        paired.where(F.isnotnull("previous")),
-        distance=distance_to(F.col("previous.lat"), F.col("previous.lng")),
-        gap_ms=F.col("ts_ms") - F.col("previous.ts_ms"),
-    )
+    legs = tracks(read_messages(spark, data_dir, "ts_ms", "latitude", "longitude")).where(F.isnotnull("previous"))
+    return evaluate_once(legs, distance=distance_to(F.col("previous.lat"), F.col("previous.lng")))
+
+
+def _gauge_readings(messages: DataFrame) -> DataFrame:
+    return timed(identified(messages)).where(fuel_is_valid()).select("vehicleid", *DEVICE_ORDER, "fuellevel")
 
 
 def _too_fast() -> Column:
@@ -54,13 +55,37 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_vehicle_ids(spark: SparkSession, data_dir: str, least_minutes: int = 5) -> DataFrame:
+    """Find ids that several units send under, and that the traffic tables therefore count as a single vehicle.
+
+    Colour the map's whole-degree cells by whether their row and column are even. Cells of one colour are at least
+    a degree apart, so each that an id reports from within one minute takes a unit of its own. `least_units` is the
+    most that any minute proves. Ids with fewer than five such `minutes` are put down to stray fixes.
+    """
+    row, column = F.floor("lat"), F.pmod(F.floor("lng"), F.lit(360))
+    minute = period_start(F.timestamp_millis("ts_ms"), MINUTE).alias("minute")
+    return (
+        track_points(read_messages(spark, data_dir, "ts_ms", "latitude", "longitude"))
+        .where(F.abs("lat") < POLAR_LATITUDE)
+        .groupBy("vehicleid", minute, F.pmod(row, F.lit(2)), column % 2)
+        .agg(F.count_distinct(row, column).alias("units"))
+        .where(F.col("units") > 1)
+        .groupBy("vehicleid")
+        .agg(
+            F.max("units").alias("least_units"),
+            F.count_distinct("minute").alias("minutes"),
+            F.min("minute").alias("first_minute"),
+        )
+        .where(F.col("minutes") >= least_minutes)
+    )
+
+
 def vehicle_fuel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each vehicle's daily fuel use and refuellings from the changes between its gauge readings."""
-    messages = timed(identified(read_messages(spark, data_dir, "ts_ms", "fuellevel")))
-    readings = messages.where(fuel_is_valid()).drop("arrived_at", "event_time")
+    messages = read_messages(spark, data_dir, "ts_ms", "fuellevel")
     change = F.col("fuellevel") - F.col("previous.fuellevel")
     return (
-        with_previous(readings, ["vehicleid"], ["ts_ms", "message_id"], ["fuellevel"])
+        with_previous(messages, ["vehicleid"], DEVICE_ORDER, ["fuellevel"], prepare=_gauge_readings)
         .groupBy("vehicleid", _travel_date())
         .agg(
             F.count("*").alias("readings"),

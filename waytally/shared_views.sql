@@ -112,6 +112,21 @@ tracks AS (
     FROM readings WHERE vehicleid IS NOT NULL AND has_clock AND has_fix
     WINDOW history AS (PARTITION BY vehicleid ORDER BY ts_ms, message_id)
 ),
+inside_circles AS (
+    SELECT tracks.*, kind, circle_id, distance,
+        coalesce(step_no > lag(step_no) OVER stay + 1 OR gap_ms > 3600000, true) AS enters
+    FROM tracks JOIN (FROM poi_matches UNION ALL BY NAME FROM geofence_matches) USING (message_id)
+    WINDOW stay AS (PARTITION BY tracks.vehicleid, kind, circle_id ORDER BY step_no)
+),
+visits AS (
+    SELECT kind, circle_id, arg_min(message_id, step_no) AS first_message_id, vehicleid, min(event_time) AS entered_at,
+        max(ts_ms) - min(ts_ms) AS dwell_ms, count(*) AS messages, min(distance) AS min_distance
+    FROM (
+        SELECT *, count_if(enters) OVER (PARTITION BY vehicleid, kind, circle_id ORDER BY step_no) AS visit_no
+        FROM inside_circles
+    )
+    GROUP BY kind, circle_id, vehicleid, visit_no
+),
 stands AS (
     SELECT vehicleid, time_bucket(INTERVAL 5 SECOND, event_time) AS slot, arg_min(place, (ts_ms, message_id)) AS place
     FROM tracks GROUP BY ALL

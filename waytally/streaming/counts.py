@@ -53,7 +53,8 @@ class TotalCounter:
         self._live.seed(totals.withColumn("carried", F.col("totalcount")))
 
     def __call__(self, admissions: DataFrame, batch: MicroBatch) -> None:
-        totals = running_totals(admissions, "arrived_at", self._live.load(batch), self._batch_seconds, self._idle_seconds)
+        opening = self._live.load(batch)
+        totals = running_totals(admissions, "arrived_at", opening, self._batch_seconds, self._idle_seconds)
         with cached(totals):
             live = F.col("newest") & follows_within("timestamp", latest_time(totals, "timestamp"), self._idle_seconds)
             together(

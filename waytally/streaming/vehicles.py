@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from waytally.operators.messages import identified, is_sighting, located, timed,
 from waytally.operators.rows import latest_per_key, overall
 from waytally.operators.sequence import with_previous
 from waytally.rules import IDLE_SECONDS, WATCHED_POINT, WatchedPoint
-from waytally.session import together
+from waytally.session import cached, together
 from waytally.sinks.layouts import Layout, Sink
 from waytally.sources.tables import read_messages
 from waytally.streaming.carry import CarriedRows
@@ -86,12 +88,12 @@ def start_flag_changes(
 
     def store(new: DataFrame, batch: MicroBatch) -> None:
         earlier = raised.load(batch).withColumn("is_new", F.lit(False))
-        rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-        together(
-            new.sparkSession,
-            lambda: table.write(changes(rows), batch.token),
-            lambda: raised.save(still_raised(rows), batch),
-        )
+        with cached(new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)) as rows:
+            together(
+                new.sparkSession,
+                partial(table.write, changes(rows), batch.token),
+                partial(raised.save, still_raised(rows), batch),
+            )
 
     return start_query(flagged, name, settings, store)
 

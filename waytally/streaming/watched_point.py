@@ -40,7 +40,7 @@ def start_sightings(
     positions = with_coordinates(messages).withColumn("status", position_status())
     writes = [write_to(table, is_readable())]
     if quarantine is None:
-        complaint = F.format_string("message %d has unreadable coordinates: %s, %s", "message_id", "latitude", "longitude")
+        complaint = F.format_string("unreadable coordinates in %d: %s, %s", "message_id", "latitude", "longitude")
         unreadable = F.assert_true(is_readable(), complaint).isNotNull()
     else:
         unreadable = ~is_readable()
@@ -77,7 +77,8 @@ def poi_traffic_live_table(spark: SparkSession, data_dir: str, work_dir: str | N
     replay = Replay(topic, work_dir)
     table = replay.table(POI_VEHICLES)
     replay.run(lambda messages, settings: start_vehicles_nearby(messages, settings, table))
-    return table.read(now=end_of_stream(topic)).select("vehicleid", "distance", "vehicletype", "timestamp", "lat", "lng")
+    nearby = table.read(now=end_of_stream(topic))
+    return nearby.select("vehicleid", "distance", "vehicletype", "timestamp", "lat", "lng")
 
 
 def end_of_stream(topic: DataFrame) -> Column:
