@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import random
 
+from tests.frames import SENSOR_TYPES, framed, record_schema, registry_rows
 from tests.support import at, epoch_ms, message
 
 PLACES = [(34.06, -96.6), (34.334, -96.594), (34.40, -96.6), (-16.7, 179.999), (89.9995, 20.0), (48.4, 0.0)]
@@ -21,8 +22,11 @@ HAIRS = [0, 0, 0, 1e-6, -1e-6, 0.001]
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     chance = random.Random(seed)
+    messages = _messages(chance) + _newcomers()
     return {
-        "sensor_messages": _messages(chance),
+        "sensor_messages": messages,
+        "sensor_frames": list(map(framed, messages)),
+        "sensor_schemas": registry_rows({1: record_schema(SENSOR_TYPES)}),
         "consumer_commits": _commits(chance),
         "pois": [
             {"poi_id": number, "routeid": chance.choice(ROUTES + [None] * 6), **circle}
@@ -93,6 +97,15 @@ def _messages(chance: random.Random) -> list[dict]:
     return _with_repeats(chance, rows + _column_of_trucks()) + [message(9000, 24 * 3600, "shared", fuellevel=5.0)] * 400
 
 
+def _newcomers() -> list[dict]:
+    """Vehicles first heard on the last day, on their way into the watched circle. One never tells its type."""
+    reports = [("new", "Car", "34.4"), ("untyped", "", "34.4"), ("untyped", None, "34.39"), ("new", "Bus", "34.3")]
+    return [
+        message(8000 + number, 48 * 3600 + 200 * number + 1800, vehicle, vehicletype=kind, latitude=latitude)
+        for number, (vehicle, kind, latitude) in enumerate(reports)
+    ]
+
+
 def _column_of_trucks() -> list[dict]:
     """Nine trucks, each within 200 m of the next only, across longitude 180. The sixth reports once too seldom."""
     rows = []

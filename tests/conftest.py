@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 from waytally.session import build_session
+from waytally.sinks.parquet import ParquetTable
 
 
 @pytest.fixture(scope="session")
@@ -17,10 +19,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
+        # Hundreds of plans run once each on a few rows, so the JVM's optimizing compiler would never pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
+        "spark.log.level": "OFF",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and off the whole hour, to expose any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -56,4 +61,23 @@ def as_if_large(monkeypatch) -> None:
     monkeypatch.setattr("waytally.operators.components.LINKS_PER_TASK", 100)
     monkeypatch.setattr("waytally.operators.overlaps.MAX_UNSCREENED_PAIRS", 0)
     monkeypatch.setattr("waytally.plans.encounters.VEHICLES_PER_SALT", 2)
-    monkeypatch.setattr("waytally.streaming.replay.MIN_SLICES", 4)
+    monkeypatch.setattr("waytally.streaming.replay.MAX_UNSHUFFLED_SLICES", 0)
+
+
+@pytest.fixture
+def crash_after_write(monkeypatch):
+    """Arrange for one crash: after a table has taken its n-th write, and before the stream can note that."""
+
+    def arrange(number: int, name: str | None = None) -> None:
+        write, writes, crashed = ParquetTable.write, Counter(), []
+
+        def write_and_crash(table: ParquetTable, *arguments) -> None:
+            write(table, *arguments)
+            writes[table.layout.name] += 1
+            if not crashed and writes[table.layout.name] == number and name in (None, table.layout.name):
+                crashed.append(table)
+                raise OSError("power cut")
+
+        monkeypatch.setattr(ParquetTable, "write", write_and_crash)
+
+    return arrange

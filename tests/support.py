@@ -10,8 +10,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from waytally.catalog import with_shared_views
 from waytally.sources.tables import SCHEMAS
 
 START = datetime(2024, 2, 28)
@@ -58,6 +59,14 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema((column, ARROW_TYPES[kind]) for column, kind in declarations))
 
 
+def dataframe(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def table_rows(data_dir: Path | str, name: str) -> list[dict]:
+    return records(pq.read_table(f"{data_dir}/{name}.parquet"))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write all input tables into `folder`; those not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -75,6 +84,10 @@ def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
         return plain(database.sql(sql).to_arrow_table())
 
 
+def run_on_views(data_dir: Path | str, sql: str) -> pa.Table:
+    return run_sql(data_dir, with_shared_views(sql))
+
+
 def plain(result: DataFrame | pa.Table) -> pa.Table:
     """A result with its timestamps as UTC times without a zone, and every column nullable."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -9,6 +9,9 @@ from waytally.catalog import jobs, plain_sql
 
 JOBS, SQL = jobs(), plain_sql()
 
+# Streams meet the awkward tables in `test_streams.py`, where they also crash on the way.
+BATCH_JOBS = [name for name in SQL if ".streaming." not in JOBS[name].__module__]
+
 
 @pytest.mark.parametrize("name", SQL)
 def test_sample_tables(spark, data_root, name):
@@ -16,7 +19,7 @@ def test_sample_tables(spark, data_root, name):
     assert_same_table(JOBS[name](spark, data_dir), run_sql(data_dir, SQL[name]))
 
 
-@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_awkward_tables_on_the_paths_for_large_data(spark, awkward_dir, as_if_large, name):
     expected = run_sql(awkward_dir, SQL[name])
     assert len(expected) > 0

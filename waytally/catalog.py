@@ -32,10 +32,15 @@ def plain_sql() -> dict[str, str]:
 
     Each lies in the `sql` folder beside its job and may use the views of `shared_views.sql`.
     """
-    views = (files("waytally") / "shared_views.sql").read_text()
     folders = [folder for package in JOB_PACKAGES if (folder := files(package) / "sql").is_dir()]
     return {
-        path.name.removesuffix(".sql"): f"{views}SELECT * FROM (\n{path.read_text()})"
+        path.name.removesuffix(".sql"): with_shared_views(path.read_text())
         for folder in folders
         for path in sorted(folder.iterdir(), key=lambda path: path.name)
     }
+
+
+def with_shared_views(query: str) -> str:
+    """Make one statement of a DuckDB query and the views that it may use."""
+    views = (files("waytally") / "shared_views.sql").read_text()
+    return f"{views}SELECT * FROM (\n{query})"
