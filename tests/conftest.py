@@ -60,7 +60,7 @@ def as_if_large(monkeypatch) -> None:
     monkeypatch.setattr("waytally.operators.sequence.MAX_CUTS", 150)
     monkeypatch.setattr("waytally.operators.components.LINKS_PER_TASK", 100)
     monkeypatch.setattr("waytally.operators.overlaps.MAX_UNSCREENED_PAIRS", 0)
-    monkeypatch.setattr("waytally.plans.encounters.VEHICLES_PER_SALT", 2)
+    monkeypatch.setattr("waytally.operators.meetings.CROWD", 2)
     monkeypatch.setattr("waytally.streaming.replay.MAX_UNSHUFFLED_SLICES", 0)
 
 

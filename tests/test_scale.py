@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import rows_of
 from waytally.catalog import jobs
 from waytally.operators.joins import MAX_BROADCAST_ROWS, lookup_join, salted_join
 from waytally.operators.sequence import with_previous
+from waytally.plans.encounters import convoy_groups
+from waytally.plans.geofences import geofence_zones
 from waytally.session import overridden
 
 ROWS = 60_000
@@ -55,6 +58,32 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, skewed):
         assert joined.count() == ROWS
 
 
+def test_a_depot_becomes_one_convoy_without_comparing_its_billions_of_pairs(spark, tmp_path):
+    reports = spark.range(5 * 40_000).selectExpr(
+        "id AS message_id",
+        "string(id div 5) AS vehicleid",
+        "1709078400000 + id % 5 * 5000 AS ts_ms",
+        "timestamp_millis(ts_ms) AS arrived_at",
+        "string(34 + (id div 5) % 200 / 1e5) AS latitude",
+        "string(-96 + id div 1000 / 1e5) AS longitude",
+    )
+    reports.write.parquet(f"{tmp_path}/sensor_messages.parquet")
+    convoys = convoy_groups(spark, str(tmp_path)).groupBy("convoy_id", "convoy_size").count()
+    assert rows_of(convoys) == [("0", 40_000, 40_000)]
+
+
+def test_a_heap_of_geofences_becomes_one_zone_without_comparing_its_billions_of_pairs(spark, tmp_path):
+    heap = spark.range(100_000).selectExpr(
+        "id AS geofence_id",
+        "34 + id % 317 / 1e5 AS latitude",
+        "id div 317 / 1e5 AS longitude",
+        "0.1 + id / 1e6 AS radius",
+    )
+    heap.write.parquet(f"{tmp_path}/geofences.parquet")
+    zones = geofence_zones(spark, str(tmp_path)).groupBy("zone_id", "zone_size").count()
+    assert rows_of(zones) == [(0, 100_000, 100_000)]
+
+
 def test_only_lookups_of_checked_size_are_broadcast(spark, skewed):
     lookup = spark.range(10).toDF("key")
     with overridden(spark, PLAIN_SHUFFLES):

@@ -32,9 +32,10 @@ class CircleIndex:
         """Index rows with a `centre_lat`, `centre_lng` and `radius`. This counts their cells, in one job."""
         radius = F.col("radius")
         level = sum((radius > CELLS_PER_RADIUS * size).cast("int") for size in CELL_SIZES_KM[:-1])
-        filed = evaluate_once(circles, level=level, cell_km=F.get(F.lit(list(CELL_SIZES_KM)), level))
-        grid = Grid(F.col("cell_km"), F.col("level"))
-        self._cells = grid.cover(filed, F.col("centre_lat"), F.col("centre_lng"), radius).drop("level", "cell_km")
+        self._cell_km = F.get(F.lit(list(CELL_SIZES_KM)), "level")
+        self._grid = Grid(F.col("cell_km"), F.col("level"))
+        filed = evaluate_once(circles.withColumn("level", level), cell_km=self._cell_km)
+        self._cells = self._grid.cover(filed, F.col("centre_lat"), F.col("centre_lng"), radius).drop("level", "cell_km")
         self._cells_by_level = dict(self._cells.groupBy(F.shiftright("cell", 2 * AXIS_BITS)).count().collect())
 
     def match(self, positions: DataFrame, spread_by: str = "message_id") -> DataFrame:
@@ -44,8 +45,12 @@ class CircleIndex:
         which the positions in a crowded cell are shared between tasks.
         """
         lat, lng = F.col("lat"), F.col("lng")
-        cells = [Grid(CELL_SIZES_KM[level], level).cell(lat, lng) for level in sorted(self._cells_by_level) or [0]]
-        probes = positions.withColumn("cell", F.explode(F.array(*cells)))
+        probes = (
+            positions.withColumn("level", F.explode(F.lit(sorted(self._cells_by_level) or [0])))
+            .withColumn("cell_km", self._cell_km)
+            # A key that can't be null spares the join a null test, for which it would compute the cell once more.
+            .select(*positions.columns, F.coalesce(self._grid.cell(lat, lng), F.lit(-1)).alias("cell"))
+        )
         candidates = lookup_join(probes, self._cells, ["cell"], sum(self._cells_by_level.values()), spread_by)
         in_band = F.abs(lat - F.col("centre_lat")) <= F.col("radius") / KM_PER_DEGREE + MARGIN_DEGREES
         distance = distance_to(F.col("centre_lat"), F.col("centre_lng"))

@@ -5,46 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waytally.functions.clock import period_start
-from waytally.functions.geo import distance_to
-from waytally.functions.grid import Grid
 from waytally.operators.components import connected_components
-from waytally.operators.joins import salted_join
-from waytally.operators.messages import identified, located, timed
-from waytally.operators.rows import evaluate_once
+from waytally.operators.meetings import companion_links, meetings, stands
 from waytally.rules import BATCH_SECONDS
-from waytally.session import cut_lineage
-from waytally.sources.tables import read_messages
+from waytally.sources.tables import read_table
 
 MEETING_KM = 0.2
 CONVOY_SLOTS = 5
 
-# The work in a cell grows with the square of its vehicles, so even a modest crowd is shared between tasks.
-VEHICLES_PER_SALT = 500
-
 
 def vehicle_encounters(spark: SparkSession, data_dir: str, within_km: float = MEETING_KM) -> DataFrame:
     """Find the pairs of vehicles that were within 200 metres of each other in the same 5-second slot.
 
-    In each slot a vehicle stands where it first reported from. It is compared only with the vehicles of that slot
-    in the grid cells within its reach.
+    In each slot a vehicle stands where it first reported from.
     """
-    messages = located(timed(identified(read_messages(spark, data_dir, "ts_ms", "latitude", "longitude"))))
-    stands = cut_lineage(
-        messages.groupBy(period_start("event_time", BATCH_SECONDS).alias("slot"), "vehicleid")
-        .agg(F.min(F.struct("ts_ms", "message_id", "lat", "lng")).alias("first"))
-        .select("slot", "vehicleid", "first.lat", "first.lng")
-    )
-    grid, lat, lng = Grid(cell_km=max(5 * within_km, 0.01)), F.col("lat"), F.col("lng")
-    standing = stands.withColumn("cell", grid.cell(lat, lng)).withColumnRenamed("vehicleid", "vehicle_a")
-    reaching = grid.cover(stands, lat, lng, F.lit(within_km)).withColumnsRenamed(
-        {"vehicleid": "vehicle_b", "lat": "lat_b", "lng": "lng_b"}
-    )
-    near = salted_join(standing, reaching, ["slot", "cell"], "vehicle_a", rows_per_salt=VEHICLES_PER_SALT)
-    pairs = near.where(F.col("vehicle_a") < F.col("vehicle_b"))
     return (
-        evaluate_once(pairs, distance=distance_to(F.col("lat_b"), F.col("lng_b")))
-        .where(F.col("distance") <= within_km)
+        meetings(stands(read_table(spark, data_dir, "sensor_messages"), BATCH_SECONDS), within_km)
         .groupBy("vehicle_a", "vehicle_b")
         .agg(F.count("*").alias("slots"), F.min("slot").alias("first_slot"), F.min("distance").alias("min_distance"))
     )
@@ -52,6 +28,6 @@ def vehicle_encounters(spark: SparkSession, data_dir: str, within_km: float = ME
 
 def convoy_groups(spark: SparkSession, data_dir: str, least_slots: int = CONVOY_SLOTS) -> DataFrame:
     """Group vehicles into convoys: chains of pairs that met in at least five slots, named by their least vehicle."""
-    companions = vehicle_encounters(spark, data_dir).where(F.col("slots") >= least_slots)
-    convoys = connected_components(companions.withColumnsRenamed({"vehicle_a": "a", "vehicle_b": "b"}))
+    places = stands(read_table(spark, data_dir, "sensor_messages"), BATCH_SECONDS)
+    convoys = connected_components(companion_links(places, MEETING_KM, least_slots))
     return convoys.withColumnsRenamed({"node": "vehicleid", "component": "convoy_id", "size": "convoy_size"})

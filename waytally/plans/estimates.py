@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from waytally.functions.clock import utc_date
@@ -30,6 +30,15 @@ SPEED_PERCENTS = (15, 50, 85)
 # With this many counters, a vehicle's count is off by at most 0.03 percent of all rows.
 FLOOD_COUNTERS = 10_000
 
+# Every task of a scan has a sketch for the busiest key. Merged in two steps, a million of them give no task more
+# than a thousand.
+MERGE_LANES = 1000
+
+
+def _in_lanes(rows: DataFrame, *key: Column | str) -> GroupedData:
+    """Group by `key` within each lane of tasks, for a second aggregation by `key` alone to merge."""
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy(*key, "lane")
+
 
 def _vehicle_hash() -> Column:
     """Sketches skip empty text, which is a vehicle id like any other, so they are given a hash."""
@@ -42,11 +51,12 @@ def distinct_vehicles_approx(spark: SparkSession, data_dir: str, work_dir: str |
     The union of any stored sketches answers for those routes and days without another look at the messages.
     """
     table = ParquetTable(spark, work_folder(spark, work_dir), VEHICLE_SKETCHES)
+    messages = identified(read_messages(spark, data_dir, "routeid")).where(F.isnotnull("routeid"))
     table.replace(
-        identified(read_messages(spark, data_dir, "routeid"))
-        .where(F.isnotnull("routeid"))
-        .groupBy("routeid", utc_date("arrived_at").alias("traffic_date"))
+        _in_lanes(messages, "routeid", utc_date("arrived_at").alias("traffic_date"))
         .agg(F.hll_sketch_agg(_vehicle_hash(), SKETCH_LOG_SIZE).alias("sketch"))
+        .groupBy("routeid", "traffic_date")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
     vehicles = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return table.read().cube("routeid", "traffic_date").agg(vehicles.alias("vehicles"))
@@ -76,12 +86,15 @@ def flooding_vehicles_approx(spark: SparkSession, data_dir: str, least_share: fl
     """
     bar = 0.9 * least_share
     most_possible = math.ceil(1 / bar)
-    counters = max(FLOOD_COUNTERS, 40 * most_possible)
-    frequent = F.call_function("approx_top_k", F.col("vehicleid"), F.lit(most_possible), F.lit(counters))
+    counters = F.lit(max(FLOOD_COUNTERS, 40 * most_possible))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("vehicleid"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(most_possible))
     return (
-        identified(read_messages(spark, data_dir))
-        .groupBy(utc_date("arrived_at").alias("traffic_date"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("day_rows"))
+        _in_lanes(identified(read_messages(spark, data_dir)), utc_date("arrived_at").alias("traffic_date"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("traffic_date")
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("day_rows"))
         .select("traffic_date", F.inline("frequent").alias("vehicleid", "estimated_rows"), "day_rows")
         .where(F.col("estimated_rows") >= bar * F.col("day_rows"))
     )
@@ -95,10 +108,10 @@ def poi_shared_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     positions = located(identified(read_messages(spark, data_dir, "latitude", "longitude")))
     sketches = cut_lineage(
-        poi_index(spark, data_dir)
-        .match(positions)
-        .groupBy("poi_id")
+        _in_lanes(poi_index(spark, data_dir).match(positions), "poi_id")
         .agg(F.theta_sketch_agg(_vehicle_hash(), SKETCH_LOG_SIZE).alias("sketch"))
+        .groupBy("poi_id")
+        .agg(F.theta_union_agg("sketch", SKETCH_LOG_SIZE).alias("sketch"))
     )
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (

@@ -61,7 +61,7 @@ class Folder:
     def publish(self, name: str, writer: DataFrameWriter) -> None:
         """Write Parquet where readers don't look, then give it its name. Nothing is ever overwritten."""
         pending = self / f"_pending-{uuid.uuid4().hex}"
-        writer.parquet(pending)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(pending)
         self.move_in(pending, name)
         self._published.add(name)
 

@@ -100,6 +100,9 @@ class ParquetTable:
         return [Commit.parse(name) for name in self._folder.names()]
 
     def _publish(self, commit: Commit, rows: DataFrame) -> None:
+        if self.layout.partition_by:
+            # Otherwise every task writes a small file for every day. A large day is still split between tasks.
+            rows = rows.hint("rebalance", *self.layout.partition_by)
         self._folder.publish(commit.name, rows.write.partitionBy(*self.layout.partition_by))
         self._newest = commit
 
