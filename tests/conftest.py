@@ -51,6 +51,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, data_root, awkward_dir) -> str:
+    return str(data_root / "sf0.1") if request.param == "sample" else awkward_dir
+
+
 @pytest.fixture
 def as_if_large(monkeypatch) -> None:
     """Lower every size limit, so that small tables take the paths meant for huge ones."""
@@ -61,6 +66,7 @@ def as_if_large(monkeypatch) -> None:
     monkeypatch.setattr("waytally.operators.components.LINKS_PER_TASK", 100)
     monkeypatch.setattr("waytally.operators.overlaps.MAX_UNSCREENED_PAIRS", 0)
     monkeypatch.setattr("waytally.operators.meetings.CROWD", 2)
+    monkeypatch.setattr("waytally.sources.registry.MAX_STORED_SCHEMAS", 0)
     monkeypatch.setattr("waytally.streaming.replay.MAX_UNSHUFFLED_SLICES", 0)
 
 

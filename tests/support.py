@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from waytally.catalog import with_shared_views
 from waytally.sources.tables import SCHEMAS
 
 START = datetime(2024, 2, 28)
@@ -84,10 +83,6 @@ def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
         return plain(database.sql(sql).to_arrow_table())
 
 
-def run_on_views(data_dir: Path | str, sql: str) -> pa.Table:
-    return run_sql(data_dir, with_shared_views(sql))
-
-
 def plain(result: DataFrame | pa.Table) -> pa.Table:
     """A result with its timestamps as UTC times without a zone, and every column nullable."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -134,11 +129,11 @@ def _agree(one: object, other: object) -> bool:
     return one == other
 
 
-def km_between(lat1: float, lng1: float, lat2: float, lng2: float) -> float:
-    """The great-circle distance, from the chord between unit vectors."""
+def unit_vector(lat: float, lng: float) -> tuple[float, float, float]:
+    lat, lng = math.radians(lat), math.radians(lng)
+    return math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat)
 
-    def unit(lat: float, lng: float) -> tuple[float, float, float]:
-        lat, lng = math.radians(lat), math.radians(lng)
-        return math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat)
 
-    return 2 * 6371 * math.asin(min(1.0, math.dist(unit(lat1, lng1), unit(lat2, lng2)) / 2))
+def km_between(lat1: float, lng1: float, lat2: float, lng2: float) -> float:
+    """The great-circle distance, from the chord between unit vectors."""
+    return 2 * 6371 * math.asin(min(1.0, math.dist(unit_vector(lat1, lng1), unit_vector(lat2, lng2)) / 2))

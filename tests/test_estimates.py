@@ -2,30 +2,21 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from tests.support import rows_of, run_on_views, table_rows
+from tests import by_hand
+from tests.support import rows_of, table_rows
 from waytally.plans import estimates
 from waytally.plans.geofences import geofence_coverage_selection
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, data_root, awkward_dir) -> str:
-    return str(data_root / "sf0.1") if request.param == "sample" else awkward_dir
-
-
-def vehicles_by_circle(data_dir: str, matches: str) -> dict[int, set[str]]:
-    sql = f"SELECT circle_id, list(DISTINCT vehicleid) FROM {matches} WHERE vehicleid IS NOT NULL GROUP BY ALL"
-    return {circle: set(vehicles) for circle, vehicles in rows_of(run_on_views(data_dir, sql))}
-
-
 def test_distinct_vehicles(spark, data_dir):
     exact = defaultdict(set)
-    for row in table_rows(data_dir, "sensor_messages"):
+    for row in by_hand.messages(data_dir):
         if None not in (row["vehicleid"], row["routeid"]):
             for route in (row["routeid"], None):
                 for day in (row["arrived_at"].date(), None):
@@ -38,11 +29,13 @@ def test_distinct_vehicles(spark, data_dir):
 
 
 def test_speed_quantiles(spark, data_dir):
-    sql = """SELECT routeid, vehicletype, list(speed ORDER BY speed) FROM messages
-        WHERE routeid IS NOT NULL AND vehicletype IS NOT NULL AND speed > 0 AND speed <= 250 GROUP BY ALL"""
-    groups = rows_of(run_on_views(data_dir, sql))
+    groups = defaultdict(list)
+    for row in by_hand.messages(data_dir):
+        if None not in (row["routeid"], row["vehicletype"], row["speed"]) and 0 < row["speed"] <= 250:
+            insort(groups[row["routeid"], row["vehicletype"]], row["speed"])
+
     estimated = rows_of(estimates.route_speed_quantiles_approx(spark, data_dir))
-    for row, (*key, speeds) in zip(estimated, groups, strict=True):
+    for row, (key, speeds) in zip(estimated, sorted(groups.items()), strict=True):
         size, slack = len(speeds), 0.01 * len(speeds) + 1
         assert row[:3] == (*key, size)
         for share, speed in zip((0.15, 0.5, 0.85), row[3:], strict=True):
@@ -63,7 +56,7 @@ def test_flooding_vehicles(spark, data_dir):
 
 
 def test_shared_vehicles(spark, data_dir):
-    seen = vehicles_by_circle(data_dir, "poi_matches")
+    seen = by_hand.vehicles_by_circle(data_dir, "poi")
     pairs = rows_of(estimates.poi_shared_vehicles_approx(spark, data_dir))
     assert [row[:2] for row in pairs] == list(combinations(sorted(seen), 2))
     for a, b, shared in pairs:
@@ -71,7 +64,7 @@ def test_shared_vehicles(spark, data_dir):
 
 
 def picks_by_hand(data_dir: str) -> list[tuple]:
-    seen, covered, picks = vehicles_by_circle(data_dir, "geofence_matches"), set(), []
+    seen, covered, picks = by_hand.vehicles_by_circle(data_dir, "geofence"), set(), []
     for number in range(1, 11):
         best = min(seen, key=lambda geofence: (-len(seen[geofence] - covered), geofence))
         if gain := len(seen[best] - covered):

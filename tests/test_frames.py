@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -109,7 +110,9 @@ def test_extra_fields_of_any_avro_type_are_passed_over(spark):
     assert no_such_branch[0] == "corrupt"
 
 
-def test_ingest_of_the_sample_topic(spark, data_root, tmp_path):
+@pytest.mark.parametrize("schemas_in_memory", [100, 0])
+def test_ingest_of_the_sample_topic(spark, data_root, tmp_path, monkeypatch, schemas_in_memory):
+    monkeypatch.setattr("waytally.sources.registry.MAX_STORED_SCHEMAS", schemas_in_memory)
     data_dir = data_root / "sf0.01"
     schemas = {row["schema_id"]: row["schema_json"] for row in table_rows(data_dir, "sensor_schemas")}
     payloads = {row["message_id"]: row["payload"] for row in table_rows(data_dir, "sensor_frames")}
@@ -121,7 +124,7 @@ def test_ingest_of_the_sample_topic(spark, data_root, tmp_path):
     assert_same_rows(rows_of(quarantine, "message_id", "status", "payload"), rejected)
 
 
-def test_schema_adoption_counts_each_frame_once(spark, tmp_path):
+def test_schema_adoption_counts_each_frame_once(spark, tmp_path, as_if_large):
     chance = random.Random(0)
     payloads = [payload_of(message(0, 0, vehicle), schema) for vehicle in ("a", "A", "") for schema in (1, 3, 99)]
     payloads += [None, b"\x07", payloads[0][:20]]

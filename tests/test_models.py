@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
+from statistics import multimode
 
 import numpy as np
 import pytest
 
-from tests.support import km_between, message, records, rows_of, run_on_views, table_rows, write_tables
+from tests import by_hand
+from tests.support import km_between, message, records, rows_of, table_rows, write_tables
 from waytally.models.arrival import poi_arrival_model
 from waytally.models.centerlines import off_route_vehicles, route_centerlines
 from waytally.models.faults import faulty_sensor_scores
@@ -18,20 +20,14 @@ from waytally.models.forecast import route_traffic_forecast
 from waytally.models.profiles import route_profile_clusters
 from waytally.models.vehicle_types import vehicle_type_classifier
 
-MIDNIGHT = "(SELECT max(arrived_at)::DATE::TIMESTAMP FROM messages)"
-
-
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, data_root, awkward_dir) -> str:
-    return str(data_root / "sf0.1") if request.param == "sample" else awkward_dir
+CENTRE = 34.06454, -96.594215
 
 
 def test_forecast_beats_the_flat_mean(spark, data_dir, awkward_dir):
-    sql = f"SELECT routeid, date_trunc('hour', arrived_at), {MIDNIGHT} FROM admissions"
-    admissions = rows_of(run_on_views(data_dir, sql))
-    midnight, actual = admissions[0][2], Counter(row[:2] for row in admissions)
-    training = Counter(route for route, hour, _ in admissions if hour < midnight)
-    days = len({hour.date() for _, hour, _ in admissions if hour < midnight})
+    midnight, admissions = by_hand.last_midnight(data_dir), by_hand.admissions(data_dir)
+    actual = Counter((row["routeid"], by_hand.start_of(row["arrived_at"], 3600)) for row in admissions)
+    training = Counter(row["routeid"] for row in admissions if row["arrived_at"] < midnight)
+    days = len({hour.date() for _, hour in actual if hour < midnight})
 
     rows = rows_of(route_traffic_forecast(spark, data_dir))
     hours = [(route, midnight + timedelta(hours=hour)) for route in sorted(training) for hour in range(24)]
@@ -43,13 +39,18 @@ def test_forecast_beats_the_flat_mean(spark, data_dir, awkward_dir):
 
 
 def test_arrival_model_tells_entries_from_passes(spark, data_dir, awkward_dir):
-    near = """SELECT 1 FROM readings i WHERE i.has_fix AND i.km_to_point <= 30 AND i.vehicleid = m.vehicleid
-        AND abs(epoch_us(i.arrived_at) - epoch_us(m.arrived_at)) <= 600e6 AND (i.arrived_at, i.message_id)"""
-    sql = f"""SELECT message_id, vehicleid, EXISTS ({near} > (m.arrived_at, m.message_id)) FROM readings m
-        WHERE vehicleid IS NOT NULL AND has_fix AND km_to_point > 30 AND km_to_point <= 40 AND arrived_at >= {MIDNIGHT}
-            AND NOT EXISTS ({near} < (m.arrived_at, m.message_id))"""
+    reports, candidates, midnight = defaultdict(list), [], by_hand.last_midnight(data_dir)
+    for row, position in by_hand.fixes(data_dir):
+        reports[row["vehicleid"]].append((row["arrived_at"], row["message_id"], km_between(*position, *CENTRE)))
+    for vehicle, history in reports.items():
+        inside = [report for report in history if report[2] <= 30]
+        for report in (report for report in history if 30 < report[2] <= 40 and report[0] >= midnight):
+            near = [other for other in inside if abs(other[0] - report[0]) <= timedelta(seconds=600)]
+            if all(other > report for other in near):
+                candidates.append((report[1], vehicle, bool(near)))
+
     rows = rows_of(poi_arrival_model(spark, data_dir))
-    assert rows and [row[:3] for row in rows] == rows_of(run_on_views(data_dir, sql))
+    assert rows and [row[:3] for row in rows] == sorted(candidates)
     assert all(0 <= row[3] <= 1 for row in rows)
     if data_dir != awkward_dir:
         entries, passes = (np.array([row[3] for row in rows if row[2] is entered]) for entered in (True, False))
@@ -57,15 +58,16 @@ def test_arrival_model_tells_entries_from_passes(spark, data_dir, awkward_dir):
 
 
 def test_type_classifier_beats_the_commonest_type(spark, data_dir, awkward_dir):
-    sql = f"""SELECT vehicleid, first(vehicletype ORDER BY n DESC, vehicletype) FILTER (vehicletype <> ''),
-            min(since) >= {MIDNIGHT}
-        FROM (SELECT vehicleid, vehicletype, count(*) AS n, min(arrived_at) AS since FROM messages GROUP BY ALL)
-        WHERE vehicleid IS NOT NULL GROUP BY vehicleid"""
-    vehicles = rows_of(run_on_views(data_dir, sql))
-    known = Counter(kind for _, kind, is_new in vehicles if kind and not is_new)
+    types, is_new, midnight = defaultdict(list), {}, by_hand.last_midnight(data_dir)
+    for row in by_hand.messages(data_dir):
+        if row["vehicleid"] is not None:
+            is_new.setdefault(row["vehicleid"], row["arrived_at"] >= midnight)
+            types[row["vehicleid"]].append(row["vehicletype"])
+    vehicles = sorted((name, min(multimode(filter(None, told)), default=None)) for name, told in types.items())
+    known = Counter(kind for name, kind in vehicles if kind and not is_new[name])
 
     rows = rows_of(vehicle_type_classifier(spark, data_dir))
-    assert rows and [row[:2] for row in rows] == [row[:2] for row in vehicles if row[2]]
+    assert rows and [row[:2] for row in rows] == [(name, kind) for name, kind in vehicles if is_new[name]]
     assert {row[2] for row in rows} <= set(known)
     if data_dir != awkward_dir:
         commonest = known.most_common(1)[0][0]
@@ -88,9 +90,11 @@ def test_predictions_do_not_depend_on_later_messages(spark, data_root, tmp_path,
 
 
 def test_clusters_are_settled_and_no_worse_than_quarters_of_the_day(spark, data_dir):
-    sql = "SELECT routeid, list(hour(arrived_at)) FROM admissions GROUP BY ALL HAVING count(*) >= 10"
-    routes, hours = zip(*rows_of(run_on_views(data_dir, sql)), strict=True)
-    counts = np.array([np.bincount(admitted, minlength=24) for admitted in hours])
+    by_hour = defaultdict(lambda: [0] * 24)
+    for row in by_hand.admissions(data_dir):
+        by_hour[row["routeid"]][row["arrived_at"].hour] += 1
+    routes = sorted(route for route, hours in by_hour.items() if sum(hours) >= 10)
+    counts = np.array([by_hour[route] for route in routes])
     profiles = counts / counts.sum(axis=1, keepdims=True)
 
     def spread(clusters: np.ndarray) -> float:
@@ -137,11 +141,12 @@ def road(share: float) -> tuple[float, float]:
 
 @pytest.fixture
 def road_traffic(tmp_path) -> str:
-    """Twenty vehicles on the road with a few wild fixes, and one that floods the feed from 11 km beside it."""
+    """Twenty vehicles on the road, with wild fixes of their own and one in common, and one that floods from aside."""
     chance, messages = random.Random(0), [message(-1, 0, routeid=None), message(-2, 0, latitude="north")]
     for vehicle, reports, detour in [*((f"v{number}", 80, 0.0) for number in range(20)), ("stray", 2000, 0.1)]:
         for step in range(reports):
             lat, lng = (50.0, chance.uniform(-99, 99)) if step == 7 else road(chance.random())
+            lat, lng = (-60.0, 120.0) if step == 8 else (lat, lng)
             position = {"latitude": str(lat + detour + chance.gauss(0, 0.0002)), "longitude": str(lng)}
             messages.append(message(len(messages), step, vehicle, **position))
     return write_tables(tmp_path, sensor_messages=messages + messages[-100:])

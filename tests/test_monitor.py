@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import logging
-import math
-import re
 import threading
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.by_hand import end_of, position_of
 from tests.frames import SENSOR_TYPES, decode, frame, framed, record_schema, registry_rows
-from tests.support import START, arrow_table, assert_same_rows, km_between, message, rows_of, table_rows, write_tables
+from tests.support import arrow_table, assert_same_rows, km_between, message, rows_of, table_rows, write_tables
 from waytally.cli import main
 from waytally.config import load_config
 from waytally.rules import WatchedPoint
@@ -26,13 +25,6 @@ from waytally.sinks import layouts
 from waytally.sinks.parquet import ParquetTable
 from waytally.streaming.monitor import MonitorRules, traffic_monitor_app, traffic_monitor_live
 
-DECIMAL = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
-
-
-def end_of(moment: datetime, seconds: int) -> datetime:
-    length = timedelta(seconds=seconds)
-    return moment - (moment - START) % length + length
-
 
 def readings_of(data_dir) -> list[dict]:
     schemas = {row["schema_id"]: row["schema_json"] for row in table_rows(data_dir, "sensor_schemas")}
@@ -40,12 +32,6 @@ def readings_of(data_dir) -> list[dict]:
     return [frames[place] | decode(frames[place]["payload"], schemas) for place in sorted(frames)]
 
 
-def position_of(reading: dict) -> list[float] | None:
-    texts = reading["latitude"], reading["longitude"]
-    is_readable = all(DECIMAL.fullmatch(text) and math.isfinite(float(text)) for text in texts)
-    return [float(text) for text in texts] if is_readable else None
-
-
 def expected_writes(data_dir, rules: MonitorRules = MonitorRules()) -> list[tuple]:
     """Rows of target, route, type, vehicle, count, distance and time."""
     heard, running, totals, windows, writes, point = {}, {}, {}, Counter(), [], rules.point

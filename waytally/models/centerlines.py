@@ -8,7 +8,7 @@ the line. The method suits routes that make steady progress in one direction; a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waytally.functions.clock import utc_date
@@ -22,8 +22,13 @@ SPOTS_PER_DEGREE = 512
 STATION_KM = 1.0
 MEDIAN_ACCURACY = 200
 
-# A station needs this many different vehicles to become a point of the line.
+# To become a point of the line, a station needs this many different vehicles, and this share of the busiest one's.
 LEAST_VEHICLES = 3
+LEAST_SHARE = 0.02
+
+# Units with the same fault, such as swapped coordinates, draw a line of their own somewhere else. Points further
+# apart than this many km belong to different lines, and the route is the one with the most traffic.
+MAX_STEP_KM = 15
 
 # Further than this many km from the line, a position is off its route.
 OFF_ROUTE_KM = 2.0
@@ -42,7 +47,7 @@ class RouteLines:
         centres = cut_lineage(_centres(votes))
         self._route_count = centres.count()
         self._frames = cut_lineage(_main_directions(lookup_join(votes, centres, ["routeid"], self._route_count, "lat")))
-        self.points = _line_points(self._in_frame(votes))
+        self.points = _busiest_line(_line_points(self._in_frame(votes)))
 
     def with_offset(self, positions: DataFrame) -> DataFrame:
         """Add `offset_km`, the distance from the line where it passes a position's station, or from its nearer end.
@@ -115,9 +120,32 @@ def _line_points(votes: DataFrame) -> DataFrame:
     )
 
 
+def _along_line() -> WindowSpec:
+    """A route's points in order. There is at most one per kilometre of the Earth's girth."""
+    return Window.partitionBy("routeid").orderBy("station")
+
+
+def _step_km() -> Column:
+    return F.coalesce(distance_to(F.lag("lat").over(_along_line()), F.lag("lng").over(_along_line())), F.lit(0.0))
+
+
+def _busiest_line(points: DataFrame) -> DataFrame:
+    route = Window.partitionBy("routeid")
+    return (
+        points.withColumn("busiest", F.max("vehicles").over(route))
+        .where(F.col("vehicles") >= LEAST_SHARE * F.col("busiest"))
+        .withColumn("breaks", _step_km() > MAX_STEP_KM)
+        .withColumn("line", F.count_if("breaks").over(_along_line()))
+        .withColumn("traffic", F.sum("vehicles").over(Window.partitionBy("routeid", "line")))
+        .withColumn("place", F.rank().over(route.orderBy(F.desc("traffic"), "line")))
+        .where(F.col("place") == 1)
+        .select(*points.columns)
+    )
+
+
 def _stretches(points: DataFrame) -> DataFrame:
     """For every station between the ends of a line, the points from which (`start`) and to which (`end`) it runs."""
-    line, point = Window.partitionBy("routeid").orderBy("station"), F.struct("station", "along", "across")
+    line, point = _along_line(), F.struct("station", "along", "across")
     linked = points.select("routeid", point.alias("start"), F.coalesce(F.lead(point).over(line), point).alias("end"))
     stations = F.sequence("start.station", F.greatest("start.station", F.col("end.station") - 1))
     return linked.withColumn("station", F.explode(stations))
@@ -140,9 +168,8 @@ def route_centerlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `along_km` is the length of the line up to a point, and `vehicles` the number of vehicles that vouch for it.
     """
-    line = Window.partitionBy("routeid").orderBy("station")
-    step_km = distance_to(F.lag("lat").over(line), F.lag("lng").over(line))
-    points = RouteLines(_route_positions(spark, data_dir)).points.withColumn("step_km", F.coalesce(step_km, F.lit(0.0)))
+    line = _along_line()
+    points = RouteLines(_route_positions(spark, data_dir)).points.withColumn("step_km", _step_km())
     return points.select(
         "routeid",
         F.row_number().over(line).alias("point_no"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from waytally.rules import REFUEL_RISE, TOP_SPEED_KMH
 from waytally.session import cut_lineage
 from waytally.sources.tables import read_table
 
-# The forest chooses among the commonest types. The long tail consists of their misspellings.
+# The commonest types are a class each. The long tail of misspellings shares class 0, which is never the answer.
 MAX_TYPES = 16
 
 # Stands in for a feature that a vehicle's messages don't yield. No real value is this low.
@@ -33,16 +33,14 @@ def vehicle_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     commonest = labelled.groupBy("reported_type").count().orderBy(F.desc("count"), "reported_type").take(MAX_TYPES)
     types = F.lit([row.reported_type for row in commonest]).cast("array<string>")
+    best = F.lit(1)
     if len(commonest) > 1:
-        training = labelled.withColumn("label", F.array_position(types, F.col("reported_type")) - 1)
+        training = labelled.withColumn("label", F.array_position(types, F.col("reported_type")))
         forest = RandomForestClassifier(numTrees=20, maxDepth=8, minInstancesPerNode=3, seed=0)
-        size = sum(row["count"] for row in commonest)
-        predicted = train_forest(forest, training.where(F.col("label") >= 0), "vehicleid", size).transform(predicted)
-    else:
-        predicted = predicted.withColumn("prediction", F.lit(0))
-    return predicted.select(
-        "vehicleid", "reported_type", F.get(types, F.col("prediction").cast("int")).alias("predicted_type")
-    )
+        predicted = train_forest(forest, training, "vehicleid", labelled.count()).transform(predicted)
+        chances = F.slice(vector_to_array(F.col("probability")), 2, len(commonest))
+        best = F.array_position(chances, F.array_max(chances)).cast("int")
+    return predicted.select("vehicleid", "reported_type", F.try_element_at(types, best).alias("predicted_type"))
 
 
 def _driving_styles(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from waytally.sinks.layouts import Layout
 from waytally.sinks.parquet import ParquetTable
 from waytally.sources.frames import decode_frames, header_schema_id
 from waytally.sources.lines import parse_lines
-from waytally.sources.registry import StoredRegistry
+from waytally.sources.registry import table_registry
 from waytally.sources.tables import SENSOR_COLUMNS, SENSOR_SCHEMA, read_table
 
 GATEWAY_MESSAGES = Layout("gateway_messages", f"line_id long, file_name string, {SENSOR_SCHEMA}")
@@ -57,7 +57,7 @@ def schema_adoption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         *("message_id", "payload"),
     )
     return (
-        decode_frames(frames, StoredRegistry.from_table(schemas))
+        decode_frames(frames, table_registry(schemas))
         .select("traffic_date", "schema_id", "message_id", "status", "vehicleid")
         .distinct()
         .groupBy("traffic_date", "schema_id")

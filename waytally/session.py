@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -24,13 +25,15 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream runs the same few dozen plans every few seconds. These settings let it keep their compiled code from
-    # batch to batch, and spare it several calls into the JVM for each column expression.
+    # batch to batch, and spare it long descriptions of each plan and several JVM calls for each column expression.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _applications_with_library: set[str] = set()
+_shipping = threading.Lock()
 
 
 def build_session(app_name: str = "waytally", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,16 +62,20 @@ def work_folder(spark: SparkSession, requested: str | None = None) -> str:
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in tasks, once per application. A zipped package came by `--py-files` already."""
     package, context = Path(__file__).parent, spark.sparkContext
-    if context.applicationId in _applications_with_library or not package.is_dir():
-        return
+    with _shipping:
+        if package.is_dir() and context.applicationId not in _applications_with_library:
+            folder = Folder(spark, work_folder(spark))
+            folder.write_bytes("waytally-library.zip", _zipped(package))
+            context.addPyFile(folder / "waytally-library.zip")
+            _applications_with_library.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, work_folder(spark))
-    folder.write_bytes("waytally-library.zip", content.getvalue())
-    context.addPyFile(folder / "waytally-library.zip")
-    _applications_with_library.add(context.applicationId)
+    return content.getvalue()
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

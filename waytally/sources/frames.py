@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waytally.operators.joins import salted_join
 from waytally.session import ship_library
 from waytally.sources.avro import RecordCursor, sensor_layout
-from waytally.sources.registry import SchemaRegistry
+from waytally.sources.registry import SchemaRegistry, Schemas, StoredRegistry
 from waytally.sources.tables import SENSOR_FIELDS, SENSOR_SCHEMA
 
 HEADER_BYTES = 5
@@ -32,22 +34,32 @@ def header_schema_id() -> Column:
     )
 
 
-def decode_frames(frames: DataFrame, registry: SchemaRegistry) -> DataFrame:
+def decode_frames(frames: DataFrame, registry: Schemas) -> DataFrame:
     """Add `status` and the eight sensor columns to a table or a stream of frames. No frame raises an error.
 
     The status is the first that applies of 'empty', 'bad_header', 'unknown_schema', 'incompatible', 'corrupt' and
     'ok'. Sensor columns are filled for 'ok' only; `payload` is kept for all other frames, for the quarantine.
     """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["header_id"].to_numpy()
-            for one_id in np.unique(ids).tolist():
-                yield from _decode_alike(batch.filter(ids == one_id).drop_columns(["header_id"]), one_id, registry)
-
+    headed = frames.withColumn("header_id", header_schema_id())
+    if isinstance(registry, DataFrame):
+        headed = salted_join(headed, registry.toDF("header_id", "header_schema"), ["header_id"], "message_id", "left")
+        decode = partial(_decode_batches, columns=frames.columns, registry=None)
+    else:
+        decode = partial(_decode_batches, columns=frames.columns, registry=registry)
     ship_library(frames.sparkSession)
-    schema = f"{frames.schema.toNullable().toDDL()}, status string, {SENSOR_SCHEMA}"
-    return frames.withColumn("header_id", header_schema_id()).mapInArrow(decode, schema)
+    return headed.mapInArrow(decode, f"{frames.schema.toNullable().toDDL()}, status string, {SENSOR_SCHEMA}")
+
+
+def _decode_batches(
+    batches: Iterator[pa.RecordBatch], columns: list[str], registry: SchemaRegistry | None
+) -> Iterator[pa.RecordBatch]:
+    """Decode frames schema by schema. Without a registry, each frame brings its own as `header_schema`."""
+    for batch in batches:
+        ids = batch["header_id"].to_numpy()
+        for schema_id in np.unique(ids).tolist():
+            alike = batch.filter(ids == schema_id)
+            known = registry or StoredRegistry({schema_id: alike["header_schema"][0].as_py()})
+            yield from _decode_alike(alike.select(columns), schema_id, known)
 
 
 def _decode_alike(frames: pa.RecordBatch, schema_id: int, registry: SchemaRegistry) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """Validate gateway JSON lines against the sensor schema.
 
-Lines are parsed to Spark's variant type, which remembers the JSON type of each member. `from_json` would turn a
-number into text without a word, and could not tell an absent member from one of the wrong type.
+Lines are judged by way of Spark's variant type, which remembers the JSON type of each member. `from_json` would turn
+a number into text without a word, and could not tell an absent member from one of the wrong type. It does read the
+values of a valid line, which it does several times faster than casts from a variant.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from waytally.operators.rows import evaluate_once
 from waytally.sources.tables import SENSOR_FIELDS, SensorField
 
-WHITE_SPACE = " \t\n\v\f\r"
+ONLY_WHITE_SPACE = r"(?U)\A\s*+\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -23,33 +24,40 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of 'empty', 'malformed', 'missing_field', 'wrong_type' and 'ok'.
     """
-    text = F.btrim("line_text", F.lit(WHITE_SPACE))
-    # The parser ignores whatever follows the first value. So the line is parsed inside an array that ends in the
-    # line's own hash: that is the array's second element only if the line was exactly one value.
-    seal = F.xxhash64("line_text")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = evaluate_once(lines, document=F.try_parse_json(sealed))
-    one_object = text.startswith("{") & F.try_variant_get("document", "$[1]", "long").eqNullSafe(seal)
-
-    json_types = {f"{field.column}_type": F.schema_of_variant(_member(field, "variant")) for field in SENSOR_FIELDS}
-    found = [F.coalesce(name, F.lit("VOID")) for name in json_types]
-    absent = [kind == "VOID" for kind in found]
-    unfit = [~_fits(kind, field) for kind, field in zip(found, SENSOR_FIELDS, strict=True)]
+    text = F.col("line_text")
+    json_types = {
+        f"{field.column}_type": F.coalesce(F.schema_of_variant(f"members.{field.wire_name}"), F.lit("VOID"))
+        for field in SENSOR_FIELDS
+    }
+    absent = [F.col(name) == "VOID" for name in json_types]
+    unfit = [~_fits(F.col(name), field) for name, field in zip(json_types, SENSOR_FIELDS, strict=True)]
     status = (
-        F.when(text.isNull() | (text == ""), "empty")
-        .when(~one_object, "malformed")
+        F.when(text.isNull() | text.rlike(ONLY_WHITE_SPACE), "empty")
+        .when(F.isnull("members"), "malformed")
         .when(reduce(or_, absent), "missing_field")
         .when(reduce(or_, unfit), "wrong_type")
         .otherwise("ok")
     )
-    judged = evaluate_once(parsed.withColumns(json_types), status=status)
+    values = F.from_json(text, ", ".join(f"{field.wire_name} {field.kind}" for field in SENSOR_FIELDS))
+    judged = evaluate_once(_with_members(lines).withColumns(json_types), status=status, values=values)
+
     is_valid = F.col("status") == "ok"
-    values = [F.when(is_valid, _member(field, field.kind)).alias(field.column) for field in SENSOR_FIELDS]
-    return judged.select(*lines.columns, "status", *values)
+    columns = [F.when(is_valid, F.col("values")[field.wire_name]).alias(field.column) for field in SENSOR_FIELDS]
+    return judged.select(*lines.columns, "status", *columns)
+
 
+def _with_members(lines: DataFrame) -> DataFrame:
+    """Add `members`, the sensor fields as variants, or null if the line is not exactly one JSON object.
 
-def _member(field: SensorField, kind: str) -> Column:
-    return F.try_variant_get("document", f"$[0].{field.wire_name}", kind)
+    The parser ignores whatever follows the first value. So the line is parsed inside an array that ends in the
+    line's own hash: that is the array's second element only if the line was exactly one value.
+    """
+    seal = F.xxhash64("line_text")
+    sealed = F.concat(F.lit("["), "line_text", F.lit(","), seal.cast("string"), F.lit("]"))
+    is_one_value = F.try_variant_get("document", "$[1]", "long") == seal
+    variants = ", ".join(f"{field.wire_name} variant" for field in SENSOR_FIELDS)
+    members = F.when(is_one_value, F.try_variant_get("document", "$[0]", f"struct<{variants}>"))
+    return evaluate_once(evaluate_once(lines, document=F.try_parse_json(sealed)), members=members)
 
 
 def _fits(json_type: Column, field: SensorField) -> Column:

@@ -13,7 +13,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A stored registry travels with every task. A larger one is served over HTTP, where tasks fetch what they meet.
+# A table of up to this many schemas travels with every task. A larger one is joined with the frames.
 MAX_STORED_SCHEMAS = 10_000
 
 
@@ -24,20 +24,15 @@ class SchemaRegistry(Protocol):
         """Return the schema's text, or None if no schema has this id."""
 
 
+Schemas = SchemaRegistry | DataFrame
+
+
 @dataclass(frozen=True)
 class StoredRegistry:
-    """A registry exported to a table."""
+    """A registry held in memory."""
 
     schemas: Mapping[int, str]
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> StoredRegistry:
-        """Load the `schema_id` and `schema_json` columns of a table of checked size."""
-        rows = table.select("schema_id", "schema_json").take(MAX_STORED_SCHEMAS + 1)
-        if len(rows) > MAX_STORED_SCHEMAS:
-            raise ValueError(f"more than {MAX_STORED_SCHEMAS} schemas: use an HttpRegistry instead")
-        return cls(dict(rows))
-
     def schema_json(self, schema_id: int) -> str | None:
         return self.schemas.get(schema_id)
 
@@ -61,11 +56,18 @@ class HttpRegistry:
             raise
 
 
-def open_registry(spark: SparkSession, location: str) -> SchemaRegistry:
+def table_registry(table: DataFrame) -> Schemas:
+    """The schemas in a table's `schema_id` and `schema_json`: in memory if they are few, else still as a table."""
+    schemas = table.select("schema_id", "schema_json")
+    rows = schemas.take(MAX_STORED_SCHEMAS + 1)
+    return StoredRegistry(dict(rows)) if len(rows) <= MAX_STORED_SCHEMAS else schemas
+
+
+def open_registry(spark: SparkSession, location: str) -> Schemas:
     """The registry at a web address, or the one exported to a Parquet table at any other location."""
     if location.startswith(("http://", "https://")):
         return HttpRegistry(location)
-    return StoredRegistry.from_table(spark.read.parquet(location))
+    return table_registry(spark.read.parquet(location))
 
 
 @lru_cache(maxsize=1024)

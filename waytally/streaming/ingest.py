@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waytally.sinks.layouts import FRAME_QUARANTINE, Layout, Sink
 from waytally.sources.frames import decode_frames
-from waytally.sources.registry import SchemaRegistry, StoredRegistry
+from waytally.sources.registry import Schemas, table_registry
 from waytally.sources.tables import SCHEMAS, SENSOR_COLUMNS, read_table
 from waytally.streaming.redelivery import start_without_repeats
 from waytally.streaming.replay import Replay
@@ -18,7 +18,7 @@ DECODED_MESSAGES = Layout("sensor_messages", SCHEMAS["sensor_messages"], followe
 
 
 def start_frame_ingest(
-    frames: DataFrame, settings: StreamSettings, table: Sink, quarantine: Sink, registry: SchemaRegistry
+    frames: DataFrame, settings: StreamSettings, table: Sink, quarantine: Sink, registry: Schemas
 ) -> StreamingQuery:
     """Append each frame once: decoded to `table`, or with its bytes and the reason to `quarantine`."""
     is_decoded = F.col("status") == "ok"
@@ -31,7 +31,7 @@ def sensor_frames_ingest(spark: SparkSession, data_dir: str, work_dir: str | Non
 
     Returns both tables as one: every message's `status`, with its sensor fields if that is 'ok'.
     """
-    registry = StoredRegistry.from_table(read_table(spark, data_dir, "sensor_schemas"))
+    registry = table_registry(read_table(spark, data_dir, "sensor_schemas"))
     replay = Replay(read_table(spark, data_dir, "sensor_frames").drop("message_key"), work_dir)
     table, quarantine = replay.table(DECODED_MESSAGES), replay.table(FRAME_QUARANTINE)
     replay.run(lambda frames, settings: start_frame_ingest(frames, settings, table, quarantine, registry))

@@ -29,7 +29,7 @@ from waytally.sinks.layouts import (
 )
 from waytally.sinks.parquet import ParquetTable
 from waytally.sources.frames import decode_frames
-from waytally.sources.registry import SchemaRegistry, StoredRegistry
+from waytally.sources.registry import Schemas, table_registry
 from waytally.sources.tables import read_table
 from waytally.streaming.counts import TotalCounter, WindowCounter, start_counts
 from waytally.streaming.redelivery import start_without_repeats
@@ -100,7 +100,7 @@ class MonitorOutput:
 def start_monitor(
     frames: DataFrame,
     settings: StreamSettings,
-    registry: SchemaRegistry,
+    registry: Schemas,
     output: MonitorOutput,
     rules: MonitorRules = MonitorRules(),
 ) -> list[StreamingQuery]:
@@ -157,7 +157,7 @@ def traffic_monitor_live(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def _monitor_over_stored_frames(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[Replay, Job]:
-    registry = StoredRegistry.from_table(read_table(spark, data_dir, "sensor_schemas"))
+    registry = table_registry(read_table(spark, data_dir, "sensor_schemas"))
     replay = Replay(read_table(spark, data_dir, "sensor_frames"), work_dir)
     return replay, partial(start_monitor, registry=registry, output=MonitorOutput.in_parquet(spark, replay.tables_dir))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -40,6 +41,9 @@ HANDLER_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# A query copies the session's settings when it starts, so no other start may change them in the meantime.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -101,7 +105,7 @@ def start_query(
         tuning["spark.sql.shuffle.partitions"] = str(settings.partitions)
     if checkpoint.is_mounted:
         tuning |= MOUNTED_DISK_SETTINGS
-    with overridden(spark, tuning):
+    with _starting, overridden(spark, tuning):
         return writer.queryName(checkpoint.path).foreachBatch(handle_batch).start()
 
 
