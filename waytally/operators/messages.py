@@ -18,9 +18,14 @@ def identified(messages: DataFrame) -> DataFrame:
     return messages.where(F.isnotnull("vehicleid"))
 
 
+def is_countable() -> Column:
+    """Whether a message names its vehicle, route and vehicle type, and so can be counted as traffic."""
+    return F.isnotnull("vehicleid") & F.isnotnull("routeid") & F.isnotnull("vehicletype")
+
+
 def countable(messages: DataFrame) -> DataFrame:
-    """Messages that name their vehicle, route and vehicle type, and so can be counted as traffic."""
-    return messages.where(F.isnotnull("vehicleid") & F.isnotnull("routeid") & F.isnotnull("vehicletype"))
+    """Messages that can be counted as traffic."""
+    return messages.where(is_countable())
 
 
 def timed(

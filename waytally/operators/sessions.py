@@ -7,29 +7,32 @@ from pyspark.sql import functions as F
 
 from waytally.functions.clock import follows_within, period_number
 from waytally.rules import IDLE_SECONDS
+from waytally.session import cut_lineage
 
 
 def session_routes(messages: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """One row per session (`vehicleid`, `started_at`) and `routeid` that it touched.
+    """One row per session (`vehicleid`, `start`) and `routeid` that it touched.
 
-    Gives the number of `messages`, and the `first` and `last` of them as (`arrived_at`, `message_id`). No session
-    can begin in the middle of a period as long as the idle time, so the window runs over one row per vehicle and
-    period instead of over messages.
+    Gives the number of `messages`, and the `first` and `last` of them. These two and `start`, the session's first
+    message, are pairs of `arrived_at` and `message_id`. No session can begin in the middle of a period as long as the
+    idle time, so the window runs over one row per vehicle and period instead of over messages.
     """
     position = F.struct("arrived_at", "message_id")
-    stretches = messages.groupBy("vehicleid", period_number("arrived_at", idle_seconds).alias("period"), "routeid").agg(
-        F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("messages")
+    stretches = cut_lineage(
+        messages.groupBy("vehicleid", period_number("arrived_at", idle_seconds).alias("period"), "routeid").agg(
+            F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("messages")
+        )
     )
     history = Window.partitionBy("vehicleid").orderBy("period")
-    continues = follows_within(F.lag("ends").over(history), "begins", idle_seconds)
+    continues = follows_within(F.lag("ends").over(history), "begins.arrived_at", idle_seconds)
     sessions = (
         stretches.groupBy("vehicleid", "period")
-        .agg(F.min("first.arrived_at").alias("begins"), F.max("last.arrived_at").alias("ends"))
+        .agg(F.min("first").alias("begins"), F.max("last.arrived_at").alias("ends"))
         .withColumn("opens", F.when(~continues, F.col("begins")))
-        .select("vehicleid", "period", F.max("opens").over(history).alias("started_at"))
+        .select("vehicleid", "period", F.max("opens").over(history).alias("start"))
     )
     return (
         stretches.join(sessions, ["vehicleid", "period"])
-        .groupBy("vehicleid", "started_at", "routeid")
+        .groupBy("vehicleid", "start", "routeid")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("messages").alias("messages"))
     )

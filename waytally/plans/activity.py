@@ -55,7 +55,7 @@ def vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = countable(read_messages(spark, data_dir, *TRAFFIC_KEY)).drop("vehicletype").distinct()
     return (
         session_routes(messages)
-        .groupBy("vehicleid", "started_at")
+        .groupBy("vehicleid", F.col("start.arrived_at").alias("started_at"))
         .agg(
             F.max("last.arrived_at").alias("ended_at"),
             F.sum("messages").alias("messages"),
@@ -68,15 +68,12 @@ def vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_switch_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the traffic that each route loses because a session counts only for the route on which it began."""
-    messages = countable(read_messages(spark, data_dir, *TRAFFIC_KEY))
-    visits = session_routes(messages).select("routeid", F.lit(False).alias("is_admission"))
-    admissions = admit(messages).select("routeid", F.lit(True).alias("is_admission"))
-    counted, sessions = F.count_if("is_admission"), F.count_if(~F.col("is_admission"))
-    missed = sessions - counted
+    began_here = F.col("first") == F.col("start")
     return (
-        visits.unionByName(admissions)
+        session_routes(countable(read_messages(spark, data_dir, *TRAFFIC_KEY)))
         .groupBy("routeid")
-        .agg(counted.alias("counted"), missed.alias("missed"), (missed / sessions).alias("missed_share"))
+        .agg(F.count_if(began_here).alias("counted"), F.count_if(~began_here).alias("missed"))
+        .withColumn("missed_share", F.col("missed") / (F.col("counted") + F.col("missed")))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waytally.operators.admission import admit
-from waytally.operators.messages import countable
+from waytally.operators.messages import is_countable
 from waytally.operators.offsets import is_unread, with_committed_offset
 from waytally.rules import TRAFFIC_KEY
 from waytally.sinks.layouts import Layout, Sink
@@ -29,19 +29,23 @@ def start_tally(messages: DataFrame, settings: StreamSettings, table: Sink, offs
 
     The offsets are written last, so they never claim a record whose output could still be lost.
     """
-    records = messages.withColumn("is_admission", F.lit(False))
-    admissions = admit(messages).withColumn("is_admission", F.lit(True))
+    shared = ("message_id", "arrived_at", *TRAFFIC_KEY)
+    records = messages.select(*shared, "topic_partition", "topic_offset", is_countable().alias("is_traffic"))
+    admissions = admit(messages).select(*shared, F.lit(True).alias("is_admission"))
 
     def store(rows: DataFrame, batch: MicroBatch) -> None:
-        is_record = ~F.col("is_admission")
-        seen = countable(rows).groupBy(*TRAFFIC_KEY).agg(
-            F.count_if(is_record).alias("messages"),
-            F.count_if("is_admission").alias("admitted"),
-            F.min("arrived_at").alias("first_arrival"),
+        seen = (
+            rows.where(F.col("is_traffic") | F.col("is_admission"))
+            .groupBy(*TRAFFIC_KEY)
+            .agg(
+                F.count_if("is_traffic").alias("messages"),
+                F.count_if("is_admission").alias("admitted"),
+                F.min("arrived_at").alias("first_arrival"),
+            )
         )
         table.write(seen, batch.token)
-        reached = rows.where(is_record).groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset"))
-        offsets.write(reached, batch.token)
+        reached = rows.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset"))
+        offsets.write(reached.dropna(), batch.token)
 
     return start_without_repeats(records.unionByName(admissions, allowMissingColumns=True), "tally", settings, [store])
 
