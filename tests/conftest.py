@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables
+from tests.hardships import lower_size_limits
 from tests.support import write_tables
 from waytally.session import build_session
-from waytally.sinks.parquet import ParquetTable
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[8]",
         "spark.driver.memory": "6g",
         # Hundreds of plans run once each on a few rows, so the JVM's optimizing compiler would never pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -58,32 +57,4 @@ def data_dir(request, data_root, awkward_dir) -> str:
 
 @pytest.fixture
 def as_if_large(monkeypatch) -> None:
-    """Lower every size limit, so that small tables take the paths meant for huge ones."""
-    monkeypatch.setattr("waytally.operators.joins.MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr("waytally.operators.joins.ROWS_PER_SALT", 40)
-    monkeypatch.setattr("waytally.operators.sequence.PIECE_ROWS", 6)
-    monkeypatch.setattr("waytally.operators.sequence.MAX_CUTS", 150)
-    monkeypatch.setattr("waytally.operators.components.LINKS_PER_TASK", 100)
-    monkeypatch.setattr("waytally.operators.overlaps.MAX_UNSCREENED_PAIRS", 0)
-    monkeypatch.setattr("waytally.operators.meetings.CROWD", 2)
-    monkeypatch.setattr("waytally.sources.registry.MAX_STORED_SCHEMAS", 0)
-    monkeypatch.setattr("waytally.streaming.replay.MAX_UNSHUFFLED_SLICES", 0)
-
-
-@pytest.fixture
-def crash_after_write(monkeypatch):
-    """Arrange for one crash: after a table has taken its n-th write, and before the stream can note that."""
-
-    def arrange(number: int, name: str | None = None) -> None:
-        write, writes, crashed = ParquetTable.write, Counter(), []
-
-        def write_and_crash(table: ParquetTable, *arguments) -> None:
-            write(table, *arguments)
-            writes[table.layout.name] += 1
-            if not crashed and writes[table.layout.name] == number and name in (None, table.layout.name):
-                crashed.append(table)
-                raise OSError("power cut")
-
-        monkeypatch.setattr(ParquetTable, "write", write_and_crash)
-
-    return arrange
+    lower_size_limits(monkeypatch)

@@ -117,7 +117,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     actual, expected = plain(actual), plain(expected)
     assert actual.schema == expected.schema
     assert_same_rows(rows_of(actual), rows_of(expected))

@@ -8,14 +8,16 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.by_hand import end_of, position_of
-from tests.frames import SENSOR_TYPES, decode, frame, framed, record_schema, registry_rows
+from tests.frames import SENSOR_TYPES, decode, frame, framed, payload_of, record_schema, registry_rows
+from tests.hardships import crash_after_write
 from tests.support import arrow_table, assert_same_rows, km_between, message, rows_of, table_rows, write_tables
 from waytally.cli import main
 from waytally.config import load_config
@@ -23,7 +25,17 @@ from waytally.rules import WatchedPoint
 from waytally.service import run_monitor
 from waytally.sinks import layouts
 from waytally.sinks.parquet import ParquetTable
-from waytally.streaming.monitor import MonitorRules, traffic_monitor_app, traffic_monitor_live
+from waytally.sources.files import stream_folder
+from waytally.sources.kafka import frames_from_records
+from waytally.sources.registry import StoredRegistry
+from waytally.streaming.monitor import (
+    MonitorOutput,
+    MonitorRules,
+    start_monitor,
+    traffic_monitor_app,
+    traffic_monitor_live,
+)
+from waytally.streaming.runtime import StreamSettings
 
 
 def readings_of(data_dir) -> list[dict]:
@@ -71,8 +83,8 @@ def test_all_writes_for_the_sample_topic(spark, data_root):
 
 
 @pytest.mark.parametrize("table", ["window_traffic", "poi_traffic"])
-def test_a_crash_right_after_a_write_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, crash_after_write, table):
-    crash_after_write(2, table)
+def test_a_crash_right_after_a_write_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch, table):
+    crash_after_write(monkeypatch, 2, table)
     with pytest.raises(StreamingQueryException, match="power cut"):
         traffic_monitor_app(spark, awkward_dir, str(tmp_path))
     assert_same_rows(rows_of(traffic_monitor_app(spark, awkward_dir, str(tmp_path))), expected_writes(awkward_dir))
@@ -168,8 +180,28 @@ def test_the_endless_monitor_takes_frames_as_they_land_until_it_is_stopped(spark
     assert not spark.streams.active
 
 
-def test_one_failing_query_stops_the_whole_monitor(spark, site, crash_after_write):
-    crash_after_write(1, "frame_quarantine")
+def test_broker_records_are_stamped_with_the_time_of_their_batch(spark, site):
+    settings, output = StreamSettings(f"{site}/checkpoints"), MonitorOutput.in_parquet(spark, f"{site}/tables")
+    registry = StoredRegistry({1: record_schema(SENSOR_TYPES)})
+    for partition, vehicles in enumerate(["aab", "bc"]):
+        records = [
+            {"partition": partition, "offset": offset, "key": b"", "value": payload_of(message(0, 0, vehicle))}
+            for offset, vehicle in enumerate(vehicles)
+        ]
+        pq.write_table(pa.Table.from_pylist(records), site / "landing" / f"{partition}.parquet")
+        topic = stream_folder(spark, f"{site}/landing", "partition long, offset long, key binary, value binary")
+        for query in start_monitor(frames_from_records(topic), settings, registry, output):
+            query.awaitTermination()
+
+    writes = stored_writes(spark, f"{site}/tables")
+    assert max(row[4] for row in writes if row[0] == "total_traffic") == 3
+    assert sum(row[4] for row in writes if row[0] == "window_traffic") == 3
+    assert sorted(row[3] for row in writes if row[0] == "poi_traffic") == list("aabbc")
+    assert all(abs(row[-1].replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=10) for row in writes)
+
+
+def test_one_failing_query_stops_the_whole_monitor(spark, site, monkeypatch):
+    crash_after_write(monkeypatch, 1, "frame_quarantine")
     land(site, [frame(1, 0, b"")])
     with pytest.raises(StreamingQueryException, match="power cut"):
         run_monitor(spark, replace(load_config(site / "monitor.toml"), state_partitions=1))

@@ -2,31 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
-from tests.support import assert_same_table, run_sql
+from tests.hardships import crash_after_write, cut_replays_after, lower_size_limits
+from tests.support import assert_same_table, plain, run_sql
 from waytally.catalog import jobs, plain_sql
 
 JOBS, SQL = jobs(), plain_sql()
+WRITTEN_IN_STEPS = [name for name, job in JOBS.items() if ".streaming." in job.__module__ or name.endswith("_merge")]
+
+
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], DataFrame]) -> Iterator[dict[str, Future]]:
+    """Start the jobs of a class's selected tests a few at a time, since on small tables each mostly waits."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda name: plain(run(name)), name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def sample_results(request, spark, data_root):
+    yield from side_by_side(request, lambda name: JOBS[name](spark.newSession(), str(data_root / "sf0.01")))
+
+
+@pytest.fixture(scope="class")
+def awkward_results(request, spark, awkward_dir, tmp_path_factory):
+    """All jobs take the paths for large data, and streams are cut anywhere. Jobs that write in steps crash once."""
+    folder = tmp_path_factory.mktemp("resumed")
+
+    def run(name: str) -> DataFrame:
+        if name not in WRITTEN_IN_STEPS:
+            return JOBS[name](spark.newSession(), awkward_dir)
+        with pytest.raises((StreamingQueryException, OSError), match="power cut"):
+            JOBS[name](spark.newSession(), awkward_dir, str(folder / name))
+        return JOBS[name](spark.newSession(), awkward_dir, str(folder / name))
+
+    with pytest.MonkeyPatch.context() as patch:
+        lower_size_limits(patch)
+        cut_replays_after(patch, 400, 1100, 1500)
+        crash_after_write(patch, 2)
+        yield from side_by_side(request, run)
+
 
-# Streams meet the awkward tables in `test_streams.py`, where they also crash on the way.
-BATCH_JOBS = [name for name in SQL if ".streaming." not in JOBS[name].__module__]
+@pytest.fixture(scope="class")
+def empty_results(request, spark, empty_dir):
+    yield from side_by_side(request, lambda name: JOBS[name](spark.newSession(), empty_dir))
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_same_table(JOBS[name](spark, data_dir), run_sql(data_dir, SQL[name]))
+class TestSampleTables:
+    @pytest.mark.parametrize("name", SQL)
+    def test_rows(self, sample_results, data_root, name):
+        assert_same_table(sample_results[name].result(), run_sql(data_root / "sf0.01", SQL[name]))
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_awkward_tables_on_the_paths_for_large_data(spark, awkward_dir, as_if_large, name):
-    expected = run_sql(awkward_dir, SQL[name])
-    assert len(expected) > 0
-    assert_same_table(JOBS[name](spark, awkward_dir), expected)
+class TestAwkwardTables:
+    @pytest.mark.parametrize("name", SQL)
+    def test_rows(self, awkward_results, awkward_dir, name):
+        expected = run_sql(awkward_dir, SQL[name])
+        assert len(expected) > 0
+        assert_same_table(awkward_results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    expected_rows = len(run_sql(empty_dir, SQL[name])) if name in SQL else 0
-    assert len(JOBS[name](spark, empty_dir).collect()) == expected_rows
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", JOBS)
+    def test_rows(self, empty_results, empty_dir, name):
+        assert len(empty_results[name].result()) == (len(run_sql(empty_dir, SQL[name])) if name in SQL else 0)

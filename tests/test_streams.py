@@ -1,4 +1,4 @@
-"""What streams promise beyond their rows: recovery, indifference to cuts, bounded memory and quarantines."""
+"""What streams promise beyond their rows: bounded memory, corrections, quarantines and the order of writes."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, epoch_ms, message, rows_of, run_sql, write_tables
-from waytally.catalog import jobs, plain_sql
+from tests.hardships import crash_after_write, cut_replays_after
+from tests.support import at, epoch_ms, message, rows_of, write_tables
 from waytally.sinks.layouts import CLOCK_QUARANTINE, COORDINATE_QUARANTINE, POI_TRAFFIC
 from waytally.sinks.parquet import ParquetTable
 from waytally.streaming.counts import total_traffic_stream, window_traffic_sliding_stream
@@ -18,42 +16,11 @@ from waytally.streaming.event_time import window_traffic_event_time_stream
 from waytally.streaming.recovery import NEXT_OFFSETS, restart_from_committed_offsets
 from waytally.streaming.watched_point import poi_traffic_stream
 
-JOBS, SQL = jobs(), plain_sql()
-STREAMS = [name for name in SQL if ".streaming." in JOBS[name].__module__]
 
-
-@pytest.fixture
-def cut_after(monkeypatch):
-    """Cut replays after the given numbers of rows, even between equal times or copies of one message."""
-
-    def set_cuts(*row_counts: int) -> None:
-        def cut(records: DataFrame, slices: int) -> DataFrame:
-            place = F.row_number().over(Window.orderBy("arrived_at", "message_id"))
-            return records.withColumn("slice", sum((place > count).cast("int") for count in row_counts))
-
-        monkeypatch.setattr("waytally.streaming.replay.cut_into_slices", cut)
-
-    return set_cuts
-
-
-@pytest.mark.parametrize("name", STREAMS)
-def test_awkward_stream_cut_anywhere_and_resumed_after_a_crash(
-    spark, awkward_dir, tmp_path, as_if_large, cut_after, crash_after_write, name
-):
-    cut_after(400, 1100)
-    crash_after_write(2)
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        JOBS[name](spark, awkward_dir, str(tmp_path))
-
-    expected = run_sql(awkward_dir, SQL[name])
-    assert len(expected) > 0
-    assert_same_table(JOBS[name](spark, awkward_dir, str(tmp_path)), expected)
-
-
-def test_idle_vehicles_and_totals_are_forgotten(spark, tmp_path, cut_after):
+def test_idle_vehicles_and_totals_are_forgotten(spark, tmp_path, monkeypatch):
     hours = {"early": 0, "later": 10, "last": 10.5}
     messages = [message(number, hour * 3600, name, routeid=name) for number, (name, hour) in enumerate(hours.items())]
-    cut_after(1, 2)
+    cut_replays_after(monkeypatch, 1, 2)
     total_traffic_stream(spark, write_tables(tmp_path / "data", sensor_messages=messages), str(tmp_path))
 
     vehicles = spark.read.format("statestore").load(f"{tmp_path}/checkpoints/counts").select("key.vehicleid")
@@ -62,7 +29,7 @@ def test_idle_vehicles_and_totals_are_forgotten(spark, tmp_path, cut_after):
     assert not (tmp_path / "checkpoints" / "live_totals" / "for-batch-1").exists()
 
 
-def test_a_straggler_takes_back_an_admission_and_bad_clocks_are_set_aside(spark, tmp_path, cut_after):
+def test_a_straggler_takes_back_an_admission_and_bad_clocks_are_set_aside(spark, tmp_path, monkeypatch):
     messages = [
         message(1, 0),
         message(2, 3700),
@@ -71,7 +38,7 @@ def test_a_straggler_takes_back_an_admission_and_bad_clocks_are_set_aside(spark,
         message(5, 3730, "v2", ts_ms=epoch_ms(3791)),
         *[message(6, 3740, "v2", ts_ms=None)] * 2,
     ]
-    cut_after(2)
+    cut_replays_after(monkeypatch, 2)
     data_dir = write_tables(tmp_path / "data", sensor_messages=messages)
     windows = window_traffic_event_time_stream(spark, data_dir, str(tmp_path))
 
@@ -100,13 +67,13 @@ def test_unreadable_coordinates_are_set_aside_or_stop_the_stream(spark, tmp_path
     assert ParquetTable(spark, f"{tmp_path}/strict/tables", POI_TRAFFIC).read_with_expired().isEmpty()
 
 
-def test_offsets_are_recorded_only_after_the_output(spark, tmp_path, crash_after_write):
+def test_offsets_are_recorded_only_after_the_output(spark, tmp_path, monkeypatch):
     messages = [message(number, 0, topic_partition=number % 2) for number in range(6)] + [message(6, 0, None)]
     commit = {"commit_id": 1, "group_name": "monitor", "topic_partition": 1, "next_offset": 4, "committed_at": at(0)}
     data_dir = write_tables(tmp_path / "data", sensor_messages=messages, consumer_commits=[commit])
     offsets = ParquetTable(spark, f"{tmp_path}/tables", NEXT_OFFSETS)
 
-    crash_after_write(1, "traffic_seen")
+    crash_after_write(monkeypatch, 1, "traffic_seen")
     with pytest.raises(StreamingQueryException, match="power cut"):
         restart_from_committed_offsets(spark, data_dir, str(tmp_path))
     assert rows_of(offsets.read()) == []

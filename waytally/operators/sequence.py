@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PIECE_ROWS = 20_000
+PIECE_ROWS = 2_000
 
 # The cuts are broadcast. Beyond this many, pieces grow longer instead of more numerous.
 MAX_CUTS = 200_000

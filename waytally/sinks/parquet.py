@@ -45,8 +45,9 @@ class ParquetTable:
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout, fold_every: int = FOLD_EVERY) -> None:
         self.layout = layout
+        self.path = f"{root}/{layout.name}"
         self._spark = spark
-        self._folder = Folder(spark, f"{root}/{layout.name}")
+        self._folder = Folder(spark, self.path)
         self._fold_every = fold_every
         self._newest: Commit | None = None
 
@@ -90,7 +91,7 @@ class ParquetTable:
         if not self.layout.followed:
             raise ValueError(f"{self.layout.name} is not laid out to be followed")
         self._folder.create()
-        return stream_folder(self._spark, self._folder.path, self.layout.schema)
+        return stream_folder(self._spark, self.path, self.layout.schema)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader will open, for the site's retention job to dispose of."""
@@ -109,7 +110,7 @@ class ParquetTable:
     def _merge(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return no_rows(self._spark, self.layout.schema)
-        reader = self._spark.read.schema(f"{self.layout.schema}, commit string").option("basePath", self._folder.path)
+        reader = self._spark.read.schema(f"{self.layout.schema}, commit string").option("basePath", self.path)
         rows = reader.parquet(*(self._folder / commit.name for commit in commits))
         if self.layout.key and len(commits) > 1:
             rows = latest_per_key(rows, self.layout.key, (*self.layout.version, "commit"))

@@ -16,9 +16,11 @@ from waytally.session import overridden
 from waytally.sinks.folder import Folder
 from waytally.sinks.layouts import Sink
 
-# State lives off the heap and is saved as a change log. Its rows are not counted, which would double the cost of
-# every update. Sessions are merged in each task before the shuffle.
-STATE_SETTINGS = {
+# Unless the session says otherwise, state lives off the heap and is saved as a change log. Its rows are not counted,
+# which would double the cost of every update. Session windows are merged in each task before the shuffle, and queries
+# share their compiled code.
+STREAM_DEFAULTS = {
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,7 +30,7 @@ STATE_SETTINGS = {
 }
 
 # On a mounted disk a plain rename is atomic, and Spark's default starts several shell commands for each one.
-MOUNTED_DISK_SETTINGS = {
+MOUNTED_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -100,13 +102,14 @@ def start_query(
     else:
         writer = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds")
 
-    tuning = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append")}
+    defaults = STREAM_DEFAULTS | (MOUNTED_DISK_DEFAULTS if checkpoint.is_mounted else {})
+    required = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append")}
     if settings.partitions is not None:
-        tuning["spark.sql.shuffle.partitions"] = str(settings.partitions)
-    if checkpoint.is_mounted:
-        tuning |= MOUNTED_DISK_SETTINGS
-    with _starting, overridden(spark, tuning):
-        return writer.queryName(checkpoint.path).foreachBatch(handle_batch).start()
+        required["spark.sql.shuffle.partitions"] = str(settings.partitions)
+    with _starting:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with overridden(spark, unset | required):
+            return writer.queryName(checkpoint.path).foreachBatch(handle_batch).start()
 
 
 def write_to(table: Sink, where: Column | None = None) -> BatchHandler:
