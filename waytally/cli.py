@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("settings", nargs="*", metavar="name=value", help="the job's own arguments, such as work_dir")
     run.add_argument("--out", help="a new folder for the result as Parquet; without it the first rows are shown")
+    run.add_argument("--conf", action="append", default=[], metavar="name=value", help="a setting of the Spark session")
 
     command("jobs", _list_jobs)
     command("compact", _compact).add_argument("config", help="the settings file")
@@ -63,7 +64,8 @@ def _run(options: argparse.Namespace) -> None:
     """Run one job."""
     job = jobs()[options.job]
     arguments = _job_arguments(job, options.settings)
-    result = job(build_session(f"waytally {options.job}"), options.data_dir, **arguments)
+    spark = build_session(f"waytally {options.job}", dict(setting.partition("=")[::2] for setting in options.conf))
+    result = job(spark, options.data_dir, **arguments)
     if options.out:
         result.write.parquet(options.out)
     else:

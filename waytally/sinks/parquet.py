@@ -52,13 +52,14 @@ class ParquetTable:
         self._newest: Commit | None = None
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
-        """Append or upsert rows, unless the latest write had the same token: a stream repeats only its last batch."""
-        latest = [self._newest] if self._newest else _visible(self._commits())[:1]
-        if any(commit.token == token for commit in latest):
+        """Append or upsert rows, unless they are a stream's last batch once more, which `token` tells."""
+        # A followed table gains a folder with every batch for good, so its writer lists it only once.
+        commits = [self._newest] if self.layout.followed and self._newest else self._commits()
+        if any(commit.token == token for commit in commits):
             # A stream saves its state only while the batch is computed, so a repeated batch is computed too.
             rows.write.format("noop").mode("append").save()
             return
-        number = _next_number(latest)
+        number = _next_number(commits)
         commit = Commit(number, number, token or uuid.uuid4().hex)
         self._publish(commit, self.layout.shape(rows))
         if number % self._fold_every == 0 and not self.layout.followed:
