@@ -99,6 +99,12 @@ def test_a_crash_right_after_a_write_loses_and_doubles_nothing(spark, awkward_di
         assert rows and rows_of(quarantine, "message_id") == sorted((row["message_id"],) for row in rows)
 
 
+def test_losing_every_cached_partition_changes_no_write(spark, awkward_dir, monkeypatch):
+    # As after the loss of an executor, each use of a micro-batch computes it again from the saved state.
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    assert_same_rows(rows_of(traffic_monitor_app(spark, awkward_dir)), expected_writes(awkward_dir))
+
+
 def test_the_live_tables_hold_the_last_total_of_each_day_and_no_expired_sighting(spark, awkward_dir):
     writes = sorted(expected_writes(awkward_dir), key=lambda row: row[-1])
     oldest = end_of(readings_of(awkward_dir)[-1]["arrived_at"], 5) - timedelta(seconds=120)

@@ -14,9 +14,24 @@ from waytally.sinks.parquet import ParquetTable
 from waytally.streaming.counts import total_traffic_stream, window_traffic_sliding_stream
 from waytally.streaming.event_time import window_traffic_event_time_stream
 from waytally.streaming.recovery import NEXT_OFFSETS, restart_from_committed_offsets
+from waytally.streaming.replay import Replay
+from waytally.streaming.runtime import start_query
 from waytally.streaming.watched_point import poi_traffic_stream
 
 
+def test_a_large_replay_delivers_many_small_batches_in_arrival_order(spark, monkeypatch):
+    monkeypatch.setattr("waytally.streaming.replay.MAX_TASK_RECORDS", 100 / spark.sparkContext.defaultParallelism)
+    records = spark.range(1200).selectExpr("id AS message_id", "timestamp_seconds(id * id % 1201) AS arrived_at")
+    batches = []
+
+    def note(rows, batch):
+        batches.append(rows_of(rows, "arrived_at", "message_id"))
+
+    Replay(records).run(lambda stream, settings: start_query(stream, "notes", settings, note))
+    assert [row for batch in batches for row in batch] == rows_of(records, "arrived_at", "message_id")
+    assert len(batches) == 12 and max(map(len, batches)) < 120
+
+
 def test_idle_vehicles_and_totals_are_forgotten(spark, tmp_path, monkeypatch):
     hours = {"early": 0, "later": 10, "last": 10.5}
     messages = [message(number, hour * 3600, name, routeid=name) for number, (name, hour) in enumerate(hours.items())]
