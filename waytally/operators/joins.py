@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waytally.session import shuffle_tasks
+
 # Lookups hold a few numbers or ids per row, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -58,7 +60,7 @@ def salted_join(
 def _hot_keys(rows: DataFrame, keys: list[str], spread_by: str, rows_per_salt: int) -> DataFrame:
     """The number of `salts` for each key that needs more than one, judged from a sample that is drawn by hash."""
     one_in = max(1, rows_per_salt // SAMPLES_PER_SALT)
-    most_salts = SALTS_PER_TASK * _shuffle_tasks(rows.sparkSession)
+    most_salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
     return (
         rows.where(F.pmod(F.xxhash64(spread_by, *keys), F.lit(one_in)) == 0)
         .groupBy(*keys)
@@ -68,8 +70,3 @@ def _hot_keys(rows: DataFrame, keys: list[str], spread_by: str, rows_per_salt: i
         .limit(MAX_SALTED_KEYS)
         .withColumn("salts", F.least("salts", F.lit(most_salts)))
     )
-
-
-def _shuffle_tasks(spark: SparkSession) -> int:
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -40,13 +40,12 @@ def decode_frames(frames: DataFrame, registry: Schemas) -> DataFrame:
     The status is the first that applies of 'empty', 'bad_header', 'unknown_schema', 'incompatible', 'corrupt' and
     'ok'. Sensor columns are filled for 'ok' only; `payload` is kept for all other frames, for the quarantine.
     """
-    headed = frames.withColumn("header_id", header_schema_id())
+    headed, in_tasks = frames.withColumn("header_id", header_schema_id()), registry
     if isinstance(registry, DataFrame):
         headed = salted_join(headed, registry.toDF("header_id", "header_schema"), ["header_id"], "message_id", "left")
-        decode = partial(_decode_batches, columns=frames.columns, registry=None)
-    else:
-        decode = partial(_decode_batches, columns=frames.columns, registry=registry)
+        in_tasks = None
     ship_library(frames.sparkSession)
+    decode = partial(_decode_batches, columns=frames.columns, registry=in_tasks)
     return headed.mapInArrow(decode, f"{frames.schema.toNullable().toDDL()}, status string, {SENSOR_SCHEMA}")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waytally.session import work_folder
+from waytally.session import shuffle_tasks, work_folder
 from waytally.sinks.folder import Folder
 from waytally.sinks.layouts import Layout
 from waytally.sinks.parquet import ParquetTable
@@ -23,7 +23,7 @@ from waytally.streaming.runtime import StreamSettings, running
 
 MIN_SLICES = 2
 
-# A slice gives each core at most the larger number of records. Fewer than the smaller are not worth a task.
+# A slice gives each task at most the larger number of records. Fewer than the smaller are not worth a task.
 MIN_TASK_RECORDS = 25_000
 MAX_TASK_RECORDS = 4_000_000
 
@@ -57,10 +57,13 @@ class Replay:
         self._delivered = Folder(self._spark, self._work / "delivered")
 
         size, cores = records.count(), self._spark.sparkContext.defaultParallelism
-        self._slices = max(MIN_SLICES, math.ceil(size / cores / MAX_TASK_RECORDS))
-        self._tasks = max(2, min(cores, size // self._slices // MIN_TASK_RECORDS))
-        self._file_records = max(MIN_TASK_RECORDS, math.ceil(1.1 * size / self._slices / self._tasks))
-        self.settings = StreamSettings(self._work / "checkpoints", partitions=self._tasks)
+        # A cluster that grows on demand has few cores at first, and only its shuffle setting tells its real size.
+        most_tasks = max(cores, shuffle_tasks(self._spark))
+        self._slices = max(MIN_SLICES, math.ceil(size / most_tasks / MAX_TASK_RECORDS))
+        slice_size = size // self._slices
+        tasks = max(2, min(cores, slice_size // MIN_TASK_RECORDS), math.ceil(slice_size / MAX_TASK_RECORDS))
+        self._file_records = max(MIN_TASK_RECORDS, math.ceil(1.1 * slice_size / tasks))
+        self.settings = StreamSettings(self._work / "checkpoints", partitions=tasks)
         self.tables_dir = self._work / "tables"
 
     def table(self, layout: Layout) -> ParquetTable:
