@@ -76,11 +76,11 @@ def _merge_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     by_ticket = np.argsort(tickets)
     nodes = ends.dictionary.take(by_ticket)
-    roots = _least_connected(*np.split(np.argsort(by_ticket)[codes], 2), len(nodes))
+    roots = least_connected(*np.split(np.argsort(by_ticket)[codes], 2), len(nodes))
     yield pa.record_batch({"node": nodes, "ticket": tickets[by_ticket][roots], "name": nodes.take(roots)})
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """Union-find on whole arrays: hook roots onto lesser ones, then flatten the trees, until no link joins two."""
     roots = np.arange(size)
     while (apart := roots[a] != roots[b]).any():
