@@ -25,6 +25,7 @@ def line(**members: str | None) -> str:
     return "{" + ", ".join(f'"{name}": {text}' for name, text in (MEMBERS | members).items() if text) + "}"
 
 
+DEEP = "[" * 1100 + "]" * 1100
 ODD_LINES = [
     *(None, "", " \t\r\n", "hello", "42", "null", "{}", f"[{line()}]", line()[:-1], line() + "}", line() + " x"),
     *(line() + line(), f"{line()},{line()}", f"{line()},1]", line().replace('"', "'"), line()[:-1] + ",}"),
@@ -34,6 +35,10 @@ ODD_LINES = [
     *(line(routeId="1"), line(routeId="true"), line(routeId='["Route-1"]'), line(routeId="{}", speed=None)),
     *(line(timestamp=text) for text in ('"1"', "1.0", "1e3", "-0", "01", str(2**63 - 1), str(2**63), str(-(2**63)))),
     *(line(speed=text) for text in ('"50"', "NaN", "1e2", "-1.5E-3", "+1", ".5", "0.1234567890123456789", "9" * 50)),
+    *(line(extra=text) for text in (DEEP, "1" * 1200, f"0.{'3' * 1200}", '{"a":' * 1100 + "0" + "}" * 1100)),
+    *(line(**{"n" * 60_000: "1"}), line(speed=f"0.{'3' * 1200}"), line(timestamp="1" * 1200), line(routeId=DEEP)),
+    *(line(extra=DEEP, speed=None), line(extra=DEEP[1:]), line(extra=DEEP[:-1]), line(extra=DEEP) + "]", DEEP),
+    *(line(extra=DEEP, note=text) for text in ("01", "tru", '"\\x"', "[1,]", "[1 2]", '{"a"}', "{1: 2}", "[}")),
 ]
 
 

@@ -10,21 +10,27 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytally.operators.rows import evaluate_once
+from waytally.session import ship_library
+from waytally.sources.long_json import abridged
 from waytally.sources.tables import SENSOR_FIELDS, SensorField
 
 ONLY_WHITE_SPACE = r"(?U)\A\s*+\z"
 
+# Spark's parser limits nesting, numbers and names, but no line of up to this many bytes can reach a limit.
+ALWAYS_PARSED_BYTES = 1000
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `status` and the eight sensor columns, which are filled for 'ok' only, to rows with a `line_text`.
 
     The status is the first that applies of 'empty', 'malformed', 'missing_field', 'wrong_type' and 'ok'.
     """
-    text = F.col("line_text")
+    text = F.col("json")
     json_types = {
         f"{field.column}_type": F.coalesce(F.schema_of_variant(f"members.{field.wire_name}"), F.lit("VOID"))
         for field in SENSOR_FIELDS
@@ -39,21 +45,36 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     values = F.from_json(text, ", ".join(f"{field.wire_name} {field.kind}" for field in SENSOR_FIELDS))
-    judged = evaluate_once(_with_members(lines).withColumns(json_types), status=status, values=values)
+    judged = evaluate_once(_with_members(_with_json(lines)).withColumns(json_types), status=status, values=values)
 
     is_valid = F.col("status") == "ok"
     columns = [F.when(is_valid, F.col("values")[field.wire_name]).alias(field.column) for field in SENSOR_FIELDS]
     return judged.select(*lines.columns, "status", *columns)
 
 
+def _with_json(lines: DataFrame) -> DataFrame:
+    """Add `json`: the line, or just its sensor members if it is valid and yet too much for Spark's parser."""
+    ship_library(lines.sparkSession)
+    names = {field.wire_name for field in SENSOR_FIELDS}
+
+    @F.arrow_udf("string")
+    def sensor_members(texts: pa.Array) -> pa.Array:
+        return pa.array([text and abridged(text, names) for text in texts.to_numpy(zero_copy_only=False)], pa.string())
+
+    refused = (F.octet_length("line_text") > ALWAYS_PARSED_BYTES) & F.isnull(
+        F.try_parse_json(F.concat(F.lit("["), "line_text", F.lit("]")))
+    )
+    return lines.withColumn("json", F.coalesce(sensor_members(F.when(refused, F.col("line_text"))), "line_text"))
+
+
 def _with_members(lines: DataFrame) -> DataFrame:
     """Add `members`, the sensor fields as variants, or null if the line is not exactly one JSON object.
 
     The parser ignores whatever follows the first value. So the line is parsed inside an array that ends in the
     line's own hash: that is the array's second element only if the line was exactly one value.
     """
-    seal = F.xxhash64("line_text")
-    sealed = F.concat(F.lit("["), "line_text", F.lit(","), seal.cast("string"), F.lit("]"))
+    seal = F.xxhash64("json")
+    sealed = F.concat(F.lit("["), "json", F.lit(","), seal.cast("string"), F.lit("]"))
     is_one_value = F.try_variant_get("document", "$[1]", "long") == seal
     variants = ", ".join(f"{field.wire_name} variant" for field in SENSOR_FIELDS)
     members = F.when(is_one_value, F.try_variant_get("document", "$[0]", f"struct<{variants}>"))
