@@ -9,10 +9,13 @@ import io
 import json
 import re
 import urllib.error
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import dataframe, message, rows_of
 from waytally.catalog import jobs
@@ -68,6 +71,42 @@ def test_broker_options(full_config):
     }
 
 
+def stub_connector(patch: pytest.MonkeyPatch, kind: type, last_step: str, result) -> dict:
+    """Note the format, mode and options that a reader or writer is given, and let `result` end it."""
+    noted = {}
+    patch.setattr(kind, "format", lambda self, name: noted.update(format=name) or self)
+    patch.setattr(kind, "mode", lambda self, name: noted.update(mode=name) or self, raising=False)
+    patch.setattr(kind, "options", lambda self, **options: noted.update(options) or self)
+    patch.setattr(kind, last_step, result)
+    return noted
+
+
+def test_the_topic_is_subscribed_to_from_the_recorded_offsets(spark, monkeypatch, full_config):
+    records = spark.sql("SELECT 2 AS partition, 40L AS offset, binary('key') AS key, X'00' AS value")
+    asked = stub_connector(monkeypatch, DataStreamReader, "load", lambda reader: records)
+    offsets = spark.sql("SELECT 2L AS topic_partition, 40L AS next_offset")
+    topic = replace(full_config.source, partitions=3, starting_offsets="latest")
+
+    assert rows_of(topic.frames(spark), "topic_partition", "topic_offset", "payload") == [(2, 40, b"\x00")]
+    assert (asked["format"], asked["subscribe"], asked["startingOffsets"]) == ("kafka", "vehicle-sensors", "latest")
+    topic.frames(spark, offsets)
+    assert json.loads(asked["startingOffsets"]) == {"vehicle-sensors": {"0": -2, "1": -2, "2": 40}}
+    replace(topic, partitions=None).frames(spark, offsets)
+    assert asked["startingOffsets"] == "earliest"
+
+
+def test_totals_go_to_the_database_connector_and_are_read_back_from_it(spark, tmp_path, monkeypatch, full_config):
+    (table,), saved = MonitorOutput.in_parquet(spark, str(tmp_path)).with_database(full_config.database).totals, []
+    written = stub_connector(monkeypatch, DataFrameWriter, "save", lambda writer: saved.append(writer._df))
+    read = stub_connector(monkeypatch, DataFrameReader, "load", lambda reader: saved[0])
+    columns = "'r' AS routeid", "'t' AS vehicletype", "id AS totalcount", "timestamp(id) AS timestamp", "'' recorddate"
+    table.write(spark.range(3).selectExpr(*columns))
+
+    assert rows_of(table.read(), "routeid", "totalcount") == [("r", 2)]
+    assert written == read | {"mode": "append"}
+    assert (read["format"], read["table"]) == ("org.apache.spark.sql.cassandra", "total_traffic")
+
+
 def test_broker_records_become_frames_with_ids_of_their_own(spark):
     records = spark.range(12).selectExpr(
         "int(id % 3) AS partition", "id div 3 AS offset", "binary('key') AS key", "X'0001' AS value"
@@ -91,7 +130,10 @@ def test_the_registry_is_asked_once_per_schema_and_an_outage_is_no_answer(spark,
     registry = open_registry(spark, "http://registry.example.org/")
     assert registry.schema_json(7) == registry.schema_json(7) == '"string"'
     assert asked == ["http://registry.example.org/schemas/ids/7"]
-    assert registry.schema_json(404) is None
+    monkeypatch.setattr("time.monotonic", lambda: 0)
+    assert registry.schema_json(404) is registry.schema_json(404) is None and len(asked) == 2
+    monkeypatch.setattr("time.monotonic", lambda: 30)
+    assert registry.schema_json(404) is None and len(asked) == 3
     with pytest.raises(urllib.error.HTTPError):
         registry.schema_json(503)
 
@@ -102,9 +144,9 @@ def test_the_database_gets_each_vehicles_last_sighting_with_its_lifetime(spark,
     assert (options["keyspace"], options["table"], options["ttl"]) == ("traffic", "poi_traffic", "120")
     assert options["spark.cassandra.connection.host"] == "database.example.org"
 
-    messages = [message(1, 1, latitude="34.2"), message(2, 0), message(3, 0, "")]
+    messages = [message(1, 1, latitude="34.2"), message(2, 0), message(3, 0, ""), message(4, 0, "~")]
     stored = table.as_stored(with_lifetime(sightings(dataframe(spark, "sensor_messages", messages))))
-    assert rows_of(stored, "vehicleid", "lat") == [("(empty)", 34.1), ("v1", 34.2)]
+    assert rows_of(stored, "vehicleid", "lat") == [("v1", 34.2), ("~", 34.1), ("~~", 34.1)]
 
 
 def test_the_table_definitions_have_the_columns_that_are_written(spark, tmp_path, full_config, capsys):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
 
 import pyarrow as pa
@@ -78,6 +79,47 @@ def test_a_row_lives_until_just_before_it_expires(spark, tmp_path):
     assert rows_of(table.read_with_expired(), "name") == [("b",)]
 
 
+def test_a_deleted_key_stays_hidden_through_a_partial_fold_and_goes_with_a_whole_one(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), replace(KEYED, deleted_if="value = 0"), fold_every=2)
+    for number, (name, value) in enumerate(zip("abbbabbc", [1, 1, 2, 3, 0, 4, 5, 1], strict=True)):
+        table.write(rows(spark, (name, number, value)))
+        assert (("a",) in rows_of(table.read(), "name")) == (number < 4)
+    table.settle(free_space=True)
+    assert rows_of(spark.read.parquet(table.path), "name", "value") == [("b", 5), ("c", 1)]
+
+
+def test_writes_go_on_while_a_fold_is_running_and_its_failure_is_reported(spark, tmp_path, monkeypatch):
+    table, may_end = ParquetTable(spark, str(tmp_path), APPENDED, fold_every=2), threading.Event()
+
+    def slow_and_failing(*arguments) -> None:
+        may_end.wait(60)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(table, "_fold", slow_and_failing)
+    for number in range(3):
+        table.write(rows(spark, ("a", number, number)))
+    may_end.set()
+    with pytest.raises(OSError, match="disk full"):
+        table.settle()
+    assert table.read().count() == 3
+
+
+def test_a_purge_spares_running_readers_and_the_next_one_frees_the_space(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), APPENDED.with_column("expires_at timestamp"))
+
+    def write_and_purge(second: int) -> DataFrame:
+        table.write(rows(spark, ("a", 0, second)).withColumn("expires_at", F.timestamp_seconds("value")), str(second))
+        reader = table.read_with_expired()
+        table.purge(F.timestamp_seconds(F.lit(second - 2)))
+        table.settle()
+        return reader
+
+    for second in range(5):
+        assert rows_of(write_and_purge(second), "value") == [(n,) for n in range(max(0, second - 2), second + 1)]
+    assert rows_of(write_and_purge(4), "value") == [(3,), (4,)]
+    assert set(rows_of(spark.read.parquet(table.path), "value")) == {(2,), (3,), (4,)}
+
+
 def test_a_table_is_either_followed_or_compacted(spark, tmp_path):
     with pytest.raises(ValueError, match="followers"):
         ParquetTable(spark, str(tmp_path), replace(APPENDED, followed=True)).compact()

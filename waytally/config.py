@@ -25,8 +25,9 @@ class ConfigError(ValueError):
 class MonitorConfig:
     """Where the monitor reads, keeps its state and writes.
 
-    `registry` is the address of a schema registry or the path of a table exported from one. The quarantines always
-    go to `tables_dir`, and the three traffic tables too unless there is a `database`.
+    `registry` is the address of a schema registry or the path of a table exported from one. The quarantines and the
+    offsets always go to `tables_dir`, and the three traffic tables too unless there is a `database`. Expired sightings
+    are deleted from there while the monitor runs, unless `keep_expired` is set.
     """
 
     source: KafkaTopic | FrameFolder
@@ -38,6 +39,7 @@ class MonitorConfig:
     app_name: str = "waytally monitor"
     state_partitions: int | None = None
     redelivery_seconds: int = 0
+    keep_expired: bool = False
     spark: Mapping[str, str] = field(default_factory=dict)
 
 

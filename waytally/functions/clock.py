@@ -13,6 +13,11 @@ from waytally.rules import CLOCK_TOLERANCE_SECONDS, DAY, HOUR
 MICROS = 1_000_000
 
 
+def instant(micros: int | None) -> Column:
+    """A constant timestamp from epoch microseconds, or null."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Divide whole numbers exactly, toward minus infinity."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -28,6 +28,14 @@ def admit(messages: DataFrame, time: str = "arrived_at", idle_seconds: int = IDL
     return first_after_silence(rows, ["vehicleid"], time, idle_seconds)
 
 
+def decisive_messages(messages: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """The first and the last message of each vehicle and period, from which `admit` admits the same as from all."""
+    message = F.struct("arrived_at", "message_id", *TRAFFIC_KEY)
+    periods = countable(messages).groupBy("vehicleid", period_number("arrived_at", idle_seconds))
+    ends = periods.agg(F.array_distinct(F.array(F.min(message), F.max(message))).alias("ends"))
+    return ends.select("vehicleid", F.inline("ends"))
+
+
 def first_after_silence(
     rows: DataFrame, key: Sequence[str], time: str = "arrived_at", idle_seconds: int = IDLE_SECONDS
 ) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waytally.functions.clock import instant
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty."""
@@ -23,6 +26,12 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumn("evaluated", values).select(*rows.columns, F.inline(F.array("evaluated")))
 
 
+def by_target(**tables: DataFrame) -> DataFrame:
+    """The rows of all tables as one, each with its table's name as `target` and null in the columns that it lacks."""
+    labelled = [rows.select(F.lit(name).alias("target"), "*") for name, rows in tables.items()]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Keep the row of each key that is greatest in `order`, with further `aggregates` over all of the key's rows.
 
@@ -43,10 +52,14 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= count)
 
 
+def latest_micros(rows: DataFrame, time: str) -> int | None:
+    """The greatest `time` in epoch microseconds, None if there are no rows. Runs a job, which also fills any cache."""
+    return rows.select(F.unix_micros(F.max(time))).first()[0]
+
+
 def latest_time(rows: DataFrame, time: str) -> Column:
-    """The greatest `time` as a constant, null if there are no rows. Runs a job, which also fills any cache."""
-    (micros,) = rows.select(F.unix_micros(F.max(time))).first()
-    return F.timestamp_micros(F.lit(micros).cast("long"))
+    """The `latest_micros` as a constant timestamp."""
+    return instant(latest_micros(rows, time))
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

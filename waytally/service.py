@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from waytally.config import MonitorConfig
 from waytally.sinks.parquet import ParquetTable
 from waytally.sources.registry import open_registry
-from waytally.streaming.monitor import MONITOR_TABLES, MonitorOutput, start_monitor
+from waytally.streaming.monitor import MONITOR_TABLES, MonitorOutput, opening_offsets, start_monitor
 from waytally.streaming.runtime import StreamSettings, running
 
 POLL_SECONDS = 0.5
@@ -20,31 +21,40 @@ log = logging.getLogger(__name__)
 
 
 def run_monitor(
-    spark: SparkSession, config: MonitorConfig, until_caught_up: bool = False, stop: threading.Event | None = None
+    spark: SparkSession,
+    config: MonitorConfig,
+    until_caught_up: bool = False,
+    stop: threading.Event | None = None,
+    on_start: Callable[[Sequence[StreamingQuery]], None] = lambda queries: None,
 ) -> None:
     """Run the monitor from its checkpoint: without end, until `stop` is set, or until it has caught up.
 
-    If one of its queries fails, the others are stopped and the error is raised, so that the cluster restarts all.
+    With a new checkpoint it goes on from the offsets and counts in its tables, if an earlier run left any. `on_start`
+    is called with the running queries. If one of them fails, the other is stopped and the error is raised, so that
+    the cluster restarts both.
     """
     rules, stop = config.rules, stop or threading.Event()
     settings = StreamSettings(
         config.checkpoint_dir,
         trigger_seconds=None if until_caught_up else rules.batch_seconds,
-        partitions=config.state_partitions,
+        partitions=config.state_partitions or _cluster_size(spark),
         redelivery_seconds=config.redelivery_seconds,
     )
-    output = MonitorOutput.in_parquet(spark, config.tables_dir)
+    output = MonitorOutput.in_parquet(spark, config.tables_dir, None if config.keep_expired else rules.lifetime_seconds)
     if config.database is not None:
         output = output.with_database(config.database, rules.lifetime_seconds)
-    registry = open_registry(spark, config.registry)
+    registry, opening = open_registry(spark, config.registry), opening_offsets(spark, settings, output)
+    frames = config.source.frames(spark, opening)
 
-    with running(start_monitor(config.source.frames(spark), settings, registry, output, rules)) as queries:
+    with running(start_monitor(frames, settings, registry, output, rules, opening)) as queries:
+        on_start(queries)
         reports = [_ProgressReport(query, settings.trigger_seconds) for query in queries]
         finished = False
         while not finished and not stop.is_set():
             finished = all([query.awaitTermination(POLL_SECONDS) for query in queries])
             for report in reports:
                 report.log_latest_batch()
+    output.settle()
 
 
 def compact_tables(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -58,6 +68,11 @@ def compact_tables(spark: SparkSession, tables_dir: str) -> list[str]:
     return [folder for table in tables for folder in table.superseded_folders()]
 
 
+def _cluster_size(spark: SparkSession) -> int:
+    """The shuffle partitions if the session names any, else its cores. Every partition costs time in every batch."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 class _ProgressReport:
     """Logs a query's latest micro-batch once, as a warning if it took longer than the time between batches."""
 

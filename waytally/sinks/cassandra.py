@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waytally.sinks.layouts import POI_VEHICLES, Layout
@@ -66,11 +66,16 @@ class CassandraTable:
         """Upsert the rows."""
         self.as_stored(rows).write.format(CONNECTOR).options(**self.writer_options()).mode("append").save()
 
+    def read(self) -> DataFrame:
+        """The rows that the database holds now."""
+        return SparkSession.active().read.format(CONNECTOR).options(**self.writer_options()).load()
+
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """The table's columns of the newest row per key; the connector would send several in no particular order."""
         stored = self.layout.shape(rows).drop(*BOOKKEEPING_COLUMNS)
         if len(self.layout.key) == 1:
             # Cassandra refuses an empty partition key, which would stop the stream at the same record for good.
+            # So a key of nothing but tildes, the empty one included, is stored with one more.
             (key,) = self.layout.key
-            stored = stored.withColumn(key, F.when(F.col(key) == "", "(empty)").otherwise(F.col(key)))
+            stored = stored.withColumn(key, F.regexp_replace(key, r"\A(~*)\z", "~$1"))
         return stored

@@ -62,13 +62,14 @@ class Folder:
         """Write Parquet where readers don't look, then give it its name. Nothing is ever overwritten."""
         pending = self / f"_pending-{uuid.uuid4().hex}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(pending)
-        self.move_in(pending, name)
-        self._published.add(name)
+        self.move_in(pending, name, is_own=True)
 
-    def move_in(self, source: str, name: str) -> None:
-        """Make the finished folder `source` an entry of this one."""
+    def move_in(self, source: str, name: str, is_own: bool = False) -> None:
+        """Make the finished folder `source` an entry of this one. If this run wrote it, it counts as published."""
         if name in self or not self._files.rename(self._hadoop_path(source), self._hadoop_path(self / name)):
             raise OSError(f"could not publish {self / name}; is another job writing there?")
+        if is_own:
+            self._published.add(name)
 
     def retract(self, name: str) -> None:
         """Remove an entry if this very object published it. Entries of other runs are left alone."""

@@ -17,8 +17,9 @@ class Layout:
     """The name and the flat schema of a table, and what becomes of two rows with the same key.
 
     Without a `key`, writes append. With one they upsert: the row with the greatest `version` columns stands, and
-    among equals the one written last. Rows of a table with an `expires_at` column live until that time. A
-    `followed` table is one that other jobs stream: it is only appended to, and its files are never merged.
+    among equals the one written last. If that row meets the SQL condition `deleted_if`, the key has no row. Rows of a
+    table with an `expires_at` column live until that time. A `followed` table is one that other jobs stream: it is
+    only appended to, and its files are never merged.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Layout:
     version: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     followed: bool = False
+    deleted_if: str = "false"
 
     @property
     def columns(self) -> list[str]:
@@ -53,19 +55,30 @@ class Sink(Protocol):
         """Store the rows. Writing them again under the same token must leave the table as it is."""
 
 
+class Table(Sink, Protocol):
+    """A sink that can be read back."""
+
+    def read(self) -> DataFrame:
+        """The rows that stand now."""
+
+
 _COUNTS = "routeid string, vehicletype string, totalcount long, timestamp timestamp, recorddate string"
+_NO_COUNT = "totalcount = 0"
 _SIGHTINGS = (
     "message_id long, vehicleid string, distance double, vehicletype string, timestamp timestamp, "
     "lat double, lng double, expires_at timestamp"
 )
 
 TOTAL_TRAFFIC = Layout("total_traffic", _COUNTS, key=(*TRAFFIC_KEY, "recorddate"), version=("timestamp",))
-TOTAL_TRAFFIC_UPDATES = Layout("total_traffic_updates", _COUNTS, key=(*TRAFFIC_KEY, "timestamp"))
-WINDOW_TRAFFIC = Layout("window_traffic", _COUNTS, key=(*TRAFFIC_KEY, "recorddate", "timestamp"))
+TOTAL_TRAFFIC_UPDATES = Layout("total_traffic_updates", _COUNTS, key=(*TRAFFIC_KEY, "timestamp"), deleted_if=_NO_COUNT)
+WINDOW_TRAFFIC = Layout("window_traffic", _COUNTS, key=(*TRAFFIC_KEY, "recorddate", "timestamp"), deleted_if=_NO_COUNT)
 POI_TRAFFIC = Layout("poi_traffic", _SIGHTINGS)
 POI_VEHICLES = Layout(
     "poi_vehicles", f"{_SIGHTINGS}, arrived_at timestamp", key=("vehicleid",), version=("arrived_at", "message_id")
 )
+NEXT_OFFSETS = Layout(
+    "next_offsets", "topic_partition long, next_offset long", key=("topic_partition",), version=("next_offset",)
+)
 
 FRAME_QUARANTINE = Layout("frame_quarantine", f"{ENVELOPE_SCHEMA}, status string, payload binary")
 COORDINATE_QUARANTINE = Layout(

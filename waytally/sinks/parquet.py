@@ -2,17 +2,20 @@
 
 Each write is one folder, `commit=<first>-<last>-<token>`, so it costs what its own rows cost, however large the
 table is. A folder stands for the writes numbered `first` to `last` and hides older folders within that range.
-Readers of a keyed table keep the newest row of each key. A table has one writer at a time.
+Readers of a keyed table keep the newest row of each key. A table has one writer at a time. Folders are merged
+and purged on a thread of their own, so that no write waits for it.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waytally.operators.joins import lookup_join
 from waytally.operators.rows import latest_per_key, no_rows
 from waytally.sinks.folder import Folder
 from waytally.sinks.layouts import Layout
@@ -50,6 +53,13 @@ class ParquetTable:
         self._folder = Folder(spark, self.path)
         self._fold_every = fold_every
         self._newest: Commit | None = None
+        self._upkeep = ThreadPoolExecutor(1)
+        self._folds: list[Future] = []
+
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing, not even an empty batch, has been written yet."""
+        return not self._commits()
 
     def write(self, rows: DataFrame, token: str | None = None) -> None:
         """Append or upsert rows, unless they are a stream's last batch once more, which `token` tells."""
@@ -62,8 +72,23 @@ class ParquetTable:
         number = _next_number(commits)
         commit = Commit(number, number, token or uuid.uuid4().hex)
         self._publish(commit, self.layout.shape(rows))
-        if number % self._fold_every == 0 and not self.layout.followed:
-            self._fold(commit)
+        self._newest, span = commit, 1
+        while number % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        if span > 1 and not self.layout.followed:
+            self._start_fold(commit._replace(first=number - span + 1))
+
+    def purge(self, now: Column) -> None:
+        """Start to rewrite the table without the rows expired at the constant `now`, while writes go on."""
+        if commits := _visible(self._commits()):
+            self._start_fold(commits[0]._replace(first=0), now)
+
+    def settle(self, free_space: bool = False) -> None:
+        """Wait for the folds and purges under way. With `free_space`, don't keep what they hid for earlier readers."""
+        while self._folds:
+            self._folds.pop(0).result()
+        for commit in _superseded(self._commits()) if free_space else ():
+            self._folder.retract(commit.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table, in one step."""
@@ -85,7 +110,12 @@ class ParquetTable:
 
     def read_with_expired(self) -> DataFrame:
         """All rows that have not been overwritten or compacted away."""
-        return self._merge(_visible(self._commits()))
+        self.settle()
+        return self._merge(_visible(self._commits())).where(f"NOT ({self.layout.deleted_if})")
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The standing rows of just the given keys, expired or not. Other keys are dropped as they are scanned."""
+        return self._merge(_visible(self._commits()), keys).where(f"NOT ({self.layout.deleted_if})")
 
     def stream(self) -> DataFrame:
         """Follow the table: each micro-batch holds the writes made since the one before."""
@@ -96,6 +126,7 @@ class ParquetTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader will open, for the site's retention job to dispose of."""
+        self.settle()
         return [self._folder / commit.name for commit in _superseded(self._commits())]
 
     def _commits(self) -> list[Commit]:
@@ -106,27 +137,38 @@ class ParquetTable:
             # Otherwise every task writes a small file for every day. A large day is still split between tasks.
             rows = rows.hint("rebalance", *self.layout.partition_by)
         self._folder.publish(commit.name, rows.write.partitionBy(*self.layout.partition_by))
-        self._newest = commit
 
-    def _merge(self, commits: list[Commit]) -> DataFrame:
+    def _merge(self, commits: list[Commit], keys: DataFrame | None = None) -> DataFrame:
         if not commits:
             return no_rows(self._spark, self.layout.schema)
         reader = self._spark.read.schema(f"{self.layout.schema}, commit string").option("basePath", self.path)
         rows = reader.parquet(*(self._folder / commit.name for commit in commits))
+        if keys is not None:
+            rows = lookup_join(rows, keys, self.layout.key, keys.count(), "commit")
         if self.layout.key and len(commits) > 1:
             rows = latest_per_key(rows, self.layout.key, (*self.layout.version, "commit"))
         return rows.select(*self.layout.columns)
 
-    def _fold(self, newest: Commit) -> None:
-        span = self._fold_every
-        while newest.last % (span * self._fold_every) == 0:
-            span *= self._fold_every
+    def _start_fold(self, folded: Commit, now: Column | None = None) -> None:
+        # An earlier fold that failed fails the writer here.
+        while self._folds and self._folds[0].done():
+            self._folds.pop(0).result()
+        self._folds.append(self._upkeep.submit(self._fold, folded, now, _superseded(self._commits())))
+
+    def _fold(self, folded: Commit, now: Column | None, hidden_before: list[Commit]) -> None:
         commits = self._commits()
-        recent = [commit for commit in _visible(commits) if commit.first > newest.last - span]
-        if len(recent) > 1:
-            self._publish(newest._replace(first=recent[-1].first), self._merge(recent))
+        parts = [commit for commit in _visible(commits) if folded.first <= commit.first and commit.last <= folded.last]
+        if not parts or folded in commits or (now is None and len(parts) == 1):
+            return
+        rows = self._merge(parts)
+        if parts[-1].first <= 1:
+            rows = rows.where(f"NOT ({self.layout.deleted_if})")
+        if now is None:
+            self._publish(folded._replace(first=parts[-1].first), rows)
+        else:
+            self._publish(folded, rows.where(F.col("expires_at") > now))
         # What this fold hides stays until the next one, so that running readers can finish.
-        for commit in _superseded(commits):
+        for commit in hidden_before:
             self._folder.retract(commit.name)
 
 

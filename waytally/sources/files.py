@@ -10,17 +10,17 @@ from pyspark.sql.types import StructType
 from waytally.sources.tables import SCHEMAS
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: StructType | str, **options: bool) -> DataFrame:
     """Stream the files below `path`. Each micro-batch takes all that have landed since the one before."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
 
 
 @dataclass(frozen=True)
 class FrameFolder:
-    """Files with the columns of `sensor_frames`, which must land in the order in which their frames arrived."""
+    """Files with the columns of `sensor_frames`. A frame that lands after a later one was read counts as late."""
 
     path: str
 
-    def frames(self, spark: SparkSession) -> DataFrame:
-        """Stream the folder from its earliest file."""
+    def frames(self, spark: SparkSession, next_offsets: DataFrame | None = None) -> DataFrame:
+        """Stream the folder from its earliest file. A folder can't skip to offsets, so that is left to the reader."""
         return stream_folder(spark, self.path, SCHEMAS["sensor_frames"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -34,38 +34,44 @@ def header_schema_id() -> Column:
     )
 
 
-def decode_frames(frames: DataFrame, registry: Schemas) -> DataFrame:
+def decode_frames(frames: DataFrame, registry: Schemas, **refusals: Column) -> DataFrame:
     """Add `status` and the eight sensor columns to a table or a stream of frames. No frame raises an error.
 
     The status is the first that applies of 'empty', 'bad_header', 'unknown_schema', 'incompatible', 'corrupt' and
-    'ok'. Sensor columns are filled for 'ok' only; `payload` is kept for all other frames, for the quarantine.
+    'ok'. Sensor columns are filled for 'ok' only; `payload` is kept for all other frames, for the quarantine. A frame
+    that meets one of the `refusals` is not read, and has that one's name as its status.
     """
-    headed, in_tasks = frames.withColumn("header_id", header_schema_id()), registry
+    header_id, faults = header_schema_id(), dict(HEADER_FAULTS)
+    for status, applies in refusals.items():
+        stand_in = min(faults) - 1
+        header_id, faults[stand_in] = F.when(applies, stand_in).otherwise(header_id), status
+    headed, in_tasks = frames.withColumn("header_id", header_id), registry
     if isinstance(registry, DataFrame):
         headed = salted_join(headed, registry.toDF("header_id", "header_schema"), ["header_id"], "message_id", "left")
         in_tasks = None
     ship_library(frames.sparkSession)
-    decode = partial(_decode_batches, columns=frames.columns, registry=in_tasks)
+    decode = partial(_decode_batches, columns=frames.columns, registry=in_tasks, faults=faults)
     return headed.mapInArrow(decode, f"{frames.schema.toNullable().toDDL()}, status string, {SENSOR_SCHEMA}")
 
 
 def _decode_batches(
-    batches: Iterator[pa.RecordBatch], columns: list[str], registry: SchemaRegistry | None
+    batches: Iterator[pa.RecordBatch], columns: list[str], registry: SchemaRegistry | None, faults: Mapping[int, str]
 ) -> Iterator[pa.RecordBatch]:
     """Decode frames schema by schema. Without a registry, each frame brings its own as `header_schema`."""
     for batch in batches:
         ids = batch["header_id"].to_numpy()
         for schema_id in np.unique(ids).tolist():
             alike = batch.filter(ids == schema_id)
-            known = registry or StoredRegistry({schema_id: alike["header_schema"][0].as_py()})
-            yield from _decode_alike(alike.select(columns), schema_id, known)
+            if schema_id in faults:
+                yield _with_outcome(alike.select(columns), faults[schema_id])
+            else:
+                known = registry or StoredRegistry({schema_id: alike["header_schema"][0].as_py()})
+                yield from _decode_alike(alike.select(columns), schema_id, known)
 
 
 def _decode_alike(frames: pa.RecordBatch, schema_id: int, registry: SchemaRegistry) -> Iterator[pa.RecordBatch]:
     """Decode frames that all name the same schema."""
-    if schema_id in HEADER_FAULTS:
-        yield _with_outcome(frames, HEADER_FAULTS[schema_id])
-    elif (schema_json := registry.schema_json(schema_id)) is None:
+    if (schema_json := registry.schema_json(schema_id)) is None:
         yield _with_outcome(frames, "unknown_schema")
     elif (layout := sensor_layout(schema_json)) is None:
         yield _with_outcome(frames, "incompatible")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -9,40 +10,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_PARTITIONS = 2**18
+EARLIEST_OFFSET = -2
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Where the topic lives and how to read it. The read position is kept in each query's checkpoint.
+    """Where the topic lives and how to read it. The read position is kept in the query's checkpoint.
 
-    A topic partition that has more than `max_records_per_task` waiting is shared between several tasks.
+    A backlog is worked off in batches of `max_records_per_batch`, and a topic partition that has more than
+    `max_records_per_task` waiting is shared between several tasks. Spark can start at given offsets only if it is
+    told one for every partition, which takes the number of `partitions`.
     """
 
     bootstrap_servers: str
     topic: str
     starting_offsets: str = "earliest"
     group_prefix: str = "waytally"
-    max_records_per_batch: int | None = None
+    max_records_per_batch: int = 5_000_000
     max_records_per_task: int = 250_000
+    partitions: int | None = None
     client_options: Mapping[str, str] = field(default_factory=dict)
 
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, next_offsets: DataFrame | None = None) -> dict[str, str]:
         """The options of Spark's Kafka source. Queries must not share a group, so only its prefix is set."""
-        options = {
+        return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.topic,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": self._start(next_offsets),
             "groupIdPrefix": self.group_prefix,
+            "maxOffsetsPerTrigger": str(self.max_records_per_batch),
             "maxRecordsPerPartition": str(self.max_records_per_task),
             **{f"kafka.{name}": str(value) for name, value in self.client_options.items()},
         }
-        if self.max_records_per_batch is not None:
-            options["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
-        return options
 
-    def frames(self, spark: SparkSession) -> DataFrame:
-        """Subscribe to the topic."""
-        return frames_from_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
+    def frames(self, spark: SparkSession, next_offsets: DataFrame | None = None) -> DataFrame:
+        """Subscribe to the topic, if possible from each `topic_partition`'s `next_offset` on."""
+        return frames_from_records(spark.readStream.format("kafka").options(**self.reader_options(next_offsets)).load())
+
+    def _start(self, next_offsets: DataFrame | None) -> str:
+        if next_offsets is None:
+            return self.starting_offsets
+        if self.partitions is None:
+            return "earliest"
+        known = next_offsets.where(F.col("topic_partition").between(0, self.partitions - 1))
+        recorded = dict(known.select("topic_partition", "next_offset").collect())
+        return json.dumps({self.topic: dict.fromkeys(range(self.partitions), EARLIEST_OFFSET) | recorded})
 
 
 def frames_from_records(records: DataFrame) -> DataFrame:

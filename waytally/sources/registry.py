@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Mapping
@@ -41,19 +42,17 @@ class StoredRegistry:
 class HttpRegistry:
     """A registry service. Tasks ask it on first sight of an id, so new schemas need no restart.
 
-    An outage fails the task, and Spark tries it again: good frames are never mistaken for unknown ones.
+    An outage fails the task, and Spark tries it again: good frames are never mistaken for unknown ones. That an id
+    is unknown is believed for at most `miss_seconds`.
     """
 
     url: str
     timeout_seconds: float = 10.0
+    miss_seconds: float = 30.0
 
     def schema_json(self, schema_id: int) -> str | None:
-        try:
-            return _fetch_schema(f"{self.url.rstrip('/')}/schemas/ids/{schema_id}", self.timeout_seconds)
-        except urllib.error.HTTPError as error:
-            if error.code == HTTPStatus.NOT_FOUND:
-                return None
-            raise
+        url = f"{self.url.rstrip('/')}/schemas/ids/{schema_id}"
+        return _look_up(url, self.timeout_seconds, period=time.monotonic() // self.miss_seconds)
 
 
 def table_registry(table: DataFrame) -> Schemas:
@@ -70,6 +69,17 @@ def open_registry(spark: SparkSession, location: str) -> Schemas:
     return table_registry(spark.read.parquet(location))
 
 
+@lru_cache(maxsize=65536)
+def _look_up(url: str, timeout_seconds: float, period: float) -> str | None:
+    """The schema or None, remembered until the `period` changes."""
+    try:
+        return _fetch_schema(url, timeout_seconds)
+    except urllib.error.HTTPError as error:
+        if error.code == HTTPStatus.NOT_FOUND:
+            return None
+        raise
+
+
 @lru_cache(maxsize=1024)
 def _fetch_schema(url: str, timeout_seconds: float) -> str:
     """A registered schema never changes, so each worker process fetches it once."""

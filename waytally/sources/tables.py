@@ -41,6 +41,7 @@ SCHEMAS = {
     "sensor_messages": f"{ENVELOPE_SCHEMA}, {SENSOR_SCHEMA}",
     "sensor_frames": f"{ENVELOPE_SCHEMA}, message_key string, payload binary",
     "sensor_schemas": "schema_id long, subject_name string, schema_version int, schema_json string",
+    "schema_registrations": "schema_id long, registered_at timestamp",
     "sensor_lines": "line_id long, file_name string, line_text string",
     "consumer_commits": (
         "commit_id long, group_name string, topic_partition long, next_offset long, committed_at timestamp"
@@ -48,6 +49,7 @@ SCHEMAS = {
     "pois": f"poi_id long, poi_name string, {_CIRCLE}, routeid string, vehicletype string",
     "geofences": f"geofence_id long, geofence_name string, {_CIRCLE}",
     "total_traffic_log": _COUNT_LOG,
+    "total_traffic_run_log": _COUNT_LOG,
     "window_traffic_log": _COUNT_LOG,
     "poi_traffic_log": (
         "write_id long, vehicleid string, distance double, vehicletype string, written_at timestamp, "

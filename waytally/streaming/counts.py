@@ -78,6 +78,10 @@ class WindowCounter:
         self._table, self._length, self._slide = table, window_seconds, slide_seconds or window_seconds
         self._open = CarriedRows(spark, settings, Layout(f"open_windows_{self._length}_{self._slide}", _OPEN_WINDOWS))
 
+    def open_with(self, windows: DataFrame) -> None:
+        """Before the first batch, go on from the earlier `totalcount` of windows that are still open."""
+        self._open.seed(windows)
+
     def __call__(self, admissions: DataFrame, batch: MicroBatch) -> None:
         counts = window_counts(admissions, "arrived_at", self._open.load(batch), self._length, self._slide).withColumns(
             {"window_start": plus_seconds("timestamp", -self._length), "window_end": F.col("timestamp")}
@@ -91,18 +95,9 @@ class WindowCounter:
             )
 
 
-def start_counts(
-    messages: DataFrame, settings: StreamSettings, counters: Sequence[BatchHandler], idle_seconds: int = IDLE_SECONDS
-) -> StreamingQuery:
-    """Admit the vehicles of a stream once, and feed the same admissions to all `counters`."""
-
-    def count_all(admissions: DataFrame, batch: MicroBatch) -> None:
-        with cached(admissions):
-            admissions.count()
-            together(admissions.sparkSession, *(partial(counter, admissions, batch) for counter in counters))
-
-    admitted = admit(messages, idle_seconds=idle_seconds).select(*TRAFFIC_KEY, "arrived_at")
-    return start_query(admitted, "counts", settings, count_all if len(counters) > 1 else counters[0])
+def start_counts(messages: DataFrame, settings: StreamSettings, counter: BatchHandler) -> StreamingQuery:
+    """Admit the vehicles of a stream, and hand each micro-batch of admissions to `counter`."""
+    return start_query(admit(messages).select(*TRAFFIC_KEY, "arrived_at"), "counts", settings, counter)
 
 
 def total_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -112,7 +107,7 @@ def total_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     """
     replay = Replay(read_messages(spark, data_dir, *TRAFFIC_KEY), work_dir)
     table = replay.table(TOTAL_TRAFFIC)
-    replay.run(partial(start_counts, counters=[TotalCounter(spark, replay.settings, [table])]))
+    replay.run(partial(start_counts, counter=TotalCounter(spark, replay.settings, [table])))
     return table.read()
 
 
@@ -125,7 +120,7 @@ def total_traffic_checkpoint_restart(spark: SparkSession, data_dir: str, work_di
     replay = Replay(read_messages(spark, data_dir, *TRAFFIC_KEY), work_dir)
 
     def restart(messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return start_counts(messages, settings, [TotalCounter(spark, settings, [replay.table(TOTAL_TRAFFIC_UPDATES)])])
+        return start_counts(messages, settings, TotalCounter(spark, settings, [replay.table(TOTAL_TRAFFIC_UPDATES)]))
 
     replay.run_with_restarts(restart)
     return replay.table(TOTAL_TRAFFIC_UPDATES).read()
@@ -146,7 +141,7 @@ def total_traffic_warm_start(spark: SparkSession, data_dir: str, work_dir: str |
     table = replay.table(TOTAL_TRAFFIC_UPDATES.with_column("carried long"))
     counter = TotalCounter(spark, replay.settings, [table])
     counter.open_with(opening.withColumnRenamed("written_at", "timestamp"))
-    replay.run(partial(start_counts, counters=[counter]))
+    replay.run(partial(start_counts, counter=counter))
     return table.read().select(*TRAFFIC_KEY, "timestamp", "totalcount", "carried")
 
 
@@ -154,7 +149,7 @@ def window_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     """Keep `window_traffic`: the vehicles admitted per route and vehicle type in each minute, stamped with its end."""
     replay = Replay(read_messages(spark, data_dir, *TRAFFIC_KEY), work_dir)
     table = replay.table(WINDOW_TRAFFIC)
-    replay.run(partial(start_counts, counters=[WindowCounter(spark, replay.settings, table)]))
+    replay.run(partial(start_counts, counter=WindowCounter(spark, replay.settings, table)))
     return table.read()
 
 
@@ -165,5 +160,5 @@ def window_traffic_sliding_stream(
     replay = Replay(read_messages(spark, data_dir, *TRAFFIC_KEY), work_dir)
     table = replay.table(SLIDING_TRAFFIC)
     counter = WindowCounter(spark, replay.settings, table, window_seconds, slide_seconds)
-    replay.run(partial(start_counts, counters=[counter]))
+    replay.run(partial(start_counts, counter=counter))
     return table.read()

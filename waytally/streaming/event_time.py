@@ -48,7 +48,7 @@ def start_event_time_windows(
     tolerance: ClockTolerance = ClockTolerance(),
     window_seconds: int = WINDOW_SECONDS,
 ) -> list[StreamingQuery]:
-    """Upsert counts per window of device time into `table`; a window that loses all admissions is set to zero.
+    """Upsert counts per window of device time into `table`; a zero deletes one that lost all admissions.
 
     Messages outside the tolerance go to `quarantine`. That is decided per message and not by the watermark, so the
     outcome does not depend on how the stream is cut.
@@ -61,14 +61,14 @@ def start_event_time_windows(
         rows = (
             verdicts.withColumn("timestamp", period_end("event_time", window_seconds))
             .unionByName(provisional.load(batch), allowMissingColumns=True)
-            .withColumn("changed", judged_anew)
-            .withColumn("stands", F.coalesce("admitted", ~F.col("changed")))
+            .withColumn("stands", F.coalesce("admitted", ~judged_anew))
         )
         with cached(rows):
             counts = rows.groupBy(*TRAFFIC_KEY, "timestamp").agg(
-                F.count_if("stands").alias("totalcount"), F.max("changed").alias("changed")
+                F.count_if("stands").alias("totalcount"), F.count_if(F.isnull("admitted")).alias("stored")
             )
-            table.write(counts.where("changed").withColumn("recorddate", record_date("timestamp")), batch.token)
+            changed = counts.where(F.col("totalcount") != F.col("stored"))
+            table.write(changed.withColumn("recorddate", record_date("timestamp")), batch.token)
             can_change = plus_seconds("timestamp", tolerance.behind) > overall(rows, F.max("arrived_at"))
             provisional.save(rows.where(F.col("stands") & can_change), batch)
 
@@ -86,4 +86,4 @@ def window_traffic_event_time_stream(spark: SparkSession, data_dir: str, work_di
     replay = Replay(read_messages(spark, data_dir, *TRAFFIC_KEY, "ts_ms"), work_dir)
     table, quarantine = replay.table(WINDOW_TRAFFIC), replay.table(CLOCK_QUARANTINE)
     replay.run(lambda messages, settings: start_event_time_windows(messages, settings, table, quarantine))
-    return table.read().where(F.col("totalcount") > 0)
+    return table.read()

@@ -1,42 +1,61 @@
 """The traffic monitor: from encoded sensor records to `total_traffic`, `window_traffic` and `poi_traffic`.
 
-Two queries read the source side by side, each with its own checkpoint. One admits vehicles and feeds both counts.
-The other writes the sightings near the watched point, and everything that has to be set aside.
+The intake query reads and decodes each frame once. It writes the sightings near the watched point, sets aside what
+is unreadable or late, and hands on when each vehicle was first and last heard. The counts query admits vehicles from
+that, feeds both counts, and at last records the offsets up to which everything has been written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from waytally.functions.clock import instant
 from waytally.functions.geo import is_readable, position_status
+from waytally.operators.admission import admit, decisive_messages
+from waytally.operators.joins import lookup_join
 from waytally.operators.messages import is_sighting, with_coordinates, with_distance, with_lifetime
-from waytally.rules import BATCH_SECONDS, IDLE_SECONDS, LIFETIME_SECONDS, WATCHED_POINT, WINDOW_SECONDS, WatchedPoint
+from waytally.operators.offsets import is_unread
+from waytally.operators.rows import latest_micros, latest_per_key
+from waytally.rules import (
+    BATCH_SECONDS,
+    IDLE_SECONDS,
+    LIFETIME_SECONDS,
+    TRAFFIC_KEY,
+    WATCHED_POINT,
+    WINDOW_SECONDS,
+    WatchedPoint,
+)
+from waytally.session import cached, together
 from waytally.sinks.cassandra import POI_TRAFFIC_BY_VEHICLE, CassandraStore, CassandraTable
+from waytally.sinks.folder import Folder
 from waytally.sinks.layouts import (
     COORDINATE_QUARANTINE,
     FRAME_QUARANTINE,
+    NEXT_OFFSETS,
     POI_TRAFFIC,
     TOTAL_TRAFFIC,
     TOTAL_TRAFFIC_UPDATES,
     WINDOW_TRAFFIC,
+    Layout,
     Sink,
+    Table,
 )
 from waytally.sinks.parquet import ParquetTable
 from waytally.sources.frames import decode_frames
-from waytally.sources.registry import Schemas, table_registry
-from waytally.sources.tables import read_table
-from waytally.streaming.counts import TotalCounter, WindowCounter, start_counts
-from waytally.streaming.redelivery import start_without_repeats
-from waytally.streaming.replay import Job, Replay
-from waytally.streaming.runtime import StreamSettings, write_to
-from waytally.streaming.watched_point import end_of_stream
-
+from waytally.sources.registry import Schemas
+from waytally.streaming.counts import TotalCounter, WindowCounter
+from waytally.streaming.expiry import Purger
+from waytally.streaming.handover import Handover
+from waytally.streaming.redelivery import RecentArrivals
+from waytally.streaming.runtime import MicroBatch, StreamSettings, start_query, write_to
+
+MONITOR_OFFSETS = NEXT_OFFSETS.with_column("arrived_at timestamp")
 MONITOR_TABLES = (
     TOTAL_TRAFFIC,
     TOTAL_TRAFFIC_UPDATES,
@@ -44,6 +63,12 @@ MONITOR_TABLES = (
     POI_TRAFFIC,
     FRAME_QUARANTINE,
     COORDINATE_QUARANTINE,
+    MONITOR_OFFSETS,
+)
+
+# A row is either a message that admission needs, or the offset that the intake has reached in one partition.
+_HEARD = Layout(
+    "heard", f"message_id long, vehicleid string, routeid string, vehicletype string, {MONITOR_OFFSETS.schema}"
 )
 
 
@@ -67,35 +92,60 @@ class MonitorRules:
 
 @dataclass(frozen=True)
 class MonitorOutput:
-    """The tables that the monitor writes."""
+    """The tables that the monitor writes. The first of the `totals` is `total_traffic` itself."""
 
-    totals: Sequence[Sink]
-    windows: Sink
+    totals: Sequence[Table]
+    windows: Table
     sightings: Sink
     bad_frames: Sink
     bad_coordinates: Sink
+    offsets: Table
+    purger: Purger | None = None
 
     @classmethod
-    def in_parquet(cls, spark: SparkSession, folder: str) -> MonitorOutput:
-        """All tables in one folder, with `total_traffic_updates` as the history of the totals."""
+    def in_parquet(cls, spark: SparkSession, folder: str, purge_seconds: int | None = None) -> MonitorOutput:
+        """All tables in one folder, with `total_traffic_updates` as the history of the totals.
+
+        Expired sightings are deleted every `purge_seconds`, or never if that is None.
+        """
         table = partial(ParquetTable, spark, folder)
+        sightings = table(POI_TRAFFIC)
         return cls(
             totals=[table(TOTAL_TRAFFIC), table(TOTAL_TRAFFIC_UPDATES)],
             windows=table(WINDOW_TRAFFIC),
-            sightings=table(POI_TRAFFIC),
+            sightings=sightings,
             bad_frames=table(FRAME_QUARANTINE),
             bad_coordinates=table(COORDINATE_QUARANTINE),
+            offsets=table(MONITOR_OFFSETS),
+            purger=None if purge_seconds is None else Purger(sightings, purge_seconds),
         )
 
     def with_database(self, store: CassandraStore, lifetime_seconds: int = LIFETIME_SECONDS) -> MonitorOutput:
-        """Send the three traffic tables to the database instead; the quarantines stay where they are."""
+        """Send the three traffic tables to the database instead; the quarantines and offsets stay where they are."""
         return replace(
             self,
             totals=[CassandraTable(store, TOTAL_TRAFFIC)],
             windows=CassandraTable(store, WINDOW_TRAFFIC),
             sightings=CassandraTable(store, POI_TRAFFIC_BY_VEHICLE, lifetime_seconds),
+            purger=None,
         )
 
+    def settle(self) -> None:
+        """Wait until the Parquet tables have finished their folds and purges."""
+        for table in (*self.totals, self.windows, self.sightings, self.bad_frames, self.bad_coordinates, self.offsets):
+            if isinstance(table, ParquetTable):
+                table.settle()
+
+
+def opening_offsets(spark: SparkSession, settings: StreamSettings, output: MonitorOutput) -> DataFrame | None:
+    """The offsets that an earlier run had recorded when this checkpoint was begun; None if there was no such run."""
+    checkpoint = Folder(spark, settings.checkpoint_dir)
+    if "opening_offsets" not in checkpoint:
+        if "intake" in checkpoint or (recorded := output.offsets.read()).isEmpty():
+            return None
+        checkpoint.publish("opening_offsets", recorded.write)
+    return spark.read.schema(MONITOR_OFFSETS.schema).parquet(checkpoint / "opening_offsets")
+
 
 def start_monitor(
     frames: DataFrame,
@@ -103,65 +153,88 @@ def start_monitor(
     registry: Schemas,
     output: MonitorOutput,
     rules: MonitorRules = MonitorRules(),
+    opening: DataFrame | None = None,
 ) -> list[StreamingQuery]:
-    """Start the monitor on a stream of frames, or resume it if `settings` name the checkpoint of an earlier run."""
-    spark = frames.sparkSession
-    decoded = decode_frames(frames.drop("message_key"), registry)
-    is_decoded = F.col("status") == "ok"
-    counters = [
-        TotalCounter(spark, settings, output.totals, rules.batch_seconds, rules.total_idle_seconds),
-        WindowCounter(spark, settings, output.windows, rules.window_seconds, rules.slide_seconds),
-    ]
-
-    # A frame that could not be decoded has no coordinates, so the second test lets it through as well.
-    notable = with_distance(with_coordinates(decoded), rules.point).where(is_sighting(rules.point) | ~is_readable())
-    notable = with_lifetime(notable, rules.batch_seconds, rules.lifetime_seconds).withColumns(
-        {"is_decoded": is_decoded, "status": F.when(is_decoded, position_status()).otherwise(F.col("status"))}
-    )
-    writes = [
-        write_to(output.sightings, is_readable()),
-        write_to(output.bad_coordinates, F.col("is_decoded") & ~is_readable()),
-        write_to(output.bad_frames, ~F.col("is_decoded")),
-    ]
-    return [
-        start_counts(decoded.where(is_decoded), settings, counters, rules.vehicle_idle_seconds),
-        start_without_repeats(notable, "sightings", settings, writes),
-    ]
-
-
-def traffic_monitor_app(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the whole monitor over the stored frames, with restarts on the way, and list every write by `target`."""
-    replay, monitor = _monitor_over_stored_frames(spark, data_dir, work_dir)
-    replay.run_with_restarts(monitor)
-    writes = _by_target(
-        total_traffic=replay.table(TOTAL_TRAFFIC_UPDATES).read(),
-        window_traffic=replay.table(WINDOW_TRAFFIC).read(),
-        poi_traffic=replay.table(POI_TRAFFIC).read_with_expired(),
-    )
-    return writes.select("target", "routeid", "vehicletype", "vehicleid", "totalcount", "distance", "timestamp")
-
-
-def traffic_monitor_live(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep the monitor running while frames keep coming, and show the three tables as a dashboard would last see them.
-
-    This is the endless mode of `python -m waytally monitor`, with the stored frames and schemas in place of the
-    broker and the registry, and Parquet in place of the database. Expired sightings are gone.
-    """
-    replay, monitor = _monitor_over_stored_frames(spark, data_dir, work_dir)
-    replay.run(monitor)
-    return _by_target(
-        total_traffic=replay.table(TOTAL_TRAFFIC).read(),
-        window_traffic=replay.table(WINDOW_TRAFFIC).read(),
-        poi_traffic=replay.table(POI_TRAFFIC).read(now=end_of_stream(read_table(spark, data_dir, "sensor_frames"))),
-    )
-
-
-def _monitor_over_stored_frames(spark: SparkSession, data_dir: str, work_dir: str | None) -> tuple[Replay, Job]:
-    registry = table_registry(read_table(spark, data_dir, "sensor_schemas"))
-    replay = Replay(read_table(spark, data_dir, "sensor_frames"), work_dir)
-    return replay, partial(start_monitor, registry=registry, output=MonitorOutput.in_parquet(spark, replay.tables_dir))
+    """Start the monitor on a stream of frames, or resume it if `settings` name the checkpoint of an earlier run.
 
-
-def _by_target(**tables: DataFrame) -> DataFrame:
-    labelled = [rows.select(F.lit(name).alias("target"), "*") for name, rows in tables.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    A frame that arrived before the latest one of an earlier micro-batch is quarantined as 'late', so no stored count
+    is ever written anew from zero. With `opening_offsets`, frames before those are skipped and the counts go on from
+    the stored tables; the vehicles that were under way are not remembered, and so are admitted once more.
+    """
+    monitor = _Monitor(frames.sparkSession, settings, registry, output, rules)
+    if opening is not None:
+        monitor.go_on_from(opening)
+    intake = start_query(frames.drop("message_key"), "intake", settings, monitor.take_in)
+    return monitor.heard.connect(intake, monitor.start_counts)
+
+
+class _Monitor:
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: StreamSettings,
+        registry: Schemas,
+        output: MonitorOutput,
+        rules: MonitorRules,
+    ) -> None:
+        self._registry, self._output, self._rules = registry, output, rules
+        self._recent = RecentArrivals(spark, settings, "intake")
+        self._totals = TotalCounter(spark, settings, output.totals, rules.batch_seconds, rules.total_idle_seconds)
+        self._windows = WindowCounter(spark, settings, output.windows, rules.window_seconds, rules.slide_seconds)
+        self._redelivers_later = settings.redelivery_seconds > 0
+        self._opening: tuple[DataFrame, int] | None = None
+        self.heard = Handover(spark, settings, _HEARD)
+
+    def go_on_from(self, offsets: DataFrame) -> None:
+        self._opening, clock = (offsets.drop("arrived_at"), offsets.count()), latest_micros(offsets, "arrived_at")
+        self._recent.open_at(clock)
+        self._totals.open_with(latest_per_key(self._output.totals[0].read(), TRAFFIC_KEY, ["timestamp"]))
+        self._windows.open_with(self._output.windows.read().where(F.col("timestamp") > instant(clock)))
+
+    def take_in(self, frames: DataFrame, batch: MicroBatch) -> None:
+        output, clock = self._output, instant(self._recent.clock(batch))
+        tables = {"sighting": output.sightings, "bad_frame": output.bad_frames, "bad_place": output.bad_coordinates}
+        with cached(self._judge(frames, clock)) as rows:
+            latest = F.unix_micros(F.greatest(F.max("arrived_at"), clock))
+            latest, targets = rows.select(latest, F.collect_set("target")).first()
+            # Where frames come again later on, all ids are remembered, so that no repeat is taken for a late frame.
+            notable = rows if self._redelivers_later else rows.where(F.isnotnull("target"))
+            with cached(self._recent.unseen(notable, batch)) as fresh:
+                writes = (partial(write_to(tables[name], F.col("target") == name), fresh, batch) for name in targets)
+                together(rows.sparkSession, partial(self._recent.remember, fresh, latest, batch), *writes)
+            reached = (F.max("topic_offset") + 1).alias("next_offset"), instant(latest).alias("arrived_at")
+            offsets = rows.groupBy("topic_partition").agg(*reached)
+            heard = decisive_messages(rows, self._rules.vehicle_idle_seconds)
+            self.heard.write(heard.unionByName(offsets, allowMissingColumns=True), batch.token)
+        if output.purger is not None:
+            output.purger.advance(latest)
+
+    def start_counts(self, heard: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        admissions = admit(heard, idle_seconds=self._rules.vehicle_idle_seconds).select(*TRAFFIC_KEY, "arrived_at")
+        offsets = heard.where(F.isnotnull("next_offset")).select(*MONITOR_OFFSETS.columns)
+        return start_query(admissions.unionByName(offsets, allowMissingColumns=True), "counts", settings, self._count)
+
+    def _count(self, news: DataFrame, batch: MicroBatch) -> None:
+        with cached(news):
+            news.count()
+            admissions = news.where(F.isnull("next_offset"))
+            counters = self._totals, self._windows
+            together(news.sparkSession, *(partial(counter, admissions, batch) for counter in counters))
+            self._output.offsets.write(news.where(F.isnotnull("next_offset")), batch.token)
+
+    def _judge(self, frames: DataFrame, clock: Column) -> DataFrame:
+        """Decode the unread frames, and name as `target` the table that each has to go to, if any."""
+        if self._opening is not None:
+            offsets, partitions = self._opening
+            frames = lookup_join(frames, offsets, ["topic_partition"], partitions, "topic_offset", "left")
+            frames = frames.where(is_unread()).drop("next_offset")
+        rules, is_decoded = self._rules, F.col("status") == "ok"
+        decoded = decode_frames(frames, self._registry, late=F.col("arrived_at") < clock)
+        placed = with_distance(with_coordinates(decoded), rules.point)
+        target = F.when(~is_decoded, "bad_frame").when(~is_readable(), "bad_place")
+        return with_lifetime(placed, rules.batch_seconds, rules.lifetime_seconds).withColumns(
+            {
+                "target": target.when(is_sighting(rules.point), "sighting"),
+                "status": F.when(is_decoded, position_status()).otherwise(F.col("status")),
+            }
+        )

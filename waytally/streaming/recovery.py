@@ -10,7 +10,7 @@ from waytally.operators.admission import admit
 from waytally.operators.messages import is_countable
 from waytally.operators.offsets import is_unread, with_committed_offset
 from waytally.rules import TRAFFIC_KEY
-from waytally.sinks.layouts import Layout, Sink
+from waytally.sinks.layouts import NEXT_OFFSETS, Layout, Sink
 from waytally.sources.tables import read_messages, read_table
 from waytally.streaming.redelivery import start_without_repeats
 from waytally.streaming.replay import Replay
@@ -19,9 +19,6 @@ from waytally.streaming.runtime import MicroBatch, StreamSettings
 TRAFFIC_SEEN = Layout(
     "traffic_seen", "routeid string, vehicletype string, messages long, admitted long, first_arrival timestamp"
 )
-NEXT_OFFSETS = Layout(
-    "next_offsets", "topic_partition long, next_offset long", key=("topic_partition",), version=("next_offset",)
-)
 
 
 def start_tally(messages: DataFrame, settings: StreamSettings, table: Sink, offsets: Sink) -> StreamingQuery:

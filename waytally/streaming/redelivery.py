@@ -11,32 +11,64 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waytally.functions.clock import follows_within
-from waytally.operators.rows import latest_time
+from waytally.functions.clock import follows_within, instant
+from waytally.operators.rows import latest_micros
 from waytally.session import cached, together
 from waytally.sinks.layouts import Layout
 from waytally.streaming.carry import CarriedRows
 from waytally.streaming.runtime import BatchHandler, MicroBatch, StreamSettings, start_query
 
 
+class RecentArrivals:
+    """What the query `name` remembers of earlier micro-batches: the latest arrival, and the ids that may come again."""
+
+    def __init__(self, spark: SparkSession, settings: StreamSettings, name: str) -> None:
+        self._spark, self._seconds = spark, settings.redelivery_seconds
+        self._rows = CarriedRows(spark, settings, Layout(f"{name}_recent_ids", "message_id long, arrived_at timestamp"))
+        self._clocks: dict[int, int | None] = {}
+
+    def open_at(self, clock: int | None) -> None:
+        """Before the first batch, go on from the latest arrival of an earlier run."""
+        self._rows.seed(self._mark(clock))
+
+    def clock(self, batch: MicroBatch) -> int | None:
+        """The latest arrival before this batch, in epoch microseconds."""
+        if batch.number not in self._clocks:
+            self._clocks = {batch.number: latest_micros(self._rows.load(batch), "arrived_at")}
+        return self._clocks[batch.number]
+
+    def unseen(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Each row once, unless an earlier batch had its `message_id`."""
+        return rows.join(self._rows.load(batch), "message_id", "left_anti").distinct()
+
+    def remember(self, rows: DataFrame, clock: int | None, batch: MicroBatch) -> None:
+        """Note the latest arrival up to the end of this batch, and those of its `rows` that may be delivered again."""
+        known = rows.select("message_id", "arrived_at").union(self._rows.load(batch))
+        if clock is not None:
+            may_return = F.isnotnull("message_id") & follows_within("arrived_at", instant(clock), self._seconds)
+            known, self._clocks = known.where(may_return).union(self._mark(clock)), {batch.number + 1: clock}
+        self._rows.save(known, batch)
+
+    def _mark(self, clock: int | None) -> DataFrame:
+        one_row = self._spark.range(1, numPartitions=1)
+        return one_row.select(F.lit(None).cast("long").alias("message_id"), instant(clock).alias("arrived_at"))
+
+
 def start_without_repeats(
     stream: DataFrame, name: str, settings: StreamSettings, handlers: Sequence[BatchHandler]
 ) -> StreamingQuery:
     """Start a query that hands the rows of each `message_id` once to all `handlers`, which run side by side."""
-    layout = Layout(f"{name}_recent_ids", "message_id long, arrived_at timestamp")
-    recent = CarriedRows(stream.sparkSession, settings, layout)
+    recent = RecentArrivals(stream.sparkSession, settings, name)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        handled = recent.load(batch)
-        with cached(rows.join(handled, "message_id", "left_anti").distinct()) as fresh:
-            known = fresh.select(*layout.columns).union(handled)
-            may_return = follows_within("arrived_at", latest_time(known, "arrived_at"), settings.redelivery_seconds)
+        with cached(recent.unseen(rows, batch)) as fresh:
             together(
                 rows.sparkSession,
-                partial(recent.save, known.where(may_return), batch),
+                partial(recent.remember, fresh, latest_micros(fresh, "arrived_at"), batch),
                 *(partial(handler, fresh, batch) for handler in handlers),
             )
 

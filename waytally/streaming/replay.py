@@ -7,7 +7,7 @@ into a folder that the job streams, so no micro-batch is larger than a slice, an
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -46,7 +46,8 @@ def cut_into_slices(records: DataFrame, slices: int) -> DataFrame:
 class Replay:
     """A replay of `records`, which have an `arrived_at` and a `message_id`, with its checkpoints and tables.
 
-    All lies in `work_dir`. A replay in the folder of an earlier one takes up where that one stopped.
+    All lies in `work_dir`. A replay in the folder of an earlier one takes up where that one stopped, and refuses
+    to if the records have changed since. Without a `work_dir` the slices are removed once all have been played.
     """
 
     def __init__(self, records: DataFrame, work_dir: str | None = None) -> None:
@@ -55,6 +56,8 @@ class Replay:
         self._work = Folder(self._spark, work_folder(self._spark, work_dir))
         self._waiting = Folder(self._spark, self._work / "waiting")
         self._delivered = Folder(self._spark, self._work / "delivered")
+        self._delivered.create()
+        self.landing_dir, self._is_scratch = self._delivered.path, work_dir is None
 
         size, cores = records.count(), self._spark.sparkContext.defaultParallelism
         # A cluster that grows on demand has few cores at first, and only its shuffle setting tells its real size.
@@ -72,20 +75,35 @@ class Replay:
 
     def run(self, start: Job) -> None:
         """Start the job once, as if without end, and deliver the slices as fast as it takes them."""
-        names = self._slices_to_deliver()
         with running(start(self._stream(), replace(self.settings, trigger_seconds=0))) as queries:
-            for name in names:
-                self._deliver(name)
-                for query in queries:
-                    query.processAllAvailable()
+            self.feed(queries)
+        self.clear()
+
+    def feed(self, queries: Sequence[StreamingQuery]) -> None:
+        """Deliver the slices to running queries, each when all of them have dealt with the one before."""
+        for _ in self.deliveries():
+            for query in queries:
+                query.processAllAvailable()
 
     def run_with_restarts(self, start: Job) -> None:
         """For each slice, start the job from its checkpoint, let it catch up and stop it."""
-        for name in self._slices_to_deliver():
-            self._deliver(name)
+        for _ in self.deliveries():
             with running(start(self._stream(), self.settings)) as queries:
                 for query in queries:
                     query.awaitTermination()
+        self.clear()
+
+    def deliveries(self) -> Iterator[str]:
+        """Move one slice after the other into `landing_dir`, and yield the name of each."""
+        for name in self._slices_to_deliver():
+            if name in self._waiting:
+                self._delivered.move_in(self._waiting / name, name, is_own=self._is_scratch)
+            yield name
+
+    def clear(self) -> None:
+        """Remove the delivered slices, unless they lie in a `work_dir` from which a later run may go on."""
+        for name in self._delivered.names():
+            self._delivered.retract(name)
 
     def _slices_to_deliver(self) -> list[str]:
         """The waiting slices, after the last delivered one, which an earlier run may have left unfinished."""
@@ -95,16 +113,21 @@ class Replay:
                 sliced = sliced.hint("rebalance", "slice")
             writer = sliced.write.partitionBy("slice").options(maxRecordsPerFile=self._file_records, **SLICE_OPTIONS)
             self._work.publish("waiting", writer)
-        self._delivered.create()
+        elif _digest(self._sliced_records()) != _digest(self._records):
+            raise ValueError(f"the records have changed since the replay in {self._work.path} began; use a new folder")
         return _slices_in(self._delivered)[-1:] + _slices_in(self._waiting)
 
-    def _deliver(self, name: str) -> None:
-        if name in self._waiting:
-            self._delivered.move_in(self._waiting / name, name)
+    def _sliced_records(self) -> DataFrame:
+        reader = self._spark.read.schema(self._records.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._waiting.path, self._delivered.path)
 
     def _stream(self) -> DataFrame:
         return stream_folder(self._spark, self._delivered.path, self._records.schema)
 
 
+def _digest(records: DataFrame) -> tuple:
+    return tuple(records.select(F.count("*"), F.sum(F.xxhash64(*records.columns).cast("decimal(28)"))).first())
+
+
 def _slices_in(folder: Folder) -> list[str]:
     return sorted(folder.names(), key=lambda name: int(name.removeprefix("slice=")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,12 +19,17 @@ from waytally.operators.messages import (
     with_lifetime,
 )
 from waytally.operators.rows import overall
-from waytally.rules import BATCH_SECONDS, WATCHED_POINT, WatchedPoint
-from waytally.sinks.layouts import COORDINATE_QUARANTINE, POI_TRAFFIC, POI_VEHICLES, Sink
+from waytally.rules import BATCH_SECONDS, LIFETIME_SECONDS, WATCHED_POINT, WatchedPoint
+from waytally.session import cached, together
+from waytally.sinks.layouts import COORDINATE_QUARANTINE, POI_TRAFFIC, POI_VEHICLES, Layout, Sink
+from waytally.sinks.parquet import ParquetTable
 from waytally.sources.tables import read_messages
-from waytally.streaming.redelivery import start_without_repeats
+from waytally.streaming.expiry import Purger
+from waytally.streaming.redelivery import RecentArrivals, start_without_repeats
 from waytally.streaming.replay import Replay
-from waytally.streaming.runtime import StreamSettings, start_query, write_to
+from waytally.streaming.runtime import MicroBatch, StreamSettings, start_query, write_to
+
+SIGHTINGS_WRITTEN = Layout("poi_traffic_written", "timestamp timestamp, written long")
 
 
 def start_sightings(
@@ -63,6 +70,44 @@ def poi_traffic_stream(
     return table.read_with_expired()
 
 
+def start_expiring_sightings(
+    messages: DataFrame, settings: StreamSettings, table: ParquetTable, ledger: Sink
+) -> StreamingQuery:
+    """Append each sighting to `table` and their numbers to `ledger`, and purge `table` as the messages' clock moves."""
+    recent, purger = RecentArrivals(messages.sparkSession, settings, "expiring"), Purger(table, LIFETIME_SECONDS)
+
+    def store(rows: DataFrame, batch: MicroBatch) -> None:
+        latest, now = rows.select(*(F.unix_micros(F.max(time)) for time in ("arrived_at", "timestamp"))).first()
+        with cached(recent.unseen(sightings(rows), batch)) as hits:
+            ledger.write(hits.groupBy("timestamp").agg(F.count("*").alias("written")), batch.token)
+            remember = partial(recent.remember, hits, latest, batch)
+            together(rows.sparkSession, remember, partial(table.write, hits, batch.token))
+        purger.advance(now)
+
+    return start_query(with_lifetime(messages), "expiring", settings, store)
+
+
+def poi_traffic_purge_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Delete expired `poi_traffic` rows while the stream runs, and account per batch for every row `written`.
+
+    `stored` is counted in the table's files after a last purge, with no regard to expiry; the rest were `purged`.
+    """
+    topic = read_messages(spark, data_dir, "vehicletype", "latitude", "longitude")
+    replay = Replay(topic, work_dir)
+    table, ledger = replay.table(POI_TRAFFIC), replay.table(SIGHTINGS_WRITTEN)
+    try:
+        replay.run(lambda messages, settings: start_expiring_sightings(messages, settings, table, ledger))
+    finally:
+        table.settle()
+    table.compact(end_of_stream(topic))
+    table.settle(free_space=True)
+
+    stored = table.read_with_expired().select("timestamp", F.lit(0).alias("written"), F.lit(1).alias("stored"))
+    both = stored.union(ledger.read().withColumn("stored", F.lit(0)))
+    counts = both.groupBy("timestamp").agg(F.sum("written").alias("written"), F.sum("stored").alias("stored"))
+    return counts.select("timestamp", "written", (F.col("written") - F.col("stored")).alias("purged"), "stored")
+
+
 def start_vehicles_nearby(
     messages: DataFrame, settings: StreamSettings, table: Sink, point: WatchedPoint = WATCHED_POINT
 ) -> StreamingQuery:
