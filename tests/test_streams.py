@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.hardships import crash_after_write, cut_replays_after
-from tests.support import at, epoch_ms, message, rows_of, write_tables
-from waytally.sinks.layouts import CLOCK_QUARANTINE, COORDINATE_QUARANTINE, POI_TRAFFIC
+from tests.support import arrow_table, at, epoch_ms, message, rows_of, write_tables
+from waytally.sinks.layouts import CLOCK_QUARANTINE, COORDINATE_QUARANTINE, POI_TRAFFIC, WINDOW_TRAFFIC, Layout
 from waytally.sinks.parquet import ParquetTable
+from waytally.sources.files import stream_folder
+from waytally.sources.tables import SCHEMAS
 from waytally.streaming.counts import total_traffic_stream, window_traffic_sliding_stream
 from waytally.streaming.event_time import window_traffic_event_time_stream
+from waytally.streaming.handover import Handover
 from waytally.streaming.recovery import NEXT_OFFSETS, restart_from_committed_offsets
 from waytally.streaming.replay import Replay
-from waytally.streaming.runtime import start_query
-from waytally.streaming.watched_point import poi_traffic_stream
+from waytally.streaming.runtime import StreamSettings, running, start_query, write_to
+from waytally.streaming.vehicles import FUEL_ALERTS, start_fuel_alerts
+from waytally.streaming.watched_point import poi_traffic_purge_stream, poi_traffic_stream
 
 
 def test_a_large_replay_delivers_many_small_batches_in_arrival_order(spark, monkeypatch):
@@ -58,6 +63,9 @@ def test_a_straggler_takes_back_an_admission_and_bad_clocks_are_set_aside(spark,
     windows = window_traffic_event_time_stream(spark, data_dir, str(tmp_path))
 
     assert rows_of(windows, "timestamp", "totalcount") == [(at(60), 1)]
+    assert rows_of(ParquetTable(spark, f"{tmp_path}/tables", WINDOW_TRAFFIC).read()) == rows_of(windows)
+    writes = rows_of(spark.read.parquet(f"{tmp_path}/tables/window_traffic"), "timestamp", "totalcount")
+    assert writes == [(at(60), 1), (at(3720), 0), (at(3720), 1)]
     quarantine = ParquetTable(spark, f"{tmp_path}/tables", CLOCK_QUARANTINE).read()
     assert rows_of(quarantine, "message_id", "status") == [(4, "late"), (5, "early"), (6, "no_clock")]
 
@@ -95,3 +103,57 @@ def test_offsets_are_recorded_only_after_the_output(spark, tmp_path, monkeypatch
 
     assert rows_of(restart_from_committed_offsets(spark, data_dir, str(tmp_path)), "messages", "admitted") == [(4, 1)]
     assert rows_of(offsets.read()) == [(0, 7), (1, 6)]
+
+
+def test_a_replay_refuses_to_resume_on_changed_records(spark, tmp_path):
+    messages = [message(number, number, f"v{number}") for number in range(8)]
+    poi_traffic_stream(spark, write_tables(tmp_path / "data", sensor_messages=messages[:4]), str(tmp_path))
+    with pytest.raises(ValueError, match="records have changed"):
+        poi_traffic_stream(spark, write_tables(tmp_path / "data", sensor_messages=messages), str(tmp_path))
+    assert not spark.streams.active
+
+
+def test_purged_sightings_are_off_the_disk(spark, tmp_path, monkeypatch):
+    messages = [message(number, second) for number, second in enumerate([0, 1, 200, 280, 285])]
+    data_dir = write_tables(tmp_path / "data", sensor_messages=[*messages, message(9, 404, latitude="far")])
+    cut_replays_after(monkeypatch, 1, 3)
+    account = rows_of(poi_traffic_purge_stream(spark, data_dir, str(tmp_path)))
+    assert account == [(at(5), 2, 2, 0), (at(205), 1, 1, 0), (at(285), 1, 1, 0), (at(290), 1, 0, 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/tables/poi_traffic"), "message_id") == [(4,)]
+
+
+def feed(folder, queries, batches: list[list[dict]]):
+    """Land one file per batch of messages, and yield after each has been dealt with."""
+    for number, messages in enumerate(batches):
+        pq.write_table(arrow_table("sensor_messages", messages), folder / "_upload")
+        (folder / "_upload").rename(folder / f"{number}.parquet")
+        for query in queries:
+            query.processAllAvailable()
+        yield number
+
+
+def test_a_small_batch_writes_only_its_own_vehicles_however_many_are_flagged(spark, tmp_path, tmp_path_factory):
+    landing, alerts = tmp_path_factory.mktemp("landing"), ParquetTable(spark, str(tmp_path), FUEL_ALERTS)
+    fleet = [message(number, 0, f"v{number}", fuellevel=5.0) for number in range(3000)]
+    levels = [50.0, 5.0, 5.0, 50.0, 50.0]
+    small = [[message(3000 + number, 1 + number, "v7", fuellevel=level)] for number, level in enumerate(levels)]
+    messages = stream_folder(spark, str(landing), SCHEMAS["sensor_messages"])
+    with running(start_fuel_alerts(messages, StreamSettings(str(tmp_path), 0, 2), alerts)) as queries:
+        list(feed(landing, queries, [fleet, *small]))
+    writes = sorted((tmp_path / "fuel_alerts_raised").glob("commit=*"))
+    assert [len(pq.read_table(write)) for write in writes] == [3000, 1, 1, 1, 1, 0]
+    assert alerts.read().count() == 3001
+
+
+def test_a_follower_gets_every_row_once_and_lists_only_a_few_folders(spark, tmp_path, tmp_path_factory):
+    landing, settings, seen = tmp_path_factory.mktemp("landing"), StreamSettings(str(tmp_path), 0, 1), []
+    handover = Handover(spark, settings, Layout("ids", "message_id long"))
+    messages = stream_folder(spark, str(landing), SCHEMAS["sensor_messages"])
+
+    def follow(ids, pace):
+        return start_query(ids, "follower", pace, lambda rows, batch: seen.extend(rows_of(rows)))
+
+    with running(handover.connect(start_query(messages, "leader", settings, write_to(handover)), follow)) as queries:
+        for _ in feed(landing, queries, [[message(number, number)] for number in range(12)]):
+            assert len(list((tmp_path / "ids_handover").glob("batch-*"))) <= 5
+    assert seen == [(number,) for number in range(12)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +12,11 @@ from waytally.functions.clock import plus_seconds
 from waytally.operators.admission import admit, first_after_silence
 from waytally.operators.messages import countable, identified
 from waytally.rules import IDLE_SECONDS, TRAFFIC_KEY
+from waytally.session import cached
 from waytally.sinks.layouts import Layout, Sink
-from waytally.sources.tables import SCHEMAS, SENSOR_COLUMNS, read_messages, read_table
+from waytally.sources.tables import SCHEMAS, SENSOR_FIELDS, read_messages, read_table
 from waytally.streaming.replay import Replay
-from waytally.streaming.runtime import MicroBatch, StreamSettings, start_query, write_to
+from waytally.streaming.runtime import MicroBatch, StreamSettings, start_query
 
 ADMITTED_VEHICLES = Layout(
     "admitted_vehicles",
@@ -27,9 +30,9 @@ VEHICLE_TIMEOUTS = Layout(
 
 
 def start_admissions(
-    messages: DataFrame, settings: StreamSettings, table: Sink, idle_seconds: int = IDLE_SECONDS
+    messages: DataFrame, settings: StreamSettings, *tables: Sink, idle_seconds: int = IDLE_SECONDS
 ) -> StreamingQuery:
-    """Append each admission to `table` in the micro-batch in which its message arrives.
+    """Append each admission to the `tables` in the micro-batch in which its message arrives.
 
     Admission forgets idle vehicles, so for `readmitted` a second aggregate keeps one time per vehicle for good: that
     of its first message. It is emitted with every micro-batch in which the vehicle is heard.
@@ -39,7 +42,10 @@ def start_admissions(
 
     def store(rows: DataFrame, batch: MicroBatch) -> None:
         readmitted = F.col("arrived_at") > F.min("arrived_at").over(Window.partitionBy("vehicleid"))
-        table.write(rows.withColumn("readmitted", readmitted).where(F.isnotnull("message_id")), batch.token)
+        admissions = rows.withColumn("readmitted", readmitted).where(F.isnotnull("message_id"))
+        with cached(admissions) if len(tables) > 1 else nullcontext():
+            for table in tables:
+                table.write(admissions, batch.token)
 
     return start_query(news, "admissions", settings, store)
 
@@ -58,9 +64,25 @@ def admitted_vehicles_stream(spark: SparkSession, data_dir: str, work_dir: str |
 def start_resend_filter(
     messages: DataFrame, settings: StreamSettings, table: Sink, idle_seconds: int = IDLE_SECONDS
 ) -> StreamingQuery:
-    """Append every message to `table` unless one with the same sensor fields arrived within the idle time."""
-    passed = first_after_silence(identified(messages), SENSOR_COLUMNS, idle_seconds=idle_seconds)
-    return start_query(passed, "resends", settings, write_to(table))
+    """Append every message to `table` unless one with the same sensor fields arrived within the idle time.
+
+    The state knows a reading only by the SHA-256 of its fields, which come from the micro-batch itself.
+    """
+    messages = identified(messages)
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    fields = [F.col(field.column) + 0.0 if field.kind == "double" else F.col(field.column) for field in SENSOR_FIELDS]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+    digests = messages.select("message_id", "arrived_at", digest.alias("sha"))
+    passed = first_after_silence(digests, ["sha"], idle_seconds=idle_seconds)
+    contents = messages.select("message_id", F.struct("*").alias("content"), F.lit(False).alias("passes"))
+
+    def store(rows: DataFrame, batch: MicroBatch) -> None:
+        content = F.first("content", ignorenulls=True).alias("content")
+        judged = rows.groupBy("message_id").agg(content, F.max("passes").alias("passes"))
+        table.write(judged.where("passes").select("content.*"), batch.token)
+
+    verdicts = passed.select("message_id", F.lit(None), F.lit(True))
+    return start_query(contents.union(verdicts), "resends", settings, store)
 
 
 def resend_dedup_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

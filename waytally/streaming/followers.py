@@ -1,7 +1,9 @@
-"""A job downstream of the admissions table. It starts, fails and catches up on its own, and keeps no vehicle state."""
+"""A query downstream of the admissions. It goes at its own pace, and keeps no vehicle state."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from waytally.rules import TRAFFIC_KEY
 from waytally.sinks.layouts import Layout, Sink
 from waytally.sources.tables import read_messages
 from waytally.streaming.admissions import ADMITTED_VEHICLES, start_admissions
+from waytally.streaming.handover import Handover
 from waytally.streaming.replay import Replay
 from waytally.streaming.runtime import StreamSettings, start_query, write_to
 
@@ -32,13 +35,14 @@ def start_hourly_traffic(admissions: DataFrame, settings: StreamSettings, table:
 
 
 def route_hourly_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Follow the admissions table and keep each route's traffic per hour, with the part that is returning vehicles."""
+    """Follow the stored admissions and keep each route's traffic per hour, and the part that is returning vehicles."""
     replay = Replay(read_messages(spark, data_dir, *TRAFFIC_KEY), work_dir)
-    admitted, hourly = replay.table(ADMITTED_VEHICLES), replay.table(HOURLY_TRAFFIC)
+    admitted, hourly = replay.table(replace(ADMITTED_VEHICLES, followed=False)), replay.table(HOURLY_TRAFFIC)
 
     def start_both(messages: DataFrame, settings: StreamSettings) -> list[StreamingQuery]:
-        upstream = start_admissions(messages, settings, admitted)
-        return [upstream, start_hourly_traffic(admitted.stream(), settings, hourly)]
+        news = Handover(spark, settings, ADMITTED_VEHICLES)
+        upstream = start_admissions(messages, settings, admitted, news)
+        return news.connect(upstream, lambda admissions, pace: start_hourly_traffic(admissions, pace, hourly))
 
     replay.run(start_both)
     return hourly.read()

@@ -20,7 +20,7 @@ from waytally.sources.tables import read_messages, read_table
 from waytally.streaming.carry import CarriedRows
 from waytally.streaming.redelivery import start_without_repeats
 from waytally.streaming.replay import Replay
-from waytally.streaming.runtime import MicroBatch, StreamSettings, start_query, write_to
+from waytally.streaming.runtime import MicroBatch, StreamSettings, write_to
 
 POI_ALERTS = Layout(
     "poi_alerts", "poi_id long, message_id long, vehicleid string, arrived_at timestamp, distance double"
@@ -28,7 +28,7 @@ POI_ALERTS = Layout(
 _WINDOW_KEY = ("poi_id", "vehicletype", "window_end")
 _WINDOW = "poi_id long, vehicletype string, window_end timestamp"
 POI_WINDOWS = Layout("poi_window_traffic", f"{_WINDOW}, messages long, vehicles long", key=_WINDOW_KEY)
-_OPEN_HITS = Layout("hits_in_open_window", f"{_WINDOW}, vehicleid string, message_id long")
+_OPEN_VISITORS = Layout("visitors_in_open_window", f"{_WINDOW}, vehicleid string, messages long")
 
 
 def watchlist(pois: DataFrame) -> CircleIndex:
@@ -57,26 +57,25 @@ def start_poi_windows(
 ) -> StreamingQuery:
     """Upsert the messages and the exact number of vehicles per point of interest, vehicle type and window.
 
-    The hits of the newest window are carried to the next micro-batch and counted again with it, so that neither a
-    vehicle nor a redelivered message counts twice.
+    For the newest window, one count per point, type and vehicle is carried on, so that no vehicle counts twice.
     """
-    carried = CarriedRows(messages.sparkSession, settings, _OPEN_HITS)
-
-    def store(positions: DataFrame, batch: MicroBatch) -> None:
-        new = pois.match(positions).withColumn("window_end", period_end("arrived_at", window_seconds))
-        with cached(new.select(*_OPEN_HITS.columns).union(carried.load(batch))) as hits:
-            counts = (
-                hits.groupBy(*_WINDOW_KEY, "vehicleid")
-                .agg(F.count_distinct("message_id").alias("messages"))
-                .groupBy(*_WINDOW_KEY)
-                .agg(F.sum("messages").alias("messages"), F.count("*").alias("vehicles"))
-            )
-            still_open = hits.where(F.col("window_end") == latest_time(hits, "window_end"))
+    carried = CarriedRows(messages.sparkSession, settings, _OPEN_VISITORS)
+
+    def store(hits: DataFrame, batch: MicroBatch) -> None:
+        window_end = period_end("arrived_at", window_seconds)
+        new = hits.withColumns({"window_end": window_end, "messages": F.lit(1), "changed": F.lit(True)})
+        sums = F.sum("messages").alias("messages"), F.max("changed").alias("changed")
+        both = new.unionByName(carried.load(batch), allowMissingColumns=True)
+        with cached(both.groupBy(*_WINDOW_KEY, "vehicleid").agg(*sums)) as visitors:
+            counts = visitors.groupBy(*_WINDOW_KEY).agg(*sums, F.count("*").alias("vehicles")).where("changed")
+            still_open = visitors.where(F.col("window_end") == latest_time(visitors, "window_end"))
             together(
                 hits.sparkSession, partial(table.write, counts, batch.token), partial(carried.save, still_open, batch)
             )
 
-    return start_query(located(identified(messages)), "poi_windows", settings, store)
+    hits = pois.match(located(identified(messages)))
+    hits = hits.select("poi_id", "message_id", "arrived_at", "vehicleid", "vehicletype")
+    return start_without_repeats(hits, "poi_windows", settings, [store])
 
 
 def poi_window_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

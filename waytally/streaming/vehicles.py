@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waytally.functions.clock import follows_within
+from waytally.functions.clock import follows_within, plus_seconds
 from waytally.functions.geo import is_readable
 from waytally.functions.readings import fuel_is_valid
 from waytally.operators.messages import identified, is_sighting, located, timed, with_coordinates, with_distance
-from waytally.operators.rows import latest_per_key, overall
+from waytally.operators.rows import latest_micros, latest_per_key
 from waytally.operators.sequence import with_previous
 from waytally.rules import IDLE_SECONDS, WATCHED_POINT, WatchedPoint
-from waytally.session import cached, together
+from waytally.session import cached
 from waytally.sinks.layouts import Layout, Sink
+from waytally.sinks.parquet import ParquetTable
 from waytally.sources.tables import read_messages
-from waytally.streaming.carry import CarriedRows
+from waytally.streaming.expiry import Purger
 from waytally.streaming.replay import Replay
 from waytally.streaming.runtime import MicroBatch, StreamSettings, start_query, write_to
 
@@ -67,10 +66,12 @@ def start_flag_changes(
     """Append the messages whose boolean `flag` differs from that of their vehicle's previous message.
 
     A vehicle's flag starts lowered, and is lowered without notice after `idle_seconds` of silence. So only the
-    vehicles with a raised flag are carried from batch to batch.
+    vehicles with a raised flag are stored, and a batch looks up and writes only those that it has heard from.
     """
-    layout = Layout(f"{name}_raised", _LAST_MESSAGE)
-    raised = CarriedRows(flagged.sparkSession, settings, layout)
+    layout = Layout(f"{name}_raised", _LAST_MESSAGE, key=("vehicleid",), deleted_if="NOT flag")
+    expiring = layout.with_column("expires_at timestamp")
+    raised = ParquetTable(flagged.sparkSession, settings.checkpoint_dir, expiring if idle_seconds else layout)
+    purger = Purger(raised, idle_seconds or 0)
 
     def changes(rows: DataFrame) -> DataFrame:
         paired = with_previous(rows, ["vehicleid"], ["arrived_at", "message_id", "is_new"], ["flag"])
@@ -80,20 +81,21 @@ def start_flag_changes(
         changed = paired.where(F.col("is_new") & (F.col("flag") != was_raised))
         return changed.where("flag") if raised_only else changed
 
-    def still_raised(rows: DataFrame) -> DataFrame:
-        last = latest_per_key(rows.select(*layout.columns), ["vehicleid"], ["arrived_at", "message_id"]).where("flag")
-        if idle_seconds is None:
-            return last
-        return last.where(follows_within("arrived_at", overall(rows, F.max("arrived_at")), idle_seconds))
-
-    def store(new: DataFrame, batch: MicroBatch) -> None:
-        earlier = raised.load(batch).withColumn("is_new", F.lit(False))
-        with cached(new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)) as rows:
-            together(
-                new.sparkSession,
-                partial(table.write, changes(rows), batch.token),
-                partial(raised.save, still_raised(rows), batch),
-            )
+    def latest_flags(rows: DataFrame) -> DataFrame:
+        was_stored = F.bool_or(~F.col("is_new"))
+        last = latest_per_key(rows, ["vehicleid"], ["arrived_at", "message_id"], was_stored=was_stored)
+        last = last.where("flag OR was_stored")
+        return last.withColumn("expires_at", plus_seconds("arrived_at", idle_seconds + 1)) if idle_seconds else last
+
+    def store(messages: DataFrame, batch: MicroBatch) -> None:
+        with cached(messages.withColumn("is_new", F.lit(True))) as new:
+            earlier = raised.read_keys(new.select("vehicleid").distinct()).select(*layout.columns)
+            rows = new.unionByName(earlier.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+            # The flags go last. A batch that is run again may see its own flags, but then has nothing left to write.
+            table.write(changes(rows), batch.token)
+            raised.write(latest_flags(rows.select(*layout.columns, "is_new")), batch.token)
+            if idle_seconds:
+                purger.advance(latest_micros(new, "arrived_at"))
 
     return start_query(flagged, name, settings, store)
 
