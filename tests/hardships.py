@@ -19,6 +19,8 @@ def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr("waytally.operators.sequence.MAX_CUTS", 150)
     patch.setattr("waytally.operators.components.LINKS_PER_TASK", 100)
     patch.setattr("waytally.operators.overlaps.MAX_UNSCREENED_PAIRS", 0)
+    patch.setattr("waytally.operators.overlaps.MAX_JOINED_PAIRS", 2)
+    patch.setattr("waytally.operators.overlaps.CIRCLES_PER_TILE", 2)
     patch.setattr("waytally.operators.meetings.CROWD", 2)
     patch.setattr("waytally.sources.registry.MAX_STORED_SCHEMAS", 0)
     patch.setattr("waytally.streaming.replay.MAX_UNSHUFFLED_SLICES", 0)
@@ -41,7 +43,7 @@ def crash_after_write(patch: pytest.MonkeyPatch, number: int, name: str | None =
     def write_and_crash(table: ParquetTable, *arguments) -> None:
         write(table, *arguments)
         writes[table.path] += 1
-        job_folder = table.path.rpartition("/")[0]
+        job_folder = table.path.rpartition("/")[0].removesuffix("/tables").removesuffix("/checkpoints")
         if job_folder not in crashed and writes[table.path] == number and name in (None, table.layout.name):
             crashed.add(job_folder)
             raise OSError("power cut")

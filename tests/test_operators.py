@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -18,6 +19,7 @@ from waytally.operators.circles import CircleIndex
 from waytally.operators.components import connected_components
 from waytally.operators.counts import running_totals
 from waytally.operators.messages import sightings, with_coordinates, with_distance
+from waytally.operators.touching import any_touch
 
 PLACES = st.tuples(st.floats(-90, 90), st.floats(-180, 180))
 
@@ -84,6 +86,14 @@ def test_the_grid_misses_no_circle_anywhere_on_the_globe(spark, centres):
     assert matches == [(c[0], p[0]) for c in circles for p in positions if km_between(*c[1:3], *p[1:]) <= c[3]]
 
 
+@pytest.mark.parametrize("lat", [0.0, 60.0, 89.9])
+def test_heaps_touch_exactly_when_their_nearest_circles_do(lat):
+    chance = np.random.default_rng(0)
+    one, other = (chance.uniform([edge, 0, 0.4], [edge + 0.004, 0.004, 0.5], (300, 3)) for edge in (lat, lat + 0.02))
+    gap = min(km_between(*a[:2], *b[:2]) - a[2] - b[2] for a in one.tolist() for b in other.tolist())
+    assert any_touch(one + [0, 0, gap + 1e-6], other) and not any_touch(one + [0, 0, gap - 1e-6], other)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     chain = random.Random(0).sample(range(1000), 1000)
     links = [*zip(chain, chain[1:], strict=False), *((1500, spoke) for spoke in range(1000, 1500)), (2000, 2000)]

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from waytally.catalog import jobs
+from waytally.operators.components import connected_components
 from waytally.operators.joins import MAX_BROADCAST_ROWS, lookup_join, salted_join
+from waytally.operators.meetings import companion_links, stands
 from waytally.operators.sequence import with_previous
 from waytally.plans.encounters import convoy_groups
 from waytally.plans.geofences import geofence_zones
 from waytally.session import overridden
+from waytally.sources.tables import read_table
 
 ROWS = 60_000
 PLAIN_SHUFFLES = {
@@ -84,6 +87,35 @@ def test_a_heap_of_geofences_becomes_one_zone_without_comparing_its_billions_of_
     assert rows_of(zones) == [(0, 100_000, 100_000)]
 
 
+def test_two_depots_in_one_cell_stay_apart_without_comparing_their_pairs(spark, tmp_path):
+    reports = spark.range(5 * 40_000).selectExpr(
+        "id AS message_id",
+        "string(id div 5) AS vehicleid",
+        "1709078400000 + id % 5 * 5000 AS ts_ms",
+        "timestamp_millis(ts_ms) AS arrived_at",
+        "string(34 + (id div 5) % 100 / 2e5 + id div 100000 * 0.0027) AS latitude",
+        "string(-96 + id % 100000 div 500 / 4e5) AS longitude",
+    )
+    reports.write.parquet(f"{tmp_path}/sensor_messages.parquet")
+    links = companion_links(stands(read_table(spark, str(tmp_path), "sensor_messages"), 5), 0.2, 5)
+    assert links.count() < 2 * 40_000
+    convoys = connected_components(links).groupBy("component", "size").count()
+    assert rows_of(convoys) == [("0", 20_000, 20_000), ("20000", 20_000, 20_000)]
+
+
+@pytest.mark.parametrize(("widest", "zones"), [(0.55, [(0, 50_000), (50_000, 50_000)]), (0.58, [(0, 100_000)])])
+def test_neighbouring_heaps_are_joined_or_not_without_comparing_their_pairs(spark, tmp_path, widest, zones):
+    # The heaps lie 1.112 km apart, and only one circle at the edge of the second can bridge that.
+    heaps = spark.range(100_000).selectExpr(
+        "id AS geofence_id",
+        "34 + id % 250 / 25e4 + id div 50000 * 0.011 AS latitude",
+        "id % 50000 div 250 / 2e5 AS longitude",
+        f"double(if(id = 75000, {widest}, 0.55)) AS radius",
+    )
+    heaps.write.parquet(f"{tmp_path}/geofences.parquet")
+    assert rows_of(geofence_zones(spark, str(tmp_path)).groupBy("zone_id").count()) == zones
+
+
 def test_only_lookups_of_checked_size_are_broadcast(spark, skewed):
     lookup = spark.range(10).toDF("key")
     with overridden(spark, PLAIN_SHUFFLES):

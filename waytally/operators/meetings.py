@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytally.functions.clock import period_start
-from waytally.functions.geo import KM_PER_DEGREE, distance_to
+from waytally.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, distance_to
 from waytally.functions.grid import Grid
 from waytally.operators.components import connected_components
 from waytally.operators.joins import lookup_join, salted_join
@@ -24,6 +24,9 @@ from waytally.session import cut_lineage
 # The work in a cell grows with the square of its vehicles, so this few in one slot are a crowd already.
 CROWD = 500
 
+# A millimetre, so that rounding never rules out a pair that is just within reach.
+SLACK_KM = 1e-6
+
 
 def stands(messages: DataFrame, slot_seconds: int) -> DataFrame:
     """The `lat` and `lng` from which each `vehicleid` first reported in each `slot` of its own clock."""
@@ -44,7 +47,7 @@ def companion_links(places: DataFrame, within_km: float, least_slots: int) -> Da
     """Links (`a`, `b`) that connect the same vehicles as all pairs that meet in at least `least_slots` slots do.
 
     A pair adds nothing if its vehicles are connected anyway. So if there are crowds, parties are formed first from
-    links that need no comparisons, and the largest party in each crowd is not compared with itself.
+    links that need no comparisons, and a vehicle is compared only with those of other parties.
     """
     standing, reaching = _on_grid(places, within_km)
     if standing.groupBy("slot", "cell").count().where(F.col("count") > CROWD).isEmpty():
@@ -56,7 +59,7 @@ def companion_links(places: DataFrame, within_km: float, least_slots: int) -> Da
     parties = connected_components(certain).select(F.col("node").alias("vehicleid"), F.col("component").alias("party"))
     in_parties = lookup_join(places, parties, ["vehicleid"], 2 * certain.count(), "slot", "left")
     in_parties = cut_lineage(in_parties.withColumn("party", F.coalesce("party", "vehicleid")))
-    return certain.union(_lasting(_meetings_outside_largest_parties(in_parties, within_km), least_slots))
+    return certain.union(_lasting(_meetings_between_parties(in_parties, within_km), least_slots))
 
 
 def _on_grid(places: DataFrame, within_km: float) -> tuple[DataFrame, DataFrame]:
@@ -79,11 +82,14 @@ def _lasting(met: DataFrame, least_slots: int) -> DataFrame:
     return pairs.where(F.col("count") >= least_slots).drop("count")
 
 
+def _on_spots(places: DataFrame, within_km: float) -> DataFrame:
+    side = within_km / 2 / KM_PER_DEGREE
+    return places.withColumns({"spot_y": F.floor(F.col("lat") / side), "spot_x": F.floor(F.col("lng") / side)})
+
+
 def _meetings_with_leaders(places: DataFrame, within_km: float) -> DataFrame:
     """All vehicles on a spot half as wide as their reach meet, so each surely meets the spot's least."""
-    side = within_km / 2 / KM_PER_DEGREE
-    spot = ["slot", "spot_y", "spot_x"]
-    spotted = places.withColumns({"spot_y": F.floor(F.col("lat") / side), "spot_x": F.floor(F.col("lng") / side)})
+    spotted, spot = _on_spots(places, within_km), ["slot", "spot_y", "spot_x"]
     leaders = spotted.groupBy(*spot).agg(F.min("vehicleid").alias("vehicle_a"))
     led = salted_join(spotted.withColumnRenamed("vehicleid", "vehicle_b"), leaders, spot, "vehicle_b")
     # Leaders are few, and through their own meetings the spots of one crowd become one party.
@@ -92,20 +98,44 @@ def _meetings_with_leaders(places: DataFrame, within_km: float) -> DataFrame:
     return led.where(~is_leader).select("vehicle_a", "vehicle_b").union(among_leaders.select("vehicle_a", "vehicle_b"))
 
 
-def _meetings_outside_largest_parties(places: DataFrame, within_km: float) -> DataFrame:
-    standing, reaching = _on_grid(places, within_km)
-    crowds = cut_lineage(
-        standing.groupBy("slot", "cell", "party")
-        .count()
-        .groupBy("slot", "cell")
-        .agg(F.max(F.struct("count", "party"))["party"].alias("largest"), F.sum("count").alias("size"))
-        .where(F.col("size") > CROWD)
-    )
-    crowd_count, belongs = crowds.count(), F.col("party").eqNullSafe(F.col("largest"))
-    standing, reaching = (
-        lookup_join(side, crowds, ["slot", "cell"], crowd_count, "vehicleid", "left") for side in (standing, reaching)
+def _meetings_between_parties(places: DataFrame, within_km: float) -> DataFrame:
+    """A party's vehicles on one spot are a squad. Squads are paired as wholes, by their bounding boxes, and then only
+    those of their vehicles are compared that can reach the other's box. `vehicle_a` is of the lesser party.
+    """
+    members = _on_spots(places, within_km).select(
+        F.struct("slot", "spot_y", "spot_x", "party").alias("squad"), "vehicleid", "lat", "lng"
     )
-    # Members of the largest party look only for outsiders; outsiders look for everyone.
-    looks_for = F.when(belongs, F.lit([False])).otherwise(F.lit([False, True]))
-    standing, reaching = standing.withColumn("member", belongs), reaching.withColumn("member", F.explode(looks_for))
-    return _compare(standing, reaching, ["slot", "cell", "member"], within_km)
+    squads = members.groupBy("squad").agg(_box(F.min("lat"), F.max("lat"), F.min("lng"), F.max("lng")).alias("box"))
+    corners = squads.select("*", "squad.slot", F.col("box.south").alias("lat"), F.col("box.west").alias("lng"))
+    # A spot's diagonal is under three quarters of the reach.
+    standing, reaching = _on_grid(cut_lineage(corners), 2.5 * within_km)
+    one = standing.select("slot", "cell", F.col("squad").alias("squad_a"), F.col("box").alias("box_a"))
+    other = reaching.select("slot", "cell", F.col("squad").alias("squad_b"), F.col("box").alias("box_b"))
+    pairs = salted_join(one, other, ["slot", "cell"], "squad_a", rows_per_salt=CROWD).drop("cell")
+    in_reach = _km_between_boxes(F.col("box_a"), F.col("box_b")) <= within_km
+    pairs = cut_lineage(pairs.where((F.col("squad_a.party") < F.col("squad_b.party")) & in_reach))
+    pair_count, lat, lng = pairs.count(), F.col("lat"), F.col("lng")
+
+    def facing(end: str, other_end: str) -> DataFrame:
+        own = members.withColumnsRenamed({"squad": f"squad_{end}", "vehicleid": f"vehicle_{end}"})
+        own = lookup_join(own, pairs, [f"squad_{end}"], pair_count, f"vehicle_{end}")
+        own = own.where(_km_between_boxes(_box(lat, lat, lng, lng), F.col(f"box_{other_end}")) <= within_km)
+        return own.select("squad_a", "squad_b", f"vehicle_{end}", "lat", "lng")
+
+    opposite = facing("b", "a").withColumnsRenamed({"lat": "lat_b", "lng": "lng_b"})
+    near = salted_join(facing("a", "b"), opposite, ["squad_a", "squad_b"], "vehicle_a", rows_per_salt=CROWD)
+    return near.where(distance_to(F.col("lat_b"), F.col("lng_b")) <= within_km)
+
+
+def _box(south: Column, north: Column, west: Column, east: Column) -> Column:
+    return F.struct(south.alias("south"), north.alias("north"), west.alias("west"), east.alias("east"))
+
+
+def _km_between_boxes(a: Column, b: Column) -> Column:
+    """A distance that no two places in the boxes fall short of: the haversine with each of its terms at its least."""
+    north = F.greatest(a["south"] - b["north"], b["south"] - a["north"], F.lit(0.0))
+    east = F.greatest(a["west"] - b["east"], b["west"] - a["east"], F.lit(0.0))
+    east = F.least(east, 360 - F.greatest(a["east"], b["east"]) + F.least(a["west"], b["west"]))
+    shrink_a, shrink_b = (F.cos(F.radians(F.greatest(-box["south"], box["north"]))) for box in (a, b))
+    share = F.pow(F.sin(F.radians(north) / 2), 2) + shrink_a * shrink_b * F.pow(F.sin(F.radians(east) / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.sqrt(share) - SLACK_KM

@@ -3,10 +3,13 @@
 A heap of n overlapping circles has n² touching pairs, and listing them is what must be avoided. Circles of about
 the same radius whose centres share a cell no wider than that radius all touch, so each is only linked to the
 leader of this clump. Clumps are then compared as wholes, and each has few neighbours of its own size or larger.
+Where two large clumps may or may not touch, tiles of them are searched for a first touch (see `touching`).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +17,18 @@ from waytally.functions.geo import KM_PER_DEGREE, haversine_km
 from waytally.operators.circles import CircleIndex
 from waytally.operators.components import connected_components
 from waytally.operators.joins import lookup_join
-from waytally.session import cut_lineage
+from waytally.operators.touching import any_touch
+from waytally.session import cut_lineage, ship_library, shuffle_tasks
 
 # A millimetre. Smaller circles form a clump only with those that have the very same centre.
 SMALLEST_RADIUS_KM = 1e-6
 
 # Up to this many pairs of members are tested outright; beyond it, only those that could still join two zones.
-MAX_UNSCREENED_PAIRS = 10_000_000
+MAX_UNSCREENED_PAIRS = 1_000_000
+
+# Beyond this many pairs of members, two clumps are searched in tiles of that many circles instead of being joined.
+MAX_JOINED_PAIRS = 2_000
+CIRCLES_PER_TILE = 50_000
 
 
 def touching_links(circles: DataFrame, id_column: str) -> DataFrame:
@@ -43,7 +51,10 @@ def touching_links(circles: DataFrame, id_column: str) -> DataFrame:
     certain = neighbours.where("leaders_touch").select("a", "b")
     doubtful = neighbours.where(~F.col("leaders_touch") & (F.col("member_pairs") > 1))
     if circle_count**2 > MAX_UNSCREENED_PAIRS and _total(doubtful, "member_pairs") > MAX_UNSCREENED_PAIRS:
-        doubtful = _not_yet_connected(doubtful, certain, clump_count)
+        doubtful = cut_lineage(_not_yet_connected(doubtful, certain, clump_count))
+        is_large = F.col("member_pairs") > MAX_JOINED_PAIRS
+        certain = certain.union(_with_touching_tiles(doubtful.where(is_large), members))
+        doubtful = doubtful.where(~is_large)
     confirmed = _with_touching_members(doubtful, members, circle_count)
     return certain.union(confirmed).union(members.select("leader_id", "circle.id"))
 
@@ -84,6 +95,8 @@ def _neighbouring_clumps(clumps: DataFrame) -> DataFrame:
             F.col("other_leader.id").alias("b"),
             (F.col("distance") <= F.col("leader.radius") + F.col("other_leader.radius")).alias("leaders_touch"),
             (F.col("size").cast("double") * F.col("other_size")).alias("member_pairs"),
+            F.ceil(F.col("size") / CIRCLES_PER_TILE).alias("tiles_a"),
+            F.ceil(F.col("other_size") / CIRCLES_PER_TILE).alias("tiles_b"),
         )
     )
 
@@ -101,3 +114,24 @@ def _with_touching_members(pairs: DataFrame, members: DataFrame, circle_count: i
     pairs = lookup_join(pairs, shapes.toDF("a", "circle_a"), ["a"], circle_count, "b")
     pairs = lookup_join(pairs, shapes.toDF("b", "circle_b"), ["b"], circle_count, "circle_a")
     return pairs.where(_touch("circle_a", "circle_b")).select("a", "b").distinct()
+
+
+def _with_touching_tiles(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    ship_library(pairs.sparkSession)
+    for end in "ab":
+        pairs = pairs.withColumn(f"tile_{end}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{end}") - 1)))
+    tile_pair, count = ["a", "b", "tile_a", "tile_b"], pairs.count()
+
+    def circles_of(end: str) -> DataFrame:
+        offered = lookup_join(members.select(F.col("leader_id").alias(end), "circle"), pairs, [end], count, "circle")
+        in_tile = F.pmod(F.xxhash64("circle.id"), f"tiles_{end}") == F.col(f"tile_{end}")
+        return offered.where(in_tile).select(*tile_pair, F.lit(end == "a").alias("is_of_a"), "circle.*")
+
+    tiles = circles_of("a").union(circles_of("b")).repartition(shuffle_tasks(pairs.sparkSession), *tile_pair)
+    return tiles.groupBy(*tile_pair).applyInArrow(_link_if_touching, pairs.select("a", "b").schema.toNullable())
+
+
+def _link_if_touching(tiles: pa.Table) -> pa.Table:
+    circles = np.column_stack([tiles[name].to_numpy() for name in ("centre_lat", "centre_lng", "radius")])
+    is_of_a = tiles["is_of_a"].to_numpy()
+    return tiles.select(["a", "b"]).slice(0, int(any_touch(circles[is_of_a], circles[~is_of_a])))
