@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from tests import by_hand
-from tests.support import km_between, message, records, rows_of, table_rows, write_tables
+from tests.support import epoch_ms, km_between, message, records, rows_of, table_rows, write_tables
 from waytally.models.arrival import poi_arrival_model
 from waytally.models.centerlines import off_route_vehicles, route_centerlines
 from waytally.models.faults import faulty_sensor_scores
@@ -74,6 +74,17 @@ def test_type_classifier_beats_the_commonest_type(spark, data_dir, awkward_dir):
         assert np.mean([(kind == guess) - (kind == commonest) for _, kind, guess in rows if kind]) >= 0.08
 
 
+@pytest.mark.parametrize("types", [20, 55])
+def test_even_the_rarest_of_many_types_is_predicted(spark, tmp_path, types):
+    fleet = [(kind, day) for kind in range(types) for day in [0] * (8 + (types - kind) // 4) + [1]]
+    messages = [
+        message(number, 86400 * day, f"v{number}", vehicletype=f"type-{kind}", speed=10.0 + 4 * kind)
+        for number, (kind, day) in enumerate(fleet)
+    ]
+    rows = rows_of(vehicle_type_classifier(spark, write_tables(tmp_path, sensor_messages=messages)))
+    assert len(rows) == types and all(reported == predicted for _, reported, predicted in rows)
+
+
 @pytest.mark.parametrize(
     ("model", "columns"),
     [
@@ -109,9 +120,17 @@ def test_clusters_are_settled_and_no_worse_than_quarters_of_the_day(spark, data_
     assert spread(clusters) <= spread(counts.argmax(axis=1) // 6)
 
 
+def test_unsettled_clusters_are_never_returned(spark, data_root, monkeypatch):
+    monkeypatch.setattr("waytally.models.profiles.MAX_STEPS", 2)
+    monkeypatch.setattr("waytally.models.profiles.SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        route_profile_clusters(spark, str(data_root / "sf0.01"))
+
+
 def test_planted_faults_rank_first_and_are_named(spark, tmp_path):
     faults = {
         "clock_unusable": lambda step: {"ts_ms": 0},
+        "clock_offset": lambda step: {"ts_ms": epoch_ms(60 * step - 900)},
         "position_unusable": lambda step: {"latitude": "0", "longitude": "0"},
         "position_jump": lambda step: {"latitude": str(34 + step % 2)},
         "speed_unusable": lambda step: {"speed": math.nan},
@@ -129,9 +148,9 @@ def test_planted_faults_rank_first_and_are_named(spark, tmp_path):
 
     ranking = records(faulty_sensor_scores(spark, write_tables(tmp_path, sensor_messages=messages * 2)))
     ranking.sort(key=lambda row: row["rank"])
-    assert {(row["vehicleid"], row["main_fault"]) for row in ranking[:7]} == {(name, name) for name in faults}
-    assert (ranking[7]["vehicleid"], ranking[7]["rank"]) == ("one slip", 8)
-    assert [(row["rank"], row["main_fault"], row["messages"]) for row in ranking[8:]] == [(9, None, 20)] * 40
+    assert {(row["vehicleid"], row["main_fault"]) for row in ranking[:8]} == {(name, name) for name in faults}
+    assert (ranking[8]["vehicleid"], ranking[8]["rank"]) == ("one slip", 9)
+    assert [(row["rank"], row["main_fault"], row["messages"]) for row in ranking[9:]] == [(10, None, 20)] * 40
 
 
 def road(share: float) -> tuple[float, float]:
@@ -164,3 +183,49 @@ def test_the_centre_line_follows_the_road(spark, road_traffic):
 def test_only_the_stray_vehicle_is_off_its_route(spark, road_traffic, as_if_large):
     strays = rows_of(off_route_vehicles(spark, road_traffic), "vehicleid", "messages", "off_route_messages")
     assert strays == [("stray", 2000, 2000)]
+
+
+def u_turn(share: float) -> tuple[float, float]:
+    bend = math.pi * min(max(5 * share - 2, 0), 1)
+    return min(share, 0.4, 1 - share) * 88 + 5.6 * math.sin(bend), 5.6 * math.cos(bend)
+
+
+# Roads as km east and north for each share of the way, with the lengths of their stretches.
+SHAPES = {
+    "ring": (lambda share: (11 * math.cos(math.tau * share), 11 * math.sin(math.tau * share)), [69.1]),
+    "u": (u_turn, [88.0]),
+    "hole": (lambda share: (50 * share + 21 * (share > 0.6), 0.0), [30.0, 20.0]),
+    "fork": (lambda share: (60 * share, 0.0) if share < 0.75 else (20.3, 60 * (share - 0.75)), [45.0, 15.0]),
+    "quiet tail": (lambda share: (35.2 * share, 26.4 * share), [44.0]),
+}
+
+
+def place_on(route: str, share: float) -> tuple[float, float]:
+    east, north = SHAPES[route][0](share)
+    return 10 + north / 111.195, 20 + east / 109.5
+
+
+@pytest.fixture(scope="module")
+def shaped_traffic(tmp_path_factory) -> str:
+    """Five vehicles all over each road, 400 more at one end of the quiet one, and a lone vehicle on a route apart."""
+    chance, messages = random.Random(0), [message(-1, 0, routeid="lone"), message(-2, 0, routeid="lost", latitude="")]
+    trips = [(route, 600, 1.0) for route in SHAPES for _ in range(5)] + [("quiet tail", 12, 0.12)] * 400
+    for vehicle, (route, reports, extent) in enumerate(trips):
+        for step in range(reports):
+            lat, lng = (str(axis + chance.gauss(0, 0.0001)) for axis in place_on(route, extent * step / reports))
+            messages.append(message(len(messages), step, f"v{vehicle}", routeid=route, latitude=lat, longitude=lng))
+    return write_tables(tmp_path_factory.mktemp("shapes"), sensor_messages=messages)
+
+
+def test_lines_of_any_shape_keep_all_their_stretches(spark, shaped_traffic):
+    points = rows_of(route_centerlines(spark, shaped_traffic), "routeid", "stretch_no", "along_km", "lat", "lng")
+    assert [point[0] for point in points if point[1] is None] == ["lone", "lost"]
+    for route, (_, lengths) in SHAPES.items():
+        own, truth = [point for point in points if point[0] == route], [place_on(route, n / 1000) for n in range(1001)]
+        assert list({stretch: along for _, stretch, along, *_ in own}.values()) == pytest.approx(lengths, abs=1.5)
+        assert max(min(km_between(*point[3:], *place) for place in truth) for point in own) < 0.2
+
+
+def test_no_vehicle_on_its_road_is_flagged_and_those_without_a_line_are_not_judged(spark, shaped_traffic):
+    listed = rows_of(off_route_vehicles(spark, shaped_traffic), "routeid", "status", "messages", "farthest_km")
+    assert listed == [("lone", "not_judged", 1, None)]

@@ -1,183 +1,100 @@
 """Learn where each route runs, and find the vehicles that stray from theirs.
 
-A route's positions are laid out on a flat map about their median, turned so that one axis follows the direction in
-which they spread most. That axis is cut into stations, and the median position at each is a point of the line.
-Medians ignore wild fixes, and each vehicle has one vote per spot, so neither a parked nor a flooding unit can pull
-the line. The method suits routes that make steady progress in one direction; a ring road would be flattened.
+Each grid cell that enough of a route's vehicles report from gives a point, the median of their positions. A vehicle
+has one vote per cell, so neither a parked nor a flooding unit can pull the line, and wild fixes find no company.
+Only these points, one per square kilometre that the route covers, go to a task to be put in order (`line_tracing`).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from waytally.functions.arcs import arc_km, km_from_arc, unit_vector
 from waytally.functions.clock import utc_date
-from waytally.functions.geo import KM_PER_DEGREE, distance_to, wrap_longitude
+from waytally.functions.geo import EARTH_RADIUS_KM
+from waytally.functions.grid import Grid
+from waytally.models.line_tracing import trace_stretches
 from waytally.operators.joins import lookup_join
 from waytally.operators.messages import identified, located
-from waytally.session import cut_lineage
+from waytally.session import cut_lineage, ship_library
 from waytally.sources.tables import read_messages
 
-SPOTS_PER_DEGREE = 512
-STATION_KM = 1.0
+CELL_KM = 1.0
 MEDIAN_ACCURACY = 200
 
-# To become a point of the line, a station needs this many different vehicles, and this share of the busiest one's.
+# To give a point, a cell needs this many different vehicles. With less than this share of those of a cell next to
+# it, it only holds that one's scatter.
 LEAST_VEHICLES = 3
-LEAST_SHARE = 0.02
-
-# Units with the same fault, such as swapped coordinates, draw a line of their own somewhere else. Points further
-# apart than this many km belong to different lines, and the route is the one with the most traffic.
-MAX_STEP_KM = 15
+SCATTER_SHARE = 0.05
 
 # Further than this many km from the line, a position is off its route.
 OFF_ROUTE_KM = 2.0
 
+# How far off a position is, is measured to about this many points spread over its route.
+LANDMARKS = 256
 
-class RouteLines:
-    """The centre lines learned from positions with a `routeid`, `vehicleid`, `lat` and `lng`."""
-
-    def __init__(self, positions: DataFrame) -> None:
-        spot = [F.floor(F.col(axis) * SPOTS_PER_DEGREE).alias(f"spot_{axis}") for axis in ("lat", "lng")]
-        votes = cut_lineage(
-            positions.groupBy("routeid", "vehicleid", *spot)
-            .agg(*(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in ("lat", "lng")))
-            .select("routeid", "vehicleid", "lat", "lng")
-        )
-        centres = cut_lineage(_centres(votes))
-        self._route_count = centres.count()
-        self._frames = cut_lineage(_main_directions(lookup_join(votes, centres, ["routeid"], self._route_count, "lat")))
-        self.points = _busiest_line(_line_points(self._in_frame(votes)))
-
-    def with_offset(self, positions: DataFrame) -> DataFrame:
-        """Add `offset_km`, the distance from the line where it passes a position's station, or from its nearer end.
-
-        Positions of routes that have no line are left out.
-        """
-        stretches = cut_lineage(_stretches(self.points))
-        ends = stretches.groupBy("routeid").agg(F.min("station").alias("first"), F.max("station").alias("last"))
-        bounded = lookup_join(self._in_frame(positions), ends, ["routeid"], self._route_count, "lat")
-        abreast = bounded.withColumn("station", F.least(F.greatest("station", "first"), "last"))
-        paired = lookup_join(abreast, stretches, ["routeid", "station"], stretches.count(), "lat")
-        return paired.select(*positions.columns, _distance_from_stretch().alias("offset_km"))
-
-    def _in_frame(self, positions: DataFrame) -> DataFrame:
-        """Add each position's km `along` and `across` its route's main direction, and its `station`."""
-        framed = lookup_join(positions, self._frames, ["routeid"], self._route_count, "lat")
-        along, across = _turned(*_flattened(), -F.col("direction"))
-        return framed.withColumns({"along": along, "across": across, "station": F.floor(along / STATION_KM)})
-
-
-def _median(value: Column | str) -> Column:
-    return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)
-
-
-def _centres(votes: DataFrame) -> DataFrame:
-    """The median position of each route. Longitude is taken on the circle, so longitude 180 is no barrier."""
-    angle = F.radians("lng")
-    return votes.groupBy("routeid").agg(
-        _median("lat").alias("centre_lat"),
-        F.degrees(F.atan2(_median(F.sin(angle)), _median(F.cos(angle)))).alias("centre_lng"),
-    )
-
-
-def _km_per_degree_east() -> Column:
-    return F.cos(F.radians("centre_lat")) * KM_PER_DEGREE
-
-
-def _flattened() -> tuple[Column, Column]:
-    """The km east and north of the route's centre."""
-    east = wrap_longitude(F.col("lng") - F.col("centre_lng")) * _km_per_degree_east()
-    return east, (F.col("lat") - F.col("centre_lat")) * KM_PER_DEGREE
-
-
-def _turned(x: Column, y: Column, angle: Column) -> tuple[Column, Column]:
-    return x * F.cos(angle) - y * F.sin(angle), x * F.sin(angle) + y * F.cos(angle)
-
-
-def _main_directions(votes: DataFrame) -> DataFrame:
-    """The mean bearing of a route's votes from its centre, opposite ones agreeing. Far-off votes weigh no more."""
-    east, north = _flattened()
-    doubled = 2 * F.atan2(north, east)
-    direction = F.atan2(F.sum(F.sin(doubled)), F.sum(F.cos(doubled))) / 2
-    return votes.groupBy("routeid", "centre_lat", "centre_lng").agg(direction.alias("direction"))
 
+def learn_lines(positions: DataFrame) -> DataFrame:
+    """From positions with a `routeid`, `vehicleid`, `lat` and `lng`, the points of every stretch of every route.
 
-def _line_points(votes: DataFrame) -> DataFrame:
-    station = ("routeid", "centre_lat", "centre_lng", "direction", "station")
-    east, north = _turned(F.col("along"), F.col("across"), F.col("direction"))
-    return (
-        votes.groupBy(*station, "vehicleid")
-        .agg(F.avg("along").alias("along"), F.avg("across").alias("across"))
-        .groupBy(*station)
-        .agg(_median("along").alias("along"), _median("across").alias("across"), F.count("*").alias("vehicles"))
+    Points have a `stretch_no` and `point_no`, which count from 1, their `lat` and `lng`, and their `vehicles`.
+    """
+    ship_library(positions.sparkSession)
+    grid, lat, lng = Grid(CELL_KM), F.col("lat"), F.col("lng")
+    medians = (F.percentile_approx(axis, 0.5, MEDIAN_ACCURACY).alias(axis) for axis in ("lat", "lng"))
+    cells = cut_lineage(
+        positions.groupBy("routeid", grid.cell(lat, lng).alias("cell"), "vehicleid")
+        .agg(*(F.min_by(axis, F.xxhash64("vehicleid", "lat", "lng")).alias(axis) for axis in ("lat", "lng")))
+        .groupBy("routeid", "cell")
+        .agg(*medians, F.count("*").alias("vehicles"))
         .where(F.col("vehicles") >= LEAST_VEHICLES)
-        .select(
-            *("routeid", "station", "along", "across", "vehicles"),
-            (F.col("centre_lat") + north / KM_PER_DEGREE).alias("lat"),
-            wrap_longitude(F.col("centre_lng") + east / _km_per_degree_east()).alias("lng"),
-        )
     )
-
-
-def _along_line() -> WindowSpec:
-    """A route's points in order. There is at most one per kilometre of the Earth's girth."""
-    return Window.partitionBy("routeid").orderBy("station")
-
-
-def _step_km() -> Column:
-    return F.coalesce(distance_to(F.lag("lat").over(_along_line()), F.lag("lng").over(_along_line())), F.lit(0.0))
-
-
-def _busiest_line(points: DataFrame) -> DataFrame:
-    route = Window.partitionBy("routeid")
+    around = grid.cover(cells.drop("cell"), lat, lng, F.lit(CELL_KM))
+    around = around.groupBy("routeid", "cell").agg(F.max("vehicles").alias("most"))
+    position = F.array(*(EARTH_RADIUS_KM * axis for axis in unit_vector(_place())))
     return (
-        points.withColumn("busiest", F.max("vehicles").over(route))
-        .where(F.col("vehicles") >= LEAST_SHARE * F.col("busiest"))
-        .withColumn("breaks", _step_km() > MAX_STEP_KM)
-        .withColumn("line", F.count_if("breaks").over(_along_line()))
-        .withColumn("traffic", F.sum("vehicles").over(Window.partitionBy("routeid", "line")))
-        .withColumn("place", F.rank().over(route.orderBy(F.desc("traffic"), "line")))
-        .where(F.col("place") == 1)
-        .select(*points.columns)
+        cells.join(around, ["routeid", "cell"])
+        .where(F.col("vehicles") >= SCATTER_SHARE * F.col("most"))
+        .select("routeid", "lat", "lng", "vehicles", "cell", position.alias("position"))
+        .groupBy("routeid")
+        .applyInArrow(_in_order, "routeid string, lat double, lng double, vehicles long, stretch_no int, point_no int")
     )
 
 
-def _stretches(points: DataFrame) -> DataFrame:
-    """For every station between the ends of a line, the points from which (`start`) and to which (`end`) it runs."""
-    line, point = _along_line(), F.struct("station", "along", "across")
-    linked = points.select("routeid", point.alias("start"), F.coalesce(F.lead(point).over(line), point).alias("end"))
-    stations = F.sequence("start.station", F.greatest("start.station", F.col("end.station") - 1))
-    return linked.withColumn("station", F.explode(stations))
+def with_verdict(positions: DataFrame, lines: DataFrame, tolerance_km: float) -> DataFrame:
+    """Add `on_route`: whether a position lies within `tolerance_km` of a stretch of its route's line."""
+    grid, previous = Grid(max(tolerance_km, CELL_KM)), F.lag(_place()).over(_along_stretch())
+    legs = lines.select("routeid", previous.alias("start"), _place().alias("end")).dropna()
+    reach = arc_km(F.col("start"), F.col("end")) + tolerance_km
+    covered = grid.cover(legs, F.col("start.lat"), F.col("start.lng"), reach)
+    nearby = cut_lineage(covered.groupBy("routeid", "cell").agg(F.collect_list(F.struct("start", "end")).alias("legs")))
 
+    def is_near(leg: Column) -> Column:
+        return km_from_arc(leg["start"], leg["end"], _place()) <= tolerance_km
 
-def _distance_from_stretch() -> Column:
-    x, y = (F.col(axis) - F.col(f"start.{axis}") for axis in ("along", "across"))
-    dx, dy = (F.col(f"end.{axis}") - F.col(f"start.{axis}") for axis in ("along", "across"))
-    share = F.least(F.greatest(F.try_divide(x * dx + y * dy, dx * dx + dy * dy), F.lit(0.0)), F.lit(1.0))
-    return F.hypot(x - share * dx, y - share * dy)
-
-
-def _route_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = read_messages(spark, data_dir, "routeid", "latitude", "longitude")
-    return located(identified(messages).where(F.isnotnull("routeid")))
+    celled = positions.withColumn("cell", grid.cell(F.col("lat"), F.col("lng")))
+    size = nearby.select(F.sum(F.size("legs"))).first()[0] or 0
+    paired = lookup_join(celled, nearby, ["routeid", "cell"], size, "lat", "left")
+    return paired.select(*positions.columns, F.exists("legs", is_near).eqNullSafe(True).alias("on_route"))
 
 
 def route_centerlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each route's line on the map: points about a kilometre apart, numbered from one end to the other.
+    """Learn each route's line on the map: stretches of points about a kilometre apart, each from end to end.
 
-    `along_km` is the length of the line up to a point, and `vehicles` the number of vehicles that vouch for it.
+    The longest stretch is the first, a branch begins at its junction, and a ring ends where it began. `along_km` is
+    the length of a stretch up to a point, and `vehicles` the number of vehicles that vouch for that. A route with too
+    little traffic for a line has one row, in which all of these are null.
     """
-    line = _along_line()
-    points = RouteLines(_route_positions(spark, data_dir)).points.withColumn("step_km", _step_km())
-    return points.select(
-        "routeid",
-        F.row_number().over(line).alias("point_no"),
-        "lat",
-        "lng",
-        F.sum("step_km").over(line).alias("along_km"),
-        "vehicles",
-    )
+    positions = _route_positions(spark, data_dir)
+    step_km = F.coalesce(arc_km(F.lag(_place()).over(_along_stretch()), _place()), F.lit(0.0))
+    lines = learn_lines(positions).withColumn("step_km", step_km)
+    along_km = F.sum("step_km").over(_along_stretch()).alias("along_km")
+    lines = lines.select("routeid", "stretch_no", "point_no", "lat", "lng", along_km, "vehicles")
+    routes = read_messages(spark, data_dir, "routeid").select("routeid").dropna().distinct()
+    return routes.join(lines, "routeid", "left")
 
 
 def off_route_vehicles(
@@ -185,19 +102,60 @@ def off_route_vehicles(
 ) -> DataFrame:
     """List the vehicles that, on one day, reported at least three times from over 2 km off their route's learned line.
 
-    They are on a detour or report the wrong route, under which the traffic tables then count them.
+    They are on a detour or report the wrong route, under which the traffic tables then count them; their `status` is
+    'off_route'. The vehicles of routes that have no line are all listed too, as 'not_judged' and without measures.
     """
     positions = _route_positions(spark, data_dir)
-    is_off = F.col("offset_km") > tolerance_km
-    return (
-        RouteLines(positions)
-        .with_offset(positions.distinct())
-        .groupBy("routeid", "vehicleid", utc_date("arrived_at").alias("traffic_date"))
+    lines = cut_lineage(learn_lines(positions))
+    day, point_count = ["routeid", "vehicleid", "traffic_date"], lines.count()
+    places = (
+        with_verdict(positions.distinct(), lines, tolerance_km)
+        .withColumns({"traffic_date": utc_date("arrived_at"), "off_at": F.when(~F.col("on_route"), _place())})
+        .groupBy(*day, "off_at")
+        .agg(F.count("*").alias("messages"), F.min("arrived_at").alias("first_arrival"))
+        .withColumn("left_route", F.when(F.isnotnull("off_at"), F.col("routeid")))
+    )
+    km = F.array_min(F.transform("landmarks", lambda landmark: arc_km(landmark, F.col("off_at"))))
+    is_off = F.isnotnull("km")
+    days = (
+        lookup_join(places, _landmarks(lines), ["left_route"], point_count, "vehicleid", "left")
+        .withColumn("km", km)
+        .groupBy(*day)
         .agg(
-            F.count("*").alias("messages"),
-            F.count_if(is_off).alias("off_route_messages"),
-            F.min(F.when(is_off, F.col("arrived_at"))).alias("first_off_route"),
-            F.max("offset_km").alias("farthest_km"),
+            F.when(F.bool_or(is_off | F.isnull("off_at")), "off_route").otherwise("not_judged").alias("status"),
+            F.sum("messages").alias("messages"),
+            F.sum(F.when(is_off, F.col("messages"))).alias("off_route_messages"),
+            F.min(F.when(is_off, F.col("first_arrival"))).alias("first_off_route"),
+            F.max("km").alias("farthest_km"),
         )
-        .where(F.col("off_route_messages") >= least_messages)
     )
+    return days.where((F.col("off_route_messages") >= least_messages) | (F.col("status") == "not_judged"))
+
+
+def _route_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = read_messages(spark, data_dir, "routeid", "latitude", "longitude")
+    return located(identified(messages).where(F.isnotnull("routeid")))
+
+
+def _in_order(points: pa.Table) -> pa.Table:
+    points = points.sort_by("cell")
+    stretches = trace_stretches(points["position"].combine_chunks().flatten().to_numpy().reshape(-1, 3))
+    places = [(row, number, place) for number, rows in enumerate(stretches, 1) for place, row in enumerate(rows, 1)]
+    rows, stretch_numbers, point_numbers = np.array(places, np.int32).reshape(-1, 3).T
+    ordered = points.take(rows).drop_columns(["cell", "position"])
+    return ordered.append_column("stretch_no", [stretch_numbers]).append_column("point_no", [point_numbers])
+
+
+def _landmarks(lines: DataFrame) -> DataFrame:
+    route = Window.partitionBy("routeid")
+    place, spacing = F.row_number().over(route.orderBy("stretch_no", "point_no")), F.count("*").over(route) / LANDMARKS
+    chosen = lines.withColumn("is_landmark", place % F.ceil(spacing) == 0).where("is_landmark")
+    return chosen.groupBy(F.col("routeid").alias("left_route")).agg(F.collect_list(_place()).alias("landmarks"))
+
+
+def _along_stretch() -> WindowSpec:
+    return Window.partitionBy("routeid", "stretch_no").orderBy("point_no")
+
+
+def _place() -> Column:
+    return F.struct("lat", "lng")

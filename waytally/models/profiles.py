@@ -21,7 +21,9 @@ from waytally.sources.tables import read_messages
 
 HOURS = 24
 CLUSTERS = 4
-MAX_STEPS = 100
+
+# Every step tightens the clusters, so they do settle. Only rounding could keep them going round for this long.
+MAX_STEPS = 10_000
 
 # The clusters have settled when at most this share of the routes is nearer to another centre than to its own.
 SETTLED_SHARE = 0.01
@@ -33,7 +35,10 @@ def route_profile_clusters(spark: SparkSession, data_dir: str, least_admissions:
     cluster = floor_div(F.col("peak_hour"), HOURS // CLUSTERS).cast("int")
     centres = {row.cluster: row.centre for row in routes.groupBy(cluster.alias("cluster")).agg(_centre()).collect()}
 
-    for _ in range(MAX_STEPS if centres else 0):
+    steps = 0
+    while centres:
+        if (steps := steps + 1) > MAX_STEPS:
+            raise RuntimeError(f"the clusters have not settled after {MAX_STEPS} steps")
         nearest = _nearest(centres)
         groups = _regroup(routes, cluster, nearest)
         unused = sorted(set(range(CLUSTERS)) - {group.cluster for group in groups})

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from waytally.models.features import last_day_start, vehicle_steps
 from waytally.models.forest import train_forest
+from waytally.operators.joins import lookup_join
 from waytally.rules import REFUEL_RISE, TOP_SPEED_KMH
 from waytally.session import cut_lineage
 from waytally.sources.tables import read_table
 
-# The commonest types are a class each. The long tail of misspellings shares class 0, which is never the answer.
-MAX_TYPES = 16
+TREES, DEPTH = 20, 9
+
+# While the trees grow, this many of the commonest types are a class each, and the others are hashed into as many
+# more. That bounds only the cost of choosing splits: the leaves vote for the types themselves, however rare.
+GROWING_CLASSES = 48
 
 # Stands in for a feature that a vehicle's messages don't yield. No real value is this low.
 UNKNOWN = -1000.0
@@ -23,24 +27,46 @@ UNKNOWN = -1000.0
 def vehicle_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the type of each vehicle first heard on the feed's last day, next to the type that it reports.
 
-    A random forest learns from the earlier vehicles how speed, halts and fuel use differ between types. Neither a
-    vehicle's id nor its reported type is among the features.
+    A random forest learns from the earlier vehicles how speed, halts and fuel use differ between types. Each leaf votes
+    for its most frequent type, with the square of that type's share as its weight. Neither a vehicle's id nor its
+    reported type is among the features.
     """
     messages = read_table(spark, data_dir, "sensor_messages")
     is_new = F.col("first_arrival") >= last_day_start(messages)
     vehicles = cut_lineage(_driving_styles(messages)).withColumn("features", array_to_vector(F.col("features")))
     labelled, predicted = vehicles.where(~is_new & F.isnotnull("reported_type")), vehicles.where(is_new)
 
-    commonest = labelled.groupBy("reported_type").count().orderBy(F.desc("count"), "reported_type").take(MAX_TYPES)
-    types = F.lit([row.reported_type for row in commonest]).cast("array<string>")
-    best = F.lit(1)
-    if len(commonest) > 1:
-        training = labelled.withColumn("label", F.array_position(types, F.col("reported_type")))
-        forest = RandomForestClassifier(numTrees=20, maxDepth=8, minInstancesPerNode=3, seed=0)
-        predicted = train_forest(forest, training, "vehicleid", labelled.count()).transform(predicted)
-        chances = F.slice(vector_to_array(F.col("probability")), 2, len(commonest))
-        best = F.array_position(chances, F.array_max(chances)).cast("int")
-    return predicted.select("vehicleid", "reported_type", F.try_element_at(types, best).alias("predicted_type"))
+    commonest = labelled.groupBy("reported_type").count().orderBy(F.desc("count"), "reported_type")
+    commonest = [row.reported_type for row in commonest.take(GROWING_CLASSES)]
+    answers, types = predicted.select("vehicleid", "reported_type"), F.lit(commonest).cast("array<string>")
+    if len(commonest) <= 1:
+        return answers.withColumn("predicted_type", F.get(types, 0))
+
+    place, hashed = F.array_position(types, F.col("reported_type")), F.pmod(F.hash("reported_type"), GROWING_CLASSES)
+    training = labelled.withColumn("label", F.when(place > 0, place - 1).otherwise(GROWING_CLASSES + hashed))
+    # Entropy prefers even splits, which tell many types apart within the depth.
+    splits = {"impurity": "entropy", "featureSubsetStrategy": "0.75", "maxBins": 128, "minInstancesPerNode": 3}
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, leafCol="leaves", seed=0, **splits)
+    model = train_forest(forest, training, "vehicleid", labelled.count())
+
+    def in_leaves(rows: DataFrame, column: str) -> DataFrame:
+        leaves = F.posexplode(vector_to_array(F.col("leaves"))).alias("tree", "leaf")
+        return model.transform(rows).select(column, leaves)
+
+    members = in_leaves(labelled, "reported_type").groupBy("tree", "leaf", "reported_type").count()
+    favourite = F.min(F.struct((-F.col("count")).alias("order"), "reported_type"))
+    votes = members.groupBy("tree", "leaf").agg(
+        favourite["reported_type"].alias("predicted_type"),
+        F.pow(F.max("count") / F.sum("count"), 2).cast("decimal(7, 6)").alias("weight"),
+    )
+    return answers.join(
+        lookup_join(in_leaves(predicted, "vehicleid"), votes, ["tree", "leaf"], TREES * 2**DEPTH, "vehicleid")
+        .groupBy("vehicleid", "predicted_type")
+        .agg((-F.sum("weight")).alias("order"))
+        .groupBy("vehicleid")
+        .agg(F.min(F.struct("order", "predicted_type"))["predicted_type"].alias("predicted_type")),
+        "vehicleid",
+    )
 
 
 def _driving_styles(messages: DataFrame) -> DataFrame:

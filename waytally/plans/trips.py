@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from waytally.functions.clock import period_start, utc_date
 from waytally.functions.geo import distance_to
+from waytally.functions.grid import Grid
 from waytally.functions.readings import fuel_is_valid
 from waytally.operators.messages import identified, timed
-from waytally.operators.rows import evaluate_once
+from waytally.operators.rows import evaluate_once, latest_per_key
 from waytally.operators.sequence import with_previous
 from waytally.operators.tracks import DEVICE_ORDER, track_points, tracks
 from waytally.rules import HOUR, IDLE_SECONDS, MINUTE, POSITION_NOISE_KM, REFUEL_RISE, TOP_SPEED_KMH
+from waytally.session import cut_lineage
 from waytally.sources.tables import read_messages
 
-# Nearer to a pole than this latitude, a vehicle can cover a whole degree of longitude in a minute.
-POLAR_LATITUDE = 87
+# No single unit reports from two places further apart than this within one minute.
+MINUTE_REACH_KM = TOP_SPEED_KMH * MINUTE / HOUR + POSITION_NOISE_KM
 
 
 def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +60,27 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_vehicle_ids(spark: SparkSession, data_dir: str, least_minutes: int = 5) -> DataFrame:
     """Find ids that several units send under, and that the traffic tables therefore count as a single vehicle.
 
-    Colour the map's whole-degree cells by whether their row and column are even. Cells of one colour are at least
-    a degree apart, so each that an id reports from within one minute takes a unit of its own. `least_units` is the
-    most that any minute proves. Ids with fewer than five such `minutes` are put down to stray fixes.
+    In each minute, an id's positions are thinned to one per spot of half a minute's drive. One that has no lesser
+    spot's within a minute's drive takes a unit of its own, since any two such are further apart than that.
+    `least_units` is the most that any minute proves. Ids with fewer than five such `minutes` are put down to stray
+    fixes.
     """
-    row, column = F.floor("lat"), F.pmod(F.floor("lng"), F.lit(360))
-    minute = period_start(F.timestamp_millis("ts_ms"), MINUTE).alias("minute")
+    lat, lng, neighbourhoods = F.col("lat"), F.col("lng"), Grid(8 * MINUTE_REACH_KM)
+    points = track_points(read_messages(spark, data_dir, "ts_ms", "latitude", "longitude")).select(
+        *("vehicleid", "lat", "lng"),
+        period_start(F.timestamp_millis("ts_ms"), MINUTE).alias("minute"),
+        Grid(MINUTE_REACH_KM / 2).cell(lat, lng).alias("spot"),
+    )
+    spots = cut_lineage(latest_per_key(points, ["vehicleid", "minute", "spot"], ["lat", "lng"]))
+    around = neighbourhoods.cover(spots, lat, lng, F.lit(MINUTE_REACH_KM)).select(F.struct("*").alias("other"))
+    other = F.col("other")
+    same_time_and_area = [F.col(name) == other[name] for name in ("vehicleid", "minute", "cell")]
+    explains = (other["spot"] < F.col("spot")) & (distance_to(other["lat"], other["lng"]) <= MINUTE_REACH_KM)
     return (
-        track_points(read_messages(spark, data_dir, "ts_ms", "latitude", "longitude"))
-        .where(F.abs("lat") < POLAR_LATITUDE)
-        .groupBy("vehicleid", minute, F.pmod(row, F.lit(2)), column % 2)
-        .agg(F.count_distinct(row, column).alias("units"))
+        spots.withColumn("cell", neighbourhoods.cell(lat, lng))
+        .join(around, [*same_time_and_area, explains], "left_anti")
+        .groupBy("vehicleid", "minute")
+        .agg(F.count("*").alias("units"))
         .where(F.col("units") > 1)
         .groupBy("vehicleid")
         .agg(
