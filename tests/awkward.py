@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import timedelta
 
 from tests.frames import SENSOR_TYPES, framed, record_schema, registry_rows
 from tests.support import at, epoch_ms, message
@@ -40,6 +41,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "total_traffic_log": _count_log(chance),
         "window_traffic_log": _count_log(chance),
         "poi_traffic_log": _with_repeats(chance, [_sighting(chance, number) for number in range(60)]),
+        "total_traffic_run_log": _run_log(chance, messages),
+        "schema_registrations": [{"schema_id": 1, "registered_at": at(2 * 3600)}],
     }
 
 
@@ -153,6 +156,18 @@ def _count_log(chance: random.Random) -> list[dict]:
     return _with_repeats(chance, writes)
 
 
+def _run_log(chance: random.Random, messages: list[dict]) -> list[dict]:
+    """Writes of arbitrary totals just after the batches of the first two days' messages."""
+    counted = [row for row in messages if None not in (row["routeid"], row["vehicletype"])]
+    writes = [
+        {**row, "write_id": number, "totalcount": chance.randint(1, 3), "recorddate": ""}
+        | {"written_at": row["arrived_at"] + timedelta(seconds=5)}
+        for number, row in enumerate(chance.sample(counted, 600))
+        if row["arrived_at"] < at(47.5 * 3600)
+    ]
+    return _with_repeats(chance, writes)
+
+
 def _sighting(chance: random.Random, number: int) -> dict:
     return {
         "write_id": number,

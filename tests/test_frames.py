@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import struct
 from collections import defaultdict
 
 import pytest
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 from tests.frames import SENSOR_TYPES, avro_long, avro_value, decode, frame, payload_of, record_schema, registry_rows
 from tests.support import assert_same_rows, dataframe, message, rows_of, table_rows, write_tables
 from waytally.plans.ingest import schema_adoption_daily
+from waytally.plans.redrive import sensor_frames_publish
 from waytally.sinks.layouts import FRAME_QUARANTINE
 from waytally.sinks.parquet import ParquetTable
 from waytally.sources.frames import decode_frames
@@ -110,6 +113,39 @@ def test_extra_fields_of_any_avro_type_are_passed_over(spark):
     assert no_such_branch[0] == "corrupt"
 
 
+def test_values_nest_to_any_depth_but_a_record_that_holds_itself_never_ends(spark):
+    def linked(following) -> dict:
+        link = {"type": "record", "name": "Link", "fields": [{"name": "next", "type": following}]}
+        return {"trailers": link, **SENSOR_TYPES}
+
+    chain, endless = linked(["null", "Link"]), linked("Link")
+    payloads = [payload_of(HEALTHY, 1, chain, trailers=avro_long(1) * links + avro_long(0)) for links in (0, 50, 3000)]
+    payloads += [payloads[-1][:2000], payload_of(HEALTHY, 2)]
+    schemas = {1: record_schema(chain), 2: record_schema(endless)}
+    assert statuses(spark, payloads, schemas) == 3 * ["ok"] + 2 * ["corrupt"]
+
+
+def test_published_frames_are_byte_exact_and_a_rerun_adds_only_new_ones(spark, awkward_dir, tmp_path):
+    (odd_nan,) = struct.unpack(">d", bytes.fromhex("FFF8000000000001"))
+    oddities = [{"speed": -0.0, "fuellevel": -math.inf, "ts_ms": -65}, {"speed": odd_nan, "routeid": "é" * 9000}]
+    messages = table_rows(awkward_dir, "sensor_messages")
+    messages += [message(10_000 + number, 0, **fields) for number, fields in enumerate(oddities)]
+    work_dir, expected = str(tmp_path / "work"), {}
+    for row in messages:
+        plain_nans = {name: math.nan for name in ("speed", "fuellevel") if row[name] != row[name]}
+        if any(row[name] is None for name in SENSOR_COLUMNS):
+            expected[row["message_id"]] = "incomplete", None, None
+        else:
+            expected[row["message_id"]] = "ok", row["vehicleid"], payload_of(row | plain_nans, 21).hex().upper()
+
+    sensor_frames_publish(spark, write_tables(tmp_path / "first", sensor_messages=messages[::2]), work_dir)
+    result = sensor_frames_publish(spark, write_tables(tmp_path / "second", sensor_messages=messages), work_dir)
+    assert rows_of(result) == sorted((number, *rest) for number, rest in expected.items())
+    topic = spark.read.option("recursiveFileLookup", True).parquet(f"{work_dir}/published_frames")
+    assert topic.dtypes == dataframe(spark, "sensor_frames", []).dtypes
+    assert set(rows_of(decode_frames(topic, StoredRegistry({21: SCHEMAS[1]})), "status")) == {("ok",)}
+
+
 @pytest.mark.parametrize("schemas_in_memory", [100, 0])
 def test_ingest_of_the_sample_topic(spark, data_root, tmp_path, monkeypatch, schemas_in_memory):
     monkeypatch.setattr("waytally.sources.registry.MAX_STORED_SCHEMAS", schemas_in_memory)

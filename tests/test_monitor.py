@@ -21,6 +21,7 @@ from tests.hardships import crash_after_write
 from tests.support import arrow_table, assert_same_rows, km_between, message, rows_of, table_rows, write_tables
 from waytally.cli import main
 from waytally.config import load_config
+from waytally.plans.redrive import frame_quarantine_redrive
 from waytally.rules import WatchedPoint
 from waytally.service import run_monitor
 from waytally.sinks import layouts
@@ -28,13 +29,8 @@ from waytally.sinks.parquet import ParquetTable
 from waytally.sources.files import stream_folder
 from waytally.sources.kafka import frames_from_records
 from waytally.sources.registry import StoredRegistry
-from waytally.streaming.monitor import (
-    MonitorOutput,
-    MonitorRules,
-    start_monitor,
-    traffic_monitor_app,
-    traffic_monitor_live,
-)
+from waytally.streaming.monitor import MonitorOutput, MonitorRules, start_monitor
+from waytally.streaming.monitor_replays import traffic_monitor_app, traffic_monitor_cold_recovery, traffic_monitor_live
 from waytally.streaming.runtime import StreamSettings
 
 
@@ -45,9 +41,13 @@ def readings_of(data_dir) -> list[dict]:
 
 
 def expected_writes(data_dir, rules: MonitorRules = MonitorRules()) -> list[tuple]:
+    return writes_for(readings_of(data_dir), rules)
+
+
+def writes_for(readings: list[dict], rules: MonitorRules = MonitorRules()) -> list[tuple]:
     """Rows of target, route, type, vehicle, count, distance and time."""
     heard, running, totals, windows, writes, point = {}, {}, {}, Counter(), [], rules.point
-    for reading in readings_of(data_dir):
+    for reading in readings:
         if reading["status"] != "ok":
             continue
         now, vehicle, key = reading["arrived_at"], reading["vehicleid"], (reading["routeid"], reading["vehicletype"])
@@ -66,6 +66,10 @@ def expected_writes(data_dir, rules: MonitorRules = MonitorRules()) -> list[tupl
     return writes
 
 
+def counts_in(writes: list[tuple]) -> dict[tuple, int]:
+    return {(*row[:3], row[-1]): row[4] for row in writes if row[0] != "poi_traffic"}
+
+
 def stored_writes(spark, tables_dir: str) -> list[tuple]:
     def read(layout: layouts.Layout, *columns: str) -> list[tuple]:
         return rows_of(ParquetTable(spark, tables_dir, layout).read_with_expired(), *columns)
@@ -118,6 +122,43 @@ def test_the_live_tables_hold_the_last_total_of_each_day_and_no_expired_sighting
     assert_same_rows(tables, [*totals.values(), *windows, *sightings])
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def frames_dir(request, data_root, awkward_dir) -> str:
+    return str(data_root / "sf0.01") if request.param == "sample" else awkward_dir
+
+
+def test_a_cold_recovery_reads_on_from_the_offsets_and_carries_the_counts_on(spark, frames_dir):
+    readings, last_read = readings_of(frames_dir), {}
+    first, last = readings[0]["arrived_at"], readings[-1]["arrived_at"]
+    outage = (first + (last - first) / 2).replace(second=30, microsecond=0)
+    before = [row for row in readings if row["arrived_at"] < outage]
+    for row in sorted(before, key=lambda row: row["topic_offset"]):
+        last_read[row["topic_partition"]] = row["topic_offset"]
+    unread = [row for row in readings if row["topic_offset"] > last_read.get(row["topic_partition"], -(2**63))]
+    as_strangers = [row | {"vehicleid": ("again", row["vehicleid"])} for row in unread]
+
+    counts = {row[:4]: row[4] for row in rows_of(traffic_monitor_cold_recovery(spark, frames_dir))}
+    assert counts == counts_in(writes_for(before + as_strangers))
+
+
+def test_a_redrive_corrects_both_counts_and_a_second_one_writes_nothing(spark, frames_dir, tmp_path):
+    registered = {row["schema_id"]: row["registered_at"] for row in table_rows(frames_dir, "schema_registrations")}
+    readings = readings_of(frames_dir)
+    readable = [row for row in readings if row["status"] == "ok"]
+    known_from = [registered.get(int.from_bytes(row["payload"][1:5]), datetime.min) for row in readable]
+    timely = [row for row, since in zip(readable, known_from, strict=True) if row["arrived_at"] >= since]
+    before, after = counts_in(writes_for(timely)), counts_in(writes_for(readable))
+    expected = [(*key, before.get(key), after.get(key)) for key in before | after]
+    assert before != after
+
+    assert_same_rows(rows_of(frame_quarantine_redrive(spark, frames_dir, str(tmp_path))), expected)
+    quarantine = rows_of(ParquetTable(spark, str(tmp_path), layouts.FRAME_QUARANTINE).read(), "message_id", "status")
+    assert quarantine == sorted((row["message_id"], row["status"]) for row in readings if row["status"] != "ok")
+    files = sorted(tmp_path.rglob("*"))
+    assert_same_rows(rows_of(frame_quarantine_redrive(spark, frames_dir, str(tmp_path))), expected)
+    assert sorted(tmp_path.rglob("*")) == files
+
+
 @pytest.fixture
 def site(tmp_path):
     """A folder with a settings file whose rules all differ from the defaults, and a place for frames to land."""
@@ -130,6 +171,7 @@ def site(tmp_path):
         tables_dir = "{tmp_path}/tables"
         state_partitions = 2
         redelivery_seconds = 300
+        keep_expired = true
         frame_folder = {{ path = "{tmp_path}/landing" }}
         [rules]
         batch_seconds = 2
@@ -167,6 +209,34 @@ def test_the_command_follows_its_settings_and_resumes(spark, site, capsys):
     assert_same_rows(stored_writes(spark, f"{site}/tables"), [row for row in expected if row[0] != "poi_traffic"])
 
 
+def test_a_late_frame_is_set_aside_and_a_new_checkpoint_counts_no_frame_again(spark, site):
+    config = replace(load_config(site / "monitor.toml"), rules=MonitorRules(), redelivery_seconds=0)
+    seconds = [1, 2, 3, 4, 5, 70, 130, 6]
+    frames = [framed(message(number, second, f"v{number}")) for number, second in enumerate(seconds)]
+    output = MonitorOutput.in_parquet(spark, config.tables_dir)
+
+    def counts_after(files: list[list[dict]], checkpoint: str) -> tuple[list, list]:
+        for portion in files:
+            land(site, portion)
+            run_monitor(spark, replace(config, checkpoint_dir=f"{site}/{checkpoint}"), until_caught_up=True)
+        windows = rows_of(output.windows.read(), "timestamp", "totalcount")
+        return [count for _, count in windows], rows_of(output.totals[0].read(), "totalcount")
+
+    assert counts_after([frames[:5], frames[5:7], frames[7:]], "first") == ([5, 1, 1], [(7,)])
+    on_time, late = framed(message(8, 140, "v8")), framed(message(9, 7, "v9"))
+    assert counts_after([[on_time, late]], "second") == ([5, 1, 2], [(8,)])
+    set_aside = rows_of(output.bad_frames.read(), "message_id", "status", "payload")
+    assert set_aside == [(7, "late", frames[7]["payload"]), (9, "late", late["payload"])]
+    assert rows_of(output.offsets.read(), "next_offset") == [(10,)]
+
+
+def test_the_running_monitor_deletes_expired_sightings(spark, site):
+    land(site, [framed(message(number, 8 * number, latitude="48", longitude="0")) for number in range(4)])
+    run_monitor(spark, replace(load_config(site / "monitor.toml"), keep_expired=False), until_caught_up=True)
+    stored = ParquetTable(spark, f"{site}/tables", layouts.POI_TRAFFIC).read_with_expired()
+    assert rows_of(stored, "message_id") == [(2,), (3,)]
+
+
 def test_the_endless_monitor_takes_frames_as_they_land_until_it_is_stopped(spark, site, caplog):
     caplog.set_level(logging.INFO, "waytally")
     totals, stop = ParquetTable(spark, f"{site}/tables", layouts.TOTAL_TRAFFIC), threading.Event()
@@ -176,7 +246,7 @@ def test_the_endless_monitor_takes_frames_as_they_land_until_it_is_stopped(spark
             for number in range(2):
                 land(site, [framed(message(number, number, f"v{number}"))])
                 deadline = time.monotonic() + 180
-                while f"counts #{number}: 1 records" not in caplog.text:
+                while f"intake #{number}: 1 records" not in caplog.text or f"counts #{number}" not in caplog.text:
                     assert time.monotonic() < deadline and not monitor.done()
                     time.sleep(0.2)
                 assert rows_of(totals.read(), "totalcount") == [(number + 1,)]

@@ -9,20 +9,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waytally.functions.arcs import along_and_across, arc_km, place_on_arc
 from waytally.functions.clock import utc_date
 from waytally.operators.circles import CircleIndex, usable_circles
 from waytally.operators.components import connected_components
 from waytally.operators.joins import lookup_join
 from waytally.operators.messages import identified, located
 from waytally.operators.overlaps import touching_links
-from waytally.operators.rows import latest_per_key, overall, top_per_group
-from waytally.operators.tracks import visits
+from waytally.operators.rows import evaluate_once, latest_per_key, overall, top_per_group
+from waytally.operators.tracks import tracks, visits
+from waytally.rules import HOUR, TOP_SPEED_KMH
 from waytally.session import cached, cut_lineage
 from waytally.sources.tables import read_messages, read_table
 
 # The search for near geofences widens in these steps, as shares of the greatest distance allowed.
 SEARCH_STEPS = (1 / 25, 1 / 5)
 
+# Between reports that are further apart in time, a vehicle can't be taken to have gone straight.
+MAX_LEG_SECONDS = 300
+
+# A leg looks for geofences from the middle of each piece of at most this length.
+PIECE_KM = 1.0
+
 
 def _geofences(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_circles(read_table(spark, data_dir, "geofences"), "geofence_id")
@@ -70,6 +78,42 @@ def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(read_table(spark, data_dir, "sensor_messages"), geofences, "geofence_id")
 
 
+def geofence_missed_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find vehicles that passed through a geofence between two reports, neither of which came from inside it.
+
+    A leg follows the shortest arc at constant speed; `seconds_after` is the time from its start to its closest
+    approach. Legs are cut into pieces, and a crossing is reported by the piece that holds that approach.
+    """
+    start, end, length = F.col("start"), F.col("end"), F.col("length_km")
+    steps = tracks(read_messages(spark, data_dir, "ts_ms", "latitude", "longitude"))
+    steps = steps.where(F.col("gap_ms").between(1, 1000 * MAX_LEG_SECONDS)).select(
+        F.col("previous.message_id"),
+        F.col("message_id").alias("next_message_id"),
+        *("vehicleid", "gap_ms"),
+        F.struct("previous.lat", "previous.lng").alias("start"),
+        F.struct("lat", "lng").alias("end"),
+    )
+    legs = evaluate_once(steps, length_km=arc_km(start, end))
+    legs = legs.where((length > 0) & (length <= F.col("gap_ms") * TOP_SPEED_KMH / (HOUR * 1000)))
+    piece_count = F.ceil(length / PIECE_KM)
+    pieces = legs.withColumn("piece", F.explode(F.sequence(F.lit(0), piece_count - 1)))
+    pieces = evaluate_once(pieces, middle=place_on_arc(start, end, length, (F.col("piece") + 0.5) / piece_count))
+
+    widened = {"own_radius": F.col("radius"), "radius": F.col("radius") + 0.501 * PIECE_KM}
+    near = CircleIndex(_geofences(spark, data_dir).withColumns(widened)).match(pieces.select("*", "middle.*"))
+    centre = F.struct(F.col("centre_lat").alias("lat"), F.col("centre_lng").alias("lng"))
+    along, across = along_and_across(start, end, centre)
+    nearer_end = F.least(arc_km(start, centre), arc_km(end, centre))
+    share, radius = F.col("share"), F.col("own_radius")
+    return (
+        evaluate_once(near, share=along / length, across=across, nearer_end=nearer_end)
+        .where((F.floor(share * piece_count) == F.col("piece")) & (F.col("across") <= radius))
+        .where(F.col("nearer_end") > radius)
+        .withColumn("seconds_after", share * F.col("gap_ms") / 1000)
+        .select("geofence_id", "message_id", "next_message_id", "vehicleid", "seconds_after")
+    )
+
+
 def nearest_geofences(spark: SparkSession, data_dir: str, count: int = 3, within_km: float = 30.0) -> DataFrame:
     """Find the three geofences whose centres lie nearest to each vehicle's last position, at most 30 km away.
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waytally.functions.clock import follows_within, period_end, period_start, plus_seconds
 from waytally.operators.admission import admit
-from waytally.operators.counts import window_counts
+from waytally.operators.counts import running_totals, window_counts
 from waytally.operators.messages import countable
 from waytally.operators.rows import latest_per_key, overall
 from waytally.operators.sequence import with_previous
 from waytally.operators.write_logs import standing_writes, stored_totals, stored_windows
-from waytally.rules import IDLE_SECONDS, LIFETIME_SECONDS, TRAFFIC_KEY, WINDOW_SECONDS
+from waytally.rules import BATCH_SECONDS, IDLE_SECONDS, LIFETIME_SECONDS, TRAFFIC_KEY, WINDOW_SECONDS
 from waytally.session import cut_lineage, work_folder
 from waytally.sinks.layouts import TOTAL_TRAFFIC, Layout
 from waytally.sinks.parquet import ParquetTable
@@ -78,6 +78,33 @@ def window_traffic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def total_traffic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a run's stored running totals against the messages, to find wrong updates and where each drift began.
+
+    `status` is 'pending' after the run's last write, else 'missing' from the store, 'extra' in it, 'equal',
+    'inherited' if the total is off by just as much as when it was last compared, or 'different'.
+    """
+    log, key = read_table(spark, data_dir, "total_traffic_run_log"), [*TRAFFIC_KEY, "timestamp"]
+    log = log.withColumn("timestamp", period_start("written_at", BATCH_SECONDS))
+    stored = standing_writes(log, key).select(*key, F.col("totalcount").alias("stored_count"))
+    recomputed = running_totals(admit(read_table(spark, data_dir, "sensor_messages")))
+    compared = stored.join(recomputed.select(*key, F.col("totalcount").alias("recomputed_count")), key, "full")
+
+    # A route and type has one row per batch at most, however busy it is.
+    earlier = Window.partitionBy(*TRAFFIC_KEY).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    drift = F.col("stored_count").cast("decimal(20)") - F.col("recomputed_count")
+    compared = compared.withColumns({"drift": drift, "last_drift": F.last(drift, ignorenulls=True).over(earlier)})
+    status = (
+        F.when(F.coalesce(F.col("timestamp") > overall(log, F.max("timestamp")), F.lit(True)), "pending")
+        .when(F.isnull("stored_count"), "missing")
+        .when(F.isnull("recomputed_count"), "extra")
+        .when(F.col("drift") == 0, "equal")
+        .when(F.col("drift") == F.col("last_drift"), "inherited")
+        .otherwise("different")
+    )
+    return compared.select(*key, "stored_count", "recomputed_count", status.alias("status"))
+
+
 def daily_volume_from_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored running totals, which run past midnight and restart after idleness or a crash, into daily volumes.
 
