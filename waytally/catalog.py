@@ -7,23 +7,33 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 JOB_PACKAGES = ("waytally.streaming", "waytally.plans", "waytally.models")
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions that turn `(spark, data_dir)` into a DataFrame."""
+
+def jobs() -> Jobs:
+    """All traffic jobs by name."""
     found = {}
     for package in JOB_PACKAGES:
         for entry in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and takes_data and signature.return_annotation == "DataFrame":
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
+    return found
+
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's jobs by name: its public functions that turn `(spark, data_dir)` into a DataFrame."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        takes_data = list(signature.parameters)[:2] == ["spark", "data_dir"]
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and takes_data and signature.return_annotation == "DataFrame":
+            found[name] = function
     return found
 
 

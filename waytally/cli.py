@@ -9,16 +9,16 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from waytally.catalog import jobs
+from waytally.catalog import Jobs, jobs
 from waytally.config import ConfigError, load_config
 from waytally.service import compact_tables, run_monitor
 from waytally.session import build_session
 from waytally.sinks.cassandra import TABLE_DEFINITIONS
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """The `waytally` command."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """The `waytally` command, for the traffic jobs unless others are `offered`."""
+    parser = _parser(offered or jobs())
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("waytally").setLevel(logging.INFO)
@@ -28,8 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waytally", description=__doc__)
+    parser.set_defaults(offered=offered)
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
@@ -42,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--until-caught-up", action="store_true", help="stop when all waiting records are handled")
 
     run = command("run", _run)
-    run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name that `jobs` lists")
+    run.add_argument("job", choices=sorted(offered), metavar="job", help="a name that `jobs` lists")
     run.add_argument("data_dir", help="the folder with the input tables")
     run.add_argument("settings", nargs="*", metavar="name=value", help="the job's own arguments, such as work_dir")
     run.add_argument("--out", help="a new folder for the result as Parquet; without it the first rows are shown")
@@ -62,7 +63,7 @@ def _monitor(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run one job."""
-    job = jobs()[options.job]
+    job = options.offered[options.job]
     arguments = _job_arguments(job, options.settings)
     spark = build_session(f"waytally {options.job}", dict(setting.partition("=")[::2] for setting in options.conf))
     result = job(spark, options.data_dir, **arguments)
@@ -74,7 +75,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _list_jobs(options: argparse.Namespace) -> None:
     """List the jobs with their purposes and their own arguments."""
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(options.offered.items()):
         defaults = (f"{parameter.name}={parameter.default}" for parameter in _own_parameters(job).values())
         print(name, *defaults)
         print("   ", inspect.getdoc(job).splitlines()[0])
