@@ -76,7 +76,8 @@ def test_odd_rows_are_flagged_and_dropped_alike(spark, as_if_large):
     first, second = "Öne two three four five", "six seven eight nine ten"
     items = [(2, f"{first} {second}"), (1, f"{first}, {second}"), (1, f"{first}, {second}"), (3, None), (None, "")]
     swapped = f"😀 {second}; {first}"
-    rows = [(1, None), (2, ""), (3, swapped), (3, swapped), (3, "clean"), (None, first), (4, "two three four five " * 9)]
+    rows = [(1, None), (2, ""), (3, swapped), (3, swapped), (3, "clean"), (None, first)]
+    rows.append((4, "two three four five " * 9))
     docs = table(spark, "documents", [*rows, (5, f"{prose(1, 100_000)} {second}")])
     leaks = find_leaks(docs, table(spark, "benchmark", items))
 

@@ -35,7 +35,8 @@ def by_brute_force(rows: list[tuple], min_cosine: float) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "min_cosine", "per_cell", "per_tile"), [(64, 0.98, 20, 64), (5, 0.999, 0.01, 4096), (100, 0.7, 2048, 200)]
+    ("dimensions", "min_cosine", "per_cell", "per_tile"),
+    [(64, 0.98, 20, 64), (5, 0.999, 0.01, 4096), (100, 0.7, 2048, 200)],
 )
 def test_no_link_is_missed_or_counted_twice(spark, monkeypatch, dimensions, min_cosine, per_cell, per_tile):
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CELL", per_cell)

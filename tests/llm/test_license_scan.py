@@ -51,7 +51,8 @@ def test_each_of_many_copies_has_its_own_span():
 
 
 @pytest.mark.parametrize(
-    "text", ["Released under the Beerware License.", "Some rights reserved, all others waived.", MIT[:250], prose(1, 900)]
+    "text",
+    ["Released under the Beerware License.", "Some rights reserved, all others waived.", MIT[:250], prose(1, 900)],
 )
 def test_mere_resemblance_is_no_match(text):
     assert scan(text) == []

@@ -111,7 +111,8 @@ def test_permutations_are_one_to_one_and_differ_by_key(spark):
 
 def test_shard_counts_scatter_like_multinomial_ones_and_add_up_to_the_quotas(spark):
     quotas = {1: 30_000, 2: 9_999, 3: 1, 4: 0}
-    counts = tuples(shard_counts(spark.createDataFrame(quotas.items(), "source_key long, quota long"), 4, 40_000, 100, 0))
+    sources = spark.createDataFrame(quotas.items(), "source_key long, quota long")
+    counts = tuples(shard_counts(sources, 4, 40_000, 100, 0))
     for source, quota in quotas.items():
         slots = [slot for own, _, first, end in counts if own == source for slot in range(first, end)]
         assert sorted(slots) == list(range(quota))

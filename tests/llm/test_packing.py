@@ -40,7 +40,8 @@ def unpacked(sequences: pa.Table, length: int) -> list[tuple]:
 def test_awkward_documents_come_back_whole(spark, monkeypatch, length):
     monkeypatch.setattr(packing, "POOL_TOKENS", 2000)
     texts = [None, "", " ", "<|endoftext|>", "😀é\x00\r\n\t  x", " a" * 15, " a" * 16, " " * 1_100_000, prose(1, 30_000)]
-    docs = [*enumerate(texts + [prose(n, n % 9, "вед") for n in range(300)]), (3, "twice"), (3, "twice"), (None, "no id")]
+    texts += [prose(n, n % 9, "вед") for n in range(300)]
+    docs = [*enumerate(texts), (3, "twice"), (3, "twice"), (None, "no id")]
     sequences = pack_documents(table(spark, "documents", docs), length).toArrow()
     assert unordered(unpacked(sequences, length)) == unordered((doc_id, text or "") for doc_id, text in docs)
     assert len(sequences.group_by(["shard", "sequence"]).aggregate([])) == len(sequences)

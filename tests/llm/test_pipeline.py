@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import inspect
+import runpy
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import SCHEMAS, SYLLABLES, prose, table, tuples, unordered, write_corpus
 from tests.llm.test_packing import unpacked
+from waytally.catalog import jobs_in
 from waytally.llm import jobs
 
 ITEM = prose(999, 30)
@@ -20,9 +21,6 @@ CLEAN = [
 ]
 ODD = [(100, None, None, None, None), (101, "", "", "", 0), (None, prose(70, 90), None, "b", None), CLEAN[0]]
 
-JOBS = [job for _, job in inspect.getmembers(jobs, inspect.isfunction) if job.__module__ == jobs.__name__]
-JOBS = [job for job in JOBS if "data_dir" in inspect.signature(job).parameters]
-
 
 def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     words = ITEM.split()
@@ -71,6 +69,13 @@ def test_mixing_and_packing_on_odd_rows(spark, tmp_path):
     assert unordered(unpacked(sequences, 2048)) == unordered((doc[0], doc[1] or "") for doc in [*ODD, CLEAN[0]])
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*jobs_in(jobs).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_runs_a_corpus_job(spark, tmp_path, monkeypatch):
+    data_dir = write_corpus(tmp_path, documents=[(1, "All rights reserved.")])
+    monkeypatch.setattr("sys.argv", ["llm", "run", "document_licenses", data_dir, "--out", f"{tmp_path}/out"])
+    runpy.run_module("waytally.llm", run_name="__main__")
+    assert tuples(pq.read_table(tmp_path / "out"), "family") == [("proprietary",)]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, stored_rows, table, tuples
-from waytally.llm.jobs import document_quality
+from waytally.llm.jobs import document_quality, page_quality
 from waytally.llm.quality import MOST_STRENGTH, learn_quality, prior_strength, score_quality, shrink_by_site
 from waytally.llm.tables import read_corpus_table
 
@@ -30,6 +30,15 @@ def test_the_job_keeps_good_sample_documents_and_drops_junk(spark, data_root):
     assert np.mean([keep[doc_id] for doc_id, good, _ in labels if not good]) <= 0.1
 
 
+def test_pages_are_judged_by_their_text_and_placed_by_their_url(spark, data_root):
+    judged = {row[0]: row[1:] for row in tuples(page_quality(spark, str(data_root / "sf0.01")))}
+    pages = stored_rows(data_root / "sf0.01", "pages")
+    assert all(f"://{judged[page_id][0]}{judged[page_id][1]}" in url.lower() for page_id, url, _ in pages)
+    assert {row[1] for row in judged.values()} == {"/de/", "/en/", "/es/", "/fr/"}
+    noisy = [judged[page_id][-1] for page_id, _, html in pages if html.count("###") > 20]
+    assert noisy and not any(noisy) and np.mean([row[-1] for row in judged.values()]) > 0.75
+
+
 def test_the_strength_of_a_known_beta_prior_is_recovered(spark):
     dice = np.random.default_rng(1)
     sizes = dice.integers(1, 80, 3000)
@@ -48,7 +57,8 @@ def test_sites_decide_doubtful_texts_and_sparse_ones_are_shrunk(spark, as_if_lar
     sites |= {("bad", "new"): (0, 0), ("new", "a"): (0, 0), (None, None): (30, 3), (None, "a"): (3, 3)}
     rows = [(0, *site, odds) for site, (good, bad) in sites.items() for odds in [9.0] * good + [-9.0] * bad]
     rows += [(1, *site, 0.0) for site in sites]
-    judged = tuples(shrink_by_site(spark.createDataFrame(rows, "doc_id long, host string, path string, log_odds double"), 0))
+    evidence = spark.createDataFrame(rows, "doc_id long, host string, path string, log_odds double")
+    judged = tuples(shrink_by_site(evidence, base_log_odds=0))
     doubtful = {(host, path): quality for doc_id, host, path, *_, quality in judged if doc_id == 1}
 
     corpus_rate = (sum(1 / (1 + math.exp(-row[-1])) for row in rows) + 0.5) / (len(rows) + 1)

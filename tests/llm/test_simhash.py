@@ -35,7 +35,8 @@ def by_brute_force(docs: list[tuple]) -> list[tuple]:
 
 def awkward_documents() -> list[tuple]:
     base = prose(1, 400).split()
-    texts = [None, "", " \t\r\n\x0b\x0c", "One", "ONE ", "a b c", "a\tb\n\nc", "a b c d", "É è", "é è", "a\xa0b", "\x1c"]
+    texts = [None, "", " \t\r\n\x0b\x0c", "One", "ONE ", "a b c", "a\tb\n\nc", "a b c d"]
+    texts += ["É è", "é è", "a\xa0b", "\x1c"]
     texts += ["x y z w " * 50, prose(2, 70_000), prose(2, 70_050), *(prose(10 + n, 50) for n in range(30))]
     texts += [" ".join(base[:cut] + base[cut + cut % 7 :]) for cut in range(0, 400, 5)]
     docs = list(zip(random.Random(1).sample(range(-200, 200), len(texts)), texts))

@@ -13,7 +13,6 @@ that are compared in different tasks, and exact copies are one vector with a wei
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 

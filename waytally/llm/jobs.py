@@ -17,7 +17,7 @@ from waytally.llm.quality import learn_quality, score_quality
 from waytally.llm.simhash import simhash_groups
 from waytally.llm.suffix_dedup import remove_repeated_passages
 from waytally.llm.tables import read_corpus_table
-from waytally.llm.url_filter import Rule, judge_urls
+from waytally.llm.url_filter import Rule, judge_urls, url_host, url_path
 from waytally.session import work_folder
 
 URL_RULES = (
@@ -31,6 +31,9 @@ URL_RULES = (
 BLOCKED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 BLOCKED_DOMAINS = tuple(f"{site}.example.{top}" for site in BLOCKED_SITES for top in ("com", "net", "org"))
 
+# Scripts, styles, comments, tags and character references. Whatever is left open runs to the end of the page.
+_MARKUP = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^>]*+>?|&#?\w++;"
+
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages of 50 bytes or more that an earlier one has, and digest what is left."""
@@ -60,6 +63,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each web page by its text, the host of its URL and the first folder of its path."""
+    docs, labels, pages = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels", "pages"))
+    text = F.regexp_replace(F.regexp_replace("html", _MARKUP, " "), "  +", " ")
+    texts = pages.select(F.col("page_id").alias("doc_id"), "url", text.alias("text"))
+    folder = F.regexp_extract(url_path(F.col("url")), "^/[^/]*/", 0)
+    scores = score_quality(texts, learn_quality(docs, labels), host=url_host(F.col("url")), path=folder)
+    return scores.withColumnRenamed("doc_id", "page_id")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str, blocklist_path: str | None = None) -> DataFrame:
     """Allow or block each page's URL by the rules and a blocklist: a text file of entries, or the built-in domains."""
     if blocklist_path:
