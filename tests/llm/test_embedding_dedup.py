@@ -46,6 +46,12 @@ def test_no_link_is_missed_or_counted_twice(spark, monkeypatch, dimensions, min_
     assert sorted(tuples(result)) == sorted(by_brute_force(rows, min_cosine))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_billions_of_pairs(spark):
+    wobble = "transform(sequence(1, 8), axis -> float(axis + (id * id * axis + id) % 1009 / 1e4 + id / 1e6))"
+    crowd = spark.range(60_000).selectExpr("id AS vec_id", f"{wobble} AS embedding", "1 AS label")
+    assert tuples(embedding_groups(crowd).groupBy("n_links", "component_id").count()) == [(59_999, 0, 60_000)]
+
+
 def test_odd_rows(spark, as_if_large):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

@@ -1,47 +1,29 @@
-"""Near-duplicate vectors by a subspace pigeonhole join, which misses no pair.
+"""Near-duplicate vectors by a subspace pigeonhole join (see `pigeonhole`), which misses no pair.
 
-Unit vectors with a cosine of at least c have a squared distance of at most 2 - 2c. Cut into m blocks, they are within
-1/m of that budget in at least one block. A random rotation first spreads every difference over all blocks. Each
-block is then range-joined on a grid: a vector goes to all cells within half the block's radius, so two vectors in
-range share a cell. What is in range is verified by its cosine in double precision.
-
-A pair counts only in the first block and cell in which it is found, so no pairs need to be shuffled or made distinct.
-A task returns how many links each of its vectors has, and a spanning forest of them. A crowded cell is cut into tiles
-that are compared in different tasks, and exact copies are one vector with a weight.
+A task returns how many links each of its vectors has, and a spanning forest of them, never the pairs. Exact copies
+are one vector with a weight, and a crowded cell is cut into tiles that are compared in different tasks. The vectors
+of a crowd that lie within half the threshold's angle of its centre all link with each other, so the links inside
+such a core are counted without comparing anything.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from statistics import NormalDist
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waytally.llm.arrays import list_column, ranges, runs
 from waytally.llm.groups import content_of, linked_groups, node_key
-from waytally.operators.components import least_connected
+from waytally.llm.pigeonhole import CELLS, NO_CORE, PigeonholeJoin
 from waytally.operators.joins import lookup_join
 from waytally.session import cut_lineage, ship_library, shuffle_tasks
 
-BLOCK_DIMENSIONS = 8
-
-# A group's grid is halved until its cells should hold this many vectors, or an axis has as many halvings as pay off.
+# A label's grid is halved until a cell should hold the first number of vectors. With over the second, it is crowded.
 VECTORS_PER_CELL = 2048
-MOST_HALVINGS_PER_AXIS = 2
-
 VECTORS_PER_TILE = 4096
-ROWS_PER_STEP = 256
-
-# The rotation works on integers of this magnitude. Their squared distances are exact as doubles, so all tasks agree
-# on where a pair is counted.
-_SCALE = 1 << 24
 
-_CELL = pa.struct({"block": pa.int64(), "cell": pa.int64(), "guest_axes": pa.int64()})
-_CELLS = "array<struct<block: long, cell: long, guest_axes: long>>"
+_CELL = ["group", "block", "cell"]
 
 
 def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, seed: int = 0) -> DataFrame:
@@ -63,7 +45,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, seed: int = 0
     sums = F.count("*").alias("copies"), F.min("vec_id").alias("least_id")
     nodes = rows.where(F.length("content") > 0).groupBy("content", "group", "embedding").agg(*sums)
     nodes = cut_lineage(nodes.withColumn("node", node_key(F.col("least_id"), F.col("content"))))
-    found = cut_lineage(_links_by_task(nodes, _PigeonholeJoin(min_cosine, seed, VECTORS_PER_CELL)))
+    found = cut_lineage(_find_links(nodes, PigeonholeJoin(min_cosine, seed, VECTORS_PER_CELL)))
 
     forests = found.where(F.col("node") != F.col("root")).select(F.col("node").alias("a"), F.col("root").alias("b"))
     copied = nodes.where(F.col("copies") > 1).select("content", "least_id", F.col("copies") - 1)
@@ -85,131 +67,81 @@ def _is_comparable() -> Column:
     return F.col("group.label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _links_by_task(nodes: DataFrame, join: _PigeonholeJoin) -> DataFrame:
-    """Per pair of tiles, the `links` found for each `node` and the `root` that they lead to.
+def _find_links(nodes: DataFrame, join: PigeonholeJoin) -> DataFrame:
+    """Rows of a `node`, some of its `links` and a `root` that it is connected to, which together tell all links."""
 
-    A cell that is not crowded is a single tile, which is paired with itself.
-    """
-
-    @F.arrow_udf(_CELLS)
+    @F.arrow_udf(CELLS)
     def cells(embeddings: pa.Array, group_sizes: pa.Array) -> pa.Array:
         return join.cells(embeddings, group_sizes)
 
-    sized = _with_size_if_over(nodes, ["group"], join.vectors_per_cell)
+    def compare(tiles: DataFrame) -> DataFrame:
+        pair = [*_CELL, "low_tile", "high_tile"]
+        tiles = tiles.select(*pair, "tile", "core", "guest_axes", "node", "copies", "embedding")
+        by_pair = tiles.repartition(shuffle_tasks(nodes.sparkSession), *pair).groupBy(*pair)
+        return by_pair.applyInArrow(lambda rows: join.compare(rows), "node binary, links long, root binary")
+
+    large_groups = _sizes_over(nodes, ["group"], join.vectors_per_cell)
+    sized = _look_up(nodes, large_groups, ["group"], "left").fillna({"size": 1})
     placed = sized.select("node", "copies", "embedding", "group", F.inline_outer(cells("embedding", "size")))
-    pair = ["group", "block", "cell", "low_tile", "high_tile"]
-    tiles = F.ceil(F.col("size") / VECTORS_PER_TILE)
-    return (
-        _with_size_if_over(placed, pair[:3], VECTORS_PER_TILE)
-        .withColumn("tile", F.pmod(F.xxhash64(F.lit(1), "node"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
-        .select(*pair, "tile", "guest_axes", "node", "copies", "embedding")
-        .repartition(shuffle_tasks(nodes.sparkSession), *pair)
-        .groupBy(*pair)
-        .applyInArrow(lambda rows: join.compare(rows), "node binary, links long, root binary")
+    crowded_cells = _sizes_over(placed, _CELL, VECTORS_PER_TILE)
+    if crowded_cells.isEmpty():
+        one_tile = dict.fromkeys(["low_tile", "high_tile", "tile"], F.lit(0))
+        return compare(placed.withColumns({**one_tile, "core": F.lit(NO_CORE)}))
+
+    members = cut_lineage(_core_members(nodes, _look_up(placed, crowded_cells, _CELL), join.min_cosine))
+    cores = cut_lineage(members.groupBy("core").agg(F.sum("copies").alias("weight"), F.min("node").alias("root")))
+    inside = _look_up(members, cores, ["core"]).select("node", F.col("weight") - F.col("copies"), "root")
+    placed = _look_up(placed, members.drop("copies"), ["node"], "left").fillna({"core": NO_CORE})
+    return compare(_in_tile_pairs(placed)).union(inside)
+
+
+def _core_members(nodes: DataFrame, in_crowded_cells: DataFrame, min_cosine: float) -> DataFrame:
+    """The `node`, `copies` and `core` of the vectors near the median of all that have the same fullest cell."""
+    fullest = F.max(F.struct("size", F.xxhash64(*_CELL).bitwiseOR(1).alias("core")))["core"]
+    crowds = cut_lineage(nodes.join(in_crowded_cells.groupBy("node").agg(fullest.alias("core")), "node"))
+    crowds = crowds.withColumn("vector", F.col("embedding").cast("array<double>"))
+    centres = cut_lineage(
+        crowds.select("core", _norm("vector").alias("norm"), "vector")
+        .select("core", "norm", F.posexplode("vector"))
+        .groupBy("core", "pos")
+        .agg(F.percentile_approx(F.col("col") / F.col("norm"), 0.5, 100).alias("value"))
+        .groupBy("core")
+        .agg(F.array_sort(F.collect_list(F.struct("pos", "value")))["value"].alias("centre"))
     )
+    product = F.aggregate(F.zip_with("vector", "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    cosine = F.try_divide(product, _norm("vector") * _norm("centre"))
+    numbers = centres.select(F.sum(F.size("centre"))).first()[0]
+    cosine_of_half_the_angle = math.sqrt((1 + min_cosine) / 2) + 1e-9
+    near = lookup_join(crowds, centres, ["core"], numbers, "node").where(cosine.between(cosine_of_half_the_angle, 2))
+    return near.select("node", "copies", "core")
+
+
+def _in_tile_pairs(placed: DataFrame) -> DataFrame:
+    """Repeat each row for every pair of its cell's tiles that its own `tile` is in.
+
+    A crowded cell's largest core has tiles of its own, numbered below 0, which are not paired with each other.
+    """
+    core, count = F.col("core"), F.col("count")
+    largest = F.max(F.struct(F.when(core != NO_CORE, count).otherwise(0).alias("size"), "core")).alias("largest")
+    cells = placed.groupBy(*_CELL, "core").count().groupBy(*_CELL).agg(F.sum(count).alias("size"), largest)
+    rows = _look_up(placed, cut_lineage(cells.where(F.col("size") > VECTORS_PER_TILE)), _CELL, "left")
+
+    core_tiles = F.coalesce(F.ceil(F.col("largest.size") / VECTORS_PER_TILE), F.lit(0))
+    loose_tiles = F.coalesce(F.ceil((F.col("size") - F.col("largest.size")) / VECTORS_PER_TILE), F.lit(1))
+    in_largest, ticket = (core != NO_CORE) & (core == F.col("largest.core")), F.xxhash64(F.lit(1), "node")
+    tile = F.when(in_largest, -1 - F.pmod(ticket, core_tiles)).otherwise(F.pmod(ticket, loose_tiles))
+    partners = F.when(loose_tiles > 0, F.sequence(F.when(in_largest, 0).otherwise(-core_tiles), loose_tiles - 1))
+    paired = rows.withColumn("tile", tile).withColumn("partner", F.explode(partners))
+    return paired.withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
+
+
+def _sizes_over(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    return cut_lineage(rows.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > limit))
+
+
+def _look_up(rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    return lookup_join(rows, stored, keys, stored.count(), "node", how)
 
 
-def _with_size_if_over(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    """Add the number of rows with the same keys as `size` where it is over `limit`, and else 1."""
-    sizes = cut_lineage(rows.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > limit))
-    return lookup_join(rows, sizes, keys, sizes.count(), "node", "left").fillna({"size": 1})
-
-
-@dataclass(frozen=True)
-class _PigeonholeJoin:
-    min_cosine: float
-    seed: int
-    vectors_per_cell: int
-
-    def cells(self, embeddings: pa.Array, group_sizes: pa.Array) -> pa.Array:
-        """For each vector its cells in all blocks, each with the axes along which it is not the vector's first."""
-        halvings = np.ceil(np.log2(group_sizes.to_numpy() / self.vectors_per_cell))
-        halvings = halvings.clip(0, MOST_HALVINGS_PER_AXIS * BLOCK_DIMENSIONS).astype(np.int64)
-        kinds = embeddings.value_lengths().to_numpy().astype(np.int64) << 8 | halvings
-        order, parts = np.argsort(kinds), []
-        for first, end in runs(kinds[order]):
-            rotated = self._rotated(_scaled(embeddings.take(order[first:end])))
-            parts.append(self._cells_of(rotated, halvings[order[first]]))
-        return pa.concat_arrays(parts).take(np.argsort(order))
-
-    def compare(self, tiles: pa.Table) -> pa.Table:
-        """Range-join two tiles of one cell, or one with itself, and verify what is in range."""
-        block, low_tile, high_tile = (tiles[name][0].as_py() for name in ("block", "low_tile", "high_tile"))
-        tiles = tiles.sort_by([("tile", "ascending"), ("node", "ascending")])
-        vectors = _scaled(tiles["embedding"].combine_chunks())
-        rotated, norms = self._rotated(vectors), np.linalg.norm(vectors, axis=1)
-        guest_axes, copies = tiles["guest_axes"].to_numpy().astype(np.uint8), tiles["copies"].to_numpy()
-        budget, count = self._budget(rotated), len(tiles)
-        low_count = np.count_nonzero(tiles["tile"].to_numpy() == low_tile)
-
-        links, roots = np.zeros(count, np.int64), np.arange(count)
-        for first in range(0, low_count, ROWS_PER_STEP):
-            a = np.arange(first, min(first + ROWS_PER_STEP, low_count))
-            b = np.arange(first if low_tile == high_tile else low_count, count)
-            near = _in_range(rotated[block, a], rotated[block, b], budget) & (a[:, None] < b)
-            a, b, near = _trimmed(a, b, near & (guest_axes[a, None] & guest_axes[b] == 0))
-            for earlier in range(block):
-                if len(a):
-                    a, b, near = _trimmed(a, b, near & ~_in_range(rotated[earlier, a], rotated[earlier, b], budget))
-            near &= vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= self.min_cosine
-            links[a] += near @ copies[b]
-            links[b] += copies[a] @ near
-            ends = np.nonzero(near & (roots[a, None] != roots[b]))
-            roots = least_connected(roots[a[ends[0]]], roots[b[ends[1]]], count)[roots]
-        linked = np.flatnonzero(links)
-        nodes = tiles["node"]
-        return pa.table({"node": nodes.take(linked), "links": links[linked], "root": nodes.take(roots[linked])})
-
-    def _rotated(self, vectors: np.ndarray) -> np.ndarray:
-        """Random signs and a Walsh-Hadamard transform, giving integer coordinates by block, vector and axis."""
-        count, length = vectors.shape
-        size = max(BLOCK_DIMENSIONS, 1 << (length - 1).bit_length())
-        # A running sum adds in one order whatever the shape of the batch, so a vector is always rounded the same way.
-        norms = np.sqrt(np.cumsum(vectors * vectors, axis=1)[:, -1:])
-        values = np.zeros((count, size))
-        values[:, :length] = np.rint(vectors / norms * (_SCALE / math.sqrt(size)))
-        values *= np.random.default_rng(self.seed).choice([-1, 1], size)
-        for bit in range(size.bit_length() - 1):
-            left, right = values.reshape(count, -1, 2, 1 << bit).transpose(2, 0, 1, 3)
-            left[:], right[:] = left + right, left - right
-        return np.ascontiguousarray(values.reshape(count, -1, BLOCK_DIMENSIONS).transpose(1, 0, 2))
-
-    def _budget(self, rotated: np.ndarray) -> int:
-        """A block's share of the squared distance, which is widened by the most that rounding can have added."""
-        distance = _SCALE * math.sqrt(2 - 2 * self.min_cosine + 1e-12) + len(rotated) * BLOCK_DIMENSIONS
-        return math.ceil(distance**2 / len(rotated))
-
-    def _cells_of(self, rotated: np.ndarray, halvings: int) -> pa.Array:
-        blocks, count, _ = rotated.shape
-        reach = math.sqrt(self._budget(rotated)) / 2 + 1
-        spread = NormalDist(0, _SCALE / math.sqrt(blocks * BLOCK_DIMENSIONS))
-        row, block = np.divmod(np.arange(count * blocks), blocks)
-        cell, guest_axes = np.zeros((2, count * blocks), np.int64)
-        for axis in range(min(halvings, BLOCK_DIMENSIONS)):
-            slabs = 1 << math.ceil((halvings - axis) / BLOCK_DIMENSIONS)
-            walls, at = [spread.inv_cdf(slab / slabs) for slab in range(1, slabs)], rotated[block, row, axis]
-            first = np.searchsorted(walls, at - reach)
-            touched = np.searchsorted(walls, at + reach) - first + 1
-            row, block, cell, guest_axes, first = np.repeat([row, block, cell, guest_axes, first], touched, axis=1)
-            step = ranges(0, touched)
-            cell, guest_axes = cell * slabs + first + step, guest_axes | (step > 0) << axis
-        cells = pa.StructArray.from_arrays([block, cell, guest_axes], fields=list(_CELL))
-        return list_column(cells, np.searchsorted(row, np.arange(count + 1)))
-
-
-def _scaled(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length as doubles, each times a power of two that keeps its squares from overflowing."""
-    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _in_range(a: np.ndarray, b: np.ndarray, budget: int) -> np.ndarray:
-    return 2 * a @ b.T - (b * b).sum(axis=1) >= (a * a).sum(axis=1, keepdims=True) - budget
-
-
-def _trimmed(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Leave out the rows and columns that have no candidate."""
-    rows, columns = near.any(axis=1), near.any(axis=0)
-    return a[rows], b[columns], near[rows][:, columns]
+def _norm(vector: str) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda norm, value: F.hypot(norm, value))
