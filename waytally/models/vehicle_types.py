@@ -45,7 +45,7 @@ def vehicle_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     place, hashed = F.array_position(types, F.col("reported_type")), F.pmod(F.hash("reported_type"), GROWING_CLASSES)
     training = labelled.withColumn("label", F.when(place > 0, place - 1).otherwise(GROWING_CLASSES + hashed))
     # Entropy prefers even splits, which tell many types apart within the depth.
-    splits = {"impurity": "entropy", "featureSubsetStrategy": "0.75", "maxBins": 128, "minInstancesPerNode": 3}
+    splits = {"impurity": "entropy", "featureSubsetStrategy": "0.75", "maxBins": 64, "minInstancesPerNode": 3}
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, leafCol="leaves", seed=0, **splits)
     model = train_forest(forest, training, "vehicleid", labelled.count())
 
