@@ -25,7 +25,7 @@ from waytally.llm.tokenizer import Tokenizer, read_vocabulary, tokenizer_for
 from waytally.session import ship_library
 
 POOL_TOKENS = 1 << 22
-BYTES_PER_ENCODING = 4 << 20
+BYTES_PER_TOKEN = 4
 
 SEQUENCES = (
     "shard int, sequence long, n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
@@ -136,7 +136,7 @@ class _Pool(NamedTuple):
 def _pools(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, pool_tokens: int) -> Iterator[_Pool]:
     pending: list[_Pool] = []
     for batch in batches:
-        for part in portions(batch["text"], min(BYTES_PER_ENCODING, pool_tokens)):
+        for part in portions(batch["text"], BYTES_PER_TOKEN * pool_tokens):
             pending.append(_Pool(batch["doc_id"][part], *tokenizer.encode(batch["text"][part])))
             if sum(len(pool.tokens) for pool in pending) >= pool_tokens:
                 yield _Pool.joined(pending)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from waytally.llm.arrays import binary_column, flat_bytes, offsets_of
@@ -19,10 +20,11 @@ MAX_VOCABULARY_BYTES = 64 << 20
 # How vocabularies of the GPT-2 family split text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_WORDS, LONGEST_CACHED_WORD = 1 << 18, 64
+# Words are encoded together, with this between them. No word holds it, since words end with their last letter.
+_SEPARATOR = "a\0"
 
 # The splitter's regular expression engine gives up on runs of a million characters, so longer ones are cut first.
-LONGEST_RUN = 100_000
+LONGEST_WORD_BYTES = 100_000
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -38,39 +40,50 @@ class Tokenizer:
 
     def __init__(self, vocabulary: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end_id = max(ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
-        self._encode_known = lru_cache(CACHED_WORDS)(self._encode_word)
+        self.encoding = tiktoken.Encoding(
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: self.end_id}
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and their number for each text.
 
-        No token reaches over the start of a space that touches a printable ASCII character. So the texts are cut
-        there, and each distinct word is encoded once, which gives the same ids several times faster.
+        Each distinct word is encoded once, which gives the ids of the whole texts several times faster.
         """
         data, borders = flat_bytes(texts)
-        printable = np.pad((data > 32) & (data < 127), 1)
-        is_cut = np.append((data == 32) & (printable[:-2] | printable[2:]), True)
-        is_cut[borders] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_cuts(data, borders)
         words = binary_column(data, cuts).dictionary_encode()
-        encoded = [
-            self._encode_known(word) if len(word) <= LONGEST_CACHED_WORD else self._encode_word(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, places = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        separated, _ = flat_bytes(pc.binary_join_element_wise(words.dictionary, b"", _SEPARATOR.encode()))
+        known = self.encoding.encode_to_numpy(str(separated.data, "utf-8"), allowed_special="all").astype(self.dtype)
+        sizes = np.diff(np.flatnonzero(known == self.end_id), prepend=-1) - 1
+        known = binary_column(known[known != self.end_id], self.dtype.itemsize * offsets_of(sizes))
+
+        ids, places = flat_bytes(known.cast(pa.large_binary()).take(words.indices))
         counts = np.diff(places[np.searchsorted(cuts, borders)]) // self.dtype.itemsize
         return np.insert(ids.view(self.dtype), offsets_of(counts)[1:], self.end_id), counts + 1
 
-    def _encode_word(self, word: bytes) -> bytes:
-        text, ids = word.decode(), []
-        for first in range(0, len(text), LONGEST_RUN):
-            ids += self.encoding.encode_ordinary(text[first : first + LONGEST_RUN])
-        return np.array(ids, self.dtype).tobytes()
-
 
 @lru_cache(maxsize=1)
 def tokenizer_for(vocabulary: bytes) -> Tokenizer:
-    """The tokenizer of a vocabulary, which a worker keeps from task to task together with the words that it knows."""
+    """The tokenizer of a vocabulary, which a worker keeps from task to task."""
     return Tokenizer(vocabulary)
+
+
+def _word_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Places at which `SPLIT_PATTERN` always splits, so that the parts can be encoded by themselves.
+
+    They lie before a space that touches a printable ASCII character, after a line break between two such characters,
+    and between an ASCII letter and any ASCII character that is no letter.
+    """
+    printable, letter = np.pad((data > 32) & (data < 127), 1), (data | 32) - np.uint8(ord("a")) < 26
+    is_cut = np.append((data == 32) & (printable[:-2] | printable[2:]), True)
+    is_cut[1:] |= (data == 10) & printable[:-2] & printable[2:]
+    is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 128)
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    overlong = np.flatnonzero(np.diff(cuts) > LONGEST_WORD_BYTES)
+    for start, end in zip(cuts[overlong], cuts[overlong + 1]):
+        characters = start + np.flatnonzero(data[start:end] & 0xC0 != 0x80)
+        is_cut[characters[::LONGEST_WORD_BYTES]] = True
+    return np.flatnonzero(is_cut) if len(overlong) else cuts
