@@ -7,6 +7,8 @@ Records are NumPy structured arrays whose field `to` holds the number of that gr
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,10 +47,9 @@ class Routing:
 
     def _strides(self) -> list[int]:
         """For each shuffle, the size of the range of groups that it takes a record to."""
-        strides = [1]
-        while strides[0] * self.fan_out < self.groups:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        shuffles = next(number for number in itertools.count(1) if self.fan_out**number >= self.groups)
+        ranges_per_step = math.ceil(self.groups ** (1 / shuffles))
+        return [ranges_per_step**left for left in reversed(range(shuffles))]
 
 
 def hold(records: np.ndarray) -> pa.Table:

@@ -32,7 +32,7 @@ from waytally.llm.suffix_sort import sort_suffixes
 from waytally.session import ship_library, shuffle_tasks
 
 SHARD_BYTES = 8 << 20
-FAN_OUT = 2048
+FAN_OUT = 8192
 FREQUENT_ANCHOR = 50_000
 CONTEXT_BYTES_AT_ONCE = 16 << 20
 
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
     per_id = texts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.length("text")).alias("bytes"))
     size = per_id.agg(F.count("*").alias("ids"), F.max("rows").alias("rows"), F.sum("bytes").alias("bytes")).first()
-    # Shards are dealt by id, so repeated rows are counted first. Where ids are unique that shuffle is spared.
+    # Repeated rows would all go to one shard, so they are counted first. Where ids are unique that shuffle is spared.
     if (size.rows or 0) > 1:
         texts = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
     else:
@@ -71,7 +71,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     groups = max(math.ceil(((size.bytes or 0) + 32 * size.ids) / SHARD_BYTES), shuffle_tasks(docs.sparkSession))
     routing = Routing(groups, FAN_OUT)
     steps = _Steps(min_bytes, routing, FREQUENT_ANCHOR)
-    shards = texts.withColumn("address", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int")).groupBy("address")
+    address = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int")
+    shards = texts.withColumn("address", address).groupBy("address")
 
     def in_buckets(step: Callable, parcels: DataFrame, dtype: np.dtype) -> DataFrame:
         return routing.deliver(parcels, dtype).applyInArrow(lambda key, mail: step(key[0].as_py(), mail), PARCELS)
