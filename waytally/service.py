@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -46,7 +47,9 @@ def run_monitor(
     registry, opening = open_registry(spark, config.registry), opening_offsets(spark, settings, output)
     frames = config.source.frames(spark, opening)
 
-    with running(start_monitor(frames, settings, registry, output, rules, opening)) as queries:
+    with ExitStack() as ending:
+        ending.callback(output.settle)
+        queries = ending.enter_context(running(start_monitor(frames, settings, registry, output, rules, opening)))
         on_start(queries)
         reports = [_ProgressReport(query, settings.trigger_seconds) for query in queries]
         finished = False
@@ -54,7 +57,6 @@ def run_monitor(
             finished = all([query.awaitTermination(POLL_SECONDS) for query in queries])
             for report in reports:
                 report.log_latest_batch()
-    output.settle()
 
 
 def compact_tables(spark: SparkSession, tables_dir: str) -> list[str]:
