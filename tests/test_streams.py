@@ -133,7 +133,7 @@ def feed(folder, queries, batches: list[list[dict]]):
 
 
 def test_a_small_batch_writes_only_its_own_vehicles_however_many_are_flagged(spark, tmp_path, tmp_path_factory):
-    landing, alerts = tmp_path_factory.mktemp("landing"), ParquetTable(spark, str(tmp_path), FUEL_ALERTS)
+    landing, alerts = tmp_path_factory.mktemp("landing"), ParquetTable(spark, f"{tmp_path}/tables", FUEL_ALERTS)
     fleet = [message(number, 0, f"v{number}", fuellevel=5.0) for number in range(3000)]
     levels = [50.0, 5.0, 5.0, 50.0, 50.0]
     small = [[message(3000 + number, 1 + number, "v7", fuellevel=level)] for number, level in enumerate(levels)]

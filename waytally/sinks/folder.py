@@ -60,9 +60,13 @@ class Folder:
 
     def publish(self, name: str, writer: DataFrameWriter) -> None:
         """Write Parquet where readers don't look, then give it its name. Nothing is ever overwritten."""
+        self.move_in(self.stage(writer), name, is_own=True)
+
+    def stage(self, writer: DataFrameWriter) -> str:
+        """Write Parquet where readers don't look, and return that place."""
         pending = self / f"_pending-{uuid.uuid4().hex}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(pending)
-        self.move_in(pending, name, is_own=True)
+        return pending
 
     def move_in(self, source: str, name: str, is_own: bool = False) -> None:
         """Make the finished folder `source` an entry of this one. If this run wrote it, it counts as published."""

@@ -6,13 +6,15 @@ with is removed, so it lists a few entries per trigger however long the job has
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waytally.session import together
 from waytally.sinks.folder import Folder
 from waytally.sinks.layouts import Layout
 from waytally.sources.files import stream_folder
@@ -35,32 +37,36 @@ class Handover:
         self._follower: StreamingQuery | None = None
         self._waiting: dict[str, int | None] = {}
 
-    def write(self, rows: DataFrame, token: str | None = None) -> None:
-        """Hand the rows over, unless that was done under this token before."""
-        name = f"batch-{token}"
+    def write(self, rows: DataFrame, token: str | None = None, alongside: Sequence[Callable[[], None]] = ()) -> None:
+        """Hand the rows over, unless that was done under this token before.
+
+        The actions `alongside` run at the same time, and the follower sees the rows only if all of them succeed.
+        """
+        name, writer = f"batch-{token}", self._layout.shape(rows).write
         if name in self._folder:
             # A stream saves its state only while the batch is computed, so a repeated batch is computed too.
-            rows.write.format("noop").mode("append").save()
+            together(self._spark, writer.format("noop").mode("append").save, *alongside)
             return
-        self._folder.publish(name, self._layout.shape(rows).write)
+        staged, *_ = together(self._spark, partial(self._folder.stage, writer), *alongside)
+        self._folder.move_in(staged, name, is_own=True)
         self._waiting[name] = None
         self._remove_taken()
 
     def connect(
         self, leader: StreamingQuery, follow: Callable[[DataFrame, StreamSettings], StreamingQuery]
     ) -> list[StreamingQuery]:
-        """Start the query that follows `leader`, and return both. A job that only catches up runs them in turn."""
-        with ExitStack() as on_failure:
-            on_failure.callback(leader.stop)
-            settings = self._settings
-            if settings.trigger_seconds is None:
-                leader.awaitTermination()
-            else:
-                settings = replace(settings, trigger_seconds=min(settings.trigger_seconds, POLL_SECONDS))
+        """Start the query that follows `leader`, and return both; for a job that only catches up, once they have."""
+        with ExitStack() as unfinished:
+            unfinished.callback(leader.stop)
             # An entry that has been dealt with may vanish while the folder is being listed.
             rows = stream_folder(self._spark, self._folder.path, self._layout.schema, ignoreMissingFiles=True)
-            self._follower = follow(rows, settings)
-            on_failure.pop_all()
+            self._follower = follow(rows, replace(self._settings, trigger_seconds=POLL_SECONDS))
+            unfinished.callback(self._follower.stop)
+            if self._settings.trigger_seconds is None:
+                leader.awaitTermination()
+                self._follower.processAllAvailable()
+            else:
+                unfinished.pop_all()
         return [leader, self._follower]
 
     def _remove_taken(self) -> None:

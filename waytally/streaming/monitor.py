@@ -197,15 +197,15 @@ class _Monitor:
         with cached(self._judge(frames, clock)) as rows:
             latest = F.unix_micros(F.greatest(F.max("arrived_at"), clock))
             latest, targets = rows.select(latest, F.collect_set("target")).first()
-            # Where frames come again later on, all ids are remembered, so that no repeat is taken for a late frame.
-            notable = rows if self._redelivers_later else rows.where(F.isnotnull("target"))
-            with cached(self._recent.unseen(notable, batch)) as fresh:
-                writes = (partial(write_to(tables[name], F.col("target") == name), fresh, batch) for name in targets)
-                together(rows.sparkSession, partial(self._recent.remember, fresh, latest, batch), *writes)
             reached = (F.max("topic_offset") + 1).alias("next_offset"), instant(latest).alias("arrived_at")
             offsets = rows.groupBy("topic_partition").agg(*reached)
             heard = decisive_messages(rows, self._rules.vehicle_idle_seconds)
-            self.heard.write(heard.unionByName(offsets, allowMissingColumns=True), batch.token)
+            # Where frames come again later on, all ids are remembered, so that no repeat is taken for a late frame.
+            notable = rows if self._redelivers_later else rows.where(F.isnotnull("target"))
+            with cached(self._recent.unseen(notable, batch)) as fresh:
+                writes = [partial(write_to(tables[name], F.col("target") == name), fresh, batch) for name in targets]
+                writes.append(partial(self._recent.remember, fresh, latest, batch))
+                self.heard.write(heard.unionByName(offsets, allowMissingColumns=True), batch.token, alongside=writes)
         if output.purger is not None:
             output.purger.advance(latest)
 
