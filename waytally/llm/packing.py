@@ -24,8 +24,8 @@ from waytally.llm.columns import valid_text
 from waytally.llm.tokenizer import Tokenizer, read_vocabulary, tokenizer_for
 from waytally.session import ship_library
 
-POOL_TOKENS = 1 << 22
-BYTES_PER_TOKEN = 4
+POOL_TOKENS = 1 << 21
+BYTES_PER_TOKEN = 3
 
 SEQUENCES = (
     "shard int, sequence long, n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
