@@ -48,6 +48,7 @@ def find_leaks(
     Documents are named by `doc_id` and `row_key`.
 
     Null texts are empty, an item of fewer than `min_tile_words` words matches nothing, and a repeated item counts once.
+    An empty table gives no rows, and further columns are ignored.
     """
     if min_tile_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_tile_words must be positive, and min_coverage above 0 and at most 1")

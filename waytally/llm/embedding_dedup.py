@@ -34,7 +34,8 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, seed: int = 0
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero, or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows link with each other, and rows that
-    share an id are otherwise judged each by its own vector.
+    share an id are otherwise judged each by its own vector. An empty table gives no rows, and further columns are
+    ignored.
     """
     if not -1 < min_cosine <= 1:
         raise ValueError("min_cosine must lie above -1 and be at most 1")

@@ -105,9 +105,10 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 512) -> Langu
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
     """Give each row's `doc_id`, the `lang_pred` of its whole `text`, the margin as `score`, and if it is `rejected`.
 
-    The margin lies between 0 and 1, and under `min_margin` the text is rejected. Of equally good languages the first
-    in order is named. A null text, one without a letter, and any text under a model without languages is 'und' with
-    score 0 and rejected. A model's only language competes with no dictionary at all. Rows are judged one by one.
+    The margin lies between 0 and 1, and under `min_margin` the text is rejected. Of equally good languages the first in
+    order is named. A null text, one without a letter, and any text under a model without languages is 'und' with score
+    0 and rejected. A model's only language competes with no dictionary at all. Rows are judged one by one. An empty
+    table gives no rows, and further columns are ignored.
     """
     judged = docs.select("doc_id", _language(docs.sparkSession, model).alias("language"))
     return judged.select("doc_id", "language.*", _is_rejected(F.col("language"), min_margin).alias("rejected"))

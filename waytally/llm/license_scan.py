@@ -43,10 +43,11 @@ _MATCHES = "array<struct<license: string, family: string, coverage: double, star
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.8) -> DataFrame:
     """Give each row's `doc_id`, the `matches` in its whole `text`, their distinct `licenses` and strictest `family`.
 
-    A match has a `license`, its `family`, the `coverage` of the template's words, which is at least `min_coverage`,
-    and the characters from `start` (counted from 0) up to `end`. Of overlapping matches the one with the best
-    alignment score less its missing words is kept, then the more complete, then the earlier template's. A null or
-    empty text has no matches and a null family, and rows are judged one by one.
+    A match has a `license`, its `family`, the `coverage` of the template's words, which is at least `min_coverage`, and
+    the characters from `start` (counted from 0) up to `end`. Of overlapping matches the one with the best alignment
+    score less its missing words is kept, then the more complete, then the earlier template's. A null or empty text has
+    no matches and a null family, and rows are judged one by one. An empty table gives no rows, and further columns are
+    ignored.
     """
     ship_library(docs.sparkSession)
     index = LicenseIndex(default_templates() if templates is None else templates, min_coverage)

@@ -121,7 +121,8 @@ def plan_mix(
     and no word is taken again before all others of its source have been.
 
     A null text has no words, null is a source like any other, and a null or negative weight is 0. Rows that are equal
-    in `doc_id`, `source` and `text` are one document. A long document spans many blocks.
+    in `doc_id`, `source` and `text` are one document. A long document spans many blocks. An empty table gives no rows,
+    and further columns are ignored.
     """
     if min(volume, max_passes) < 0 or min(block_words, shard_blocks) < 1:
         raise ValueError("volume and max_passes must not be negative, and blocks and shards not empty")

@@ -4,8 +4,8 @@ Only a document that is longer than a sequence is cut. The pieces go, longest fi
 that still has room for it, which a segment tree over the free capacities finds in logarithmic time (Ding et al.,
 "Fewer truncations improve language modeling", ICML 2024).
 
-Each partition of the input is packed by itself, in pools of a few million tokens. That needs no shuffle, keeps the
-mix of an earlier stage, and leaves less than a sequence's worth more padding per pool than packing all at once.
+Each partition of the input is packed by itself, in pools of about two million tokens. That needs no shuffle, keeps
+the mix of an earlier stage, and is enough to bring padding well below one percent.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def pack_documents(docs: DataFrame, length: int = 2048, vocabulary_path: str | N
     the end of each segment. For each segment, `doc_ids` has its `doc_id`, `doc_rows` the number of its input row in
     the shard, and `doc_offsets` the tokens of that document before it, so that every text can be put together again.
 
-    Each row is a document of its own, also a repeated one or one with a null id. A null or empty text is just the
-    end id. Equally long pieces keep their order, and no documents give no sequences.
+    Each row is a document of its own, also a repeated one or one with a null id. A null or empty text is just the end
+    id. Equally long pieces keep their order. An empty table gives no rows, and further columns are ignored.
     """
     if length < 1:
         raise ValueError("length must be positive")

@@ -71,8 +71,9 @@ def score_quality(
     """Judge each row's whole `text` together with the site that the expressions `host` and `path` name.
 
     The result has `doc_id`, `host`, `path`, the classifier's `text_score`, the `host_score` and `path_score` that the
-    site's other documents give, the posterior `quality`, and `keep`, which is true from `threshold` on. A null text
-    is empty, null is a host or path like any other, and repeated rows each count and get equal results.
+    site's other documents give, the posterior `quality`, and `keep`, which is true from `threshold` on. A null text is
+    empty, null is a host or path like any other, and repeated rows each count and get equal results. An empty table
+    gives no rows, and further columns are ignored.
     """
     ship_library(docs.sparkSession)
     log_odds = by_portions(classifier.log_odds, valid_text(), "double")

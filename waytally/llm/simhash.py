@@ -44,7 +44,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     `component_id`.
 
     A null or blank text has the fingerprint 0 and links like any other. Repeated rows get equal results. A null
-    `doc_id` joins a group but names none that has another member.
+    `doc_id` joins a group but names none that has another member. An empty table gives no rows, and further columns are
+    ignored.
     """
     if shingle_words < 1 or not 0 <= max_distance <= 6:
         raise ValueError("shingle_words must be positive and max_distance between 0 and 6")

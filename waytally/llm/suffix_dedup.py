@@ -53,8 +53,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     row of `docs`: `doc_id`, `n_bytes`, the maximal removed `spans` (byte offsets from 0, without the end) and the
     `kept` bytes, which are binary since a cut can fall inside a character.
 
-    A null text is empty. Rows with the same `doc_id` don't count as earlier than each other, so repeated rows get
-    equal results, and a null `doc_id` counts as the largest. A text of any length is processed whole.
+    A null text is empty. Rows with the same `doc_id` don't count as earlier than each other, so repeated rows get equal
+    results, and a null `doc_id` counts as the largest. A text of any length is processed whole. An empty table gives no
+    rows, and further columns are ignored.
     """
     if not 16 <= min_bytes <= 1024:
         raise ValueError("min_bytes must lie between 16 and 1024")

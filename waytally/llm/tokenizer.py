@@ -23,8 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Words are encoded together, with this between them. No word holds it, since words end with their last letter.
 _SEPARATOR = "a\0"
 
-# The splitter's regular expression engine gives up on runs of a million characters, so longer ones are cut first.
-LONGEST_WORD_BYTES = 100_000
+# The splitter's regular expression engine gives up on runs of a million characters, so very long ones are cut first.
+LONGEST_WORD = 100_000
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -82,8 +82,8 @@ def _word_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 128)
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
-    overlong = np.flatnonzero(np.diff(cuts) > LONGEST_WORD_BYTES)
+    overlong = np.flatnonzero(np.diff(cuts) > LONGEST_WORD)
     for start, end in zip(cuts[overlong], cuts[overlong + 1]):
         characters = start + np.flatnonzero(data[start:end] & 0xC0 != 0x80)
-        is_cut[characters[::LONGEST_WORD_BYTES]] = True
+        is_cut[characters[::LONGEST_WORD]] = True
     return np.flatnonzero(is_cut) if len(overlong) else cuts

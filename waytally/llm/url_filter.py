@@ -48,8 +48,8 @@ def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: Iterable[Rule] = (
     is listed. An `entry` of the blocklist is a domain, which covers its subdomains, or a host with one exact path;
     a URL's user name, port and final dot don't hide it from the list.
 
-    A null URL or one without `://` has an empty host and path and is allowed. Null, empty and repeated entries
-    change nothing, and rows are judged one by one.
+    A null URL or one without `://` has an empty host and path and is allowed. Null, empty and repeated entries change
+    nothing, and rows are judged one by one. An empty table gives no rows, and further columns are ignored.
     """
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     entry = F.concat(F.lit("://"), F.trim("entry"))
