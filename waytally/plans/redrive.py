@@ -21,6 +21,7 @@ from waytally.sources.registry import Schemas, table_registry
 from waytally.sources.tables import SCHEMAS, SENSOR_COLUMNS, read_table
 
 RELEASED_MESSAGES = Layout("decoded_messages", SCHEMAS["sensor_messages"])
+ADMISSIONS = Layout("admissions", "vehicleid string, routeid string, vehicletype string, arrived_at timestamp")
 COUNTS_BEFORE = Layout(
     "counts_before_redrive", "target string, routeid string, vehicletype string, timestamp timestamp, totalcount long"
 )
@@ -29,12 +30,13 @@ INCOMPLETE_MESSAGES = Layout("incomplete_messages", SCHEMAS["sensor_messages"])
 
 
 class FrameArchive:
-    """The tables in one folder that a redrive keeps in step: decoded messages, the quarantine and both counts."""
+    """The tables in one folder that a redrive keeps in step: messages, admissions, quarantine and both counts."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         table = partial(ParquetTable, spark, folder)
-        self.messages, self.quarantine = table(RELEASED_MESSAGES), table(FRAME_QUARANTINE)
+        self.messages, self.admissions = table(RELEASED_MESSAGES), table(ADMISSIONS)
+        self.quarantine = table(FRAME_QUARANTINE)
         self.totals, self.windows = table(TOTAL_TRAFFIC_UPDATES), table(WINDOW_TRAFFIC)
 
     def load(self, frames: DataFrame, registry: Schemas, registrations: DataFrame) -> None:
@@ -62,8 +64,8 @@ class FrameArchive:
     def _store(self, decoded: DataFrame) -> None:
         is_decoded = F.col("status") == "ok"
         self.messages.write(decoded.where(is_decoded).join(self.messages.read(), "message_id", "left_anti"))
-        # A released message can take the place of a later admission, on any route, so all are admitted anew.
-        admissions = cut_lineage(admit(self.messages.read()))
+        self._admit_anew(cut_lineage(decoded.where(is_decoded).select("vehicleid").distinct()))
+        admissions = self.admissions.read()
         together(
             self._spark,
             partial(_correct, self.totals, running_totals(admissions)),
@@ -71,6 +73,13 @@ class FrameArchive:
         )
         self.quarantine.replace(decoded.where(~is_decoded))
 
+    def _admit_anew(self, vehicles: DataFrame) -> None:
+        """A released message can take the place of a later admission of its vehicle, but of no other vehicle's."""
+        among = partial(lookup_join, lookup=vehicles, keys=["vehicleid"], lookup_rows=vehicles.count())
+        others = among(self.admissions.read(), spread_by="arrived_at", how="left_anti")
+        admitted = admit(among(self.messages.read(), spread_by="message_id"))
+        self.admissions.replace(others.unionByName(admitted.drop("message_id")))
+
 
 def frame_quarantine_redrive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Release the frames that arrived before their schema was registered, and list both counts before and after."""
