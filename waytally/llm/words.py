@@ -18,6 +18,9 @@ from waytally.llm.arrays import GOLDEN, among, flat_bytes, offsets_of, ranges, s
 
 WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
 
+# Hashing takes some 40 bytes per character, so a very long text is hashed part by part.
+WORDS_AT_ONCE = 1 << 15
+
 
 class Words(NamedTuple):
     """The words of several texts, one after the other. Those of text `i` are `offsets[i]` up to `offsets[i + 1]`."""
@@ -96,7 +99,11 @@ def split_words(texts: pa.Array) -> Words:
     starts, ends = true_runs(folded != 0, borders)
     offsets = np.searchsorted(starts, borders)
     rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    hashes = scramble(RollingHash(folded).between(starts, ends))
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), WORDS_AT_ONCE):
+        part, origin = slice(first, first + WORDS_AT_ONCE), starts[first]
+        characters = RollingHash(folded[origin : ends[part][-1]])
+        hashes[part] = scramble(characters.between(starts[part] - origin, ends[part] - origin))
     return Words(hashes, starts - borders[rows], ends - borders[rows], rows, offsets)
 
 
@@ -122,4 +129,4 @@ def lower_case_of(character_class: str) -> np.ndarray:
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first 2^`bits` powers of the polynomial's base, and of its inverse."""
     powers, inverses = (np.full(1 << bits, base, np.uint64) for base in (GOLDEN, pow(GOLDEN, -1, 1 << 64)))
-    return np.cumprod(powers), np.cumprod(inverses)
+    return np.cumprod(powers, out=powers), np.cumprod(inverses, out=inverses)
