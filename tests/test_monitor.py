@@ -237,6 +237,15 @@ def test_the_running_monitor_deletes_expired_sightings(spark, site):
     assert rows_of(stored, "message_id") == [(2,), (3,)]
 
 
+def test_state_partitions_follow_the_cores_unless_they_are_set(spark, site):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    land(site, [framed(message(1, 0))])
+    run_monitor(session, replace(load_config(site / "monitor.toml"), state_partitions=None), until_caught_up=True)
+    partitions = list((site / "checkpoints" / "counts" / "state" / "0").glob("[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_the_endless_monitor_takes_frames_as_they_land_until_it_is_stopped(spark, site, caplog):
     caplog.set_level(logging.INFO, "waytally")
     totals, stop = ParquetTable(spark, f"{site}/tables", layouts.TOTAL_TRAFFIC), threading.Event()

@@ -113,12 +113,12 @@ def off_route_vehicles(
         .withColumns({"traffic_date": utc_date("arrived_at"), "off_at": F.when(~F.col("on_route"), _place())})
         .groupBy(*day, "off_at")
         .agg(F.count("*").alias("messages"), F.min("arrived_at").alias("first_arrival"))
-        .withColumn("left_route", F.when(F.isnotnull("off_at"), F.col("routeid")))
+        .withColumn("to_measure", F.isnotnull("off_at"))
     )
     km = F.array_min(F.transform("landmarks", lambda landmark: arc_km(landmark, F.col("off_at"))))
     is_off = F.isnotnull("km")
     days = (
-        lookup_join(places, _landmarks(lines), ["left_route"], point_count, "vehicleid", "left")
+        lookup_join(places, _landmarks(lines), ["routeid", "to_measure"], point_count, "vehicleid", "left")
         .withColumn("km", km)
         .groupBy(*day)
         .agg(
@@ -150,7 +150,7 @@ def _landmarks(lines: DataFrame) -> DataFrame:
     route = Window.partitionBy("routeid")
     place, spacing = F.row_number().over(route.orderBy("stretch_no", "point_no")), F.count("*").over(route) / LANDMARKS
     chosen = lines.withColumn("is_landmark", place % F.ceil(spacing) == 0).where("is_landmark")
-    return chosen.groupBy(F.col("routeid").alias("left_route")).agg(F.collect_list(_place()).alias("landmarks"))
+    return chosen.groupBy("routeid").agg(F.collect_list(_place()).alias("landmarks"), F.lit(True).alias("to_measure"))
 
 
 def _along_stretch() -> WindowSpec:
