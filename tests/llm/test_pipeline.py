@@ -74,6 +74,11 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job", jobs_in(jobs).values())
+def test_a_row_of_nothing_but_nulls_gives_one_row(spark, tmp_path, job):
+    assert len(job(spark, write_corpus(tmp_path, **dict.fromkeys(SCHEMAS, [()]))).collect()) == 1
+
+
 def test_the_command_line_runs_a_corpus_job(spark, tmp_path, monkeypatch):
     data_dir = write_corpus(tmp_path, documents=[(1, "All rights reserved.")])
     monkeypatch.setattr("sys.argv", ["llm", "run", "document_licenses", data_dir, "--out", f"{tmp_path}/out"])
