@@ -137,4 +137,5 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
 def test_admission_and_rankings_shrink_their_groups_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(jobs()["busiest_routes_hourly"](spark, awkward_dir))
     assert plan.index("partial_min") < plan.index("hashpartitioning(vehicleid")
-    assert re.search(r"row_number\(\), 5, Partial", plan)
+    assert re.search(r"row_number\(\), 6, Partial", plan)
+    assert plan.count("ReadSchema") == 1

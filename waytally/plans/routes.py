@@ -38,16 +38,17 @@ def busiest_routes_hourly(spark: SparkSession, data_dir: str, routes: int = 5) -
     by_type = (
         _admissions(spark, data_dir).groupBy(period_start("arrived_at", HOUR).alias("hour_start"), *TRAFFIC_KEY).count()
     )
-    by_route = by_type.groupBy("hour_start", "routeid").agg(
+    # The hour's own total is ranked along with its routes and comes first, so admissions are computed only once.
+    totals = by_type.groupingSets([["hour_start", "routeid"], ["hour_start"]], "hour_start", "routeid").agg(
         F.sum("count").alias("totalcount"),
         F.min_by("vehicletype", F.struct(-F.col("count"), "vehicletype")).alias("top_vehicletype"),
     )
-    by_hour = by_type.groupBy("hour_start").agg(F.sum("count").alias("all_routes"))
-    share = F.col("totalcount") / F.col("all_routes")
+    share = F.col("totalcount") / F.max("totalcount").over(Window.partitionBy("hour_start"))
     return (
-        top_per_group(by_route, ["hour_start"], [F.desc("totalcount"), "routeid"], routes)
-        .join(by_hour, "hour_start")
-        .select("hour_start", "rank", "routeid", "totalcount", share.alias("share"), "top_vehicletype")
+        top_per_group(totals, ["hour_start"], [F.desc("totalcount"), "routeid"], 1 + routes)
+        .withColumns({"share": share, "rank": F.col("rank") - 1})
+        .where(F.col("rank") > 0)
+        .select("hour_start", "rank", "routeid", "totalcount", "share", "top_vehicletype")
     )
 
 
