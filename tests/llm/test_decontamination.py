@@ -80,6 +80,7 @@ def test_odd_rows_are_flagged_and_dropped_alike(spark, as_if_large):
     rows.append((4, "two three four five " * 9))
     docs = table(spark, "documents", [*rows, (5, f"{prose(1, 100_000)} {second}")])
     leaks = find_leaks(docs, table(spark, "benchmark", items))
+    assert physical_plan(leaks).count("ArrowEvalPython") == 1
 
     flagged = tuples(flag_contaminated(docs, leaks))
     clean = [(n, False, 0, None, None) for n in (1, 2, 3, 4)]
@@ -102,5 +103,4 @@ def test_planted_sample_passages_are_found_and_nothing_else(spark, data_root):
     docs = [(doc[0], " ".join(words_of(doc[1]))) for doc in stored_rows(data_root / "sf0.01", "documents")]
     expected = {doc_id: any(item in text for item in items) for doc_id, text in docs}
     result = benchmark_contamination(spark, str(data_root / "sf0.01"))
-    assert physical_plan(result).count("ArrowEvalPython") == 1
     assert sum(expected.values()) > 10 and dict(tuples(result, "doc_id", "contaminated")) == expected

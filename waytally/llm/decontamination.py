@@ -74,7 +74,9 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """
     worst_first = F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "tiles")
     summary = leaks.distinct().groupBy("row_key").agg(F.count("*").alias("items"), F.min(worst_first).alias("worst"))
-    rows = docs.select("doc_id", row_key("doc_id").alias("row_key")).join(summary, "row_key", "left")
+    summary, rows = cut_lineage(summary), docs.select("doc_id", row_key("doc_id").alias("row_key"))
+    tile_count = summary.select(F.sum(F.size("worst.tiles"))).first()[0] or 0
+    rows = lookup_join(rows, summary, ["row_key"], tile_count, "row_key", "left")
     counts = F.col("items").isNotNull().alias("contaminated"), F.nvl("items", F.lit(0)).alias("n_items")
     return rows.select("doc_id", *counts, "worst.item_id", "worst.coverage", "worst.tiles")
 
