@@ -35,17 +35,33 @@ def by_brute_force(rows: list[tuple], min_cosine: float) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "min_cosine", "per_cell", "per_tile"),
-    [(64, 0.98, 20, 64), (5, 0.999, 0.01, 4096), (100, 0.7, 2048, 200)],
+    ("dimensions", "min_cosine", "limits"),
+    [
+        (64, 0.98, {"TILES_WITHOUT_GRID": 0, "TILE_FILL": 0.3, "VECTORS_PER_TILE": 64, "CROWD": 64}),
+        (5, 0.999, {"TILES_WITHOUT_GRID": 0, "TILE_FILL": 1e-5, "VECTORS_PER_TILE": 300}),
+        (100, 0.7, {"VECTORS_PER_TILE": 200, "CROWD": 200}),
+        (64, 0.98, {"NUMBERS_PER_TILE": 64 * 90}),
+    ],
 )
-def test_no_link_is_missed_or_counted_twice(spark, monkeypatch, dimensions, min_cosine, per_cell, per_tile):
-    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_CELL", per_cell)
-    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_TILE", per_tile)
+def test_no_link_is_missed_or_counted_twice(spark, monkeypatch, dimensions, min_cosine, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(embedding_dedup, name, value)
     rows = planted_vectors(dimensions, min_cosine)
     result = embedding_groups(table(spark, "embeddings", rows), min_cosine)
     assert sorted(tuples(result)) == sorted(by_brute_force(rows, min_cosine))
 
 
+@pytest.mark.parametrize("limits", [{"CROWD": 500}, {"TILES_WITHOUT_GRID": 0, "TILE_FILL": 2, "VECTORS_PER_TILE": 900}])
+def test_pairs_across_the_walls_inside_a_task_count_once(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(embedding_dedup, name, value)
+    dice = np.random.default_rng(7)
+    triples = np.repeat(dice.normal(size=(1200, 64)), 3, axis=0) + dice.normal(0, 0.14, (3600, 64))
+    crowd = dice.normal(size=64) + dice.normal(0, 0.09, (800, 64))
+    rows = [(n, vector, 1) for n, vector in enumerate(np.vstack([triples, crowd]).astype(np.float32).tolist())]
+    assert sorted(tuples(embedding_groups(table(spark, "embeddings", rows)))) == by_brute_force(rows, 0.98)
+
+
 def test_a_crowd_of_near_copies_is_counted_without_comparing_its_billions_of_pairs(spark):
     wobble = "transform(sequence(1, 8), axis -> float(axis + (id * id * axis + id) % 1009 / 1e4 + id / 1e6))"
     crowd = spark.range(60_000).selectExpr("id AS vec_id", f"{wobble} AS embedding", "1 AS label")

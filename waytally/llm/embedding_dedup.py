@@ -1,9 +1,9 @@
 """Near-duplicate vectors by a subspace pigeonhole join (see `pigeonhole`), which misses no pair.
 
 A task returns how many links each of its vectors has, and a spanning forest of them, never the pairs. Exact copies
-are one vector with a weight, and a crowded cell is cut into tiles that are compared in different tasks. The vectors
-of a crowd that lie within half the threshold's angle of its centre all link with each other, so the links inside
-such a core are counted without comparing anything.
+are one vector with a weight. A task holds at most two tiles of vectors: a label or a cell with more is cut into tiles
+that are paired in different tasks. The vectors of a crowd that lie within half the threshold's angle of its centre all
+link with each other, so the links inside such a core are counted without comparing anything.
 """
 
 from __future__ import annotations
@@ -19,9 +19,16 @@ from waytally.llm.pigeonhole import CELLS, NO_CORE, PigeonholeJoin
 from waytally.operators.joins import lookup_join
 from waytally.session import cut_lineage, ship_library, shuffle_tasks
 
-# A label's grid is halved until a cell should hold the first number of vectors. With over the second, it is crowded.
-VECTORS_PER_CELL = 2048
-VECTORS_PER_TILE = 4096
+# A tile stays within both limits. A label's grid is halved until a cell should fill the given share of a tile.
+VECTORS_PER_TILE = 1 << 15
+NUMBERS_PER_TILE = 1 << 22
+TILE_FILL = 0.75
+
+# Pairing this many tiles repeats a vector less often than sending it to the cells of each block would.
+TILES_WITHOUT_GRID = 16
+
+# This many vectors are a crowd if they share a cell that should hold half as many.
+CROWD = 4096
 
 _CELL = ["group", "block", "cell"]
 
@@ -46,7 +53,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, seed: int = 0
     sums = F.count("*").alias("copies"), F.min("vec_id").alias("least_id")
     nodes = rows.where(F.length("content") > 0).groupBy("content", "group", "embedding").agg(*sums)
     nodes = cut_lineage(nodes.withColumn("node", node_key(F.col("least_id"), F.col("content"))))
-    found = cut_lineage(_find_links(nodes, PigeonholeJoin(min_cosine, seed, VECTORS_PER_CELL)))
+    found = cut_lineage(_find_links(nodes, PigeonholeJoin(min_cosine, seed)))
 
     forests = found.where(F.col("node") != F.col("root")).select(F.col("node").alias("a"), F.col("root").alias("b"))
     copied = nodes.where(F.col("copies") > 1).select("content", "least_id", F.col("copies") - 1)
@@ -72,28 +79,36 @@ def _find_links(nodes: DataFrame, join: PigeonholeJoin) -> DataFrame:
     """Rows of a `node`, some of its `links` and a `root` that it is connected to, which together tell all links."""
 
     @F.arrow_udf(CELLS)
-    def cells(embeddings: pa.Array, group_sizes: pa.Array) -> pa.Array:
-        return join.cells(embeddings, group_sizes)
+    def cells(embeddings: pa.Array, loads: pa.Array) -> pa.Array:
+        return join.cells(embeddings, loads)
+
+    def place(rows: DataFrame, load: Column) -> DataFrame:
+        return rows.select("node", "copies", "embedding", "group", "core", F.inline_outer(cells("embedding", load)))
 
-    def compare(tiles: DataFrame) -> DataFrame:
-        pair = [*_CELL, "low_tile", "high_tile"]
+    def compare(rows: DataFrame) -> DataFrame:
+        tile_count, pair = F.col("size") / _tile_size(), [*_CELL, "low_tile", "high_tile"]
+        load = F.when(tile_count > TILES_WITHOUT_GRID, tile_count / TILE_FILL).otherwise(1.0)
+        tiles = _in_tile_pairs(place(rows, load))
         tiles = tiles.select(*pair, "tile", "core", "guest_axes", "node", "copies", "embedding")
         by_pair = tiles.repartition(shuffle_tasks(nodes.sparkSession), *pair).groupBy(*pair)
         return by_pair.applyInArrow(lambda rows: join.compare(rows), "node binary, links long, root binary")
 
-    large_groups = _sizes_over(nodes, ["group"], join.vectors_per_cell)
+    large_groups = _sizes_over(nodes, ["group"], F.least(_tile_size(), F.lit(CROWD)))
     sized = _look_up(nodes, large_groups, ["group"], "left").fillna({"size": 1})
-    placed = sized.select("node", "copies", "embedding", "group", F.inline_outer(cells("embedding", "size")))
-    crowded_cells = _sizes_over(placed, _CELL, VECTORS_PER_TILE)
+    loose = sized.withColumn("core", F.lit(NO_CORE))
+    finely_placed = place(loose.where(F.col("size") > CROWD), 2 * F.col("size") / CROWD)
+    crowded_cells = _sizes_over(finely_placed, _CELL, F.lit(CROWD))
     if crowded_cells.isEmpty():
-        one_tile = dict.fromkeys(["low_tile", "high_tile", "tile"], F.lit(0))
-        return compare(placed.withColumns({**one_tile, "core": F.lit(NO_CORE)}))
+        return compare(loose)
 
-    members = cut_lineage(_core_members(nodes, _look_up(placed, crowded_cells, _CELL), join.min_cosine))
+    members = cut_lineage(_core_members(nodes, _look_up(finely_placed, crowded_cells, _CELL), join.min_cosine))
     cores = cut_lineage(members.groupBy("core").agg(F.sum("copies").alias("weight"), F.min("node").alias("root")))
     inside = _look_up(members, cores, ["core"]).select("node", F.col("weight") - F.col("copies"), "root")
-    placed = _look_up(placed, members.drop("copies"), ["node"], "left").fillna({"core": NO_CORE})
-    return compare(_in_tile_pairs(placed)).union(inside)
+    return compare(_look_up(sized, members.drop("copies"), ["node"], "left").fillna({"core": NO_CORE})).union(inside)
+
+
+def _tile_size() -> Column:
+    return F.least(F.lit(VECTORS_PER_TILE), F.ceil(NUMBERS_PER_TILE / F.col("group.length")))
 
 
 def _core_members(nodes: DataFrame, in_crowded_cells: DataFrame, min_cosine: float) -> DataFrame:
@@ -120,15 +135,15 @@ def _core_members(nodes: DataFrame, in_crowded_cells: DataFrame, min_cosine: flo
 def _in_tile_pairs(placed: DataFrame) -> DataFrame:
     """Repeat each row for every pair of its cell's tiles that its own `tile` is in.
 
-    A crowded cell's largest core has tiles of its own, numbered below 0, which are not paired with each other.
+    An overfull cell's largest core has tiles of its own, numbered below 0, which are not paired with each other.
     """
     core, count = F.col("core"), F.col("count")
     largest = F.max(F.struct(F.when(core != NO_CORE, count).otherwise(0).alias("size"), "core")).alias("largest")
     cells = placed.groupBy(*_CELL, "core").count().groupBy(*_CELL).agg(F.sum(count).alias("size"), largest)
-    rows = _look_up(placed, cut_lineage(cells.where(F.col("size") > VECTORS_PER_TILE)), _CELL, "left")
+    rows = _look_up(placed, cut_lineage(cells.where(F.col("size") > _tile_size())), _CELL, "left")
 
-    core_tiles = F.coalesce(F.ceil(F.col("largest.size") / VECTORS_PER_TILE), F.lit(0))
-    loose_tiles = F.coalesce(F.ceil((F.col("size") - F.col("largest.size")) / VECTORS_PER_TILE), F.lit(1))
+    core_tiles = F.coalesce(F.ceil(F.col("largest.size") / _tile_size()), F.lit(0))
+    loose_tiles = F.coalesce(F.ceil((F.col("size") - F.col("largest.size")) / _tile_size()), F.lit(1))
     in_largest, ticket = (core != NO_CORE) & (core == F.col("largest.core")), F.xxhash64(F.lit(1), "node")
     tile = F.when(in_largest, -1 - F.pmod(ticket, core_tiles)).otherwise(F.pmod(ticket, loose_tiles))
     partners = F.when(loose_tiles > 0, F.sequence(F.when(in_largest, 0).otherwise(-core_tiles), loose_tiles - 1))
@@ -136,7 +151,7 @@ def _in_tile_pairs(placed: DataFrame) -> DataFrame:
     return paired.withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
 
 
-def _sizes_over(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+def _sizes_over(rows: DataFrame, keys: list[str], limit: Column) -> DataFrame:
     return cut_lineage(rows.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > limit))
 
 

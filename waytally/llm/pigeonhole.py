@@ -5,6 +5,9 @@ Unit vectors with a cosine of at least c have a squared distance of at most 2 -
 block is then range-joined on a grid: a vector goes to all cells within half the block's radius, so two vectors in
 range share a cell. What is in range is verified by its cosine in double precision.
 
+There are two grids. The outer one divides a large label between tasks, and is as coarse as a task's memory allows,
+since a vector is shuffled once for each of its cells. The inner one is laid over a task's vectors after the shuffle.
+
 A pair counts only in the first block and cell in which it is found, so the union of the blocks' candidates is formed
 without shuffling a single pair.
 """
@@ -12,6 +15,7 @@ without shuffling a single pair.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -26,8 +30,15 @@ BLOCK_DIMENSIONS = 8
 # Slabs that are narrower still would mostly repeat the vectors of their neighbours.
 MOST_HALVINGS_PER_AXIS = 2
 
+# A halved cell keeps more than half of its vectors, because those near the new wall are on both sides of it.
+RELIEF_PER_HALVING = 1.6
+
+# A wall with a larger share of the vectors on both sides makes more pairs to compare, not fewer.
+MOST_SHARED = math.sqrt(2) - 1
+
 ROWS_PER_STEP = 256
 NO_CORE = 0
+EVERY_BLOCK = -1
 
 CELLS = "array<struct<block: long, cell: long, guest_axes: long>>"
 _CELL = pa.struct({"block": pa.int64(), "cell": pa.int64(), "guest_axes": pa.int64()})
@@ -43,11 +54,13 @@ class PigeonholeJoin:
 
     min_cosine: float
     seed: int
-    vectors_per_cell: int
 
-    def cells(self, embeddings: pa.Array, group_sizes: pa.Array) -> pa.Array:
-        """For each vector its cells in all blocks, each with the axes along which it is not the vector's first."""
-        halvings = np.ceil(np.log2(group_sizes.to_numpy() / self.vectors_per_cell))
+    def cells(self, embeddings: pa.Array, loads: pa.Array) -> pa.Array:
+        """For each vector its outer cells in all blocks, each with the axes along which it is not the vector's first.
+
+        A vector's load is how many cells its label would fill. Up to 1 there is no grid, but one cell for all blocks.
+        """
+        halvings = np.ceil(np.log(loads.to_numpy()) / math.log(RELIEF_PER_HALVING))
         halvings = halvings.clip(0, MOST_HALVINGS_PER_AXIS * BLOCK_DIMENSIONS).astype(np.int64)
         kinds = embeddings.value_lengths().to_numpy().astype(np.int64) << 8 | halvings
         order, parts = np.argsort(kinds), []
@@ -61,33 +74,38 @@ class PigeonholeJoin:
 
         Returns the `links` found for each `node`, with its partners' `copies` counted, and the `root` they lead to.
         """
-        block, low_tile, high_tile = (tiles[name][0].as_py() for name in ("block", "low_tile", "high_tile"))
-        tiles = tiles.sort_by([("tile", "ascending"), ("node", "ascending")])
-        vectors = _scaled(tiles["embedding"].combine_chunks())
-        rotated, norms = self._rotated(vectors), np.linalg.norm(vectors, axis=1)
-        guest_axes, copies = tiles["guest_axes"].to_numpy().astype(np.uint8), tiles["copies"].to_numpy()
-        cores, budget, count = tiles["core"].to_numpy(), self._budget(rotated), len(tiles)
-        low_count = np.count_nonzero(tiles["tile"].to_numpy() == low_tile)
-
-        links, roots = np.zeros(count, np.int64), np.arange(count)
-        for first in range(0, low_count, ROWS_PER_STEP):
-            a = np.arange(first, min(first + ROWS_PER_STEP, low_count))
-            b = np.arange(first if low_tile == high_tile else low_count, count)
-            near = _in_range(rotated[block, a], rotated[block, b], budget) & (a[:, None] < b)
-            a, b, near = _trimmed(a, b, near & (guest_axes[a, None] & guest_axes[b] == 0))
-            a, b, near = _trimmed(a, b, near & ((cores[a, None] != cores[b]) | (cores[b] == NO_CORE)))
-            for earlier in range(block):
-                if len(a):
-                    a, b, near = _trimmed(a, b, near & ~_in_range(rotated[earlier, a], rotated[earlier, b], budget))
+        tiles = tiles.sort_by([(name, "ascending") for name in ("tile", "core", "node")])
+        vectors, copies = _scaled(tiles["embedding"].combine_chunks()), tiles["copies"].to_numpy()
+        norms, links, roots = np.linalg.norm(vectors, axis=1), np.zeros(len(tiles), np.int64), np.arange(len(tiles))
+        for a, b, near in self._candidates(tiles, self._rotated(vectors)):
             near &= vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b]) >= self.min_cosine
             links[a] += near @ copies[b]
             links[b] += copies[a] @ near
-            ends = np.nonzero(near & (roots[a, None] != roots[b]))
-            roots = least_connected(roots[a[ends[0]]], roots[b[ends[1]]], count)[roots]
+            from_a, to_b = np.nonzero(near & (roots[a, None] != roots[b]))
+            if len(from_a):
+                roots = least_connected(roots[a[from_a]], roots[b[to_b]], len(tiles))[roots]
         linked = np.flatnonzero(links)
         nodes = tiles["node"]
         return pa.table({"node": nodes.take(linked), "links": links[linked], "root": nodes.take(roots[linked])})
 
+    def _candidates(self, tiles: pa.Table, rotated: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Two lists of rows at a time, and which of their pairs are in range here and in no earlier block or cell."""
+        own_block, low_tile, high_tile = (tiles[name][0].as_py() for name in ("block", "low_tile", "high_tile"))
+        tile, cores, outer_axes = (tiles[name].to_numpy() for name in ("tile", "core", "guest_axes"))
+        budget, guest_axes = self._budget(rotated), np.zeros(len(tiles), np.uint16)
+        for block in range(len(rotated)) if own_block == EVERY_BLOCK else [own_block]:
+            for members, inner_axes in _inner_cells(rotated[block], _reach(budget)):
+                guest_axes[members] = outer_axes[members] << BLOCK_DIMENSIONS | inner_axes
+                for a, b in _steps(members[tile[members] == low_tile], members[tile[members] == high_tile], cores):
+                    near = _in_range(rotated[block, a], rotated[block, b], budget) & (a[:, None] < b)
+                    a, b, near = _trimmed(a, b, near & (guest_axes[a, None] & guest_axes[b] == 0))
+                    a, b, near = _trimmed(a, b, near & ((cores[a, None] != cores[b]) | (cores[b] == NO_CORE)))
+                    for earlier in rotated[:block]:
+                        if len(a):
+                            a, b, near = _trimmed(a, b, near & ~_in_range(earlier[a], earlier[b], budget))
+                    if len(a):
+                        yield a, b, near
+
     def _rotated(self, vectors: np.ndarray) -> np.ndarray:
         """Random signs and a Walsh-Hadamard transform, giving integer coordinates by block, vector and axis."""
         count, length = vectors.shape
@@ -109,22 +127,54 @@ class PigeonholeJoin:
 
     def _cells_of(self, rotated: np.ndarray, halvings: int) -> pa.Array:
         blocks, count, _ = rotated.shape
-        reach = math.sqrt(self._budget(rotated)) / 2 + 1
-        spread = NormalDist(0, _SCALE / math.sqrt(blocks * BLOCK_DIMENSIONS))
-        row, block = np.divmod(np.arange(count * blocks), blocks)
-        cell, guest_axes = np.zeros((2, count * blocks), np.int64)
+        if not halvings:
+            return pa.repeat(pa.scalar([(EVERY_BLOCK, 0, 0)], pa.list_(_CELL)), count)
+        spread, walls = NormalDist(0, _SCALE / math.sqrt(blocks * BLOCK_DIMENSIONS)), {}
         for axis in range(min(halvings, BLOCK_DIMENSIONS)):
             slabs = 1 << math.ceil((halvings - axis) / BLOCK_DIMENSIONS)
-            walls, at = [spread.inv_cdf(slab / slabs) for slab in range(1, slabs)], rotated[block, row, axis]
-            first = np.searchsorted(walls, at - reach)
-            touched = np.searchsorted(walls, at + reach) - first + 1
-            row, block, cell, guest_axes, first = np.repeat([row, block, cell, guest_axes, first], touched, axis=1)
-            step = ranges(0, touched)
-            cell, guest_axes = cell * slabs + first + step, guest_axes | (step > 0) << axis
+            walls[axis] = [spread.inv_cdf(slab / slabs) for slab in range(1, slabs)]
+        points = rotated.transpose(1, 0, 2).reshape(-1, BLOCK_DIMENSIONS)
+        point, cell, guest_axes = _on_grid(points, walls, _reach(self._budget(rotated)))
+        row, block = np.divmod(point, blocks)
         cells = pa.StructArray.from_arrays([block, cell, guest_axes], fields=list(_CELL))
         return list_column(cells, np.searchsorted(row, np.arange(count + 1)))
 
 
+def _reach(budget: int) -> float:
+    return math.sqrt(budget) / 2 + 1
+
+
+def _on_grid(points: np.ndarray, walls: Mapping[int, Sequence[float]], reach: float) -> tuple[np.ndarray, ...]:
+    """Each point's number with every cell within `reach` of it, and the axes along which that is not its first cell."""
+    point, (cell, guest_axes) = np.arange(len(points)), np.zeros((2, len(points)), np.int64)
+    for axis, places in walls.items():
+        first = np.searchsorted(places, points[point, axis] - reach)
+        touched = np.searchsorted(places, points[point, axis] + reach) - first + 1
+        point, cell, guest_axes, first = np.repeat([point, cell, guest_axes, first], touched, axis=1)
+        step = ranges(0, touched)
+        cell, guest_axes = cell * (len(places) + 1) + first + step, guest_axes | (step > 0) << axis
+    return point, cell, guest_axes
+
+
+def _inner_cells(points: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve the points at their medians, where that saves work, and give each cell's points with their guest axes."""
+    medians = np.median(points, axis=0)
+    shared = (np.abs(points - medians) <= reach).mean(axis=0)
+    best_axes = np.argsort(shared)[: (len(points) // (2 * ROWS_PER_STEP)).bit_length()]
+    walls = {axis: [medians[axis]] for axis in best_axes if shared[axis] < MOST_SHARED}
+    point, cell, guest_axes = _on_grid(points, walls, reach)
+    order = np.argsort(cell, kind="stable")
+    return ((point[order[first:end]], guest_axes[order[first:end]]) for first, end in runs(cell[order]))
+
+
+def _steps(low: np.ndarray, high: np.ndarray, cores: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few rows of `low` at a time, which is ordered by core, with the later rows of `high` that they must meet."""
+    for first in range(0, len(low), ROWS_PER_STEP):
+        a = low[first : first + ROWS_PER_STEP]
+        b = high[high > a[0]]
+        yield a, b[cores[b] != cores[a[0]]] if cores[a[0]] == cores[a[-1]] != NO_CORE else b
+
+
 def _scaled(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length as doubles, each times a power of two that keeps its squares from overflowing."""
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
