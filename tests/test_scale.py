@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from waytally.catalog import jobs
 from waytally.operators.components import connected_components
-from waytally.operators.joins import MAX_BROADCAST_ROWS, lookup_join, salted_join
+from waytally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join, salted_join
 from waytally.operators.meetings import companion_links, stands
 from waytally.operators.sequence import with_previous
 from waytally.plans.encounters import convoy_groups
 from waytally.plans.geofences import geofence_zones
-from waytally.session import overridden
+from waytally.session import in_few_files, overridden
 from waytally.sources.tables import read_table
 
 ROWS = 60_000
@@ -121,6 +121,16 @@ def test_only_lookups_of_checked_size_are_broadcast(spark, skewed):
     with overridden(spark, PLAIN_SHUFFLES):
         assert "SortMergeJoin" not in plan_of(lookup_join(skewed, lookup, ["key"], MAX_BROADCAST_ROWS, "id"))
         assert "SortMergeJoin" in plan_of(lookup_join(skewed, lookup, ["key"], MAX_BROADCAST_ROWS + 1, "id"))
+        assert "SortMergeJoin" not in plan_of(skewed.join(broadcast_if_small(lookup, MAX_BROADCAST_ROWS), "key"))
+        assert "SortMergeJoin" in plan_of(skewed.join(broadcast_if_small(lookup, MAX_BROADCAST_ROWS + 1), "key"))
+
+
+def test_only_a_small_result_of_a_wide_shuffle_is_regrouped_into_few_files(spark, skewed):
+    with overridden(spark, {**PLAIN_SHUFFLES, "spark.sql.shuffle.partitions": "64"}):
+        counts = skewed.groupBy("key").count()
+        regrouped = in_few_files(counts, ROWS).withColumn("file", F.spark_partition_id())
+        assert regrouped.select(F.count_distinct("file"), F.sum("count")).first() == (8, ROWS)
+        assert in_few_files(counts, 1000 * ROWS) is counts
 
 
 @pytest.mark.parametrize("name", ["poi_traffic_many", "geofence_hits", "geofence_traffic_daily", "vehicle_encounters"])

@@ -54,6 +54,8 @@ def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     tickets = {f"{end}_ticket": F.xxhash64(F.lit(seed), end) for end in "ab"}
     portions = links.repartition(tasks, "a", "b").withColumns(tickets)
     proposals = portions.mapInArrow(_merge_portion, f"node {kind}, ticket long, name {kind}")
+    if tasks == 1:
+        return proposals.drop("ticket")
     return proposals.groupBy("node").agg(F.min(F.struct("ticket", "name"))["name"].alias("name"))
 
 

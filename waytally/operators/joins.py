@@ -32,6 +32,11 @@ def lookup_join(
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
+def broadcast_if_small(lookup: DataFrame, lookup_rows: int) -> DataFrame:
+    """One side of a join without hot keys, counted to hold at most `lookup_rows`. If large, it is shuffled."""
+    return F.broadcast(lookup) if lookup_rows <= MAX_BROADCAST_ROWS else lookup
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

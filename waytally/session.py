@@ -20,6 +20,9 @@ from waytally.sinks.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# This many rows of ids and counts are a file of some megabytes.
+ROWS_PER_FILE = 100_000
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -90,6 +93,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_few_files(rows: DataFrame, expected_rows: int) -> DataFrame:
+    """Regroup a shuffle's narrow result if it is so small that storing it would leave a tiny file for every task."""
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, expected_rows // ROWS_PER_FILE)
+    return rows.repartition(files) if 4 * files <= shuffle_tasks(rows.sparkSession) else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions inside the block. A lost partition is computed again."""
