@@ -63,6 +63,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert unordered(tuples(kept, "doc_id", "row_key")) == [(2, "clash"), (7, "clash"), (8, "clash"), (None, "clash")]
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_the_same_rows_stay_whether_the_keys_are_broadcast_or_joined(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr("waytally.operators.joins.MAX_BROADCAST_ROWS", most_broadcast)
+    rows = [(5, prose(1, 500)), (2, prose(1, 501)), (5, "other"), (None, "other"), (8, None), (9, ""), (None, "alone")]
+    kept = tuples(drop_near_duplicates(table(spark, "documents", rows)), "doc_id", "text")
+    assert unordered(kept) == unordered([(2, prose(1, 501)), (5, "other"), (8, None), (None, "alone")])
+
+
 @pytest.mark.parametrize(("distance", "fold_bits"), [(0, 11), (3, 5), (4, 11), (4, 20)])
 def test_balls_link_exactly_what_lies_within_the_distance(spark, monkeypatch, distance, fold_bits):
     monkeypatch.setattr(simhash, "LEAST_FOLD_BITS", fold_bits)

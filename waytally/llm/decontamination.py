@@ -72,10 +72,10 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
     `item_id`, `coverage` and `tiles` are those of the best covered item, on a tie of the least id; null if clean.
     """
+    leaks, rows = cut_lineage(leaks), docs.select("doc_id", row_key("doc_id").alias("row_key"))
     worst_first = F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "tiles")
     summary = leaks.distinct().groupBy("row_key").agg(F.count("*").alias("items"), F.min(worst_first).alias("worst"))
-    summary, rows = cut_lineage(summary), docs.select("doc_id", row_key("doc_id").alias("row_key"))
-    tile_count = summary.select(F.sum(F.size("worst.tiles"))).first()[0] or 0
+    tile_count = leaks.select(F.sum(F.size("tiles"))).first()[0] or 0
     rows = lookup_join(rows, summary, ["row_key"], tile_count, "row_key", "left")
     counts = F.col("items").isNotNull().alias("contaminated"), F.nvl("items", F.lit(0)).alias("n_items")
     return rows.select("doc_id", *counts, "worst.item_id", "worst.coverage", "worst.tiles")
@@ -83,9 +83,9 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Keep the rows, unchanged, that `find_leaks` did not list. Repeated rows stay or go together."""
-    leaking = cut_lineage(leaks.select("row_key").distinct())
+    leaking = cut_lineage(leaks.select("row_key"))
     rows = docs.select(row_key("doc_id").alias("row_key"), F.struct("*").alias("row"))
-    return lookup_join(rows, leaking, ["row_key"], leaking.count(), "row_key", "left_anti").select("row.*")
+    return lookup_join(rows, leaking.distinct(), ["row_key"], leaking.count(), "row_key", "left_anti").select("row.*")
 
 
 class _SeedIndex:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from waytally.llm.columns import row_key, using
 from waytally.operators.joins import lookup_join
-from waytally.session import cut_lineage, shuffle_tasks
+from waytally.session import cut_lineage, in_few_files, shuffle_tasks
 
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_SPACE = rf"{WORD}[\x20\x09-\x0D]*"
@@ -128,7 +128,7 @@ def plan_mix(
         raise ValueError("volume and max_passes must not be negative, and blocks and shards not empty")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(_document_key(), "doc_id", "source", size.alias("size")).distinct()
-    sized = cut_lineage(sized).withColumn("source_key", F.xxhash64("source"))
+    sized = cut_lineage(in_few_files(sized, docs.count())).withColumn("source_key", F.xxhash64("source"))
     sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     sources = sources.withColumn("weight", F.greatest(weigh(F.col("source")).cast("double"), F.lit(0.0)))
     sources = cut_lineage(_with_targets(sources, volume, max_passes).withColumn("quota", _quota(block_words)))

@@ -24,8 +24,8 @@ from xxhash import xxh64_intdigest
 from waytally.llm.arrays import GOLDEN, among, flat_bytes, offsets_of, opens_run, ranges, true_runs
 from waytally.llm.columns import by_portions, row_key
 from waytally.llm.groups import linked_groups, node_key
-from waytally.operators.joins import lookup_join
-from waytally.session import cut_lineage, ship_library, shuffle_tasks
+from waytally.operators.joins import broadcast_if_small, lookup_join
+from waytally.session import cut_lineage, in_few_files, ship_library, shuffle_tasks
 
 SHINGLE_SEED = 42
 VARIANTS_PER_FOLD = 1 << 18
@@ -53,12 +53,14 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     fingerprint = by_portions(partial(fingerprints, shingle_words=shingle_words), F.col("text").cast("binary"), "long")
     printed = cut_lineage(docs.select("doc_id", row_key("doc_id").alias("row_key"), fingerprint.alias("fingerprint")))
     sums = F.min("doc_id").alias("least_id"), F.count("*").alias("copies")
-    distinct = cut_lineage(printed.groupBy("fingerprint").agg(*sums))
+    doc_count = printed.count()
+    distinct = cut_lineage(in_few_files(printed.groupBy("fingerprint").agg(*sums), doc_count))
 
     ends = [node_key(F.col(f"{end}.least_id"), _as_bytes(f"{end}.fingerprint")).alias(end) for end in "ab"]
-    linked = linked_groups(near_links(distinct.drop("copies"), max_distance).select(*ends))
+    linked = linked_groups(in_few_files(near_links(distinct.drop("copies"), max_distance).select(*ends), doc_count))
     copied = distinct.where(F.col("copies") > 1).select(_as_bytes("fingerprint"), "least_id")
-    grouped = cut_lineage(linked.union(copied).groupBy("content").agg(F.min("component_id").alias("component_id")))
+    grouped = linked.union(copied).groupBy("content").agg(F.min("component_id").alias("component_id"))
+    grouped = cut_lineage(in_few_files(grouped, doc_count))
     rows = printed.withColumn("content", _as_bytes("fingerprint"))
     rows = lookup_join(rows, grouped, ["content"], grouped.count(), "row_key", "left")
     return rows.select("doc_id", "row_key", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -67,12 +69,17 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep the document with the least `doc_id` of each of the `simhash_groups`, with all of its columns.
 
-    Of rows that are equal in `doc_id` and `text`, one stays.
+    Of rows that are equal in `doc_id` and `text`, one stays. The texts are shuffled once if there are such rows or
+    too many go to broadcast their keys, and otherwise not at all.
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
-    staying = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row_key").distinct()
-    rows = docs.select(row_key("doc_id").alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    return rows.join(staying, "row_key").select("row.*")
+    goes = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
+    going_count, repeats = groups.agg(F.count_if(goes), F.count("*") - F.count_distinct("row_key")).first()
+    going = broadcast_if_small(groups.where(goes).select("row_key").distinct(), going_count)
+    rows = docs.select(row_key("doc_id").alias("row_key"), F.struct("*").alias("row"))
+    if repeats:
+        rows = rows.dropDuplicates(["row_key"])
+    return rows.join(going, "row_key", "left_anti").select("row.*")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
