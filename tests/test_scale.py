@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from waytally.catalog import jobs
 from waytally.operators.components import connected_components
-from waytally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join, salted_join
+from waytally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join, salted_join, weighted_count
 from waytally.operators.meetings import companion_links, stands
 from waytally.operators.sequence import with_previous
 from waytally.plans.encounters import convoy_groups
@@ -125,6 +125,12 @@ def test_only_lookups_of_checked_size_are_broadcast(spark, skewed):
         assert "SortMergeJoin" in plan_of(skewed.join(broadcast_if_small(lookup, MAX_BROADCAST_ROWS + 1), "key"))
 
 
+def test_long_ids_count_towards_the_broadcast_limit_by_their_bytes(spark):
+    ids = spark.range(1000).selectExpr("id", "if(id = 0, NULL, uuid()) AS vehicleid")
+    assert (weighted_count(ids), weighted_count(ids.limit(0))) == (1000, 0)
+    assert weighted_count(ids.withColumn("vehicleid", F.repeat("vehicleid", 2000))) > MAX_BROADCAST_ROWS
+
+
 def test_only_a_small_result_of_a_wide_shuffle_is_regrouped_into_few_files(spark, skewed):
     with overridden(spark, {**PLAIN_SHUFFLES, "spark.sql.shuffle.partitions": "64"}):
         counts = skewed.groupBy("key").count()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytally.session import shuffle_tasks
 
 # Lookups hold a few numbers or ids per row, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+TEXT_BYTES_PER_ROW = 128
 
 ROWS_PER_SALT = 100_000
 SAMPLES_PER_SALT = 20
@@ -23,6 +24,17 @@ SALTS_PER_TASK = 4
 STREAM_SALTS = 16
 
 
+def row_weight(lookup: DataFrame) -> Column:
+    """For how many rows each row of a lookup counts: one, and more if its texts are long."""
+    lengths = (F.nvl(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind in ("string", "binary"))
+    return 1 + F.floor(sum(lengths, F.lit(0)) / TEXT_BYTES_PER_ROW)
+
+
+def weighted_count(lookup: DataFrame) -> int:
+    """The size of a lookup whose texts, such as vehicle ids, may have any length."""
+    return lookup.select(F.sum(row_weight(lookup))).first()[0] or 0
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from waytally.functions.clock import period_start
 from waytally.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, distance_to
 from waytally.functions.grid import Grid
 from waytally.operators.components import connected_components
-from waytally.operators.joins import lookup_join, salted_join
+from waytally.operators.joins import lookup_join, salted_join, weighted_count
 from waytally.operators.rows import evaluate_once
 from waytally.operators.tracks import DEVICE_ORDER, track_points
 from waytally.session import cut_lineage
@@ -57,7 +57,7 @@ def companion_links(places: DataFrame, within_km: float, least_slots: int) -> Da
     places = cut_lineage(salted_join(places, regulars, ["vehicleid"], "slot"))
     certain = cut_lineage(_lasting(_meetings_with_leaders(places, within_km), least_slots))
     parties = connected_components(certain).select(F.col("node").alias("vehicleid"), F.col("component").alias("party"))
-    in_parties = lookup_join(places, parties, ["vehicleid"], 2 * certain.count(), "slot", "left")
+    in_parties = lookup_join(places, parties, ["vehicleid"], weighted_count(parties), "slot", "left")
     in_parties = cut_lineage(in_parties.withColumn("party", F.coalesce("party", "vehicleid")))
     return certain.union(_lasting(_meetings_between_parties(in_parties, within_km), least_slots))
 

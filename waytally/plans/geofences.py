@@ -13,7 +13,7 @@ from waytally.functions.arcs import along_and_across, arc_km, place_on_arc
 from waytally.functions.clock import utc_date
 from waytally.operators.circles import CircleIndex, usable_circles
 from waytally.operators.components import connected_components
-from waytally.operators.joins import lookup_join
+from waytally.operators.joins import lookup_join, row_weight
 from waytally.operators.messages import identified, located
 from waytally.operators.overlaps import touching_links
 from waytally.operators.rows import evaluate_once, latest_per_key, overall, top_per_group
@@ -168,7 +168,7 @@ def geofence_coverage_selection(spark: SparkSession, data_dir: str, picks: int =
 def _greedy_cover(coverage: DataFrame, picks: int) -> dict[int, int]:
     """The chosen geofences in order, each with the number of vehicles that it adds."""
     gains: dict[int, int] = {}
-    uncovered = coverage
+    uncovered, heaviest = coverage, coverage.select(F.max(row_weight(coverage))).first()[0]
     while len(gains) < picks:
         best = uncovered.groupBy("geofence_id").count().orderBy(F.desc("count"), "geofence_id").first()
         if best is None:
@@ -177,6 +177,6 @@ def _greedy_cover(coverage: DataFrame, picks: int) -> dict[int, int]:
         # As one array the picks are data to the plan, which is then compiled once for all of them.
         covered = coverage.where(F.array_contains(F.lit(list(gains)).cast("array<long>"), F.col("geofence_id")))
         # No geofence covers more vehicles than the first pick.
-        at_most = len(gains) * max(gains.values())
+        at_most = len(gains) * max(gains.values()) * heaviest
         uncovered = lookup_join(coverage, covered.select("vehicleid"), ["vehicleid"], at_most, "geofence_id", "anti")
     return gains

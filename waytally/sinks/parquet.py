@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waytally.operators.joins import lookup_join
+from waytally.operators.joins import lookup_join, weighted_count
 from waytally.operators.rows import latest_per_key, no_rows
 from waytally.sinks.folder import Folder
 from waytally.sinks.layouts import Layout
@@ -144,7 +144,7 @@ class ParquetTable:
         reader = self._spark.read.schema(f"{self.layout.schema}, commit string").option("basePath", self.path)
         rows = reader.parquet(*(self._folder / commit.name for commit in commits))
         if keys is not None:
-            rows = lookup_join(rows, keys, self.layout.key, keys.count(), "commit")
+            rows = lookup_join(rows, keys, self.layout.key, weighted_count(keys), "commit")
         if self.layout.key and len(commits) > 1:
             rows = latest_per_key(rows, self.layout.key, (*self.layout.version, "commit"))
         return rows.select(*self.layout.columns)
