@@ -135,14 +135,15 @@ def feed(folder, queries, batches: list[list[dict]]):
 def test_a_small_batch_writes_only_its_own_vehicles_however_many_are_flagged(spark, tmp_path, tmp_path_factory):
     landing, alerts = tmp_path_factory.mktemp("landing"), ParquetTable(spark, f"{tmp_path}/tables", FUEL_ALERTS)
     fleet = [message(number, 0, f"v{number}", fuellevel=5.0) for number in range(3000)]
-    levels = [50.0, 5.0, 5.0, 50.0, 50.0]
+    levels = [50.0, 5.0, 5.0, 50.0, 50.0] * 10
     small = [[message(3000 + number, 1 + number, "v7", fuellevel=level)] for number, level in enumerate(levels)]
     messages = stream_folder(spark, str(landing), SCHEMAS["sensor_messages"])
     with running(start_fuel_alerts(messages, StreamSettings(str(tmp_path), 0, 2), alerts)) as queries:
         list(feed(landing, queries, [fleet, *small]))
     writes = sorted((tmp_path / "fuel_alerts_raised").glob("commit=*"))
-    assert [len(pq.read_table(write)) for write in writes] == [3000, 1, 1, 1, 1, 0]
-    assert alerts.read().count() == 3001
+    opening, fold, *later = (len(pq.read_table(write)) for write in writes)
+    assert (opening, fold, later) == (3000, 2999, [1, 1, 1, 1, 0] + [0, 1, 1, 1, 0] * 9)
+    assert alerts.read().count() == 3010
 
 
 def test_a_follower_gets_every_row_once_and_lists_only_a_few_folders(spark, tmp_path, tmp_path_factory):
@@ -154,6 +155,6 @@ def test_a_follower_gets_every_row_once_and_lists_only_a_few_folders(spark, tmp_
         return start_query(ids, "follower", pace, lambda rows, batch: seen.extend(rows_of(rows)))
 
     with running(handover.connect(start_query(messages, "leader", settings, write_to(handover)), follow)) as queries:
-        for _ in feed(landing, queries, [[message(number, number)] for number in range(12)]):
+        for _ in feed(landing, queries, [[message(number, number)] for number in range(50)]):
             assert len(list((tmp_path / "ids_handover").glob("batch-*"))) <= 5
-    assert seen == [(number,) for number in range(12)]
+    assert seen == [(number,) for number in range(50)]
