@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from waytally.llm.arrays import offsets_of
 from waytally.llm.columns import by_portions, valid_text
+from waytally.llm.tasks import prepare_text_tasks
 from waytally.llm.words import code_points, lower_case_of
-from waytally.session import ship_library
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
@@ -120,7 +120,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_margin: float =
 
 
 def _language(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_library(spark)
+    prepare_text_tasks(spark)
     shared = spark.sparkContext.broadcast(model)
     return by_portions(lambda texts: shared.value.classify(texts), valid_text(), "lang_pred string, score double")
 

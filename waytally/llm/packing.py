@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from waytally.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, portions, ranges
 from waytally.llm.columns import valid_text
+from waytally.llm.tasks import BATCH_BYTES, prepare_text_tasks
 from waytally.llm.tokenizer import Tokenizer, read_vocabulary, tokenizer_for
-from waytally.session import ship_library
 
 POOL_TOKENS = 1 << 21
 BYTES_PER_TOKEN = 3
@@ -46,7 +46,7 @@ def pack_documents(docs: DataFrame, length: int = 2048, vocabulary_path: str | N
     """
     if length < 1:
         raise ValueError("length must be positive")
-    ship_library(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     pool_tokens = max(POOL_TOKENS, 64 * length)
 
@@ -56,7 +56,8 @@ def pack_documents(docs: DataFrame, length: int = 2048, vocabulary_path: str | N
             columns = _pack_pool(pool, length, tokenizer.end_id, first_row=rows)
             numbers = sequences + np.arange(len(columns["n_tokens"]))
             shard = np.full(len(numbers), TaskContext.get().partitionId(), np.int32)
-            yield pa.record_batch({"shard": shard, "sequence": numbers, **columns})
+            packed = pa.table({"shard": shard, "sequence": numbers, **columns})
+            yield from packed.to_batches(max(1, BATCH_BYTES * len(packed) // packed.nbytes))
             rows, sequences = rows + len(pool.counts), sequences + len(numbers)
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))

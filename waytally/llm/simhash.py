@@ -24,8 +24,9 @@ from xxhash import xxh64_intdigest
 from waytally.llm.arrays import GOLDEN, among, flat_bytes, offsets_of, opens_run, ranges, true_runs
 from waytally.llm.columns import by_portions, row_key
 from waytally.llm.groups import linked_groups, node_key
+from waytally.llm.tasks import prepare_text_tasks
 from waytally.operators.joins import broadcast_if_small, lookup_join
-from waytally.session import cut_lineage, in_few_files, ship_library, shuffle_tasks
+from waytally.session import cut_lineage, in_few_files, shuffle_tasks
 
 SHINGLE_SEED = 42
 VARIANTS_PER_FOLD = 1 << 18
@@ -49,7 +50,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     """
     if shingle_words < 1 or not 0 <= max_distance <= 6:
         raise ValueError("shingle_words must be positive and max_distance between 0 and 6")
-    ship_library(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     fingerprint = by_portions(partial(fingerprints, shingle_words=shingle_words), F.col("text").cast("binary"), "long")
     printed = cut_lineage(docs.select("doc_id", row_key("doc_id").alias("row_key"), fingerprint.alias("fingerprint")))
     sums = F.min("doc_id").alias("least_id"), F.count("*").alias("copies")
