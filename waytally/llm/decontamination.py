@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from waytally.llm.arrays import opens_run, ranges, runs
 from waytally.llm.columns import by_portions, row_key, valid_text
+from waytally.llm.tasks import prepare_text_tasks
 from waytally.llm.tiling import greedy_tiles
 from waytally.llm.words import InvertedIndex, Words, split_words
 from waytally.operators.joins import lookup_join
-from waytally.session import cut_lineage, ship_library
+from waytally.session import cut_lineage
 
 MIN_TILE_WORDS = 4
 MIN_COVERAGE = 0.5
@@ -52,7 +53,7 @@ def find_leaks(
     """
     if min_tile_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_tile_words must be positive, and min_coverage above 0 and at most 1")
-    ship_library(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 1) / BLOCK_BYTES)
 
@@ -72,7 +73,7 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
     `item_id`, `coverage` and `tiles` are those of the best covered item, on a tie of the least id; null if clean.
     """
-    leaks, rows = cut_lineage(leaks), docs.select("doc_id", row_key("doc_id").alias("row_key"))
+    leaks, rows = _stored(leaks), docs.select("doc_id", row_key("doc_id").alias("row_key"))
     worst_first = F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "tiles")
     summary = leaks.distinct().groupBy("row_key").agg(F.count("*").alias("items"), F.min(worst_first).alias("worst"))
     tile_count = leaks.select(F.sum(F.size("tiles"))).first()[0] or 0
@@ -83,11 +84,16 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Keep the rows, unchanged, that `find_leaks` did not list. Repeated rows stay or go together."""
-    leaking = cut_lineage(leaks.select("row_key"))
+    leaking = _stored(leaks.select("row_key"))
     rows = docs.select(row_key("doc_id").alias("row_key"), F.struct("*").alias("row"))
     return lookup_join(rows, leaking.distinct(), ["row_key"], leaking.count(), "row_key", "left_anti").select("row.*")
 
 
+def _stored(leaks: DataFrame) -> DataFrame:
+    """Leaks are rare, so they are kept in a file for each core and not in one for each split of the corpus."""
+    return cut_lineage(leaks.repartition(leaks.sparkSession.sparkContext.defaultParallelism))
+
+
 class _SeedIndex:
     """One block of the benchmark: its words, and an inverted index of all its seeds."""
 
