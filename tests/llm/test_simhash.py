@@ -66,11 +66,25 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 @pytest.mark.parametrize("most_broadcast", [0, 100])
 def test_the_same_rows_stay_whether_the_keys_are_broadcast_or_joined(spark, monkeypatch, most_broadcast):
     monkeypatch.setattr("waytally.operators.joins.MAX_BROADCAST_ROWS", most_broadcast)
+    unique = [(5, prose(1, 500)), (2, prose(1, 501)), (6, prose(1, 500)), (8, None), (9, ""), (1, "alone")]
+    assert sorted(tuples(drop_near_duplicates(table(spark, "documents", unique)), "doc_id")) == [(1,), (2,), (8,)]
+
     rows = [(5, prose(1, 500)), (2, prose(1, 501)), (5, "other"), (None, "other"), (8, None), (9, ""), (None, "alone")]
     kept = tuples(drop_near_duplicates(table(spark, "documents", rows)), "doc_id", "text")
     assert unordered(kept) == unordered([(2, prose(1, 501)), (5, "other"), (8, None), (None, "alone")])
 
 
+def test_near_copies_that_share_their_id_or_have_none_leave_one_row_in_any_order(spark):
+    rows = [(doc_id, prose(seed, size)) for doc_id, seed in [(1, 1), (1, 2), (None, 3)] for size in range(500, 520)]
+    rows += [(4, "Same words"), (4, "same  WORDS"), *((5, "one text", None, source) for source in "abc")]
+    prints = [fingerprint(row[1]) for row in rows]
+    assert len(set(prints)) > len(set(map(frozenset, groups_of(prints, 4)))) == 5
+
+    forwards, backwards = (tuples(drop_near_duplicates(table(spark, "documents", rows[::step]))) for step in (1, -1))
+    assert unordered(row[:1] for row in forwards) == unordered([(1,), (1,), (None,), (4,), (5,)])
+    assert unordered(forwards) == unordered(backwards)
+
+
 @pytest.mark.parametrize(("distance", "fold_bits"), [(0, 11), (3, 5), (4, 11), (4, 20)])
 def test_balls_link_exactly_what_lies_within_the_distance(spark, monkeypatch, distance, fold_bits):
     monkeypatch.setattr(simhash, "LEAST_FOLD_BITS", fold_bits)

@@ -59,7 +59,7 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, seed: int = 0
     copied = nodes.where(F.col("copies") > 1).select("content", "least_id", F.col("copies") - 1)
     grouped = cut_lineage(
         linked_groups(forests)
-        .withColumn("links", F.lit(0))
+        .select("content", "component_id", F.lit(0).alias("links"))
         .union(found.select(content_of(F.col("node")), F.lit(None), "links"))
         .union(copied)
         .groupBy("content")

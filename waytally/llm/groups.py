@@ -26,8 +26,11 @@ def content_of(node: Column) -> Column:
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """For each node key in the links (`a`, `b`), its `content` and the least id that it leads to as `component_id`."""
+    """For each node key in the links (`a`, `b`), its `content` and the least id that it leads to as `component_id`.
+
+    Exactly one node of each group `is_root`, even if several have that id.
+    """
     digits = F.hex(F.substring("component", 1, 9))
     least_id = F.when(digits.startswith("00"), F.conv(digits, 16, -10).cast("long").bitwiseXOR(_SIGN))
-    nodes = connected_components(links)
-    return nodes.select(content_of(F.col("node")).alias("content"), least_id.alias("component_id"))
+    nodes, is_root = connected_components(links), (F.col("node") == F.col("component")).alias("is_root")
+    return nodes.select(content_of(F.col("node")).alias("content"), least_id.alias("component_id"), is_root)

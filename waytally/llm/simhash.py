@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from waytally.llm.arrays import GOLDEN, among, flat_bytes, offsets_of, opens_run, ranges, true_runs
 from waytally.llm.columns import by_portions, row_key
 from waytally.llm.groups import linked_groups, node_key
+from waytally.llm.tables import keyed_rows, one_per_key
 from waytally.llm.tasks import prepare_text_tasks
 from waytally.operators.joins import broadcast_if_small, lookup_join
 from waytally.session import cut_lineage, in_few_files, shuffle_tasks
@@ -41,8 +42,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
     A `text` is lower-cased in A to Z and split at ASCII white space. A fingerprint bit is set if it is set in over
     half of the XXH64 hashes of its shingles; a text of fewer words is one shingle. The result has one row for each
-    row of `docs`: `doc_id`, its `row_key`, the `fingerprint` as a signed long, and the group's least id as
-    `component_id`.
+    row of `docs`: `doc_id`, its `row_key`, the `fingerprint` as a signed long, the group's least id as `component_id`,
+    and `is_root`, which marks one fingerprint of each group among those that have this id.
 
     A null or blank text has the fingerprint 0 and links like any other. Repeated rows get equal results. A null
     `doc_id` joins a group but names none that has another member. An empty table gives no rows, and further columns are
@@ -59,28 +60,30 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
     ends = [node_key(F.col(f"{end}.least_id"), _as_bytes(f"{end}.fingerprint")).alias(end) for end in "ab"]
     linked = linked_groups(in_few_files(near_links(distinct.drop("copies"), max_distance).select(*ends), doc_count))
-    copied = distinct.where(F.col("copies") > 1).select(_as_bytes("fingerprint"), "least_id")
-    grouped = linked.union(copied).groupBy("content").agg(F.min("component_id").alias("component_id"))
-    grouped = cut_lineage(in_few_files(grouped, doc_count))
+    copied = distinct.where(F.col("copies") > 1).select(_as_bytes("fingerprint"), "least_id", F.lit(True))
+    standing = F.min("component_id").alias("component_id"), F.bool_and("is_root").alias("is_root")
+    grouped = cut_lineage(in_few_files(linked.union(copied).groupBy("content").agg(*standing), doc_count))
     rows = printed.withColumn("content", _as_bytes("fingerprint"))
     rows = lookup_join(rows, grouped, ["content"], grouped.count(), "row_key", "left")
-    return rows.select("doc_id", "row_key", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
+    rows = rows.withColumn("component_id", F.coalesce("component_id", "doc_id")).fillna({"is_root": True})
+    return rows.select("doc_id", "row_key", "fingerprint", "component_id", "is_root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep the document with the least `doc_id` of each of the `simhash_groups`, with all of its columns.
 
-    Of rows that are equal in `doc_id` and `text`, one stays. The texts are shuffled once if there are such rows or
-    too many go to broadcast their keys, and otherwise not at all.
+    Exactly one row of each group stays: among several with that id, or with none, their content decides, whatever
+    their order. The texts are shuffled once if ids are null or repeated or too many go to broadcast their ids, and
+    otherwise not at all.
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
-    goes = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
-    going_count, repeats = groups.agg(F.count_if(goes), F.count("*") - F.count_distinct("row_key")).first()
-    going = broadcast_if_small(groups.where(goes).select("row_key").distinct(), going_count)
-    rows = docs.select(row_key("doc_id").alias("row_key"), F.struct("*").alias("row"))
-    if repeats:
-        rows = rows.dropDuplicates(["row_key"])
-    return rows.join(going, "row_key", "left_anti").select("row.*")
+    stays = F.col("is_root") & F.col("doc_id").eqNullSafe(F.col("component_id"))
+    going_count, ids_are_unique = groups.agg(F.count_if(~stays), F.count("*") == F.count_distinct("doc_id")).first()
+    if ids_are_unique:
+        going = broadcast_if_small(groups.where(~stays).select("doc_id"), going_count)
+        return docs.select("doc_id", F.struct("*").alias("row")).join(going, "doc_id", "left_anti").select("row.*")
+    staying = groups.where(stays).groupBy("fingerprint").agg(F.min("row_key").alias("row_key"))
+    return one_per_key(keyed_rows(docs, "doc_id")).join(staying, "row_key").select("row.*")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

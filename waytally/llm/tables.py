@@ -1,8 +1,11 @@
-"""The corpus tables. Each is `<data_dir>/<name>.parquet`, a file or a folder."""
+"""The corpus tables, and their rows by key. Each table is `<data_dir>/<name>.parquet`, a file or a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waytally.llm.columns import row_key
 
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
@@ -16,3 +19,14 @@ COLUMNS = {
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the known columns of one corpus table."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
+
+
+def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each whole `row` as a struct, where no name can clash, beside the `row_key` of its text and the given columns."""
+    return docs.select(row_key(*columns).alias("row_key"), F.struct("*").alias("row"))
+
+
+def one_per_key(keyed: DataFrame) -> DataFrame:
+    """One of the `keyed_rows` for each key. Their other columns decide, so a task that is run again picks the same."""
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    return keyed.groupBy("row_key").agg(F.min_by("row", other_columns).alias("row"))
