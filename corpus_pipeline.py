@@ -71,9 +71,12 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply the stages to `documents` and return the packed sequences.
 
     Each stage's result is stored as Parquet, whole or not at all, and read from there by the next. A second run with
-    the same `work_dir` goes on after the last stage that was stored, so changed documents need a new one.
+    the same `work_dir` goes on after the last stage that was stored, and refuses to if a file of `documents` or
+    `benchmark` has been added, removed or rewritten since.
     """
     folder, docs = Folder(spark, work_folder(spark, work_dir)), read_corpus_table(spark, sf_dir, "documents")
+    if work_dir:
+        _pin_inputs(folder, _input_files(spark, sf_dir))
     for name, stage in STAGES:
         if name not in folder:
             folder.publish(name, stage(spark, docs, sf_dir).write)
@@ -81,5 +84,21 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
+def _input_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The files that the stages read, from the listing alone."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")]
+    return spark.read.load(tables, "binaryFile", recursiveFileLookup=True).select("path", "length", "modificationTime")
+
+
+def _pin_inputs(folder: Folder, files: DataFrame) -> None:
+    """Record the input files in a new folder, or make sure that they are those of the stages stored there."""
+    if "input_files" not in folder:
+        folder.publish("input_files", files.write)
+        return
+    recorded = files.sparkSession.read.schema(files.schema).parquet(folder / "input_files")
+    if changed := files.exceptAll(recorded).union(recorded.exceptAll(files)).first():
+        raise ValueError(f"{changed.path} has changed since the run in {folder.path} began; use a new folder")
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(*COLUMNS["documents"])

@@ -6,9 +6,10 @@ import runpy
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import SCHEMAS, SYLLABLES, prose, table, tuples, unordered, write_corpus
+from tests.llm.corpus import SCHEMAS, SYLLABLES, arrow_table, prose, table, tuples, unordered, write_corpus
 from tests.llm.test_packing import unpacked
 from waytally.catalog import jobs_in
 from waytally.llm import jobs
@@ -46,6 +47,23 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     assert sorted((tmp_path / "work").rglob("*")) == written
 
 
+def test_a_run_that_was_cut_short_goes_on_but_only_over_the_same_input(spark, tmp_path, monkeypatch):
+    begun, data_dir, work_dir = [], write_corpus(tmp_path, documents=CLEAN), str(tmp_path / "work")
+
+    def stage(spark, docs, sf_dir):
+        begun.append(docs)
+        return docs.where(F.assert_true(F.col("doc_id") < 9, "power cut").isNull()) if len(begun) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.run(spark, data_dir, work_dir)
+    assert sorted(tuples(corpus_pipeline.run(spark, data_dir, work_dir))) == CLEAN and len(begun) == 3
+
+    pq.write_table(arrow_table("benchmark", [(1, ITEM)]), tmp_path / "benchmark.parquet")
+    with pytest.raises(ValueError, match="benchmark.parquet has changed"):
+        corpus_pipeline.run(spark, data_dir, work_dir)
+
+
 @pytest.mark.parametrize(
     ("stage", "odd_rows_kept"),
     [
