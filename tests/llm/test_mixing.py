@@ -89,6 +89,18 @@ def test_blocks_and_excerpts_hold_the_words_that_were_taken(planned):
     assert texts.count(originals[0]) >= 1
 
 
+def test_texts_are_sorted_only_into_their_shards_unless_the_plans_outgrow_the_tasks(spark, planned, monkeypatch):
+    docs = table(spark, "documents", dict.fromkeys(numbered_documents()))
+    mix = plan_mix(docs, repeating_weights([3, 1, 2]), 1.5, 2, block_words=16, shard_blocks=50)
+    expected = unordered(tuples(planned[1].excerpts(planned[0])))
+    streamed = mix.excerpts(docs)
+    assert "ShuffledHashJoin [row_key" in physical_plan(streamed) and "min_by" not in physical_plan(streamed)
+    monkeypatch.setattr("waytally.llm.mixing.MAX_TASK_PIECES", 1)
+    merged = mix.excerpts(docs)
+    assert "ShuffledHashJoin" not in physical_plan(merged)
+    assert unordered(tuples(streamed)) == unordered(tuples(merged)) == expected
+
+
 def test_weights_of_zero_and_a_volume_beyond_all_caps(spark):
     docs = table(spark, "documents", [(n, "w " * 10, None, source) for n, source in enumerate("abcd")])
     weights = F.create_map(*map(F.lit, ["a", 1, "b", 0, "c", -1]))

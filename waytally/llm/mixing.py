@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waytally.llm.columns import row_key, using
+from waytally.llm.tables import keyed_rows, one_per_key
 from waytally.operators.joins import lookup_join
 from waytally.session import cut_lineage, in_few_files, shuffle_tasks
 
@@ -30,6 +31,11 @@ _WORD_AND_SPACE = rf"{WORD}[\x20\x09-\x0D]*"
 DOCS_PER_RANGE = 1_000_000
 PERMUTATION_STEPS = 32
 
+# A hash table of this many planned pieces takes about 100 MB.
+MAX_TASK_PIECES = 1_000_000
+
+_IDENTITY = ("doc_id", "source")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -39,12 +45,15 @@ class Mix:
     `source_key`, `source`, `source_size`, `weight` and `target`. `pieces` has, for each block that was drawn, the
     `words` from `first_word` of each document (`row_key`) in it, with the block's `shard`, its `place` in the order of
     that shard, its `source_key` and `slot`, the pass over the source (`epoch`), and the piece's `block_offset`.
+    There are at most `most_pieces` of them, and `has_repeats` tells whether any document came in several rows.
     """
 
     documents: DataFrame
     sources: DataFrame
     source_count: int
     pieces: DataFrame
+    most_pieces: float
+    has_repeats: bool
 
     def usage(self) -> DataFrame:
         """Per document: `doc_id`, `size`, `source_size`, `target`, the words `taken` with repeats, and `source`."""
@@ -56,13 +65,13 @@ class Mix:
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The drawn blocks of the planned `docs`: `shard`, `place`, `source`, their `doc_ids` and their `words`."""
         wanted = self.pieces.groupBy("row_key").agg(F.collect_list(F.struct("*")).alias("pieces"))
-        texts = docs.select(_document_key(), "doc_id", "source", "text").dropDuplicates(["row_key"])
 
         def cut(words: Column) -> Column:
             return F.transform("pieces", lambda piece: piece.withField("words", _slice(words, piece)))
 
-        pieces = using(F.regexp_extract_all("text", F.lit(WORD), 0), cut)
-        parts = texts.join(wanted, "row_key").select("doc_id", "source", F.inline(pieces))
+        pieces = using(F.regexp_extract_all("row.text", F.lit(WORD), 0), cut)
+        texts = self._with_rows(wanted, docs.select(*_IDENTITY, "text"))
+        parts = texts.select("row.doc_id", "row.source", F.inline(pieces))
         in_order = F.array_sort(F.collect_list(F.struct("block_offset", "doc_id", "words")))
         blocks = parts.groupBy("shard", "place", "source", "slot").agg(in_order.alias("parts"))
         content = F.col("parts.doc_id").alias("doc_ids"), F.flatten("parts.words").alias("words")
@@ -83,7 +92,6 @@ class Mix:
             .agg(F.collect_list(F.col("first").withField("words", F.col("words"))).alias("stretches"))
             .join(self.documents.select("row_key", "size"), "row_key")
         )
-        rows = docs.select(_document_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
 
         def is_whole(stretch: Column) -> Column:
             return stretch["words"] == F.col("size")
@@ -96,7 +104,7 @@ class Mix:
 
         words = F.when(~F.forall("stretches", is_whole), F.regexp_extract_all("row.text", F.lit(_WORD_AND_SPACE), 0))
         return (
-            rows.join(stretches, "row_key")
+            self._with_rows(stretches, docs)
             .select("row", "row_key", F.inline(using(words, cut)))
             .withColumn("row", F.col("row").withField("text", F.coalesce("text", "row.text")))
             .repartition("shard")
@@ -104,6 +112,13 @@ class Mix:
             .select("row.*")
         )
 
+    def _with_rows(self, plans: DataFrame, docs: DataFrame) -> DataFrame:
+        """Give each document's plan its whole `row`. Where a task can hold its plans, texts pass by without a sort."""
+        rows = keyed_rows(docs, *_IDENTITY)
+        if self.most_pieces <= MAX_TASK_PIECES * shuffle_tasks(docs.sparkSession):
+            plans = plans.hint("shuffle_hash")
+        return (one_per_key(rows) if self.has_repeats else rows).join(plans, "row_key")
+
 
 def plan_mix(
     docs: DataFrame,
@@ -127,23 +142,26 @@ def plan_mix(
     if min(volume, max_passes) < 0 or min(block_words, shard_blocks) < 1:
         raise ValueError("volume and max_passes must not be negative, and blocks and shards not empty")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(_document_key(), "doc_id", "source", size.alias("size")).distinct()
-    sized = cut_lineage(in_few_files(sized, docs.count())).withColumn("source_key", F.xxhash64("source"))
+    sized = docs.select(row_key(*_IDENTITY).alias("row_key"), *_IDENTITY, size.alias("size")).distinct()
+    row_count = docs.count()
+    sized = cut_lineage(in_few_files(sized, row_count)).withColumn("source_key", F.xxhash64("source"))
     sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     sources = sources.withColumn("weight", F.greatest(weigh(F.col("source")).cast("double"), F.lit(0.0)))
     sources = cut_lineage(_with_targets(sources, volume, max_passes).withColumn("quota", _quota(block_words)))
-    count, slot_count, most_docs = sources.agg(F.count("*"), F.sum("quota"), F.max("docs")).first()
+    totals = sources.agg(F.count("*"), F.sum("quota"), F.max("docs"), F.sum("docs")).first()
+    count, slot_count, most_docs, doc_count = (total or 0 for total in totals)
 
-    counts = shard_counts(sources.select("source_key", "quota"), count, slot_count or 0, shard_blocks, seed)
+    counts = shard_counts(sources.select("source_key", "quota"), count, slot_count, shard_blocks, seed)
     counts = lookup_join(counts, sources.select("source_key", "source_size", "target"), ["source_key"], count, "shard")
-    slots, parts = _slots(counts, block_words, seed), _block_parts(sized, most_docs or 0, block_words, seed)
+    slots, parts = _slots(counts, block_words, seed), _block_parts(sized, most_docs, block_words, seed)
     pieces = (
         slots.join(parts, ["source_key", "block"])
         .withColumn("words", F.least("words", F.col("wanted") - F.col("block_offset")))
         .where(F.col("words") > 0)
         .select("shard", "place", "source_key", "slot", "epoch", "row_key", "block_offset", "first_word", "words")
     )
-    return Mix(sized.drop("source"), sources.drop("docs", "quota"), count, pieces)
+    most_pieces = slot_count + (max_passes + 1) * doc_count
+    return Mix(sized.drop("source"), sources.drop("docs", "quota"), count, pieces, most_pieces, row_count > doc_count)
 
 
 def repeating_weights(weights: Sequence[float]) -> Callable[[Column], Column]:
@@ -257,10 +275,6 @@ def _block_parts(sized: DataFrame, most_docs: int, block_words: int, seed: int)
     )
 
 
-def _document_key() -> Column:
-    return row_key("doc_id", "source").alias("row_key")
-
-
 def _slice(words: Column, piece: Column) -> Column:
     return F.slice(words, (piece["first_word"] + 1).cast("int"), piece["words"].cast("int"))
 
