@@ -17,6 +17,7 @@ def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr("waytally.operators.joins.ROWS_PER_SALT", 40)
     patch.setattr("waytally.operators.sequence.PIECE_ROWS", 6)
     patch.setattr("waytally.operators.sequence.MAX_CUTS", 150)
+    patch.setattr("waytally.operators.sequence.LONG_PIECE_ROWS", 4)
     patch.setattr("waytally.operators.components.LINKS_PER_TASK", 100)
     patch.setattr("waytally.operators.overlaps.MAX_UNSCREENED_PAIRS", 0)
     patch.setattr("waytally.operators.overlaps.MAX_JOINED_PAIRS", 2)

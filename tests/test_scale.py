@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
@@ -52,6 +53,15 @@ def test_a_hot_history_is_cut_into_short_pieces_that_still_join_up(skewed, monke
     assert paired.where("key = -1 AND id - previous.id = 3").count() == ROWS // 3 - 1
 
 
+def test_pieces_stay_short_when_a_history_needs_more_cuts_than_can_be_broadcast(skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr("waytally.operators.sequence.MAX_CUTS", 20)
+    monkeypatch.setattr("waytally.operators.sequence.LONG_PIECE_ROWS", 50)
+    paired = with_previous(skewed.union(skewed.where("id % 7 = 0")), ["key"], ["time", "id"]).where("key = -1")
+    ids, previous, pieces = zip(*rows_of(paired.selectExpr("id", "previous.id AS before", "piece")), strict=True)
+    assert ids == tuple(range(0, ROWS, 3)) and previous == (None, *ids[:-1])
+    assert list(pieces) == sorted(pieces) and max(Counter(pieces).values()) < 500
+
+
 def test_a_hot_key_is_joined_by_many_tasks(spark, skewed):
     lookup = spark.range(-1, 5000).toDF("key")
     with overridden(spark, PLAIN_SHUFFLES):

@@ -3,7 +3,8 @@
 A random sample of the rows serves as cuts. A key is cut the more often the more rows it has, whether they span a
 year or one millisecond, and ordinary keys are not cut at all. A cut is itself a row, so it can both end one piece
 and lead into the next: a plain `lag` within each piece is then exact, after one shuffle. The sample decides only
-how the work is divided, never the result.
+how the work is divided, never the result. In a table so large that the cuts which can be broadcast leave long pieces,
+each of those is cut again in the same way.
 """
 
 from __future__ import annotations
@@ -15,10 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waytally.operators.joins import lookup_join, weighted_count
+from waytally.session import cut_lineage
+
 PIECE_ROWS = 2_000
 
-# The cuts are broadcast. Beyond this many, pieces grow longer instead of more numerous.
+# The first cuts are broadcast. Where this many leave pieces of more rows than this, a second round cuts them down.
 MAX_CUTS = 200_000
+LONG_PIECE_ROWS = 500_000
 
 Preparation = Callable[[DataFrame], DataFrame]
 
@@ -38,16 +43,24 @@ def with_previous(
     `prepare` holds the filters and columns, row by row, that come first. Given here instead of applied beforehand,
     they are not computed for all rows once more just to draw the sample.
     """
-    pieces = _split_histories(prepare(rows), _draw_cuts(rows, list(key), prepare), key, order)
+    pieces = _split_histories(rows, list(key), order, prepare)
     history = Window.partitionBy(*key, "piece").orderBy(*order)
     paired = pieces.withColumn("previous", F.lag(F.struct(*order, *fields)).over(history))
     is_copy = F.struct(*(f"previous.{name}" for name in order)).eqNullSafe(F.struct(*order))
     return paired.where((F.col("lead_in") == 0) & ~is_copy).drop("lead_in")
 
 
-def _draw_cuts(rows: DataFrame, key: list[str], prepare: Preparation) -> pa.Table | None:
+def _split_histories(rows: DataFrame, key: list[str], order: Sequence[str], prepare: Preparation) -> DataFrame:
+    size, prepared = rows.count(), prepare(rows)
+    drawn = _draw_cuts(rows, size, key, prepare)
+    if not drawn:
+        return prepared.withColumns({"lead_in": F.lit(0), "piece": F.lit(0)})
+    pieces = _cut(prepared, rows.sparkSession.createDataFrame(drawn, prepared.schema), len(drawn), key, order)
+    return _cut_long_pieces(pieces, key, order) if size > MAX_CUTS * LONG_PIECE_ROWS else pieces
+
+
+def _draw_cuts(rows: DataFrame, size: int, key: list[str], prepare: Preparation) -> pa.Table | None:
     """Draw at most `MAX_CUTS` rows, and keep those of keys busy enough to be drawn more than once."""
-    size = rows.count()
     if size <= PIECE_ROWS:
         return None
     drawn = prepare(rows.sample(min(1 / PIECE_ROWS, 0.9 * MAX_CUTS / size), seed=0)).limit(MAX_CUTS).toArrow()
@@ -55,21 +68,33 @@ def _draw_cuts(rows: DataFrame, key: list[str], prepare: Preparation) -> pa.Tabl
     return drawn.join(busy_keys, key, join_type="left semi")
 
 
-def _split_histories(rows: DataFrame, drawn: pa.Table | None, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each row's `piece`, and repeat each cut, with a `lead_in` of 1, in the piece that follows it."""
-    if not drawn:
-        return rows.withColumns({"lead_in": F.lit(0), "piece": F.lit(0)})
+def _cut_long_pieces(pieces: DataFrame, key: list[str], order: Sequence[str]) -> DataFrame:
+    """Treat each piece as a history of its own. These cuts stay on the cluster, so there may be any number of them."""
+    rows, outer = pieces.withColumnsRenamed({"piece": "outer_piece", "lead_in": "outer_lead_in"}), [*key, "outer_piece"]
+    is_drawn = F.pmod(F.xxhash64(*key, *order), F.lit(LONG_PIECE_ROWS)) == 0
+    cuts = cut_lineage(
+        rows.where(is_drawn & (F.col("outer_lead_in") == 0))
+        .dropDuplicates([*key, *order])
+        .withColumn("in_piece", F.count("*").over(Window.partitionBy(*outer)))
+        .where(F.col("in_piece") > 1)
+        .drop("in_piece")
+    )
+    return (
+        _cut(rows, cuts, weighted_count(cuts), outer, order)
+        .withColumn("piece", F.shiftleft(F.col("outer_piece").cast("long"), 32) + F.col("piece"))
+        .withColumn("lead_in", F.col("lead_in") + F.col("outer_lead_in"))
+        .drop("outer_piece", "outer_lead_in")
+    )
+
 
-    cuts = rows.sparkSession.createDataFrame(drawn, rows.schema)
+def _cut(rows: DataFrame, cuts: DataFrame, most_cuts: int, key: list[str], order: Sequence[str]) -> DataFrame:
+    """Number each row's `piece`, and repeat each cut, with a `lead_in` of 1, in the piece that follows it."""
     position, passed = F.struct(*order), F.col("passed")
     by_key = cuts.groupBy(*key).agg(F.sort_array(F.collect_set(position)).alias("cuts"))
-    placed = (
-        rows.unionByName(cuts.withColumn("is_drawn", F.lit(True)), allowMissingColumns=True)
-        .join(F.broadcast(by_key), list(key), "left")
-        .withColumn("passed", F.lit(0))
-    )
+    with_cuts = rows.unionByName(cuts.withColumn("is_drawn", F.lit(True)), allowMissingColumns=True)
+    placed = lookup_join(with_cuts, by_key, key, most_cuts, order[-1], "left").withColumn("passed", F.lit(0))
     # Count the cuts before each row by binary search, one bit of the answer at a time.
-    for bit in reversed(range(len(drawn).bit_length())):
+    for bit in reversed(range(most_cuts.bit_length())):
         lies_beyond = F.get("cuts", passed + (2**bit - 1)) < position
         placed = placed.withColumn("passed", F.when(lies_beyond, passed + 2**bit).otherwise(passed))
 
