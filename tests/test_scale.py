@@ -150,7 +150,8 @@ def test_only_a_small_result_of_a_wide_shuffle_is_regrouped_into_few_files(spark
 
 
 @pytest.mark.parametrize("name", ["poi_traffic_many", "geofence_hits", "geofence_traffic_daily", "vehicle_encounters"])
-def test_spatial_joins_are_equi_joins_inside_the_jvm(spark, awkward_dir, name):
+def test_spatial_joins_are_equi_joins_inside_the_jvm(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("waytally.plans.geofences.cut_lineage", lambda rows: rows)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(jobs()[name](spark, awkward_dir)))
 
 

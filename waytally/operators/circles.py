@@ -44,6 +44,15 @@ class CircleIndex:
         Positions have a `lat` and `lng` on the map. `spread_by` names a column with many different values, by
         which the positions in a crowded cell are shared between tasks.
         """
+        candidates = self._candidates(positions, spread_by, "inner").where(_is_in_band())
+        return evaluate_once(candidates, distance=_distance()).where(F.col("distance") <= F.col("radius"))
+
+    def screen(self, positions: DataFrame, spread_by: str = "message_id") -> DataFrame:
+        """The pairs of `match`, marked `is_inside`, among unmarked rows, so that every position appears."""
+        is_inside = F.when(_is_in_band(), _distance() <= F.col("radius")).otherwise(False)
+        return evaluate_once(self._candidates(positions, spread_by, "left"), is_inside=is_inside)
+
+    def _candidates(self, positions: DataFrame, spread_by: str, how: str) -> DataFrame:
         lat, lng = F.col("lat"), F.col("lng")
         probes = (
             positions.withColumn("level", F.explode(F.lit(sorted(self._cells_by_level) or [0])))
@@ -51,8 +60,14 @@ class CircleIndex:
             # A key that can't be null spares the join a null test, for which it would compute the cell once more.
             .select(*positions.columns, F.coalesce(self._grid.cell(lat, lng), F.lit(-1)).alias("cell"))
         )
-        candidates = lookup_join(probes, self._cells, ["cell"], sum(self._cells_by_level.values()), spread_by)
-        in_band = F.abs(lat - F.col("centre_lat")) <= F.col("radius") / KM_PER_DEGREE + MARGIN_DEGREES
-        distance = distance_to(F.col("centre_lat"), F.col("centre_lng"))
-        measured = evaluate_once(candidates.where(in_band).drop("cell"), distance=distance)
-        return measured.where(F.col("distance") <= F.col("radius"))
+        cell_count = sum(self._cells_by_level.values())
+        return lookup_join(probes, self._cells, ["cell"], cell_count, spread_by, how).drop("cell")
+
+
+def _is_in_band() -> Column:
+    """A cheap test by latitude alone, which spares most candidates their distance."""
+    return F.abs(F.col("lat") - F.col("centre_lat")) <= F.col("radius") / KM_PER_DEGREE + MARGIN_DEGREES
+
+
+def _distance() -> Column:
+    return distance_to(F.col("centre_lat"), F.col("centre_lng"))

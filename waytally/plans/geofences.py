@@ -50,16 +50,14 @@ def geofence_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each geofence's messages and distinct vehicles on every day of the feed, with zeros where nobody came."""
     geofences = _geofences(spark, data_dir)
     positions = identified(_positions(spark, data_dir)).withColumn("traffic_date", utc_date("arrived_at"))
-    visitors = (
+    # Positions outside lose their ids and shrink to one row a day, so the same scan tells the days of the feed.
+    ids = [F.when(F.col("is_inside"), F.col(name)).alias(name) for name in ("geofence_id", "vehicleid", "message_id")]
+    daily = cut_lineage(
         CircleIndex(geofences)
-        .match(positions)
+        .screen(positions)
+        .select(*ids, "traffic_date", "arrived_at")
         .groupBy("geofence_id", "traffic_date", "vehicleid")
         .agg(F.count_distinct("message_id").alias("messages"), F.max("arrived_at").alias("last_arrival"))
-    )
-    days = overall(positions.select("traffic_date").distinct(), F.collect_list("traffic_date"))
-    calendar = geofences.withColumn("days", days).select("geofence_id", F.explode("days").alias("traffic_date"))
-    return (
-        visitors.unionByName(calendar.withColumn("messages", F.lit(0)), allowMissingColumns=True)
         .groupBy("geofence_id", "traffic_date")
         .agg(
             F.sum("messages").alias("messages"),
@@ -67,6 +65,10 @@ def geofence_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("last_arrival").alias("last_arrival"),
         )
     )
+    calendar = geofences.select("geofence_id").distinct()
+    calendar = calendar.withColumn("days", overall(daily, F.collect_set("traffic_date")))
+    calendar = calendar.select("geofence_id", F.explode("days").alias("traffic_date"))
+    return calendar.join(daily, ["geofence_id", "traffic_date"], "left").fillna({"messages": 0, "vehicles": 0})
 
 
 def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
