@@ -6,12 +6,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import components, sql_rows, table, tuples, unordered, write_corpus
 from waytally.llm import embedding_dedup
 from waytally.llm.embedding_dedup import embedding_groups
 from waytally.llm.jobs import embedding_near_duplicates, plain_sql
 
+ON_GRID = {"TILES_WITHOUT_GRID": 0, "_copies_on_grid": lambda tile_count: F.lit(0)}
+
 
 def planted_vectors(dimensions: int, min_cosine: float) -> list[tuple]:
     """Clouds and chains whose cosines lie about the threshold, a crowd, and exact and scaled copies."""
@@ -37,8 +40,8 @@ def by_brute_force(rows: list[tuple], min_cosine: float) -> list[tuple]:
 @pytest.mark.parametrize(
     ("dimensions", "min_cosine", "limits"),
     [
-        (64, 0.98, {"TILES_WITHOUT_GRID": 0, "TILE_FILL": 0.3, "VECTORS_PER_TILE": 64, "CROWD": 64}),
-        (5, 0.999, {"TILES_WITHOUT_GRID": 0, "TILE_FILL": 1e-5, "VECTORS_PER_TILE": 300}),
+        (64, 0.98, {**ON_GRID, "TILE_FILL": 0.3, "VECTORS_PER_TILE": 64, "CROWD": 64}),
+        (5, 0.999, {**ON_GRID, "TILE_FILL": 1e-5, "VECTORS_PER_TILE": 300}),
         (100, 0.7, {"VECTORS_PER_TILE": 200, "CROWD": 200}),
         (64, 0.98, {"NUMBERS_PER_TILE": 64 * 90}),
     ],
@@ -51,7 +54,7 @@ def test_no_link_is_missed_or_counted_twice(spark, monkeypatch, dimensions, min_
     assert sorted(tuples(result)) == sorted(by_brute_force(rows, min_cosine))
 
 
-@pytest.mark.parametrize("limits", [{"CROWD": 500}, {"TILES_WITHOUT_GRID": 0, "TILE_FILL": 2, "VECTORS_PER_TILE": 900}])
+@pytest.mark.parametrize("limits", [{"CROWD": 500}, {**ON_GRID, "TILE_FILL": 2, "VECTORS_PER_TILE": 900}])
 def test_pairs_across_the_walls_inside_a_task_count_once(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(embedding_dedup, name, value)
@@ -62,6 +65,23 @@ def test_pairs_across_the_walls_inside_a_task_count_once(spark, monkeypatch, lim
     assert sorted(tuples(embedding_groups(table(spark, "embeddings", rows)))) == by_brute_force(rows, 0.98)
 
 
+def test_a_large_label_gets_a_grid_only_if_that_shuffles_less_than_pairing_its_tiles(spark, monkeypatch):
+    pair_tiles, shuffled = embedding_dedup._in_tile_pairs, []
+
+    def recorded(placed):
+        shuffled.append(pair_tiles(placed))
+        return shuffled[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_in_tile_pairs", recorded)
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_TILE", 20)
+    short, long = ([(n, vector, 1) for n, vector, _ in planted_vectors(length, 0.98)[-400:]] for length in (8, 128))
+    result = tuples(embedding_groups(table(spark, "embeddings", short + long)))
+    assert sorted(result) == sorted(by_brute_force(short, 0.98) + by_brute_force(long, 0.98))
+    copies = dict(tuples(shuffled[0].groupBy("group.length").agg(F.count("*") / F.count_distinct("node"))))
+    tiles = math.ceil(len({tuple(vector) for _, vector, _ in long}) / 20)
+    assert copies[8] < copies[128] == tiles > embedding_dedup.TILES_WITHOUT_GRID
+
+
 def test_a_crowd_of_near_copies_is_counted_without_comparing_its_billions_of_pairs(spark):
     wobble = "transform(sequence(1, 8), axis -> float(axis + (id * id * axis + id) % 1009 / 1e4 + id / 1e6))"
     crowd = spark.range(60_000).selectExpr("id AS vec_id", f"{wobble} AS embedding", "1 AS label")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytally.llm.groups import content_of, linked_groups, node_key
-from waytally.llm.pigeonhole import CELLS, NO_CORE, PigeonholeJoin
+from waytally.llm.pigeonhole import BLOCK_DIMENSIONS, CELLS, MOST_HALVINGS, NO_CORE, RELIEF_PER_HALVING, PigeonholeJoin
 from waytally.operators.joins import lookup_join
 from waytally.session import cut_lineage, ship_library, shuffle_tasks
 
@@ -24,7 +24,7 @@ VECTORS_PER_TILE = 1 << 15
 NUMBERS_PER_TILE = 1 << 22
 TILE_FILL = 0.75
 
-# Pairing this many tiles repeats a vector less often than sending it to the cells of each block would.
+# A label of up to this many tiles has them paired. A larger one gets a grid if that repeats its vectors less often.
 TILES_WITHOUT_GRID = 16
 
 # This many vectors are a crowd if they share a cell that should hold half as many.
@@ -87,8 +87,8 @@ def _find_links(nodes: DataFrame, join: PigeonholeJoin) -> DataFrame:
 
     def compare(rows: DataFrame) -> DataFrame:
         tile_count, pair = F.col("size") / _tile_size(), [*_CELL, "low_tile", "high_tile"]
-        load = F.when(tile_count > TILES_WITHOUT_GRID, tile_count / TILE_FILL).otherwise(1.0)
-        tiles = _in_tile_pairs(place(rows, load))
+        grid_pays = (tile_count > TILES_WITHOUT_GRID) & (_copies_on_grid(tile_count) < tile_count)
+        tiles = _in_tile_pairs(place(rows, F.when(grid_pays, tile_count / TILE_FILL).otherwise(1.0)))
         tiles = tiles.select(*pair, "tile", "core", "guest_axes", "node", "copies", "embedding")
         by_pair = tiles.repartition(shuffle_tasks(nodes.sparkSession), *pair).groupBy(*pair)
         return by_pair.applyInArrow(lambda rows: join.compare(rows), "node binary, links long, root binary")
@@ -111,6 +111,13 @@ def _tile_size() -> Column:
     return F.least(F.lit(VECTORS_PER_TILE), F.ceil(NUMBERS_PER_TILE / F.col("group.length")))
 
 
+def _copies_on_grid(tile_count: Column) -> Column:
+    """About how often a grid shuffles a vector: per block, cell that it reaches there, and tile of that cell."""
+    blocks = F.ceil(F.pow(2, F.ceil(F.log2("group.length"))) / BLOCK_DIMENSIONS)
+    halvings = F.least(F.ceil(F.log(RELIEF_PER_HALVING, tile_count / TILE_FILL)), F.lit(MOST_HALVINGS))
+    return blocks * F.pow(2 / RELIEF_PER_HALVING, halvings) * F.ceil(tile_count / F.pow(RELIEF_PER_HALVING, halvings))
+
+
 def _core_members(nodes: DataFrame, in_crowded_cells: DataFrame, min_cosine: float) -> DataFrame:
     """The `node`, `copies` and `core` of the vectors near the median of all that have the same fullest cell."""
     fullest = F.max(F.struct("size", F.xxhash64(*_CELL).bitwiseOR(1).alias("core")))["core"]

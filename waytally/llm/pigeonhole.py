@@ -29,6 +29,7 @@ BLOCK_DIMENSIONS = 8
 
 # Slabs that are narrower still would mostly repeat the vectors of their neighbours.
 MOST_HALVINGS_PER_AXIS = 2
+MOST_HALVINGS = MOST_HALVINGS_PER_AXIS * BLOCK_DIMENSIONS
 
 # A halved cell keeps more than half of its vectors, because those near the new wall are on both sides of it.
 RELIEF_PER_HALVING = 1.6
@@ -61,7 +62,7 @@ class PigeonholeJoin:
         A vector's load is how many cells its label would fill. Up to 1 there is no grid, but one cell for all blocks.
         """
         halvings = np.ceil(np.log(loads.to_numpy()) / math.log(RELIEF_PER_HALVING))
-        halvings = halvings.clip(0, MOST_HALVINGS_PER_AXIS * BLOCK_DIMENSIONS).astype(np.int64)
+        halvings = halvings.clip(0, MOST_HALVINGS).astype(np.int64)
         kinds = embeddings.value_lengths().to_numpy().astype(np.int64) << 8 | halvings
         order, parts = np.argsort(kinds), []
         for first, end in runs(kinds[order]):
