@@ -232,6 +232,57 @@ EXAMPLES = {
         "vehicleid least_units minutes",
         [("at 1", 2, 5), ("at 60", 2, 5), ("at 89.9", 2, 5), ("three", 3, 6)],
     ),
+    "busiest_routes_hourly": Example(
+        reports(
+            *((0, f"on {route}", {"routeid": route}) for route in "FEDCBA"),
+            *((1, vehicle, {"routeid": "F", "vehicletype": "Car"}) for vehicle in ("x", "y", "y", "on A")),
+        ),
+        "hour_start rank routeid totalcount share top_vehicletype",
+        [(at(0), 1, "F", 3, 3 / 8, "Car"), *((at(0), n, route, 1, 1 / 8, "Bus") for n, route in enumerate("ABCD", 2))],
+    ),
+    "vehicle_encounters": Example(
+        reports(
+            *((second, "a", north(0)) for second in (0, 5, 10)),
+            *((second, "b", north(km)) for second, km in [(1, 0.19), (2, 0), (6, 0.1), (11, 0.21), (15, 0)]),
+        ),
+        "vehicle_a vehicle_b slots first_slot min_distance",
+        [("a", "b", 2, at(0), 0.1)],
+    ),
+    "poi_traffic_route_type": Example(
+        reports(
+            (0, "a", north(29.9) | {"vehicletype": "School Bus"}),
+            (0, "b", north(30.1)),
+            (0, "c", north(1) | {"vehicletype": "Minibus"}),
+            (0, "d", north(1) | {"routeid": "Route-10"}),
+            (5, None, north(2)),
+        ),
+        "message_id distance timestamp",
+        [(0, 29.9, at(5)), (4, 2.0, at(10))],
+    ),
+    "poi_traffic_many": Example(
+        reports(*((0, "a", north(km)) for km in (0.5, 1.5, 44)), pois=circles("poi", (0, 1), (3, 40), (0, -1))),
+        "poi_id message_id distance",
+        [(1, 0, 0.5), (2, 0, 2.5), (2, 1, 1.5)],
+    ),
+    "geofence_hits": Example(
+        reports(
+            *((0, None, north(km)) for km in (0.05, 0.11)),
+            geofences=circles("geofence", (0, 0.1), (0, 0.1), (0, math.nan)),
+        ),
+        "geofence_id message_id vehicleid distance",
+        [(1, 0, None, 0.05), (2, 0, None, 0.05)],
+    ),
+    "geofence_traffic_daily": Example(
+        reports(
+            *((second, vehicle, north(0.5)) for second, vehicle in enumerate("aab")),
+            (9, "just outside", north(1.01)),
+            (86400, "far off", north(500)),
+            (2 * 86400, "no fix", {"latitude": "0", "longitude": "0"}),
+            geofences=circles("geofence", (0, 1), (50, 1)),
+        ),
+        "geofence_id traffic_date messages vehicles last_arrival",
+        [(1, DAY, 3, 2, at(2)), (1, NEXT_DAY, 0, 0, None), (2, DAY, 0, 0, None), (2, NEXT_DAY, 0, 0, None)],
+    ),
     "stop_hotspots": Example(
         reports(
             *(
