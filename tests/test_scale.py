@@ -11,14 +11,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import message, rows_of, write_tables
 from waytally.catalog import jobs
 from waytally.operators.components import connected_components
 from waytally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join, salted_join, weighted_count
 from waytally.operators.meetings import companion_links, stands
 from waytally.operators.sequence import with_previous
 from waytally.plans.encounters import convoy_groups
-from waytally.plans.geofences import geofence_zones
+from waytally.plans.geofences import geofence_zones, nearest_geofences
 from waytally.session import in_few_files, overridden
 from waytally.sources.tables import read_table
 
@@ -135,6 +135,26 @@ def test_only_lookups_of_checked_size_are_broadcast(spark, skewed):
         assert "SortMergeJoin" in plan_of(skewed.join(broadcast_if_small(lookup, MAX_BROADCAST_ROWS + 1), "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+def test_a_large_lookup_is_shuffled_even_if_it_is_exploded_from_a_few_rows(spark, skewed, how):
+    lookup = spark.range(1000).selectExpr("explode(sequence(1000 * id, 1000 * id + 999)) AS key")
+    joined = lookup_join(skewed, lookup, ["key"], lookup.count(), "id", how)
+    assert "SortMergeJoin" in plan_of(joined)
+    assert joined.count() == {"inner": 2 * ROWS // 3, "left": ROWS, "anti": ROWS // 3}[how]
+
+
+def test_the_widest_search_does_not_broadcast_the_cells_of_many_geofences(spark, tmp_path):
+    # A small file, but at 30 km each geofence is filed under some 70 cells.
+    geofences = [
+        {"geofence_id": number, "latitude": 34.0 + number % 100 / 5, "longitude": number // 100, "radius": 12.0}
+        for number in range(10_000)
+    ]
+    reports = [message(1, 0, latitude="34.18", longitude="0")]
+    nearest = nearest_geofences(spark, write_tables(tmp_path, sensor_messages=reports, geofences=geofences))
+    assert re.findall(r"\) (\w+Join).*\nLeft keys.*cell#.*salt#", plan_of(nearest)) == ["SortMergeJoin"]
+    assert rows_of(nearest, "rank", "geofence_id", "inside") == [(1, 1, True), (2, 0, False), (3, 2, False)]
+
+
 def test_long_ids_count_towards_the_broadcast_limit_by_their_bytes(spark):
     ids = spark.range(1000).selectExpr("id", "if(id = 0, NULL, uuid()) AS vehicleid")
     assert (weighted_count(ids), weighted_count(ids.limit(0))) == (1000, 0)

@@ -28,8 +28,12 @@ def usable_circles(circles: DataFrame, *columns: Column | str) -> DataFrame:
 class CircleIndex:
     """Circles filed under the cells they touch: broadcast while few, joined by a salted shuffle when many."""
 
-    def __init__(self, circles: DataFrame) -> None:
-        """Index rows with a `centre_lat`, `centre_lng` and `radius`. This counts their cells, in one job."""
+    def __init__(self, circles: DataFrame, rows_per_salt: int | None = None) -> None:
+        """Index rows with a `centre_lat`, `centre_lng` and `radius`. This counts their cells, in one job.
+
+        Where many circles overlap, a low `rows_per_salt` shares a cell's positions between tasks sooner.
+        """
+        self._rows_per_salt = rows_per_salt
         radius = F.col("radius")
         level = sum((radius > CELLS_PER_RADIUS * size).cast("int") for size in CELL_SIZES_KM[:-1])
         self._cell_km = F.get(F.lit(list(CELL_SIZES_KM)), "level")
@@ -61,7 +65,7 @@ class CircleIndex:
             .select(*positions.columns, F.coalesce(self._grid.cell(lat, lng), F.lit(-1)).alias("cell"))
         )
         cell_count = sum(self._cells_by_level.values())
-        return lookup_join(probes, self._cells, ["cell"], cell_count, spread_by, how).drop("cell")
+        return lookup_join(probes, self._cells, ["cell"], cell_count, spread_by, how, self._rows_per_salt).drop("cell")
 
 
 def _is_in_band() -> Column:

@@ -25,6 +25,9 @@ from waytally.sources.tables import read_messages, read_table
 # The search for near geofences widens in these steps, as shares of the greatest distance allowed.
 SEARCH_STEPS = (1 / 25, 1 / 5)
 
+# A wide search can meet thousands of geofences per vehicle, so a cell with more vehicles is shared between tasks.
+SEARCHES_PER_SALT = 500
+
 # Between reports that are further apart in time, a vehicle can't be taken to have gone straight.
 MAX_LEG_SECONDS = 300
 
@@ -130,7 +133,8 @@ def nearest_geofences(spark: SparkSession, data_dir: str, count: int = 3, within
     centres = cut_lineage(stacked.drop("rank").withColumnRenamed("radius", "own_radius"))
 
     def nearest(vehicles: DataFrame, km: float) -> DataFrame:
-        near = CircleIndex(centres.withColumn("radius", F.lit(km))).match(vehicles, spread_by="vehicleid")
+        index = CircleIndex(centres.withColumn("radius", F.lit(km)), SEARCHES_PER_SALT)
+        near = index.match(vehicles, spread_by="vehicleid")
         inside = F.col("distance") <= F.col("own_radius")
         near = near.select("vehicleid", "geofence_id", "distance", inside.alias("inside"))
         return top_per_group(near, ["vehicleid"], ["distance", "geofence_id"], count)
