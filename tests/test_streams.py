@@ -14,6 +14,7 @@ from waytally.sinks.layouts import CLOCK_QUARANTINE, COORDINATE_QUARANTINE, POI_
 from waytally.sinks.parquet import ParquetTable
 from waytally.sources.files import stream_folder
 from waytally.sources.tables import SCHEMAS
+from waytally.streaming.admissions import resend_dedup_stream
 from waytally.streaming.counts import total_traffic_stream, window_traffic_sliding_stream
 from waytally.streaming.event_time import window_traffic_event_time_stream
 from waytally.streaming.handover import Handover
@@ -37,6 +38,19 @@ def test_a_large_replay_delivers_many_small_batches_in_arrival_order(spark, monk
     assert len(batches) == 12 and max(map(len, batches)) < 120
 
 
+@pytest.mark.parametrize("size", [300, 600])
+def test_more_readings_make_more_batches_and_not_larger_ones(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr("waytally.streaming.admissions.READINGS_PER_TASK", 50, raising=False)
+    # Even messages repeat a reading after exactly an hour, odd ones after 62 minutes.
+    messages = [message(number, 60 * number, ts_ms=number % (62 if number % 2 else 60)) for number in range(size)]
+    passed = resend_dedup_stream(spark, write_tables(tmp_path / "data", sensor_messages=messages), str(tmp_path))
+
+    assert rows_of(passed, "message_id") == [(number,) for number in range(size) if number < 60 or number % 2]
+    slices = [len(pq.read_table(folder)) for folder in (tmp_path / "delivered").glob("slice=*")]
+    assert sum(slices) == size and max(slices) < 120
+    assert len(list((tmp_path / "tables" / "distinct_readings").glob("commit=*"))) == size // 100
+
+
 def test_idle_vehicles_and_totals_are_forgotten(spark, tmp_path, monkeypatch):
     hours = {"early": 0, "later": 10, "last": 10.5}
     messages = [message(number, hour * 3600, name, routeid=name) for number, (name, hour) in enumerate(hours.items())]

@@ -28,6 +28,9 @@ VEHICLE_TIMEOUTS = Layout(
     "vehicle_timeouts", "last_message_id long, vehicleid string, routeid string, expired_at timestamp"
 )
 
+# Nearly every reading is a key of its own, so nothing shrinks before the shuffle, and a task needs a kilobyte for each.
+READINGS_PER_TASK = 300_000
+
 
 def start_admissions(
     messages: DataFrame, settings: StreamSettings, *tables: Sink, idle_seconds: int = IDLE_SECONDS
@@ -91,7 +94,7 @@ def resend_dedup_stream(spark: SparkSession, data_dir: str, work_dir: str | None
     Messages are copies if all eight sensor fields agree, null with null and NaN with NaN. A reading is forgotten
     an hour after its last copy.
     """
-    replay = Replay(read_table(spark, data_dir, "sensor_messages"), work_dir)
+    replay = Replay(read_table(spark, data_dir, "sensor_messages"), work_dir, READINGS_PER_TASK)
     table = replay.table(DISTINCT_READINGS)
     replay.run(lambda messages, settings: start_resend_filter(messages, settings, table))
     return table.read().select("message_id", "vehicleid", "ts_ms", "arrived_at")
