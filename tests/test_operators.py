@@ -19,6 +19,7 @@ from waytally.operators.circles import CircleIndex
 from waytally.operators.components import connected_components
 from waytally.operators.counts import running_totals
 from waytally.operators.messages import sightings, with_coordinates, with_distance
+from waytally.operators.sequence import with_previous
 from waytally.operators.touching import any_touch
 
 PLACES = st.tuples(st.floats(-90, 90), st.floats(-180, 180))
@@ -45,6 +46,19 @@ def test_totals_run_past_midnight_and_restart_after_more_than_an_idle_hour(spark
     ]
 
 
+def test_only_a_first_row_has_no_previous_one_whatever_is_null_or_repeated(spark):
+    rows = table(spark, "key time value", [("a", 1, None), ("a", 2, 5), (None, 1, 7), (None, 3, None), ("", 1, 9)] * 2)
+    paired = with_previous(rows, ["key"], ["time"], ["value"])
+    assert {(row.key, row.time): row.previous for row in paired.collect()} == {
+        ("a", 1): None,
+        ("a", 2): (1, None),
+        (None, 1): None,
+        (None, 3): (1, 7),
+        ("", 1): None,
+    }
+    assert paired.count() == 5 and with_previous(rows.limit(0), ["key"], ["time"], ["value"]).isEmpty()
+
+
 def test_only_plain_decimals_are_coordinates(spark):
     readable = {"1.5": 1.5, "  -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "3.4E+1": 34.0, "007": 7.0, "1e-999": 0.0}
     unreadable = ["", " ", ".", "-", "1e", "1 5", "1,5", "1.5f", "1d", "0x1p3", "NaN", "inf", "1e999", "1\n", "５", "1°"]

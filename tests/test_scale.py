@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import message, rows_of, write_tables
-from waytally.catalog import jobs
+from tests.support import assert_same_table, message, rows_of, run_sql, write_tables
+from waytally.catalog import jobs, plain_sql
+from waytally.functions.geo import KM_PER_DEGREE
 from waytally.operators.components import connected_components
 from waytally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join, salted_join, weighted_count
 from waytally.operators.meetings import companion_links, stands
 from waytally.operators.sequence import with_previous
 from waytally.plans.encounters import convoy_groups
-from waytally.plans.geofences import geofence_zones, nearest_geofences
+from waytally.plans.geofences import geofence_missed_crossings, geofence_zones, nearest_geofences
 from waytally.session import in_few_files, overridden
 from waytally.sources.tables import read_table
 
@@ -62,6 +63,12 @@ def test_pieces_stay_short_when_a_history_needs_more_cuts_than_can_be_broadcast(
     assert list(pieces) == sorted(pieces) and max(Counter(pieces).values()) < 500
 
 
+def test_a_history_is_shuffled_with_one_copy_of_each_column(skewed):
+    plan = plan_of(with_previous(skewed.withColumn("time", F.col("id") % 7), ["key"], ["time", "id"]))
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(key#\w+, piece#", plan)
+    assert sorted(re.findall(r"(\w+)#", shuffled)) == ["id", "key", "lead_in", "piece", "time"]
+
+
 def test_a_hot_key_is_joined_by_many_tasks(spark, skewed):
     lookup = spark.range(-1, 5000).toDF("key")
     with overridden(spark, PLAIN_SHUFFLES):
@@ -155,6 +162,29 @@ def test_the_widest_search_does_not_broadcast_the_cells_of_many_geofences(spark,
     assert rows_of(nearest, "rank", "geofence_id", "inside") == [(1, 1, True), (2, 0, False), (3, 2, False)]
 
 
+@pytest.mark.parametrize(("radius", "levels"), [(5.0, "0"), (100.0, "0,2")])
+def test_a_leg_is_shuffled_for_a_second_grid_only_if_that_saves_many_cells(
+    spark, tmp_path, as_if_large, radius, levels
+):
+    small = [(number % 50 / 100, number // 50, 0.1) for number in range(500)]
+    # The leg runs north along longitude 0, through one small geofence and a metre into the large one.
+    large = (0.01, (radius - 0.001) / KM_PER_DEGREE, radius)
+    geofences = [
+        {"geofence_id": number, "latitude": lat, "longitude": lng, "radius": km}
+        for number, (lat, lng, km) in enumerate([*small, large, (0.01, 0, None), (None, 0, 1.0)])
+    ]
+    reports = [
+        message(first + step, 60 * step, vehicleid, latitude=lat, longitude="0")
+        for first, vehicleid in [(0, "v1"), (10, None)]
+        for step, lat in enumerate(["0.002", None, "0.018"])
+    ]
+    data_dir = write_tables(tmp_path, sensor_messages=reports * 2, geofences=geofences)
+    crossings = geofence_missed_crossings(spark, data_dir)
+    assert set(re.findall(r"explode\(\[([\d,]+)\]\).*\[level#", plan_of(crossings))) == {levels}
+    assert rows_of(crossings, "geofence_id", "message_id", "next_message_id") == [(1, 0, 2), (500, 0, 2)]
+    assert_same_table(crossings, run_sql(data_dir, plain_sql()["geofence_missed_crossings"]))
+
+
 def test_long_ids_count_towards_the_broadcast_limit_by_their_bytes(spark):
     ids = spark.range(1000).selectExpr("id", "if(id = 0, NULL, uuid()) AS vehicleid")
     assert (weighted_count(ids), weighted_count(ids.limit(0))) == (1000, 0)

geofence_missed_crossings: stop shuffling each position twice

Symptom: The job's cost rose faster than its input, most of all once there are too many geofences to broadcast.
Evidence: Ten times the messages took 3.5 -> 97 CPU s and 9.6 -> 115 MB of shuffle. Each track point was shuffled as columns and again as a struct, and a few large geofences made every piece of a leg enter the join once more, for a second grid.
Fix: Take the previous point column by column. Where the join has to shuffle, file rare large geofences in the grid of the small ones.
Effect: at 1 GB of input CPU 687 -> 544 s, shuffle 6.13 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.20 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2630 -> 2193 s, shuffle 37.47 -> 23.59 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 7.22 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 606 -> 405 MB; with hot keys, at 1 GB of input CPU 630 -> 568 s, shuffle 5.38 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waytally.functions.geo import KM_PER_DEGREE, distance_to, on_the_map
 from waytally.functions.grid import AXIS_BITS, MARGIN_DEGREES, Grid
-from waytally.operators.joins import lookup_join
+from waytally.operators.joins import can_broadcast, lookup_join
 from waytally.operators.rows import evaluate_once
 
 # A circle is filed in the finest of these grids in which its radius spans no more than a few cells. So it is
@@ -15,6 +15,9 @@ from waytally.operators.rows import evaluate_once
 CELL_SIZES_KM = (1.0, 8.0, 64.0, 512.0, 4096.0)
 CELLS_PER_RADIUS = 4
 
+# To do without the coarser grids, a grid may grow by this share of its cells.
+MAX_ADDED_SHARE = 0.5
+
 
 def usable_circles(circles: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns with `centre_lat`, `centre_lng` and `radius`, of circles that can be drawn on the map."""
@@ -28,19 +31,23 @@ def usable_circles(circles: DataFrame, *columns: Column | str) -> DataFrame:
 class CircleIndex:
     """Circles filed under the cells they touch: broadcast while few, joined by a salted shuffle when many."""
 
-    def __init__(self, circles: DataFrame, rows_per_salt: int | None = None) -> None:
+    def __init__(self, circles: DataFrame, rows_per_salt: int | None = None, few_grids: bool = False) -> None:
         """Index rows with a `centre_lat`, `centre_lng` and `radius`. This counts their cells, in one job.
 
         Where many circles overlap, a low `rows_per_salt` shares a cell's positions between tasks sooner.
+
+        If the cells are too many to broadcast, a position is shuffled once for each grid in use. Where positions far
+        outnumber circles, `few_grids` then files rare large circles with the smaller ones, and counts once more.
         """
         self._rows_per_salt = rows_per_salt
-        radius = F.col("radius")
-        level = sum((radius > CELLS_PER_RADIUS * size).cast("int") for size in CELL_SIZES_KM[:-1])
         self._cell_km = F.get(F.lit(list(CELL_SIZES_KM)), "level")
         self._grid = Grid(F.col("cell_km"), F.col("level"))
-        filed = evaluate_once(circles.withColumn("level", level), cell_km=self._cell_km)
-        self._cells = self._grid.cover(filed, F.col("centre_lat"), F.col("centre_lng"), radius).drop("level", "cell_km")
-        self._cells_by_level = dict(self._cells.groupBy(F.shiftright("cell", 2 * AXIS_BITS)).count().collect())
+        level = sum((F.col("radius") > CELLS_PER_RADIUS * size).cast("int") for size in CELL_SIZES_KM[:-1])
+        self._file(circles, level)
+        if few_grids and not can_broadcast(sum(self._cells_by_level.values())):
+            coarsest = _coarsest_level_needed(self._cells_by_level)
+            if coarsest < max(self._cells_by_level):
+                self._file(circles, F.least(level, F.lit(coarsest)))
 
     def match(self, positions: DataFrame, spread_by: str = "message_id") -> DataFrame:
         """One row, with the columns of both and their `distance`, for each position and circle that covers it.
@@ -56,6 +63,12 @@ class CircleIndex:
         is_inside = F.when(_is_in_band(), _distance() <= F.col("radius")).otherwise(False)
         return evaluate_once(self._candidates(positions, spread_by, "left"), is_inside=is_inside)
 
+    def _file(self, circles: DataFrame, level: Column) -> None:
+        radius = F.col("radius")
+        filed = evaluate_once(circles.withColumn("level", level), cell_km=self._cell_km)
+        self._cells = self._grid.cover(filed, F.col("centre_lat"), F.col("centre_lng"), radius).drop("level", "cell_km")
+        self._cells_by_level = dict(self._cells.groupBy(F.shiftright("cell", 2 * AXIS_BITS)).count().collect())
+
     def _candidates(self, positions: DataFrame, spread_by: str, how: str) -> DataFrame:
         lat, lng = F.col("lat"), F.col("lng")
         probes = (
@@ -68,6 +81,16 @@ class CircleIndex:
         return lookup_join(probes, self._cells, ["cell"], cell_count, spread_by, how, self._rows_per_salt).drop("cell")
 
 
+def _coarsest_level_needed(cells_by_level: dict[int, int]) -> int:
+    """The finest level in use that can take in the circles of all coarser ones, judged by the area of their cells."""
+
+    def added_to(level: int) -> float:
+        coarser = ((CELL_SIZES_KM[other], cells) for other, cells in cells_by_level.items() if other > level)
+        return sum(cells * (size / CELL_SIZES_KM[level]) ** 2 for size, cells in coarser)
+
+    return min(level for level, cells in cells_by_level.items() if added_to(level) <= MAX_ADDED_SHARE * cells)
+
+
 def _is_in_band() -> Column:
     """A cheap test by latitude alone, which spares most candidates their distance."""
     return F.abs(F.col("lat") - F.col("centre_lat")) <= F.col("radius") / KM_PER_DEGREE + MARGIN_DEGREES

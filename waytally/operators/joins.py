@@ -35,6 +35,11 @@ def weighted_count(lookup: DataFrame) -> int:
     return lookup.select(F.sum(row_weight(lookup))).first()[0] or 0
 
 
+def can_broadcast(lookup_rows: int) -> bool:
+    """Whether a lookup of this counted size is broadcast, so that the rows joined with it need no shuffle."""
+    return lookup_rows <= MAX_BROADCAST_ROWS
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

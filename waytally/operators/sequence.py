@@ -45,7 +45,9 @@ def with_previous(
     """
     pieces = _split_histories(rows, list(key), order, prepare)
     history = Window.partitionBy(*key, "piece").orderBy(*order)
-    paired = pieces.withColumn("previous", F.lag(F.struct(*order, *fields)).over(history))
+    # Each column lags by itself. A struct of them would be built first, and be shuffled and sorted beside them.
+    previous = F.struct(*(F.lag(name).over(history).alias(name) for name in (*order, *fields)))
+    paired = pieces.withColumn("previous", F.when(F.row_number().over(history) > 1, previous))
     is_copy = F.struct(*(f"previous.{name}" for name in order)).eqNullSafe(F.struct(*order))
     return paired.where((F.col("lead_in") == 0) & ~is_copy).drop("lead_in")
 

@@ -105,7 +105,8 @@ def geofence_missed_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = evaluate_once(pieces, middle=place_on_arc(start, end, length, (F.col("piece") + 0.5) / piece_count))
 
     widened = {"own_radius": F.col("radius"), "radius": F.col("radius") + 0.501 * PIECE_KM}
-    near = CircleIndex(_geofences(spark, data_dir).withColumns(widened)).match(pieces.select("*", "middle.*"))
+    index = CircleIndex(_geofences(spark, data_dir).withColumns(widened), few_grids=True)
+    near = index.match(pieces.select("*", "middle.*"))
     centre = F.struct(F.col("centre_lat").alias("lat"), F.col("centre_lng").alias("lng"))
     along, across = along_and_across(start, end, centre)
     nearer_end = F.least(arc_km(start, centre), arc_km(end, centre))
