@@ -7,6 +7,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.hardships import crash_after_write, cut_replays_after
 from tests.support import arrow_table, at, epoch_ms, message, rows_of, write_tables
@@ -21,7 +22,7 @@ from waytally.streaming.handover import Handover
 from waytally.streaming.recovery import NEXT_OFFSETS, restart_from_committed_offsets
 from waytally.streaming.replay import Replay
 from waytally.streaming.runtime import StreamSettings, running, start_query, write_to
-from waytally.streaming.vehicles import FUEL_ALERTS, start_fuel_alerts
+from waytally.streaming.vehicles import FUEL_ALERTS, poi_enter_exit_stream, start_fuel_alerts
 from waytally.streaming.watched_point import poi_traffic_purge_stream, poi_traffic_stream
 
 
@@ -136,6 +137,34 @@ def test_purged_sightings_are_off_the_disk(spark, tmp_path, monkeypatch):
     assert rows_of(spark.read.parquet(f"{tmp_path}/tables/poi_traffic"), "message_id") == [(4,)]
 
 
+def test_a_batch_looks_up_each_stored_flag_once(spark, tmp_path, monkeypatch):
+    lookups, read_keys = spark.sparkContext.accumulator(0), ParquetTable.read_keys
+    counted = F.udf(lambda: lookups.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(ParquetTable, "read_keys", lambda table, keys: read_keys(table, keys).where(counted()))
+    inside = [message(number, number, f"v{number}") for number in range(3)]
+    outside = [message(3 + number, 3 + number, f"v{number}", latitude="40") for number in range(2)]
+    cut_replays_after(monkeypatch, 3)
+    events = poi_enter_exit_stream(spark, write_tables(tmp_path, sensor_messages=inside + outside))
+    assert rows_of(events, "event") == [("enter",)] * 3 + [("exit",)] * 2
+    assert lookups.value == 2
+
+
+def test_copies_odd_messages_and_empty_batches_make_no_crossings(spark, tmp_path, monkeypatch):
+    # Made up for the test: a missing and an empty id, and coordinates that can't be read.
+    messages = [
+        *[message(1, 0, "")] * 3,
+        message(2, 1, None),
+        message(3, 2, "", latitude=None),
+        message(4, 3, "", longitude="west"),
+        *[message(5, 3600, "", latitude="40")] * 2,
+        message(6, 3600, ""),
+        message(7, 7201, "", latitude="40"),
+    ]
+    cut_replays_after(monkeypatch, 2, 3, 6, 7, 9)
+    events = poi_enter_exit_stream(spark, write_tables(tmp_path, sensor_messages=messages))
+    assert rows_of(events, "message_id", "vehicleid", "event") == [(1, "", "enter"), (5, "", "exit"), (6, "", "enter")]
+
+
 def feed(folder, queries, batches: list[list[dict]]):
     """Land one file per batch of messages, and yield after each has been dealt with."""
     for number, messages in enumerate(batches):

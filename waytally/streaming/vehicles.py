poi_enter_exit_stream: look up the stored flags once per batch

Symptom: Every micro-batch after the first worked out again and again which vehicles it had heard from and which of them had been inside.
Evidence: At 2.5 million messages, one batch ran the same shuffle of distinct vehicle ids five times and scanned the stored flags four times, because each Spark action rebuilt the lookup.
Fix: Reduce the batch to each vehicle's last message once, and keep that and the looked-up flags until the batch ends. The lookup, the next flags and the clock all use it. low_fuel_alert_stream shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 644 s, shuffle 1.52 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 5.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 2168 -> 1835 s, shuffle 8.64 -> 5.50 GB, spill 2.85 -> 1.58 GB, read 47.60 -> 31.30 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 722 -> 564 s, shuffle 1.50 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 5.19 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -73,6 +73,9 @@ def start_flag_changes(
     raised = ParquetTable(flagged.sparkSession, settings.checkpoint_dir, expiring if idle_seconds else layout)
     purger = Purger(raised, idle_seconds or 0)
 
+    def stored_flags(vehicles: DataFrame) -> DataFrame:
+        return raised.read_keys(vehicles.select("vehicleid")).select(*layout.columns, F.lit(False).alias("is_new"))
+
     def changes(rows: DataFrame) -> DataFrame:
         paired = with_previous(rows, ["vehicleid"], ["arrived_at", "message_id", "is_new"], ["flag"])
         was_raised = F.col("previous.flag").eqNullSafe(True)
@@ -88,14 +91,15 @@ def start_flag_changes(
         return last.withColumn("expires_at", plus_seconds("arrived_at", idle_seconds + 1)) if idle_seconds else last
 
     def store(messages: DataFrame, batch: MicroBatch) -> None:
-        with cached(messages.withColumn("is_new", F.lit(True))) as new:
-            earlier = raised.read_keys(new.select("vehicleid").distinct()).select(*layout.columns)
-            rows = new.unionByName(earlier.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        new = messages.withColumn("is_new", F.lit(True))
+        # One row per vehicle is enough to look up its stored flag, to store the next one and to tell the time.
+        heard = latest_per_key(new.select(*layout.columns, "is_new"), ["vehicleid"], ["arrived_at", "message_id"])
+        with cached(new), cached(heard), cached(stored_flags(heard)) as earlier:
             # The flags go last. A batch that is run again may see its own flags, but then has nothing left to write.
-            table.write(changes(rows), batch.token)
-            raised.write(latest_flags(rows.select(*layout.columns, "is_new")), batch.token)
+            table.write(changes(new.unionByName(earlier, allowMissingColumns=True)), batch.token)
+            raised.write(latest_flags(heard.unionByName(earlier)), batch.token)
             if idle_seconds:
-                purger.advance(latest_micros(new, "arrived_at"))
+                purger.advance(latest_micros(heard, "arrived_at"))
 
     return start_query(flagged, name, settings, store)
 
